@@ -13,16 +13,11 @@ from coverbook.functions.dates import instant
 from coverbook.marts import build
 from coverbook.staging import current, stage
 from coverbook.staging.rules import clean_rows
-from coverbook.storage import files
+from coverbook.storage.files import table_path
 from coverbook.storage.warehouse import Warehouse
 from coverbook.tables import Table
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the table: in a Parquet file or folder called ``<name>.parquet``."""
-    return files.join(data_dir, f"{name}.parquet")
-
-
 class Book:
     """Lazy DataFrames over the raw tables, which ``read`` supplies. Nothing here stores or caches rows."""
 

@@ -7,14 +7,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook import tables
-from coverbook.book import Book, table_path
+from coverbook.book import Book
 from coverbook.defaults import LOAD_TIME
 from coverbook.plans import incremental, load, publish, rebuild
 from coverbook.quality.profile import row_counts
 from coverbook.sources import catalog, exports
 from coverbook.sources.database import Database
 from coverbook.sources.feeds import CSV_FEEDS
-from coverbook.sources.queries import archived_lines
+from coverbook.storage.files import table_path
 from coverbook.storage.scratch import new_folder
 from coverbook.storage.warehouse import Warehouse
 
@@ -41,7 +41,7 @@ def quarantine_csv_records(
     spark: SparkSession, data_dir: str, target: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load the sound records of an archived delivery's CSV files, and return those that were set aside."""
-    lines = {feed: archived_lines(spark, data_dir, feed) for feed in CSV_FEEDS}
+    lines = {feed: feed.archived_lines(spark, data_dir) for feed in CSV_FEEDS}
     return load.load_sound_records(Warehouse.at(spark, target), lines, load_time)
 
 

@@ -4,43 +4,58 @@ A delivery is a folder. A feed's files are those whose name, or whose subfolder'
 ``policies.csv``, ``premium_payments_00017.csv`` or ``claims/north.jsonl``.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook import tables
 from coverbook.sources import csv_feed, json_feed
-from coverbook.sources.lines import read_lines
+from coverbook.sources.lines import LINE_SCHEMA, read_lines
+from coverbook.storage.files import table_path
 from coverbook.tables import Table
 
 
+class FileFormat(Protocol):
+    """What the module of a file format provides."""
+
+    def parse(self, lines: DataFrame, table: Table) -> DataFrame:
+        """Rows with ``file_name``, ``is_record``, ``fault`` and the typed columns of the table."""
+
+    def check_files(self, parsed: DataFrame) -> DataFrame:
+        """One row per ``file_name`` with its ``n_records`` and its ``fault``."""
+
+
 @dataclass(frozen=True)
 class Feed:
-    """A feed's label in reports, its columns, the raw table that it fills, and the functions of its file format."""
+    """A feed's label in reports, its file format and columns, the raw table that it fills, and its line archive."""
 
     dataset: str
+    format: FileFormat
     records: Table
     raw: Table
-    parse_format: Callable[[DataFrame, Table], DataFrame]
-    check_files: Callable[[DataFrame], DataFrame]
+    archive: str
 
     def lines(self, spark: SparkSession, delivery: str) -> DataFrame:
         """The lines of this feed's files. A delivery that lacks the feed altogether is an error."""
         return read_lines(spark, delivery, f"{self.records.name}*")
 
+    def archived_lines(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The lines of this feed's files, from a data folder that keeps a delivery in tables of lines."""
+        return spark.read.schema(LINE_SCHEMA).parquet(table_path(data_dir, self.archive))
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """The typed records in the lines, each with its fault if it has one."""
-        return self.parse_format(lines, self.records)
+        return self.format.parse(lines, self.records)
 
     def validate(self, lines: DataFrame) -> DataFrame:
         """Per file, its number of records and its fault."""
-        return self.check_files(self.parse(lines))
+        return self.format.check_files(self.parse(lines))
 
 
-POLICY_FEED = Feed("policies", tables.POLICIES, tables.RAW_POLICIES, csv_feed.parse, csv_feed.check_files)
-PAYMENT_FEED = Feed("premiums", tables.PAYMENTS, tables.RAW_PAYMENTS, csv_feed.parse, csv_feed.check_files)
-CLAIM_FEED = Feed("claims", tables.CLAIMS, tables.RAW_CLAIMS, json_feed.parse, json_feed.check_files)
+POLICY_FEED = Feed("policies", csv_feed, tables.POLICIES, tables.RAW_POLICIES, "policy_file_lines")
+PAYMENT_FEED = Feed("premiums", csv_feed, tables.PAYMENTS, tables.RAW_PAYMENTS, "payment_file_lines")
+CLAIM_FEED = Feed("claims", json_feed, tables.CLAIMS, tables.RAW_CLAIMS, "claim_file_lines")
 
 CSV_FEEDS = (POLICY_FEED, PAYMENT_FEED)
 FEEDS = (*CSV_FEEDS, CLAIM_FEED)

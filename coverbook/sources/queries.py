@@ -3,30 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook import tables
-from coverbook.book import Book, table_path
+from coverbook.book import Book
 from coverbook.operators.joins import union_labelled
 from coverbook.sources import exports
-from coverbook.sources.feeds import CLAIM_FEED, CSV_FEEDS, PAYMENT_FEED, POLICY_FEED, Feed
-from coverbook.sources.lines import LINE_SCHEMA
+from coverbook.sources.feeds import CLAIM_FEED, CSV_FEEDS
 from coverbook.storage.scratch import new_folder
 
-LINE_TABLES = {POLICY_FEED: "policy_file_lines", PAYMENT_FEED: "payment_file_lines", CLAIM_FEED: "claim_file_lines"}
-
-
-def archived_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's files from the data folder's table that holds them line by line."""
-    return spark.read.schema(LINE_SCHEMA).parquet(table_path(data_dir, LINE_TABLES[feed]))
-
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy and payment file's number of records, and the fault that keeps it from being loaded."""
-    checked = {feed.dataset: feed.validate(archived_lines(spark, data_dir, feed)) for feed in CSV_FEEDS}
+    checked = {feed.dataset: feed.validate(feed.archived_lines(spark, data_dir)) for feed in CSV_FEEDS}
     return union_labelled("dataset", checked)
 
 
 def validate_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim file's number of records, and the fault that keeps it from being loaded."""
-    return CLAIM_FEED.validate(archived_lines(spark, data_dir, CLAIM_FEED))
+    return CLAIM_FEED.validate(CLAIM_FEED.archived_lines(spark, data_dir))
 
 
 def export_payments_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

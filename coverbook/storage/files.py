@@ -9,10 +9,9 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table: in a Parquet file or folder called ``<name>.parquet``."""
+    return join(data_dir, f"{name}.parquet")
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
