@@ -14,7 +14,8 @@ CAUSES = ("Natural", "Accident", "Illness", "Other")
 
 def cause_group(cause: str = "cause") -> Column:
     """The standard cause that the text names, ignoring outer spaces and ASCII case, or else 'Unclassified'."""
-    return F.coalesce(*[F.when(F.col(cause).rlike(rf"(?i)^ *{name} *\z"), name) for name in CAUSES], F.lit("Unclassified"))
+    matches = [F.when(F.col(cause).rlike(rf"(?i)^ *{name} *\z"), name) for name in CAUSES]
+    return F.coalesce(*matches, F.lit("Unclassified"))
 
 
 def cause_statistics(clean_claims: DataFrame) -> DataFrame:

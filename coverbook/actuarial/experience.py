@@ -14,7 +14,9 @@ ENDED_STATUSES = ("Lapsed", "Surrendered", "Cancelled")
 _DAYS_PER_1000_YEARS = 365_250.0
 
 
-def claim_experience(policies_now: DataFrame, clean_payments: DataFrame, claims_now: DataFrame, as_of: date) -> DataFrame:
+def claim_experience(
+    policies_now: DataFrame, clean_payments: DataFrame, claims_now: DataFrame, as_of: date
+) -> DataFrame:
     """Covered days and clean claims by product and calendar year.
 
     A policy is covered from its issue until its last payment runs out, or until ``as_of`` if that comes first.
@@ -30,9 +32,8 @@ def claim_experience(policies_now: DataFrame, clean_payments: DataFrame, claims_
     year_start = F.make_date("calendar_year", F.lit(1), F.lit(1))
     year_end = F.make_date("calendar_year", F.lit(12), F.lit(31))
     covered_days = F.datediff(F.least("last_day", year_end), F.greatest("issue_date", year_start)) + 1
-    exposure = cover.withColumn("calendar_year", F.explode(F.sequence(F.year("issue_date"), F.year("last_day")))).select(
-        "product", "calendar_year", covered_days.alias("days")
-    )
+    years = F.explode(F.sequence(F.year("issue_date"), F.year("last_day")))
+    exposure = cover.withColumn("calendar_year", years).select("product", "calendar_year", covered_days.alias("days"))
     losses = (
         lookup(clean_rows(claims_now), cover, ["policy_id"], "inner")
         .where(F.col("loss_date").between(F.col("issue_date"), F.col("last_day")))

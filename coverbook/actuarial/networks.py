@@ -19,9 +19,8 @@ def policyholder_networks(policies: DataFrame) -> DataFrame:
     edges = pin(lookup(links, first_holders, ["policy_id"]).selectExpr("policyholder_id AS a", "first_holder AS b"))
 
     holders = edges.groupBy(F.col("a").alias("node")).agg(F.count_if(F.col("a") == F.col("b")).alias("n_first"))
-    members = pin(
-        holders.join(connected_components(edges), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
+    labelled = holders.join(connected_components(edges), "node", "left")
+    members = pin(labelled.withColumn("component", F.coalesce("component", "node")))
     networks = members.groupBy("component").agg(
         F.min("node").alias("network_id"), F.count("*").alias("n_holders"), F.sum("n_first").alias("n_policies")
     )

@@ -11,6 +11,7 @@ from coverbook.functions.dates import period_number
 from coverbook.functions.money import or_zero, total
 from coverbook.operators.joins import lookup, union_all, without_nulls
 from coverbook.operators.running import before_here, up_to_here
+from coverbook.operators.salting import salted_lookup
 from coverbook.tables import TOTAL
 
 GRACE_DAYS = 60
@@ -30,7 +31,11 @@ def payment_stretches(clean_payments: DataFrame, *measures: Column) -> DataFrame
     return (
         without_nulls(clean_payments, "policy_id")
         .groupBy("policy_id", period_number("payment_date", GRACE_DAYS + 1).alias("period"))
-        .agg(F.min("payment_date").alias("first_payment_date"), F.max("payment_date").alias("last_payment_date"), *measures)
+        .agg(
+            F.min("payment_date").alias("first_payment_date"),
+            F.max("payment_date").alias("last_payment_date"),
+            *measures,
+        )
         .drop("period")
     )
 
@@ -57,12 +62,13 @@ def with_payments_to_loss(claims: DataFrame, clean_payments: DataFrame) -> DataF
     Loss days join the payment days in one timeline per policy, so no claim is paired with all its policy's payments.
     """
     losses = without_nulls(claims, "policy_id", "loss_date").select("policy_id", F.col("loss_date").alias("day"))
-    payments = lookup(clean_payments, losses.select("policy_id").distinct(), ["policy_id"], "semi")
-    events = [
-        payments.select("policy_id", F.col("payment_date").alias("day"), "amount"),
-        losses.withColumn("is_loss", F.lit(True)),
-    ]
-    days = union_all(events).groupBy("policy_id", "day").agg(F.sum("amount").alias("paid"), F.max("is_loss").alias("is_loss"))
+    payments = clean_payments.select("policy_id", F.col("payment_date").alias("day"), "amount")
+    relevant = salted_lookup(payments, losses.select("policy_id").distinct(), "policy_id", "semi")
+    days = (
+        union_all([relevant, losses.withColumn("is_loss", F.lit(True))])
+        .groupBy("policy_id", "day")
+        .agg(F.sum("amount").alias("paid"), F.max("is_loss").alias("is_loss"))
+    )
 
     so_far = up_to_here(Window.partitionBy("policy_id").orderBy("day"))
     standing = days.select(

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverbook.actuarial import causes, experience, networks, payment_history, premiums, reserving
+from coverbook.actuarial import causes, experience, movements, networks, payment_history, premiums, reserving
 from coverbook.book import Book
 from coverbook.defaults import AS_OF, VALUATION_DATE
+from coverbook.staging.current import policy_history
 
 
 def claims_triangle(spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE) -> DataFrame:
@@ -19,6 +20,12 @@ def chain_ladder_reserves(spark: SparkSession, data_dir: str, valuation_date: da
     return reserving.chain_ladder(claims_triangle(spark, data_dir, valuation_date))
 
 
+def cape_cod_reserves(spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE) -> DataFrame:
+    """Each loss quarter's unreported claims estimated from its earned premium, as a check on the chain ladder."""
+    developed = chain_ladder_reserves(spark, data_dir, valuation_date)
+    return reserving.cape_cod(developed, earned_premium_by_month(spark, data_dir))
+
+
 def claim_cause_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact medians and 95th percentiles of claim size and reporting delay, by cause."""
     return causes.cause_statistics(Book.open(spark, data_dir).clean_claims)
@@ -52,6 +59,17 @@ def payment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_history.payment_spells(Book.open(spark, data_dir).clean_payments)
 
 
+def policy_exhibit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each product's paying policies, rolled forward month by month through starts, lapses and reinstatements."""
+    book = Book.open(spark, data_dir)
+    return movements.policy_exhibit(book.current_policies, book.clean_payments, as_of)
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often policies moved from one status to another in each year, and the sum insured that moved."""
+    return movements.status_transitions(policy_history(Book.open(spark, data_dir).policies))
+
+
 def claim_last_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each claim, the policy's last payment up to the loss and the premiums paid until then."""
     book = Book.open(spark, data_dir)

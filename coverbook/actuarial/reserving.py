@@ -1,4 +1,4 @@
-"""The claims development triangle and chain-ladder reserves.
+"""The claims development triangle, and reserves for claims that are incurred but not yet reported.
 
 Claims are summed into cells first. Everything after that works on a table whose size is set by the calendar.
 """
@@ -59,3 +59,30 @@ def chain_ladder(triangle: DataFrame) -> DataFrame:
         .withColumn("ultimate", F.col("paid_to_date") * F.col("factor_to_ultimate"))
         .withColumn("reserve", F.col("ultimate") - F.col("paid_to_date"))
     )
+
+
+def cape_cod(developed: DataFrame, earned_by_month: DataFrame) -> DataFrame:
+    """Each loss quarter's reserve by the Cape Cod method, beside that of ``chain_ladder``, whose result it takes.
+
+    The chain ladder multiplies the few claims of a young quarter by a large factor. This method instead expects the
+    unreported share of the quarter's earned premium to cost what the reported shares of all quarters have cost.
+    """
+    quarter = F.trunc("month", "quarter").alias("loss_quarter")
+    earned = earned_by_month.groupBy(quarter).agg(total("earned").alias("earned"))
+    reported_premium = F.col("earned") * F.col("reported_share")
+    all_quarters = Window.partitionBy()
+    expected = F.try_divide(F.sum("paid_to_date").over(all_quarters), F.sum(reported_premium).over(all_quarters))
+    return (
+        developed.join(earned, "loss_quarter", "left")
+        .withColumns({"earned": or_zero("earned"), "reported_share": 1 / F.col("factor_to_ultimate")})
+        .withColumn("expected_loss_ratio", expected)
+        .select(
+            "loss_quarter",
+            "earned",
+            "paid_to_date",
+            "reported_share",
+            "expected_loss_ratio",
+            (F.col("expected_loss_ratio") * F.col("earned") * (1 - F.col("reported_share"))).alias("reserve"),
+            F.col("reserve").alias("chain_ladder_reserve"),
+        )
+    )

@@ -5,7 +5,8 @@ WITH factors AS (
     JOIN claims_triangle AS next ON next.loss_quarter = this.loss_quarter AND next.lag_quarters = this.lag_quarters + 1
     GROUP BY this.lag_quarters
 ), diagonal AS (
-    SELECT loss_quarter, max(lag_quarters) AS last_lag, total(paid) AS paid_to_date FROM claims_triangle GROUP BY loss_quarter
+    SELECT loss_quarter, max(lag_quarters) AS last_lag, total(paid) AS paid_to_date
+    FROM claims_triangle GROUP BY loss_quarter
 )
 SELECT loss_quarter, paid_to_date, coalesce(product(factor), 1) AS factor_to_ultimate,
     paid_to_date * factor_to_ultimate AS ultimate, ultimate - paid_to_date AS reserve

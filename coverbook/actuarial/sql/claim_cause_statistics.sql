@@ -11,5 +11,6 @@ WITH sorted AS (
 )
 SELECT cause_group, n_claims, total_claims,
     paid[(50 * len(paid) + 99) // 100] AS median_paid, paid[(95 * len(paid) + 99) // 100] AS p95_paid,
-    delays[(50 * len(delays) + 99) // 100] AS median_delay_days, delays[(95 * len(delays) + 99) // 100] AS p95_delay_days
+    delays[(50 * len(delays) + 99) // 100] AS median_delay_days,
+    delays[(95 * len(delays) + 99) // 100] AS p95_delay_days
 FROM sorted

@@ -1,8 +1,10 @@
 -- Exposure and claims by product and year, from a list of every covered day.
 WITH covered AS (
-    SELECT policy_id, product, unnest(range(issue_date, least(paid_until, DATE '2025-07-01'), INTERVAL 1 DAY))::DATE AS day
+    SELECT policy_id, product,
+        unnest(range(issue_date, least(paid_until, DATE '2025-07-01'), INTERVAL 1 DAY))::DATE AS day
     FROM current_policies
-    JOIN (SELECT policy_id, max(payment_date) + 30 AS paid_until FROM clean_payments GROUP BY policy_id) USING (policy_id)
+    JOIN (SELECT policy_id, max(payment_date) + 30 AS paid_until FROM clean_payments GROUP BY policy_id)
+        USING (policy_id)
 ), losses AS (
     SELECT policy_id, loss_date AS day, count(*) AS n, sum(paid_amount) AS paid
     FROM current_claims WHERE dq_issue IS NULL GROUP BY ALL

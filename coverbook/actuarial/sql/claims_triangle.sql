@@ -5,7 +5,8 @@ WITH known AS (
     FROM clean_claims
     WHERE loss_date <= reported_date AND reported_date <= DATE '2025-06-30'
 ), cells AS (
-    SELECT loss_quarter, unnest(generate_series(0, date_diff('month', loss_quarter, DATE '2025-06-30') // 3)) AS lag_quarters
+    SELECT loss_quarter,
+        unnest(generate_series(0, date_diff('month', loss_quarter, DATE '2025-06-30') // 3)) AS lag_quarters
     FROM (SELECT DISTINCT loss_quarter FROM known)
 )
 SELECT loss_quarter, lag_quarters::INTEGER AS lag_quarters, count(paid_amount) AS n_claims, total(paid_amount) AS paid,

@@ -8,6 +8,6 @@ WITH days AS (
     FROM days GROUP BY month
 )
 SELECT month, received, (((earned_parts + 15) // 30)::DECIMAL(30, 0) * 0.01)::DECIMAL(28, 2) AS earned,
-    (((sum((received * 3000)::HUGEINT - earned_parts) OVER (ORDER BY month) + 15) // 30)::DECIMAL(30, 0) * 0.01)::DECIMAL(28, 2)
-        AS unearned
+    (((sum((received * 3000)::HUGEINT - earned_parts) OVER (ORDER BY month) + 15) // 30)::DECIMAL(30, 0)
+        * 0.01)::DECIMAL(28, 2) AS unearned
 FROM months

@@ -4,7 +4,8 @@ WITH lives AS (
         ((if(ended, greatest(last_paid, issue_date), DATE '2025-06-30') - issue_date) // 30)::INTEGER AS duration
     FROM current_policies
     LEFT JOIN (
-        SELECT policy_id, max(payment_date) AS last_paid FROM clean_payments WHERE payment_date < DATE '2025-07-01' GROUP BY ALL
+        SELECT policy_id, max(payment_date) AS last_paid
+        FROM clean_payments WHERE payment_date < DATE '2025-07-01' GROUP BY ALL
     ) USING (policy_id)
     WHERE issue_date < DATE '2025-07-01'
 ), exits AS (

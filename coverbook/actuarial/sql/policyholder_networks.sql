@@ -1,6 +1,7 @@
 -- Networks of holders, by passing smaller holder ids along shared policies until nothing new arrives.
 WITH RECURSIVE links AS (
-    SELECT DISTINCT policy_id, policyholder_id FROM raw_policies WHERE policy_id IS NOT NULL AND policyholder_id IS NOT NULL
+    SELECT DISTINCT policy_id, policyholder_id FROM raw_policies
+    WHERE policy_id IS NOT NULL AND policyholder_id IS NOT NULL
 ), reached (policyholder_id, origin) AS (
     SELECT policyholder_id, policyholder_id FROM links
     UNION

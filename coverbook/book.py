@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coverbook import tables
 from coverbook.functions.dates import instant
 from coverbook.marts import build
+from coverbook.marts.flows import CashFlows
 from coverbook.staging import current, stage
 from coverbook.staging.rules import clean_rows
 from coverbook.storage.files import table_path
@@ -81,14 +82,10 @@ class Book:
         """Every claim once per staged row of its policy."""
         return stage.stage_claims(self.claims, self.staged_policies)
 
-    @cached_property
-    def issue_dates(self) -> DataFrame:
-        return stage.issue_dates(self.staged_policies)
-
     @cached_property
     def counted_claims(self) -> DataFrame:
         """The staged claims, with those that a policy's rows multiply counted in ``copies``, not written out."""
-        return stage.stage_claims(self.claims, self.issue_dates)
+        return stage.count_staged_claims(self.claims, self.staged_policies)
 
     @cached_property
     def clean_payments(self) -> DataFrame:
@@ -108,8 +105,8 @@ class Book:
         return current.current_claims(self.claims, self.current_policies)
 
     @cached_property
-    def cash_flows(self) -> DataFrame:
-        return build.cash_flows(self.clean_payments, self.clean_claims)
+    def cash_flows(self) -> CashFlows:
+        return CashFlows.of(self.clean_payments, self.clean_claims)
 
     @cached_property
     def policy_totals(self) -> DataFrame:
@@ -127,5 +124,5 @@ class Book:
     def deduplicated_mart(self) -> DataFrame:
         """The policy mart with every policy, payment and claim taken once."""
         payments = self.clean_payments.select(*tables.PAYMENT_IDENTITY).distinct()
-        flows = build.cash_flows(payments, clean_rows(self.current_claims))
+        flows = CashFlows.of(payments, clean_rows(self.current_claims))
         return build.policy_mart(self.current_policies, build.policy_totals(flows))

@@ -1,7 +1,7 @@
 """What the queries return, stated a second time in plain DuckDB SQL, for checking the Spark jobs on small data.
 
 Each package keeps its definitions in ``sql/<name>.sql``. They favour being obviously right over being fast, and may
-select from the raw tables and from each other.
+select from the raw tables and from each other. No Spark job uses them.
 """
 
 import re
@@ -16,8 +16,10 @@ _SHORTHANDS = {
         "(((({0} * 10000000)::HUGEINT // nullif({1} * 100, 0)::HUGEINT + 5) // 10)::BIGINT * 0.0001)::DECIMAL(18, 4)"
     ),
     "claim_issue": (
-        "coalesce(if(paid_amount IS NULL, 'missing_paid_amount', NULL), if(paid_amount < 0, 'negative_paid_amount', NULL),"
-        " if({0}, NULL, 'unknown_policy_id'), if(loss_date < {1}, 'loss_before_issue', NULL))"
+        "coalesce(if(paid_amount IS NULL, 'missing_paid_amount', NULL),"
+        " if(paid_amount < 0, 'negative_paid_amount', NULL),"
+        " if({0}, NULL, 'unknown_policy_id'),"
+        " if(loss_date < {1}, 'loss_before_issue', NULL))"
     ),
 }
 
@@ -28,13 +30,8 @@ def definitions() -> dict[str, str]:
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for folder in folders for file in folder.iterdir()}
 
 
-def statement(name: str) -> str:
-    """The named definition as one statement over the raw tables."""
-    return complete(definitions()[name])
-
-
 def complete(sql: str) -> str:
-    """Put the definitions that a query selects from before it, and expand the shorthands."""
+    """The query as one statement over the raw tables: after the definitions it selects from, without shorthands."""
     known, needed = definitions(), {}
 
     def add_sources(text: str) -> None:
@@ -45,6 +42,7 @@ def complete(sql: str) -> str:
 
     add_sources(sql)
     if needed:
-        sql = "WITH " + ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items()) + f"\nSELECT * FROM (\n{sql})"
+        sources = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
+        sql = f"WITH {sources}\nSELECT * FROM (\n{sql}\n)"
     call = rf"\b({'|'.join(_SHORTHANDS)})\(([^()]*)\)"
     return re.sub(call, lambda match: _SHORTHANDS[match[1]].format(*match[2].split(", ")), sql)

@@ -9,43 +9,54 @@ from pyspark.sql import functions as F
 from coverbook.functions.draws import Draws
 from coverbook.functions.money import loss_ratio, total
 from coverbook.marts.rankings import paying_policies
+from coverbook.operators.joins import lookup
+from coverbook.storage.scratch import pin
 
 _MAX_DRAWS = 16
 """A Poisson count with mean 1 exceeds this about once in 10**15 draws."""
 
 
 def loss_ratio_intervals(policy_mart: DataFrame, seed: int, resamples: int = 300, level: float = 0.95) -> DataFrame:
-    """Each product's loss ratio with a percentile interval, from one mart row per policy.
+    """Each product's loss ratio with a percentile interval, from one mart row per policy."""
+    policies = pin(paying_policies(policy_mart).select("product", "policy_id", "total_premiums", "total_claims"))
+    actual = (
+        policies.groupBy("product")
+        .agg(F.count("*").alias("n"), total("total_premiums").alias("premiums"), total("total_claims").alias("claims"))
+        .select("product", F.col("n").alias("n_policies"), loss_ratio("claims", "premiums").alias("loss_ratio"))
+    )
+    tail = (1 - level) / 2
+    bounds = (
+        _resampled_ratios(policies, seed, resamples)
+        .groupBy("product")
+        .agg(F.percentile("ratio", tail).alias("lower_bound"), F.percentile("ratio", 1 - tail).alias("upper_bound"))
+    )
+    return lookup(actual, bounds, ["product"], nulls_match=True)
+
+
+def _resampled_ratios(policies: DataFrame, seed: int, resamples: int) -> DataFrame:
+    """Each product's ``ratio`` in each resample, null if the resample is empty.
 
     This is the Poisson bootstrap: each policy decides by itself how often it appears in each resample, so all
-    resamples are summed in one pass and only their sums are shuffled. Resample 0 is the book as it is.
+    resamples are summed in one pass and only their sums are shuffled. Whole cents add up exactly in doubles, in any
+    order, up to ninety trillion a product.
     """
-    policies = paying_policies(policy_mart).select("product", "policy_id", "total_premiums", "total_claims")
-    actual = F.col("resample") == 0
-    times = F.when(actual, 1).otherwise(_poisson(F.col("draw")))
-    sums = (
-        policies.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+    cents = [(F.col(f"total_{name}") * 100).cast("double").alias(name) for name in ("premiums", "claims")]
+    times = F.col("times")
+
+    # Splits are sized by bytes read, which says nothing of the work that each row causes here.
+    spread = policies.repartition(policies.sparkSession.sparkContext.defaultParallelism, "policy_id")
+    return (
+        spread.select("product", "policy_id", *cents)
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
         .withColumn("draw", Draws(seed, "policy_id", "resample").uniform("bootstrap"))
-        .withColumn("times", times)
+        .withColumn("times", _poisson("draw"))
         .groupBy("product", "resample")
-        .agg(
-            F.sum("times").alias("n_policies"),
-            total(F.col("total_premiums") * F.col("times")).alias("premiums"),
-            total(F.col("total_claims") * F.col("times")).alias("claims"),
-        )
-        .where(F.col("n_policies") > 0)
-    )
-    ratio = F.col("claims").cast("double") / F.col("premiums").cast("double")
-    tail = (1 - level) / 2
-    return sums.groupBy("product").agg(
-        F.max(F.when(actual, F.col("n_policies"))).alias("n_policies"),
-        F.max(F.when(actual, loss_ratio("claims", "premiums"))).alias("loss_ratio"),
-        F.percentile(F.when(~actual, ratio), tail).alias("lower_bound"),
-        F.percentile(F.when(~actual, ratio), 1 - tail).alias("upper_bound"),
+        .agg(F.try_divide(F.sum(times * F.col("claims")), F.sum(times * F.col("premiums"))).alias("ratio"))
     )
 
 
-def _poisson(uniform: Column) -> Column:
+def _poisson(uniform: str) -> Column:
     """A Poisson count with mean 1, by inverting its distribution function."""
     bounds = accumulate(math.exp(-1) / math.factorial(count) for count in range(_MAX_DRAWS))
-    return F.coalesce(*[F.when(uniform < bound, count) for count, bound in enumerate(bounds)], F.lit(_MAX_DRAWS))
+    cases = " ".join(f"WHEN {uniform} < {bound}D THEN {count}" for count, bound in enumerate(bounds))
+    return F.expr(f"CASE {cases} ELSE {_MAX_DRAWS} END")

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from coverbook import defaults, tables
 from coverbook.book import Book
 from coverbook.estimates import bootstrap, sketches
-from coverbook.staging.rules import clean_rows
 from coverbook.storage.warehouse import Warehouse
 
 
@@ -18,7 +17,7 @@ def approx_paying_policies(spark: SparkSession, data_dir: str, target: str | Non
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated yearly percentiles of clean payment and claim amounts."""
     book = Book.open(spark, data_dir)
-    return sketches.amount_quantiles(book.clean_payments, clean_rows(book.staged_claims))
+    return sketches.amount_quantiles(book.clean_payments, book.clean_claims)
 
 
 def frequent_payment_policies(spark: SparkSession, data_dir: str) -> DataFrame:

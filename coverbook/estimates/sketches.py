@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.dates import month_start
 from coverbook.operators.joins import union_labelled, without_nulls
+from coverbook.operators.percentiles import exact_percentiles
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -42,17 +43,27 @@ def paying_policies(sketches: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(clean_payments: DataFrame, clean_claims: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Estimated percentiles of payment amounts by year paid, and of claim amounts by year reported."""
-    amounts = {
-        "premiums": clean_payments.selectExpr("year(payment_date) AS calendar_year", "amount"),
-        "claims": clean_claims.selectExpr("year(reported_date) AS calendar_year", "paid_amount AS amount"),
-    }
+def amount_quantiles(
+    clean_payments: DataFrame, clean_claims: DataFrame, percents: Sequence[int] = PERCENTS
+) -> DataFrame:
+    """Percentiles of payment amounts by year paid, and of claim amounts by year reported.
+
+    The many payments go into a sketch. The far fewer claims are ranked exactly, since a sketch can't count copies.
+    """
     estimates = F.percentile_approx("amount", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    premiums = clean_payments.groupBy(F.year("payment_date").alias("calendar_year")).agg(
+        F.count("*").alias("n"), estimates.alias("amount")
+    )
+
+    # Inside a struct, a missing year is a value that claims can be grouped by.
+    reported = clean_claims.withColumn("reported", F.struct(F.year("reported_date").alias("calendar_year")))
+    named = {f"p{percent}": percent for percent in percents}
+    claims = exact_percentiles(reported, ["reported"], "paid_amount", named).select(
+        "reported.calendar_year", "n", F.array(*named).alias("amount")
+    )
     return (
-        union_labelled("dataset", amounts)
-        .groupBy("dataset", "calendar_year")
-        .agg(F.count("*").alias("n"), F.lit(list(percents)).alias("pct"), estimates.alias("amount"))
+        union_labelled("dataset", {"premiums": premiums, "claims": claims})
+        .withColumn("pct", F.lit(list(percents)))
         .select("dataset", "calendar_year", "n", F.inline(F.arrays_zip("pct", "amount")))
         .select("dataset", "calendar_year", "pct", "n", "amount")
     )

@@ -1,8 +1,7 @@
 """Letter case, changed one character at a time.
 
 Spark's ``upper`` and ``lower`` can turn one letter into two ('ß' gives 'SS'), so that capitalizing a word a second
-time changes it again, and they spend several seconds building tables in each new JVM. Translating single characters
-does neither.
+time changes it again. Translating single characters keeps staging repeatable.
 """
 
 from collections.abc import Callable
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 _CASED_CODE_POINTS = range(0x20000)
 _WORD_WITH_TRAILER = r"[\p{L}\p{Nd}]*+[^\p{L}\p{Nd}]*+"
+_ONE_CAPITALIZED_WORD = r"^[A-Z][a-z]*+\z"
 
 
 @cache
@@ -33,10 +33,15 @@ def lower_case(text: Column | str) -> Column:
     return F.translate(text, *_case_pairs(str.lower))
 
 
-def capitalize_words(text: Column | str) -> Column:
-    """Capitalize each run of letters and digits: 'paid-up' gives 'Paid-Up', where ``initcap`` gives 'Paid-up'."""
+def capitalize_words(column: str) -> Column:
+    """Capitalize each run of letters and digits: 'paid-up' gives 'Paid-Up', where ``initcap`` gives 'Paid-up'.
+
+    Most values are one capitalized word already, and skip the work of being taken apart.
+    """
 
     def capitalize(word: Column) -> Column:
         return F.concat(upper_case(F.substring(word, 1, 1)), lower_case(F.substr(word, F.lit(2))))
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_WORD_WITH_TRAILER), 0), capitalize), "")
+    text = F.col(column)
+    words = F.regexp_extract_all(text, F.lit(_WORD_WITH_TRAILER), 0)
+    return F.when(text.rlike(_ONE_CAPITALIZED_WORD), text).otherwise(F.array_join(F.transform(words, capitalize), ""))

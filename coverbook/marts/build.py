@@ -1,62 +1,32 @@
-"""The two marts.
+"""The two marts. Each task adds up its own cash flows before anything is shuffled, so a hot policy costs nothing."""
 
-Both are sums over one list of cash flows. Payments and claims are never joined to each other, so they can't multiply
-each other, and each task adds up its own rows before anything is shuffled.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.dates import month_start
-from coverbook.functions.money import loss_ratio, or_zero, total
-from coverbook.operators.copies import amount_of_copies, copies
+from coverbook.functions.money import loss_ratio, or_zero
+from coverbook.marts.flows import CashFlows
 from coverbook.operators.joins import lookup, union_all, without_nulls
 from coverbook.tables import POLICY_MART
 
 _POLICY_MEASURES = ("total_premiums", "n_payments", "total_claims", "n_claims")
 
 
-def cash_flows(clean_payments: DataFrame, clean_claims: DataFrame) -> DataFrame:
-    """Payments, dated when paid, and claims, dated when reported, in one list.
-
-    The columns are ``policy_id``, ``entry_date``, ``premiums``, ``n_payments``, ``claims`` and ``n_claims``. A row's
-    measures of the other kind are null.
-    """
-    paid_in = clean_payments.select(
-        "policy_id",
-        F.col("payment_date").alias("entry_date"),
-        amount_of_copies(clean_payments, "amount").alias("premiums"),
-        copies(clean_payments).alias("n_payments"),
-    )
-    paid_out = clean_claims.select(
-        "policy_id",
-        F.col("reported_date").alias("entry_date"),
-        amount_of_copies(clean_claims, "paid_amount").alias("claims"),
-        copies(clean_claims).alias("n_claims"),
-    )
-    return union_all([paid_in, paid_out])
-
-
-def flow_sums() -> list[Column]:
-    """Aggregates: the sums of ``premiums`` and ``claims`` under their own names, zero if there are none."""
-    return [total("premiums").alias("premiums"), total("claims").alias("claims")]
-
-
-def policy_totals(flows: DataFrame) -> DataFrame:
+def policy_totals(flows: CashFlows) -> DataFrame:
     """Sums, counts and loss ratio for every policy id that has a cash flow, whether or not the policy is known."""
     return (
-        without_nulls(flows, "policy_id")
-        .groupBy("policy_id")
-        .agg(
-            total("premiums").alias("total_premiums"),
-            or_zero(F.sum("n_payments")).alias("n_payments"),
-            total("claims").alias("total_claims"),
-            or_zero(F.sum("n_claims")).alias("n_claims"),
-        )
+        without_nulls(flows.summed_by("policy_id", F.col("policy_id")), "policy_id")
+        .withColumnsRenamed({"premiums": "total_premiums", "claims": "total_claims"})
         .withColumn("loss_ratio", loss_ratio("total_claims", "total_premiums"))
     )
 
 
+def add_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """The policy totals of two sets of cash flows taken together."""
+    added = union_all([totals, more]).groupBy("policy_id").agg(*[F.sum(name).alias(name) for name in _POLICY_MEASURES])
+    return added.withColumn("loss_ratio", loss_ratio("total_claims", "total_premiums"))
+
+
 def with_totals(policies: DataFrame, totals: DataFrame) -> DataFrame:
     """Give each policy row the totals of its id. Policies without cash flows get zeros and no loss ratio."""
     return lookup(policies, totals, ["policy_id"]).withColumns({name: or_zero(name) for name in _POLICY_MEASURES})
@@ -67,7 +37,7 @@ def policy_mart(policies: DataFrame, totals: DataFrame) -> DataFrame:
     return POLICY_MART.conform(with_totals(policies, totals))
 
 
-def monthly_mart(flows: DataFrame) -> DataFrame:
+def monthly_mart(flows: CashFlows) -> DataFrame:
     """One row per month with a cash flow. Claims without a reported date form a null month."""
-    monthly = flows.groupBy(month_start("entry_date").alias("month")).agg(*flow_sums())
-    return monthly.withColumn("loss_ratio", loss_ratio("claims", "premiums"))
+    monthly = flows.summed_by("month", month_start("entry_date"))
+    return monthly.select("month", "premiums", "claims", loss_ratio("claims", "premiums").alias("loss_ratio"))

@@ -8,36 +8,35 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.dates import month_start
 from coverbook.functions.money import loss_ratio
-from coverbook.marts.build import flow_sums
-from coverbook.operators.joins import lookup, without_nulls
+from coverbook.marts.flows import AMOUNTS, CashFlows, sums
+from coverbook.operators.joins import without_nulls
 from coverbook.operators.running import up_to_here
 from coverbook.tables import TOTAL
 
-_AMOUNTS = ("premiums", "claims")
 _DAYS_PER_POLICY_YEAR = 365
 
 
-def policy_ledger(flows: DataFrame) -> DataFrame:
+def policy_ledger(flows: CashFlows) -> DataFrame:
     """Each policy's premiums and claims per day, their running sums, and the balance between them."""
-    daily = without_nulls(flows, "policy_id", "entry_date").groupBy("policy_id", "entry_date").agg(*flow_sums())
+    entry = ["policy_id", "entry_date"]
+    daily = without_nulls(flows.rows(), *entry).groupBy(*entry).agg(*sums(*AMOUNTS))
     so_far = up_to_here(Window.partitionBy("policy_id").orderBy("entry_date"))
-    running = daily.withColumns({f"running_{name}": F.sum(name).over(so_far).cast(TOTAL) for name in _AMOUNTS})
+    running = daily.withColumns({f"running_{name}": F.sum(name).over(so_far).cast(TOTAL) for name in AMOUNTS})
     return running.withColumn("balance", (F.col("running_premiums") - F.col("running_claims")).cast(TOTAL))
 
 
-def rolling_loss_ratio(flows: DataFrame, policies_now: DataFrame) -> DataFrame:
+def rolling_loss_ratio(flows: CashFlows, policies_now: DataFrame) -> DataFrame:
     """Each product's months from its first to its last, without gaps, with sums and ratio over twelve months."""
-    products = policies_now.select("policy_id", "product")
     active = (
-        lookup(without_nulls(flows, "entry_date"), products, ["policy_id"], "inner")
+        flows.dated_rows_with(policies_now.select("policy_id", "product"))
         .groupBy("product", month_start("entry_date").alias("month"))
-        .agg(*flow_sums())
+        .agg(*sums(*AMOUNTS))
     )
     month_number = F.year("month") * 12 + F.month("month")
     last_twelve = Window.partitionBy("product").orderBy(month_number).rangeBetween(-11, Window.currentRow)
     return (
         _with_empty_months(active)
-        .withColumns({f"{name}_12m": F.sum(name).over(last_twelve).cast(TOTAL) for name in _AMOUNTS})
+        .withColumns({f"{name}_12m": F.sum(name).over(last_twelve).cast(TOTAL) for name in AMOUNTS})
         .withColumn("loss_ratio_12m", loss_ratio("claims_12m", "premiums_12m"))
     )
 
@@ -52,24 +51,24 @@ def _with_empty_months(active: DataFrame) -> DataFrame:
         .select(
             "product",
             F.add_months("month", "step").alias("month"),
-            *[F.when(F.col("step") == 0, F.col(name)).otherwise(0).cast(TOTAL).alias(name) for name in _AMOUNTS],
+            *[F.when(F.col("step") == 0, F.col(name)).otherwise(0).cast(TOTAL).alias(name) for name in AMOUNTS],
         )
     )
 
 
-def cohort_loss_ratio(flows: DataFrame, policies_now: DataFrame) -> DataFrame:
+def cohort_loss_ratio(flows: CashFlows, policies_now: DataFrame) -> DataFrame:
     """Premiums, claims and cumulative loss ratio by year of issue and policy year. Flows before issue are year 1."""
     issued = without_nulls(policies_now, "issue_date").select("policy_id", "issue_date")
     age = F.greatest(F.datediff("entry_date", "issue_date"), F.lit(0))
     policy_year = (F.floor(age / _DAYS_PER_POLICY_YEAR) + 1).cast("int")
     cohorts = (
-        lookup(without_nulls(flows, "entry_date"), issued, ["policy_id"], "inner")
+        flows.dated_rows_with(issued)
         .groupBy(F.year("issue_date").alias("issue_year"), policy_year.alias("policy_year"), "policy_id")
-        .agg(F.count("n_payments").alias("n_payments"), *flow_sums())
+        .agg(F.count("n_payments").alias("n_payments"), *sums(*AMOUNTS))
         .groupBy("issue_year", "policy_year")
-        .agg(F.count_if(F.col("n_payments") > 0).alias("n_paying_policies"), *flow_sums())
+        .agg(F.count_if(F.col("n_payments") > 0).alias("n_paying_policies"), *sums(*AMOUNTS))
     )
     so_far = up_to_here(Window.partitionBy("issue_year").orderBy("policy_year"))
-    cumulative = cohorts.withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in _AMOUNTS})
+    cumulative = cohorts.withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in AMOUNTS})
     ratio = loss_ratio("claims_so_far", "premiums_so_far")
     return cumulative.select(*cohorts.columns, ratio.alias("cumulative_loss_ratio"))

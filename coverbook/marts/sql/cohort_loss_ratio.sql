@@ -1,6 +1,7 @@
 -- Cash flows by year of issue and policy year.
 WITH cohorts AS (
-    SELECT year(issue_date)::INTEGER AS issue_year, (greatest(entry_date - issue_date, 0) // 365 + 1)::INTEGER AS policy_year,
+    SELECT year(issue_date)::INTEGER AS issue_year,
+        (greatest(entry_date - issue_date, 0) // 365 + 1)::INTEGER AS policy_year,
         count(DISTINCT policy_id) FILTER (is_payment) AS n_paying_policies,
         total(paid_in) AS premiums, total(paid_out) AS claims
     FROM cash_flows JOIN current_policies USING (policy_id)

@@ -7,22 +7,27 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.dates import month_start
 from coverbook.functions.money import or_zero, total
-from coverbook.operators.joins import lookup, without_nulls
+from coverbook.operators.joins import without_nulls
+from coverbook.operators.salting import salted_lookup
+from coverbook.tables import PAYMENT_IDENTITY
 
 HISTORY_MONTHS = 12
 
 
-def forecast_premiums(clean_payments: DataFrame, policies_now: DataFrame, first_month: date, months: int = 6) -> DataFrame:
+def forecast_premiums(
+    clean_payments: DataFrame, policies_now: DataFrame, first_month: date, months: int = 6
+) -> DataFrame:
     """Forecast and actual premiums from ``first_month`` on, for each product with a payment in the year before.
 
     Installments fall due every thirty days, so a month's income depends on its length. The line is therefore fitted
     to premiums per day. Payments from ``first_month`` on are only shown beside the forecast.
     """
     start = F.lit(first_month.replace(day=1))
-    in_view = (F.col("payment_date") >= F.add_months(start, -HISTORY_MONTHS)) & (F.col("payment_date") < F.add_months(start, months))
+    since, until = F.add_months(start, -HISTORY_MONTHS), F.add_months(start, months)
+    in_view = clean_payments.select(*PAYMENT_IDENTITY).where(F.col("payment_date").between(since, F.date_sub(until, 1)))
     products = without_nulls(policies_now, "product").select("policy_id", "product")
     series = (
-        lookup(clean_payments.where(in_view), products, ["policy_id"], "inner")
+        salted_lookup(in_view, products, "policy_id", "inner")
         .groupBy("product", month_start("payment_date").alias("month"))
         .agg(total("amount").alias("paid"))
         .groupBy("product")

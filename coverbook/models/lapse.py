@@ -46,9 +46,10 @@ def quality(scores: DataFrame) -> dict[str, float | None]:
         .withColumn("outranked", F.sum("stayed").over(Window.orderBy("score")) - F.col("stayed") / 2)
     )
     size = F.col("lapsed") + F.col("stayed")
+    pairs = F.sum("lapsed").cast("double") * F.sum("stayed")
     measures = steps.agg(
         F.sum(size).alias("n"),
-        F.try_divide(F.sum(F.col("lapsed") * F.col("outranked")), F.sum("lapsed").cast("double") * F.sum("stayed")).alias("roc_area"),
+        F.try_divide(F.sum(F.col("lapsed") * F.col("outranked")), pairs).alias("roc_area"),
         (F.sum(size * F.col("score")) / F.sum(size)).alias("mean_probability"),
         (F.sum("lapsed") / F.sum(size)).alias("lapsed_share"),
     )

@@ -68,18 +68,17 @@ class LinearModel:
         if not terms or not summary.label_varies:
             return cls((Term(coefficient=_lone_intercept(summary, family)),))
 
-        design = training.select("label", "offset", array_to_vector(F.array(*[term.value() for term in terms])).alias("features"))
-        estimator = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=_PRIOR_ROWS / summary.n, tol=1e-3)
-        fitted = estimator.fit(design)
+        features = array_to_vector(F.array(*[term.value() for term in terms]))
+        penalty = _PRIOR_ROWS / summary.n
+        estimator = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=penalty, tol=1e-3)
+        fitted = estimator.fit(training.select("label", "offset", features.alias("features")))
         weighted = [replace(term, coefficient=float(value)) for term, value in zip(terms, fitted.coefficients)]
         return cls((Term(coefficient=fitted.intercept), *weighted))
 
     @classmethod
     def load(cls, warehouse: Warehouse, table: Table) -> Self:
         """The model that was stored last."""
-        rows = sorted(warehouse.read(table).collect(), key=lambda row: (row.feature or "", row.level or ""))
-        if not rows:
-            raise LookupError(f"{warehouse.root} holds no {table.name}; train it first")
+        rows = sorted(warehouse.require(table).collect(), key=lambda row: (row.feature or "", row.level or ""))
         return cls(tuple(Term(**row.asDict()) for row in rows))
 
     def save(self, warehouse: Warehouse, table: Table) -> None:
@@ -90,7 +89,8 @@ class LinearModel:
         """The prediction on the scale of the link, without any offset. It is never null."""
         parts = [term.coefficient * term.value() for term in self.terms if term.level is None]
         for feature in sorted({term.feature for term in self.terms if term.level is not None}):
-            effects = [F.when(F.col(feature) == term.level, term.coefficient) for term in self.terms if term.feature == feature]
+            levels = [term for term in self.terms if term.feature == feature]
+            effects = [F.when(F.col(feature) == term.level, term.coefficient) for term in levels]
             parts.append(F.coalesce(*effects, F.lit(0.0)))
         return sum(parts)
 

@@ -20,7 +20,8 @@ def group_policies(policies_now: DataFrame, k: int, seed: int) -> DataFrame:
     policies = pin(policies_now.where(usable).select("policy_id", "issue_date", "face_amount", "annual_premium"))
     moments = policies.agg(*[F.array(F.avg(value), _deviation(value)) for value in _coordinates()]).first()
     standardized = [
-        (value - mean) / deviation if deviation else F.lit(0.0) for value, (mean, deviation) in zip(_coordinates(), moments)
+        (value - mean) / deviation if deviation else F.lit(0.0)
+        for value, (mean, deviation) in zip(_coordinates(), moments)
     ]
     points = policies.withColumn("point", F.array(*standardized))
     if not any(deviation for _, deviation in moments):

@@ -25,7 +25,9 @@ def lapse_risk_model(spark: SparkSession, data_dir: str, target: str | None = No
     return _train_and_score(lapse, examples, Warehouse.at(spark, target), tables.LAPSE_MODEL)
 
 
-def claim_frequency_model(spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def claim_frequency_model(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Learn the expected number of claims per policy, for comparing actual with expected experience."""
     book = Book.open(spark, data_dir)
     examples = frequency.examples(book.current_policies, book.current_claims, as_of)

@@ -59,8 +59,8 @@ def _balance_in_memory(cells: DataFrame) -> DataFrame:
         product_factor = refit(product, state_factor)
         fitted = np.bincount(state, premiums * state_factor * product_factor)
         if np.all(np.abs(fitted - state_claims) <= TOLERANCE * state_claims):
-            factors = table.append_column("state_factor", [state_factor]).append_column("product_factor", [product_factor])
-            return cells.sparkSession.createDataFrame(factors)
+            table = table.append_column("state_factor", [state_factor])
+            return cells.sparkSession.createDataFrame(table.append_column("product_factor", [product_factor]))
         state_factor = refit(state, product_factor)
     raise NoBalanceError(f"no balance after {_MAX_LOCAL_STEPS} steps")
 

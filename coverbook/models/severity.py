@@ -31,7 +31,8 @@ def train(rows: DataFrame) -> LinearModel:
 
 def score(rows: DataFrame, model: LinearModel) -> DataFrame:
     """Every example's ``predicted_amount``, also where the amount is missing or flagged."""
-    return rows.select("claim_id", "held_out", "labelled", "paid_amount", F.exp(model.predictor()).alias("predicted_amount"))
+    predicted = F.exp(model.predictor())
+    return rows.select("claim_id", "held_out", "labelled", "paid_amount", predicted.alias("predicted_amount"))
 
 
 def quality(scores: DataFrame) -> dict[str, float | None]:

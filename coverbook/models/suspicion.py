@@ -49,7 +49,7 @@ def rank_suspicious_claims(claims_now: DataFrame, policies_now: DataFrame, clean
 def _signals() -> dict[str, Column]:
     age = F.datediff("loss_date", "issue_date")
     delay = F.datediff("reported_date", "loss_date")
-    paid_installments = F.try_divide(F.col("premiums_to_loss").cast("double"), _if_positive(installment("annual_premium")))
+    paid_installments = F.col("premiums_to_loss").cast("double") / _if_positive(installment("annual_premium"))
     overdue_days = F.coalesce("days_since_payment", age) - INSTALLMENT_DAYS
     return {
         "large_amount": F.col("paid_amount").cast("double"),
@@ -63,7 +63,10 @@ def _signals() -> dict[str, Column]:
 
 
 def _to_surprises(banded: DataFrame) -> DataFrame:
-    """Replace each signal's band by its surprise. A claim without the signal is the most ordinary of all."""
+    """Replace each signal's band by its surprise. A claim without the signal is the most ordinary of all.
+
+    Only the bands are broadcast, and their number doesn't grow with the claims.
+    """
     signal = Window.partitionBy("signal")
     at_least_as_high = F.sum("count").over(signal.orderBy(F.desc_nulls_last("band")))
     tails = pin(
@@ -74,7 +77,8 @@ def _to_surprises(banded: DataFrame) -> DataFrame:
     )
     for name in _SIGNALS:
         tail = tails.where(F.col("signal") == name).select(F.col("band").alias(name), "surprise")
-        banded = banded.join(F.broadcast(tail), name, "left").withColumn(name, F.coalesce("surprise", F.lit(0.0))).drop("surprise")
+        joined = banded.join(F.broadcast(tail), name, "left")
+        banded = joined.withColumn(name, F.coalesce("surprise", F.lit(0.0))).drop("surprise")
     return banded
 
 

@@ -33,8 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.distinct()
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:

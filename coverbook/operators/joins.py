@@ -4,15 +4,23 @@ import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    provided: Column | None = None,
 ) -> DataFrame:
     """Join ``rows``, among which one key may be very frequent, to a ``table`` with few rows per key.
 
+    Rows match if their ``keys`` are equal and the condition ``provided``, if there is one, holds.
+
     Adaptive execution broadcasts the table if it measures small, and otherwise splits a hot key's rows over several
     tasks. But it refuses to split when either side shares its shuffle with an aggregate or window on the same key,
     which is how most lookup tables come about. A null-safe comparison shuffles on keys of its own, so the split is
@@ -21,13 +29,16 @@ def lookup(
     renamed = {key: f"_lookup_{key}" for key in keys}
     if not nulls_match:
         table = without_nulls(table, *keys)
-    same = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
-    return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+        rows = without_nulls(rows, *keys) if how in ("inner", "semi") else rows
+    matches = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
+    if provided is not None:
+        matches &= provided
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have a value in all the columns. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    return rows.where(reduce(operator.and_, [F.col(name).isNotNull() for name in columns]))
+    return rows.where(reduce(operator.and_, [F.isnotnull(name) for name in columns]))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

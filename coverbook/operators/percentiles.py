@@ -19,15 +19,12 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     Percentile p is the value at position ceil(p * n / 100) in ascending order, never an interpolation. Rows with a
     null key or value are left out, and copies count.
     """
-    tally = (
-        without_nulls(rows, *keys, value)
-        .groupBy(*keys, value)
-        .agg(count_copies(rows).alias("_count"))
-        .withColumn(BLOCK, F.floor(F.col(value).cast("double") / _BAND_WIDTH))
-    )
+    # A band that can't be null gives the optimizer no filter to add to one use of the tally, so both share one scan.
+    band = F.coalesce(F.floor(F.col(value).cast("double") / _BAND_WIDTH), F.lit(0))
+    tally = without_nulls(rows, *keys, value).groupBy(*keys, value).agg(count_copies(rows).alias("_count"))
     reached = [
         F.min(F.when(F.col("_position") * 100 >= F.col("n") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    ranked = running_sum(tally, keys, [value], "_count", running="_position", overall="n")
+    ranked = running_sum(tally.withColumn(BLOCK, band), keys, [value], "_count", running="_position", overall="n")
     return ranked.groupBy(*keys, "n").agg(*reached)

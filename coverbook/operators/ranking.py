@@ -28,7 +28,8 @@ def top_rows(rows: DataFrame, order: Column, k: int) -> DataFrame:
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, place: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in a new column ``place``."""
-    return rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(place) <= k)
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(place) <= k)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -16,11 +16,12 @@ from coverbook.book import Book
 from coverbook.functions.dates import from_micros, instant, to_micros
 from coverbook.functions.money import loss_ratio, or_zero
 from coverbook.marts import build
+from coverbook.marts.flows import CashFlows
 from coverbook.operators.joins import lookup, union_all
 from coverbook.plans.rebuild import rebuild_staging, stored_cash_flows
 from coverbook.session import together
 from coverbook.staging.rules import clean_rows
-from coverbook.staging.stage import issue_dates, stage_claims
+from coverbook.staging.stage import count_staged_claims, stage_claims, stage_policies
 from coverbook.storage.scratch import pin, temporary_pins
 from coverbook.storage.warehouse import Warehouse
 from coverbook.tables import Table
@@ -82,22 +83,18 @@ def advance_monthly_mart(warehouse: Warehouse, book: Book, until: datetime | Non
         warehouse.upsert(mart, entered.withColumnsRenamed({f"new_{name}": name for name in mart.columns}), tag)
 
 
-def added_cash_flows(book: Book, since: datetime, until: datetime) -> DataFrame:
+def added_cash_flows(book: Book, since: datetime, until: datetime) -> CashFlows:
     """The cash flows that the rows loaded in a period add to the marts.
 
     A claim counts once for each policy row that leaves it clean. So new claims count against all policy rows, and old
     claims count again against the new policy rows. Nothing is ever taken away.
     """
     added = book.loaded_between(since, until)
-    new_claims = stage_claims(added.claims, issue_dates(_claimed(book.loaded_before(until), added.claims)))
-    old_claims = stage_claims(book.loaded_before(since).claims, added.issue_dates)
-    return build.cash_flows(added.clean_payments, clean_rows(union_all([new_claims, old_claims])))
-
-
-def _claimed(book: Book, claims: DataFrame) -> DataFrame:
-    """The staged rows of only those policies that the claims name."""
-    policies = lookup(book.policies, claims.select("policy_id").distinct(), ["policy_id"], "semi")
-    return Book.of(policies, book.payments, claims).staged_policies
+    claimed_ids = added.claims.select("policy_id").distinct()
+    claimed_policies = lookup(book.loaded_before(until).policies, claimed_ids, ["policy_id"], "semi")
+    new_claims = count_staged_claims(added.claims, stage_policies(claimed_policies))
+    old_claims = count_staged_claims(book.loaded_before(since).claims, added.staged_policies)
+    return CashFlows.of(added.clean_payments, clean_rows(union_all([new_claims, old_claims])))
 
 
 def _build_policy_mart(warehouse: Warehouse, book: Book, tag: str) -> None:
@@ -129,8 +126,7 @@ def _add_to_totals(warehouse: Warehouse, book: Book, since: datetime, until: dat
     """Totals are kept for unknown ids too, so that a late policy finds its earlier payments already summed."""
     added = pin(build.policy_totals(added_cash_flows(book, since, until)))
     stored = warehouse.read(tables.POLICY_TOTALS).join(added, "policy_id", "semi")
-    flows = union_all([stored, added]).withColumnsRenamed({"total_premiums": "premiums", "total_claims": "claims"})
-    warehouse.upsert(tables.POLICY_TOTALS, build.policy_totals(flows), tag)
+    warehouse.upsert(tables.POLICY_TOTALS, build.add_totals(stored, added), tag)
 
 
 def _refresh_mart_rows(warehouse: Warehouse, book: Book, since: datetime, until: datetime, tag: str) -> None:

@@ -6,13 +6,15 @@ finds nothing left to do.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook import tables
-from coverbook.operators.joins import lookup
+from coverbook.operators.joins import lookup, union_labelled
 from coverbook.plans.load import take_in
+from coverbook.session import small_frame, together
 from coverbook.sources.feeds import CLAIM_FEED, PAYMENT_FEED, POLICY_FEED, Feed
 from coverbook.staging.current import current_policies, last_loaded
 from coverbook.storage.scratch import pin, temporary_pins
@@ -20,6 +22,38 @@ from coverbook.storage.warehouse import Warehouse
 from coverbook.tables import PAYMENT_IDENTITY, Table
 
 
+def merge_delivery(warehouse: Warehouse, delivery: str, load_time: datetime) -> DataFrame:
+    """Merge all three feeds, and count each table's rows by what was done to them.
+
+    A warehouse that has no current policies or claims yet starts them from its raw tables.
+    """
+    if not warehouse.exists(tables.CURRENT_POLICIES):
+        store_current_policies(warehouse, warehouse.read(tables.RAW_POLICIES))
+    if not warehouse.exists(tables.CURRENT_CLAIMS):
+        store_current_claims(warehouse, warehouse.read(tables.RAW_CLAIMS))
+    with temporary_pins(warehouse.spark):
+        merges = (upsert_policies, upsert_claims, merge_new_payments)
+        steps = [partial(merge, warehouse, delivery, load_time) for merge in merges]
+        policies, claims, payments = together(warehouse.spark, *steps)
+        actions = {
+            tables.CURRENT_POLICIES.name: policies.select("action"),
+            tables.CURRENT_CLAIMS.name: claims.select("action"),
+            tables.RAW_PAYMENTS.name: payments.select(F.lit("inserted").alias("action")),
+        }
+        counts = union_labelled("table_name", actions).groupBy("table_name", "action").agg(F.count("*").alias("n"))
+        return small_frame(warehouse.spark, [row.asDict() for row in sorted(counts.collect())], counts.schema)
+
+
+def store_current_policies(warehouse: Warehouse, policies: DataFrame) -> None:
+    """Make the row loaded last for each policy the table that deliveries are merged into."""
+    warehouse.replace(tables.CURRENT_POLICIES, current_policies(policies))
+
+
+def store_current_claims(warehouse: Warehouse, claims: DataFrame) -> None:
+    """Make the row loaded last for each claim the table that deliveries are merged into."""
+    warehouse.replace(tables.CURRENT_CLAIMS, last_loaded(claims, "claim_id"))
+
+
 def upsert_policies(warehouse: Warehouse, delivery: str, load_time: datetime) -> DataFrame:
     """Merge the delivered policies into ``current_policies``, and return that table with each row's ``action``."""
     source = current_policies(_delivered(warehouse, POLICY_FEED, delivery, load_time))
@@ -41,16 +75,15 @@ def upsert_changes(warehouse: Warehouse, table: Table, source: DataFrame, rememb
     key = list(table.key)
     content = F.struct(*[name for name in table.columns if name not in (*key, "ingested_at")])
     action = F.when(F.isnull("stored"), "inserted").when(content == F.col("stored"), "unchanged").otherwise("updated")
-    compared = pin(
-        source.join(warehouse.read(table).select(*key, content.alias("stored")), key, "left").select(
-            *table.columns, action.alias("action"), *[F.col("stored")[name].alias(f"previous_{name}") for name in remember]
-        )
-    )
+    earlier = {f"previous_{name}": name for name in remember}
+    paired = source.join(warehouse.read(table).select(*key, content.alias("stored")), key, "left")
+    remembered = [F.col("stored")[name].alias(column) for column, name in earlier.items()]
+    compared = pin(paired.select(*table.columns, action.alias("action"), *remembered))
     warehouse.upsert(table, compared.where(F.col("action") != "unchanged"))
 
     kept = F.isnull("action")
-    previous = {f"previous_{name}": F.when(kept, F.col(name)).otherwise(F.col(f"previous_{name}")) for name in remember}
-    merged = warehouse.read(table).join(compared.select(*key, "action", *previous), key, "left")
+    previous = {column: F.when(kept, F.col(name)).otherwise(F.col(column)) for column, name in earlier.items()}
+    merged = warehouse.read(table).join(compared.select(*key, "action", *earlier), key, "left")
     return merged.withColumns({"action": F.coalesce("action", F.lit("kept")), **previous})
 
 
@@ -62,11 +95,13 @@ def merge_new_payments(warehouse: Warehouse, delivery: str, load_time: datetime)
     """
     with temporary_pins(warehouse.spark):
         delivered = _delivered(warehouse, PAYMENT_FEED, delivery, load_time)
-        source = pin(delivered.groupBy(*PAYMENT_IDENTITY, "ingested_at").agg(F.min("payment_method").alias("payment_method")))
+        any_method = F.min("payment_method").alias("payment_method")
+        source = pin(delivered.groupBy(*PAYMENT_IDENTITY, "ingested_at").agg(any_method))
         stored = warehouse.read(tables.RAW_PAYMENTS).select(*PAYMENT_IDENTITY)
         known = lookup(stored, source.select(*PAYMENT_IDENTITY), PAYMENT_IDENTITY, "semi", nulls_match=True).distinct()
         return warehouse.append(tables.RAW_PAYMENTS, lookup(source, known, PAYMENT_IDENTITY, "anti", nulls_match=True))
 
 
 def _delivered(warehouse: Warehouse, feed: Feed, delivery: str, load_time: datetime) -> DataFrame:
-    return feed.raw.conform(take_in(warehouse, feed, feed.lines(warehouse.spark, delivery), load_time).rows)
+    text = feed.delivered_files(warehouse.spark, delivery)
+    return feed.raw.conform(take_in(warehouse, feed, text, load_time).rows)

@@ -18,7 +18,6 @@ from coverbook.storage.files import table_path
 from coverbook.storage.scratch import new_folder
 from coverbook.storage.warehouse import Warehouse
 
-DATABASE_URL_SETTING = "spark.coverbook.database.url"
 YEAR_END_CLOSE = datetime(2025, 1, 1, tzinfo=UTC)
 MONTH_END_CLOSES = (datetime(2025, 5, 1, tzinfo=UTC), datetime(2025, 6, 1, tzinfo=UTC))
 
@@ -29,11 +28,12 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def row_count_audit(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Declare a data folder's raw tables in a catalog database, find its raw layer by name, and count the rows."""
-    database = database or f"coverbook_{uuid.uuid4().hex}"
+    """Declare the raw tables in a catalog database, find its raw layer by name, and count the rows."""
+    database, source = database or f"coverbook_{uuid.uuid4().hex}", Warehouse(spark, data_dir)
     catalog.declare_database(spark, database, new_folder(spark, "database"))
     for table in tables.RAW_LAYER:
-        catalog.declare_table(spark, database, table, table_path(data_dir, table.name))
+        path = source.location(table) if source.exists(table) else table_path(data_dir, table.name)
+        catalog.declare_table(spark, database, table, path)
     return row_counts(catalog.find_tables(spark, database, like="raw_%")).drop("n_flagged")
 
 
@@ -78,8 +78,7 @@ def publish_marts_to_database(spark: SparkSession, data_dir: str, url: str | Non
     The JDBC address is ``url`` or else the setting ``spark.coverbook.database.url``. With neither, a session on a
     single machine tries the job out on an embedded database that no other process can see.
     """
-    url = url or spark.conf.get(DATABASE_URL_SETTING, None)
-    database = Database(url) if url else Database.embedded(spark)
+    database = Database.configured(spark, url) or Database.embedded(spark)
     return publish.publish_marts(spark, _marts(Book.open(spark, data_dir)), database)
 
 

@@ -6,7 +6,8 @@ WITH old_flows AS (
     FROM raw_claims AS claim JOIN stg_policies AS policy USING (policy_id)
     WHERE claim_issue(true, issue_date) IS NULL
 ), published AS (
-    SELECT date_trunc('month', entry_date)::DATE AS old_month, total(paid_in) AS old_premiums, total(paid_out) AS old_claims
+    SELECT date_trunc('month', entry_date)::DATE AS old_month,
+        total(paid_in) AS old_premiums, total(paid_out) AS old_claims
     FROM old_flows
     WHERE ingested_at IS NULL OR utc_day(ingested_at) < DATE '2025-01-01'
     GROUP BY old_month

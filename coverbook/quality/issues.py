@@ -12,7 +12,7 @@ from coverbook.operators.joins import union_labelled, without_nulls
 from coverbook.operators.ranking import top_rows
 from coverbook.operators.sampling import sample_per_stratum
 from coverbook.staging.rules import CLAIM_RULES, PAYMENT_RULES, first_issue, flagged_rows
-from coverbook.staging.stage import match_policies
+from coverbook.staging.stage import match_policy_rows
 
 _ISSUE = ["dataset", "dq_issue"]
 
@@ -39,7 +39,7 @@ def rule_violations(payments: DataFrame, claims: DataFrame, policies: DataFrame)
     """For every rule, the staged rows that break it and those among them that no earlier rule has taken."""
     counts = {
         "premiums": _violations(payments, PAYMENT_RULES),
-        "claims": _violations(match_policies(claims, policies), CLAIM_RULES),
+        "claims": _violations(match_policy_rows(claims, policies), CLAIM_RULES),
     }
     return union_labelled("dataset", counts)
 
@@ -66,12 +66,13 @@ def load_alerts(
         count_copies(loaded).alias("n_rows"), count_copies(loaded, F.col("dq_issue").isNotNull()).alias("n_flagged")
     )
     base = Window.partitionBy("dataset").orderBy(F.unix_date("load_date")).rangeBetween(-base_days, -1)
-    compared = daily.withColumns({f"base_{name}": or_zero(F.sum(f"n_{name}").over(base)) for name in ("rows", "flagged")})
+    base_counts = {f"base_{name}": or_zero(F.sum(f"n_{name}").over(base)) for name in ("rows", "flagged")}
 
     # The shares are compared by cross-multiplying, in decimals because products of row counts can pass 64 bits.
     today = F.col("n_flagged").cast("decimal(38,0)") * F.col("base_rows")
     usual = F.col("base_flagged").cast("decimal(38,0)") * F.col("n_rows")
-    return compared.withColumn("alert", (F.col("n_flagged") >= min_flagged) & (today > usual * jump))
+    alert = (F.col("n_flagged") >= min_flagged) & (today > usual * jump)
+    return daily.withColumns(base_counts).withColumn("alert", alert)
 
 
 def _both_datasets(staged_payments: DataFrame, staged_claims: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.money import INSTALLMENT_DAYS, installment, or_zero, total
 from coverbook.functions.text import upper_case
 from coverbook.operators.joins import lookup, union_all, without_nulls
+from coverbook.operators.salting import salted_lookup
 from coverbook.storage.scratch import pin
 from coverbook.tables import PAYMENT_IDENTITY
 
@@ -29,7 +30,8 @@ def match_orphans(clean_payments: DataFrame, policies_now: DataFrame, tolerance_
     suggested only if it is the sole candidate.
     """
     schedules = pin(policies_now.select("policy_id", "issue_date", installment("annual_premium").alias("amount")))
-    unknown = lookup(clean_payments, schedules.select("policy_id"), ["policy_id"], "anti")
+    payments = clean_payments.select(*PAYMENT_IDENTITY)
+    unknown = salted_lookup(payments, schedules.select("policy_id"), "policy_id", "anti")
     orphans = pin(unknown.groupBy(*PAYMENT_IDENTITY).agg(F.count("*").alias("n_payments")))
 
     ids = schedules.select(F.col("policy_id").alias("repaired_id"), F.col("policy_id").alias("by_id"))

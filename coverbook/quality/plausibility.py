@@ -8,7 +8,9 @@ from coverbook.operators.joins import lookup
 from coverbook.operators.percentiles import exact_percentiles
 from coverbook.operators.ranking import ascending, first_per_group
 from coverbook.operators.running import running_sum, with_range_blocks
+from coverbook.operators.salting import salted_lookup
 from coverbook.staging.rules import clean_rows
+from coverbook.storage.scratch import pin
 from coverbook.tables import TOTAL
 
 
@@ -16,12 +18,12 @@ def payment_outliers(clean_payments: DataFrame, times_usual: int = 10, min_payme
     """Payments of more than ``times_usual`` the lower median of their policy's payments above zero."""
     paid = clean_payments.where(F.col("amount") > 0)
     limit = F.col("usual_amount") * times_usual
-    suspects = (
+    suspects = pin(
         exact_percentiles(paid, ["policy_id"], "amount", {"usual_amount": 50, "largest": 100})
         .where((F.col("n") >= min_payments) & (F.col("largest") > limit))
         .select("policy_id", "usual_amount", F.col("n").alias("n_payments"))
     )
-    return lookup(paid, suspects, ["policy_id"], "inner").where(F.col("amount") > limit)
+    return salted_lookup(paid, suspects, "policy_id", "inner").where(F.col("amount") > limit)
 
 
 def claims_over_face_amount(claims_now: DataFrame, policies_now: DataFrame) -> DataFrame:

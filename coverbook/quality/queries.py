@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook import defaults
 from coverbook.book import Book
-from coverbook.quality import issues, orphans, plausibility, profile, reconciliation, repeats
+from coverbook.quality import issues, lateness, orphans, plausibility, profile, reconciliation, repeats
 
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation of each quality rule, including those that an earlier rule hides."""
     book = Book.open(spark, data_dir)
-    return issues.rule_violations(book.payments, book.claims, book.issue_dates)
+    return issues.rule_violations(book.payments, book.claims, book.staged_policies)
 
 
 def recent_flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,12 @@ def load_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.load_alerts(book.staged_payments, book.counted_claims)
 
 
+def load_lateness(spark: SparkSession, data_dir: str, closing_days: int = 5) -> DataFrame:
+    """How much of each month's premiums and claims arrived after its close, and how long the month took to fill."""
+    book = Book.open(spark, data_dir)
+    return lateness.load_lateness(book.clean_payments, book.clean_claims, closing_days)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, blank text and ranges of every column of the raw tables."""
     return profile.column_profile(Book.open(spark, data_dir).raw_tables)
@@ -51,6 +57,11 @@ def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.duplicate_payments(Book.open(spark, data_dir).clean_payments)
 
 
+def claim_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims that came again with another amount, and by how much they changed."""
+    return repeats.claim_revisions(Book.open(spark, data_dir).claims)
+
+
 def policy_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policy ids that survive staging more than once, what differs, and how many claim rows they add."""
     book = Book.open(spark, data_dir)

@@ -32,24 +32,23 @@ def reconcile(
 ) -> DataFrame:
     """One row of figures for 'premiums' and one for 'claims'. Raises unless both bridges close to the cent."""
     policy_rows = staged_policies.groupBy("policy_id").agg(F.count("*").alias("n_rows"))
-
-    def figures(dataset: str, raw: DataFrame, staged: DataFrame, amount: str) -> DataFrame:
-        return union_all(
-            [
-                raw.agg(total(amount).alias("raw")),
-                _staged_figures(staged, amount, policy_rows),
-                monthly_mart.agg(total(dataset).alias("monthly_mart")),
-                policy_mart.agg(total(f"total_{dataset}").alias("policy_mart")),
-            ]
-        )
-
-    datasets = {
-        "premiums": figures("premiums", raw_payments, staged_payments, "amount"),
-        "claims": figures("claims", raw_claims, staged_claims, "paid_amount"),
+    raw = {
+        "premiums": raw_payments.agg(total("amount").alias("raw")),
+        "claims": raw_claims.agg(total("paid_amount").alias("raw")),
+    }
+    staged = {
+        "premiums": _staged_figures(staged_payments, "amount", policy_rows),
+        "claims": _staged_figures(staged_claims, "paid_amount", policy_rows),
     }
+    figures = [
+        union_labelled("dataset", raw),
+        union_labelled("dataset", staged),
+        _mart_figures("monthly_mart", monthly_mart, premiums="premiums", claims="claims"),
+        _mart_figures("policy_mart", policy_mart, premiums="total_premiums", claims="total_claims"),
+    ]
     steps = ("flagged", "monthly_mart", "orphan", "repeated", "policy_mart")
     bridges = (
-        union_labelled("dataset", datasets)
+        union_all(figures)
         .groupBy("dataset")
         .agg(
             total("raw").alias("raw_total"),
@@ -78,6 +77,12 @@ def _staged_figures(staged: DataFrame, amount: str, policy_rows: DataFrame) -> D
     )
 
 
+def _mart_figures(name: str, mart: DataFrame, **amounts: str) -> DataFrame:
+    """One row per dataset with the sum of its column of the mart, from a single pass over the mart."""
+    sums = mart.agg(*[total(column).alias(dataset) for dataset, column in amounts.items()])
+    return sums.unpivot([], list(amounts), "dataset", name)
+
+
 def _gaps(bridge: dict) -> list[str]:
     expected = {
         "monthly_mart_total": bridge["raw_total"] + bridge["multiplied_total"] - bridge["flagged_total"],

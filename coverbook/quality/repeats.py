@@ -7,6 +7,8 @@ from coverbook.functions.money import or_zero
 from coverbook.operators.joins import without_nulls
 from coverbook.tables import PAYMENT_IDENTITY, POLICY_TERMS, TOTAL
 
+_BEFORE_ALL_LOADS = -(2**62)
+
 
 def duplicate_payments(clean_payments: DataFrame) -> DataFrame:
     """Payments that share policy, date and amount, and the ``excess_amount`` beyond the first of them."""
@@ -24,6 +26,31 @@ def duplicate_payments(clean_payments: DataFrame) -> DataFrame:
     )
 
 
+def claim_revisions(claims: DataFrame) -> DataFrame:
+    """Claims that were loaded with different amounts: the first, the latest, and the ``change`` between them.
+
+    Rows without an amount don't count. A row without a load time is the oldest, and of two amounts in one load the
+    smaller is taken.
+    """
+    loaded = F.coalesce(F.unix_micros("ingested_at"), F.lit(_BEFORE_ALL_LOADS))
+    first, latest = (F.min(F.struct(order, "paid_amount"))["paid_amount"] for order in (loaded, -loaded))
+    return (
+        without_nulls(claims, "claim_id", "paid_amount")
+        .groupBy("claim_id")
+        .agg(
+            _varies("paid_amount").alias("revised"),
+            F.count("*").alias("n_rows"),
+            F.min("ingested_at").alias("first_loaded"),
+            F.max("ingested_at").alias("last_loaded"),
+            first.alias("first_amount"),
+            latest.alias("latest_amount"),
+        )
+        .where("revised")
+        .drop("revised")
+        .withColumn("change", (F.col("latest_amount") - F.col("first_amount")).cast(TOTAL))
+    )
+
+
 def policy_id_conflicts(staged_policies: DataFrame, claims: DataFrame) -> DataFrame:
     """Policy ids with several staged rows, the columns in which those differ, and the claim rows that they add."""
     differing = [F.when(_varies(name), name) for name in [*POLICY_TERMS, "ingested_at"]]

@@ -7,13 +7,15 @@ WITH declared AS (
     SELECT 'raw_policies' AS table_name, *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_policies) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'raw_premium_payments', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_premium_payments) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_premium_payments)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL SELECT 'raw_claims', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_claims) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), typed AS (
     SELECT declared.*, cells.table_name AS present, cell,
         CASE WHEN column_type = 'VARCHAR' THEN cell END AS text,
-        CASE WHEN column_type = 'DATE' THEN cell::DATE WHEN column_type LIKE 'TIME%' THEN utc_day(cell::TIMESTAMPTZ) END AS day,
+        CASE WHEN column_type = 'DATE' THEN cell::DATE
+            WHEN column_type LIKE 'TIME%' THEN utc_day(cell::TIMESTAMPTZ) END AS day,
         CASE WHEN column_type LIKE 'DECIMAL%' THEN cell::DECIMAL(18, 2) END AS amount
     FROM declared LEFT JOIN cells USING (table_name, column_name)
 )

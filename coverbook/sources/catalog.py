@@ -1,8 +1,11 @@
 """Tables in Spark's catalog, where SQL users find them by name."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.session import small_frame
 from coverbook.tables import Table
 
 
@@ -20,8 +23,9 @@ def declare_table(spark: SparkSession, database: str, table: Table, path: str) -
 
 def list_tables(spark: SparkSession, database: str, like: str = "%") -> DataFrame:
     """The sorted ``table_name`` of the database's tables that match an SQL LIKE pattern."""
-    listed = spark.sql(f"SHOW TABLES IN {_quoted(database)}").where(~F.col("isTemporary"))
-    return listed.select(F.col("tableName").alias("table_name")).where(F.col("table_name").like(like)).orderBy("table_name")
+    listed = spark.sql(f"SHOW TABLES IN {_quoted(database)}")
+    matching = listed.where(~F.col("isTemporary") & F.col("tableName").like(like))
+    return matching.select(F.col("tableName").alias("table_name")).orderBy("table_name")
 
 
 def find_tables(spark: SparkSession, database: str, like: str = "%") -> dict[str, DataFrame]:
@@ -30,5 +34,11 @@ def find_tables(spark: SparkSession, database: str, like: str = "%") -> dict[str
     return {name: spark.table(f"{_quoted(database)}.{_quoted(name)}") for name in names}
 
 
+def names_like(spark: SparkSession, tables: Mapping[str, DataFrame], like: str) -> dict[str, DataFrame]:
+    """Of tables that are in no catalog, those whose names match an SQL LIKE pattern."""
+    names = small_frame(spark, [{"name": name} for name in tables], "name string")
+    return {row.name: tables[row.name] for row in names.where(F.col("name").like(like)).collect()}
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

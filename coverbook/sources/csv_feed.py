@@ -7,8 +7,10 @@ malformed amount from a missing one. Here each file's own header binds its colum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.joins import lookup
+from coverbook.operators.joins import lookup, union_all
+from coverbook.sources.lines import SPLIT, TextFiles
 from coverbook.sources.values import parse_amount, parse_date, worst_fault
+from coverbook.storage.scratch import pin
 from coverbook.tables import DATE, MONEY, Table
 
 FAULTS = ("bad_header", "bad_record", "bad_value")
@@ -42,8 +44,69 @@ _PARSERS = {DATE: parse_date, MONEY: parse_amount}
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
 
 
-def parse(lines: DataFrame, table: Table) -> DataFrame:
-    """Every line with ``is_record``, its ``fault`` if it has one, and the typed columns of ``table``."""
+def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
+    """Every numbered line with ``is_record``, its ``fault`` if it has one, and the typed columns of ``table``."""
+    starts = lines.groupBy("file_name", _if_header_like(table).alias("header")).agg(F.min("line_no").alias("line_no"))
+    headers = starts.groupBy("file_name").agg(
+        F.min_by("header", "line_no").alias("header"), F.min("line_no").alias("header_no")
+    )
+    laid_out = lookup(lines, pin(_with_layout(headers, table)), ["file_name"])
+    return _parse(laid_out.withColumn("is_header", F.col("line_no") == F.col("header_no")), table, lines.columns)
+
+
+def parse_files(text: TextFiles, table: Table) -> DataFrame:
+    """Like ``parse_lines``, but straight from files, whose records are neither numbered, stored nor shuffled.
+
+    A first look at the files sets aside the few lines that could be headers, with their positions. Only among those
+    does order matter. All other lines are parsed in the task that reads them.
+    """
+    tallies = pin(
+        text.lines.withColumn("order", F.monotonically_increasing_id())
+        .groupBy(*SPLIT, _if_header_like(table).alias("line"))
+        .agg(F.count("*").alias("times"), F.min("order").alias("order"))
+        .select("path", text.file_name().alias("file_name"), "line", "times", F.struct(*SPLIT, "order").alias("at"))
+    )
+    headers = tallies.groupBy("file_name").agg(
+        F.min_by("line", "at").alias("header"), F.min("at").alias("header_at"), F.collect_set("path").alias("path")
+    )
+    layouts = _with_layout(headers, table).withColumn("path", F.explode("path"))
+
+    repeats = F.sequence(F.lit(1), F.when(F.col("line") != "", F.col("times")).otherwise(1))
+    set_aside = tallies.where(F.isnotnull("line")).select("path", "line", "at", F.explode(repeats).alias("repeat"))
+    others = text.lines.where(_if_header_like(table).isNull()).select("path", "line")
+    is_header = F.col("at").eqNullSafe(F.col("header_at")) & (F.col("repeat") == 1)
+    laid_out = lookup(union_all([others, set_aside]), layouts, ["path"])
+    return _parse(laid_out.withColumn("is_header", is_header), table, ["file_name"])
+
+
+def check_files(parsed: DataFrame) -> DataFrame:
+    """Per file, its ``n_records`` and its ``fault``, which is null if the file may be loaded."""
+    # A first line that looks nothing like a header is no record either, though nothing has singled it out.
+    unmarked_header = (~F.bool_or("is_header")).cast("int")
+    n_records = F.count_if("is_record") - unmarked_header
+    return parsed.groupBy("file_name").agg(n_records.alias("n_records"), worst_fault(FAULTS).alias("fault"))
+
+
+def _if_header_like(table: Table) -> Column:
+    """The line if it is empty or its first field is a column name, else null."""
+    names = "|".join(table.columns)
+    return F.when(F.col("line").rlike(rf'^(?:"?(?:{names})"?(?:,|\z)|\z)'), F.col("line"))
+
+
+def _with_layout(headers: DataFrame, table: Table) -> DataFrame:
+    """In place of each ``header``: whether it is sound, its width, and the position of each column, -1 if absent."""
+    names = F.col("names")
+    distinct_known = F.array_intersect(names, F.lit(table.columns))
+    return headers.withColumn("names", F.transform(_split(F.col("header")), _unquote)).select(
+        *headers.drop("header").columns,
+        (names.isNotNull() & (F.size(distinct_known) == F.size(names))).alias("header_ok"),
+        F.size(names).alias("width"),
+        *[(F.array_position(names, name) - 1).cast("int").alias(f"{name}_at") for name in table.columns],
+    )
+
+
+def _parse(laid_out: DataFrame, table: Table, kept: list[str]) -> DataFrame:
+    """Cut each line into fields, bind them by its file's layout, and convert them."""
     fields = F.col("fields")
     text = {name: F.col(f"{name}_text") for name in table.columns}
     typed = {name: _PARSERS[kind](text[name]) if kind in _PARSERS else text[name] for name, kind in table.types.items()}
@@ -54,35 +117,13 @@ def parse(lines: DataFrame, table: Table) -> DataFrame:
         .when(fields.isNull() | (F.size(fields) > F.col("width")), "bad_record")
         .when(F.array_contains(F.array(*refused), True), "bad_value")
     )
+    present = {name: F.expr(f"{name}_text NOT IN {MISSING_MARKERS}") for name in table.columns}
     return (
-        lookup(lines, _layouts(lines, table), ["file_name"])
-        .withColumn("is_record", (F.col("line_no") > 1) & (F.col("line") != ""))
-        .withColumn("fields", _split(F.col("line")))
-        .withColumns({f"{name}_text": _unquote(F.get(fields, F.col(f"{name}_at"))) for name in table.columns})
-        .withColumns({f"{name}_text": F.when(~value.isin(*MISSING_MARKERS), value) for name, value in text.items()})
+        laid_out.withColumns({"is_record": F.expr("NOT is_header AND line != ''"), "fields": _split(F.col("line"))})
+        .withColumns({f"{name}_text": _unquote(F.get(fields, f"{name}_at")) for name in table.columns})
+        .withColumns({f"{name}_text": F.when(present[name], text[name]) for name in table.columns})
         .withColumns(typed)
-        .select(*lines.columns, "is_record", fault.alias("fault"), *table.columns)
-    )
-
-
-def check_files(parsed: DataFrame) -> DataFrame:
-    """Per file, its ``n_records`` and its ``fault``, which is null if the file may be loaded."""
-    return parsed.groupBy("file_name").agg(F.count_if("is_record").alias("n_records"), worst_fault(FAULTS).alias("fault"))
-
-
-def _layouts(lines: DataFrame, table: Table) -> DataFrame:
-    """Per file, whether its header is sound, its width, and the position of each column, -1 if it is absent."""
-    names = F.col("names")
-    distinct_known = F.array_intersect(names, F.lit(table.columns))
-    return (
-        lines.where(F.col("line_no") == 1)
-        .withColumn("names", F.transform(_split(F.col("line")), _unquote))
-        .select(
-            "file_name",
-            (names.isNotNull() & (F.size(distinct_known) == F.size(names))).alias("header_ok"),
-            F.size(names).alias("width"),
-            *[(F.array_position(names, name) - 1).cast("int").alias(f"{name}_at") for name in table.columns],
-        )
+        .select(*kept, "is_header", "is_record", fault.alias("fault"), *table.columns)
     )
 
 

@@ -31,8 +31,8 @@ def write_csv(rows: DataFrame, table: Table, folder: str) -> int:
 
 def read_csv(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """Read what ``write_csv`` wrote. Only empty fields are null, and a header or value that doesn't fit fails."""
-    reader = spark.read.schema(table.schema).options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(files.join(folder, table.name))
+    reader = spark.read.schema(table.schema).options(**_CSV_DIALECT)
+    return reader.csv(files.join(folder, table.name), multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def write_json_lines(rows: DataFrame, table: Table, folder: str) -> int:

@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook import tables
 from coverbook.sources import csv_feed, json_feed
-from coverbook.sources.lines import LINE_SCHEMA, read_lines
-from coverbook.storage.files import table_path
+from coverbook.sources.lines import LINE_SCHEMA, TextFiles, scan_text
+from coverbook.storage import files
 from coverbook.tables import Table
 
 
 class FileFormat(Protocol):
     """What the module of a file format provides."""
 
-    def parse(self, lines: DataFrame, table: Table) -> DataFrame:
-        """Rows with ``file_name``, ``is_record``, ``fault`` and the typed columns of the table."""
+    def parse_lines(self, lines: DataFrame, table: Table) -> DataFrame:
+        """From numbered lines, rows with ``file_name``, ``is_record``, ``fault`` and the typed columns of the table."""
+
+    def parse_files(self, text: TextFiles, table: Table) -> DataFrame:
+        """The same from files, in a form that is cheap to read twice."""
 
     def check_files(self, parsed: DataFrame) -> DataFrame:
         """One row per ``file_name`` with its ``n_records`` and its ``fault``."""
@@ -36,21 +39,21 @@ class Feed:
     raw: Table
     archive: str
 
-    def lines(self, spark: SparkSession, delivery: str) -> DataFrame:
-        """The lines of this feed's files. A delivery that lacks the feed altogether is an error."""
-        return read_lines(spark, delivery, f"{self.records.name}*")
+    def delivered_files(self, spark: SparkSession, delivery: str) -> TextFiles:
+        """This feed's files. A delivery that lacks the feed altogether is an error."""
+        return TextFiles(scan_text(spark.read, files.join(delivery, f"{self.records.name}*")), delivery)
 
     def archived_lines(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The lines of this feed's files, from a data folder that keeps a delivery in tables of lines."""
-        return spark.read.schema(LINE_SCHEMA).parquet(table_path(data_dir, self.archive))
-
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """The typed records in the lines, each with its fault if it has one."""
-        return self.format.parse(lines, self.records)
+        """The numbered lines of this feed's files, from a data folder that keeps a delivery in tables of lines."""
+        return spark.read.schema(LINE_SCHEMA).parquet(files.table_path(data_dir, self.archive))
 
-    def validate(self, lines: DataFrame) -> DataFrame:
+    def validate_files(self, text: TextFiles) -> DataFrame:
         """Per file, its number of records and its fault."""
-        return self.format.check_files(self.parse(lines))
+        return self.format.check_files(self.format.parse_files(text, self.records))
+
+    def validate_lines(self, lines: DataFrame) -> DataFrame:
+        """The same for files that are given as numbered lines."""
+        return self.format.check_files(self.format.parse_lines(lines, self.records))
 
 
 POLICY_FEED = Feed("policies", csv_feed, tables.POLICIES, tables.RAW_POLICIES, "policy_file_lines")

@@ -1,10 +1,12 @@
-"""Text files as a table of ``file_name``, ``line_no`` and ``line``, which is what both feed formats are read from.
+"""Delivered files as lines of text, which is what both feed formats are read from.
 
 Files are split over tasks like any other text, however large they are. A file can also be delivered in pieces cut at
 line ends: everything below a folder called ``file_name=NAME`` is, in the order of the paths, the one file NAME.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -13,49 +15,53 @@ from coverbook.storage import files
 from coverbook.storage.scratch import pin
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
-
-
-def read_lines(spark: SparkSession, folder: str, pattern: str = "") -> DataFrame:
-    """The lines of the files in ``folder``, or of those of its files and subfolders that match a glob pattern."""
-    return number_lines(scan_text(spark.read, files.join(folder, pattern)), folder)
+SPLIT = ["path", "split"]
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Each ``line`` with the ``path`` of its file and the offset of the ``split`` that it was read in."""
+    """Each ``line`` with the ``path`` of its file and the offset of the ``split`` that it was read in.
+
+    A line ends at a line feed, with or without a carriage return before it.
+    """
+    line = F.col("value")
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     )
 
 
-def number_lines(text: DataFrame, folder: str) -> DataFrame:
-    """Number the lines of each file from 1, and name files by their path below ``folder``.
+@dataclass(frozen=True)
+class TextFiles:
+    """The ``lines`` that ``scan_text`` found in some or all of the files below a ``folder``."""
 
-    A task knows only the order of its own lines. That order is pinned, and one row per split says how many lines of
-    the file come before it, so that no file has to be gathered or sorted.
-    """
-    ordered = pin(text.withColumn("order", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("size").over(up_to_here(Window.partitionBy("file_name").orderBy("path", "split")))
-    splits = (
-        ordered.groupBy("path", "split")
-        .agg(F.count("*").alias("size"), F.max("order").alias("last"))
-        .withColumn("file_name", _file_name(F.col("path"), files.depth(text.sparkSession, folder)))
-        .withColumn("shift", lines_so_far - F.col("last"))
-    )
-    line = F.col("line")
-    return ordered.join(splits, ["path", "split"]).select(
-        "file_name",
-        (F.col("order") + F.col("shift")).alias("line_no"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
-    )
+    lines: DataFrame
+    folder: str
+
+    def file_name(self) -> Column:
+        """The name that a row's file is reported under: its ``path`` below the folder."""
+        depth = files.depth(self.lines.sparkSession, self.folder)
+        relative = _unescape(F.regexp_replace("path", rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", ""))
+        in_pieces = r"(?s)^(.*/|)file_name=([^/]+)/"
+        subfolder, name = (F.regexp_extract(relative, in_pieces, group) for group in (1, 2))
+        return F.when(relative.rlike(in_pieces), F.concat(subfolder, _unescape(name))).otherwise(relative)
 
+    def numbered(self) -> DataFrame:
+        """Each ``line`` with its ``file_name`` and its ``line_no``, counted from 1.
 
-def _file_name(uri: Column, folder_depth: int) -> Column:
-    relative = _unescape(F.regexp_replace(uri, rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{folder_depth}}}/", ""))
-    in_pieces = r"(?s)^(.*/|)file_name=([^/]+)/"
-    pieced = F.concat(F.regexp_extract(relative, in_pieces, 1), _unescape(F.regexp_extract(relative, in_pieces, 2)))
-    return F.when(relative.rlike(in_pieces), pieced).otherwise(relative)
+        A task knows only the order of its own lines. That order is pinned, and one row per split says how many lines
+        of the file come before it, so that no file has to be gathered or sorted.
+        """
+        ordered = pin(self.lines.withColumn("order", F.monotonically_increasing_id()))
+        lines_so_far = F.sum("size").over(up_to_here(Window.partitionBy("file_name").orderBy(*SPLIT)))
+        splits = pin(
+            ordered.groupBy(*SPLIT)
+            .agg(F.count("*").alias("size"), F.max("order").alias("last"))
+            .withColumn("file_name", self.file_name())
+            .select(*SPLIT, "file_name", (lines_so_far - F.col("last")).alias("shift"))
+        )
+        line_no = F.col("order") + F.col("shift")
+        return ordered.join(splits, SPLIT).select("file_name", line_no.alias("line_no"), "line")
 
 
 def _unescape(text: Column) -> Column:

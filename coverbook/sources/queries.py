@@ -1,10 +1,13 @@
 """Ready-made checks of a delivery that is archived line by line, and exports of the raw feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook import tables
 from coverbook.book import Book
 from coverbook.operators.joins import union_labelled
+from coverbook.session import together
 from coverbook.sources import exports
 from coverbook.sources.feeds import CLAIM_FEED, CSV_FEEDS
 from coverbook.storage.scratch import new_folder
@@ -12,13 +15,13 @@ from coverbook.storage.scratch import new_folder
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy and payment file's number of records, and the fault that keeps it from being loaded."""
-    checked = {feed.dataset: feed.validate(feed.archived_lines(spark, data_dir)) for feed in CSV_FEEDS}
-    return union_labelled("dataset", checked)
+    checks = [partial(feed.validate_lines, feed.archived_lines(spark, data_dir)) for feed in CSV_FEEDS]
+    return union_labelled("dataset", {feed.dataset: files for feed, files in zip(CSV_FEEDS, together(spark, *checks))})
 
 
 def validate_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim file's number of records, and the fault that keeps it from being loaded."""
-    return CLAIM_FEED.validate(CLAIM_FEED.archived_lines(spark, data_dir))
+    return CLAIM_FEED.validate_lines(CLAIM_FEED.archived_lines(spark, data_dir))
 
 
 def export_payments_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

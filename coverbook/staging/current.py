@@ -40,6 +40,7 @@ def recheck_claims(claims: DataFrame, history: DataFrame, policies_now: DataFram
     judged_then = (
         join_version_at(facts, history, "policy_id", "ingested_at", ["version", "issue_date"])
         .withColumn("policy_known", F.col("version").isNotNull())
-        .select(*facts.columns, F.col("version").alias("policy_version"), first_issue(CLAIM_RULES).alias("issue_at_load"))
+        .withColumns({"policy_version": F.col("version"), "issue_at_load": first_issue(CLAIM_RULES)})
+        .select(*facts.columns, "policy_version", "issue_at_load")
     )
     return stage_claims(judged_then, policies_now).withColumnRenamed("dq_issue", "issue_now")

@@ -18,14 +18,15 @@ PAYMENT_RULES = {
 CLAIM_RULES = {
     "missing_paid_amount": "paid_amount IS NULL",
     "negative_paid_amount": "paid_amount < 0",
-    "unknown_policy_id": "NOT policy_known",
+    "unknown_policy_id": "policy_known IS NOT TRUE",
     "loss_before_issue": "loss_date < issue_date",
 }
 
 
 def first_issue(rules: Mapping[str, str]) -> Column:
     """The label of the first rule that the row breaks, or null if it is clean."""
-    return F.coalesce(*[F.when(F.expr(condition), label) for label, condition in rules.items()])
+    cases = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in rules.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def clean_rows(staged: DataFrame) -> DataFrame:

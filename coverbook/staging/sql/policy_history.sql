@@ -1,6 +1,8 @@
 -- Each policy's versions and their periods.
 WITH loads AS (
-    SELECT *, to_json((issue_date, state, product, face_amount::VARCHAR, annual_premium::VARCHAR, policyholder_id, status)) AS terms
+    SELECT *,
+        to_json((issue_date, state, product, face_amount::VARCHAR, annual_premium::VARCHAR, policyholder_id, status))
+        AS terms
     FROM stg_policies
     WHERE policy_id IS NOT NULL AND ingested_at IS NOT NULL
     QUALIFY row_number() OVER (

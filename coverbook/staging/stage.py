@@ -1,11 +1,12 @@
 """From raw rows to staged rows. These functions serve batch jobs and streams alike."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.text import capitalize_words, upper_case
-from coverbook.operators.copies import COPIES, copies
-from coverbook.operators.joins import lookup, without_nulls
+from coverbook.operators.copies import COPIES
+from coverbook.operators.joins import lookup
+from coverbook.operators.running import up_to_here
 from coverbook.staging.rules import CLAIM_RULES, PAYMENT_RULES, first_issue
 
 
@@ -30,26 +31,50 @@ def clean_payments(payments: DataFrame) -> DataFrame:
 
 
 def stage_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Label every claim with its ``dq_issue``, once for each row of its policy, or once if the policy is unknown.
-
-    Given ``issue_dates`` in place of the policy rows, equal results are counted in ``copies``, not written out.
-    """
-    counted = [COPIES] if COPIES in policies.columns else []
-    return match_policies(claims, policies).select(*claims.columns, first_issue(CLAIM_RULES).alias("dq_issue"), *counted)
+    """Label every claim with its ``dq_issue``, once for each row of its policy, or once if the policy is unknown."""
+    known = policies.select("policy_id", "issue_date", F.lit(True).alias("policy_known"))
+    return lookup(claims, known, ["policy_id"]).select(*claims.columns, first_issue(CLAIM_RULES).alias("dq_issue"))
 
 
-def match_policies(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Add what the claim rules need to know of the policy: ``policy_known``, ``issue_date`` and ``copies``."""
-    known = policies.select("policy_id", "issue_date", copies(policies).alias(COPIES))
-    return lookup(claims, known, ["policy_id"]).withColumns(
-        {"policy_known": F.col(COPIES).isNotNull(), COPIES: F.coalesce(COPIES, F.lit(1))}
-    )
+def count_staged_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """The rows of ``stage_claims``, with the multiples of a claim counted in ``copies`` instead of written out."""
+    matched = match_policy_rows(claims, policies)
+    return matched.select(*claims.columns, first_issue(CLAIM_RULES).alias("dq_issue"), COPIES)
 
 
-def issue_dates(staged_policies: DataFrame) -> DataFrame:
-    """Each policy's issue dates, with the number of staged rows that give each as ``copies``.
+def match_policy_rows(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Add ``policy_known``, an ``issue_date``, and the number of policy rows that this date stands for as ``copies``.
 
-    A claim's verdict depends on nothing else, so a policy with a million staged rows needn't meet each of its claims
-    a million times.
+    To the claim rules, a policy's rows are of only two kinds: issued by the day of the loss, or later. So a claim is
+    matched with the nearest issue date on either side, and gives two rows at most however many its policy has.
     """
-    return without_nulls(staged_policies, "policy_id").groupBy("policy_id", "issue_date").agg(F.count("*").alias(COPIES))
+    loss = F.col("loss_date")
+    nearest = F.coalesce(F.col("_previous") <= loss, F.lit(True)) & (F.isnull("_next") | (loss < F.col("_next")))
+    policy_rows = F.when(loss < F.col("issue_date"), F.col("_from_then")).otherwise(F.col("_by_then"))
+
+    # Ruling out null ids in the join, not before it, lets a query that also lists the policies stage them only once.
+    matched = lookup(
+        claims, _issue_dates(policies), ["policy_id"], nulls_match=True, provided=F.isnotnull("policy_id") & nearest
+    )
+    return matched.select(
+        *claims.columns,
+        F.isnotnull("_by_then").alias("policy_known"),
+        "issue_date",
+        F.coalesce(policy_rows, F.lit(1)).alias(COPIES),
+    )
+
+
+def _issue_dates(policies: DataFrame) -> DataFrame:
+    """Each policy's distinct issue dates with their neighbours, and its numbers of rows up to and from each date."""
+    in_order = Window.partitionBy("policy_id").orderBy(F.asc_nulls_first("issue_date"))
+    by_then = F.sum("count").over(up_to_here(in_order))
+    in_all = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    dates = policies.groupBy("policy_id", "issue_date").count()
+    return dates.select(
+        "policy_id",
+        "issue_date",
+        F.lag("issue_date").over(in_order).alias("_previous"),
+        F.lead("issue_date").over(in_order).alias("_next"),
+        by_then.alias("_by_then"),
+        (in_all - by_then + F.col("count")).alias("_from_then"),
+    )

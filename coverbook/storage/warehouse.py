@@ -59,6 +59,14 @@ class Warehouse:
         """The tags of the table's finished writes, oldest first. Untagged writes give empty text."""
         return [write.tag for write in self._writes(table)]
 
+    def location(self, table: Table) -> str:
+        """A glob pattern for the folders that hold the table's rows just now, for tools that read plain Parquet."""
+        writes = _in_effect(self._writes(table))
+        if not writes or any(write.mode == "upsert" for write in writes):
+            raise LookupError(f"{table.name} is missing from {self.root}, or has upserts that only a read merges")
+        folders = ",".join(write.path.rpartition("/")[2] for write in writes)
+        return files.join(self.root, table.name, f"{{{folders}}}")
+
     def superseded(self, table: Table) -> list[str]:
         """The folders that are no longer read. Their Parquet files can be expired; ``_SUCCESS`` keeps the tag."""
         writes = self._writes(table)
@@ -71,10 +79,17 @@ class Warehouse:
         if not upserts:
             return self._scan(table, writes)
         numbered = {write: self._scan(table, [write]).withColumn("_write", F.lit(write.number)) for write in writes}
-        latest = union_all(numbered[write] for write in upserts).groupBy(*table.key).agg(F.max("_write").alias("_latest"))
+        upserted = union_all(numbered[write] for write in upserts)
+        latest = upserted.groupBy(*table.key).agg(F.max("_write").alias("_latest"))
         rows = lookup(union_all(numbered.values()), latest, table.key, nulls_match=True)
         return rows.where(F.col("_write") >= F.coalesce("_latest", "_write")).select(*table.columns)
 
+    def require(self, table: Table) -> DataFrame:
+        """Like ``read``, for jobs that must not mistake a missing table for an empty one."""
+        if not self.exists(table):
+            raise LookupError(f"{self.root} holds no {table.name}")
+        return self.read(table)
+
     def read_tagged(self, table: Table, tag: str) -> DataFrame:
         """The rows that were written with this tag."""
         return self._scan(table, [write for write in self._writes(table) if write.tag == tag][:1])

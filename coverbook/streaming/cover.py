@@ -41,7 +41,9 @@ def claim_cover_check(
             .agg(F.count("*").alias("n_payments"), total("amount").alias("premiums"))
         )
         unseen = without_nulls(batch, "claim_id").select(*_CLAIM).distinct().join(stored, _CLAIM, "anti")
-        arrived, new = together(warehouse.spark, lambda: warehouse.append(DAILY_PREMIUMS, daily, tag), lambda: pin(unseen))
+        arrived, new = together(
+            warehouse.spark, lambda: warehouse.append(DAILY_PREMIUMS, daily, tag), lambda: pin(unseen)
+        )
 
         revised = _with_premiums(stored, arrived, "inner")
         checked = _with_premiums(new, warehouse.read(DAILY_PREMIUMS), "left")

@@ -11,7 +11,7 @@ from coverbook import tables
 from coverbook.operators.joins import without_nulls
 from coverbook.plans.load import report_load, take_in
 from coverbook.sources.feeds import PAYMENT_FEED
-from coverbook.sources.lines import number_lines, scan_text
+from coverbook.sources.lines import TextFiles, scan_text
 from coverbook.staging import stage
 from coverbook.staging.rules import flagged_rows
 from coverbook.storage.warehouse import Warehouse
@@ -29,11 +29,12 @@ def load_payment_files(
     Files must be moved into the folder whole. A faulty one is entered in ``loaded_files`` and doesn't stop the stream.
     """
 
-    def store(text: DataFrame, tag: str) -> None:
-        intake = take_in(warehouse, PAYMENT_FEED, number_lines(text, landing), clock(), tag)
+    def store(lines: DataFrame, tag: str) -> None:
+        intake = take_in(warehouse, PAYMENT_FEED, TextFiles(lines, landing), clock(), tag)
         report_load(PAYMENT_FEED, intake, warehouse.append(tables.RAW_PAYMENTS_WITH_FILE, intake.rows, tag))
 
-    return start(scan_text(warehouse.spark.readStream, str(landing)), warehouse, tables.RAW_PAYMENTS.name, store, interval)
+    arriving = scan_text(warehouse.spark.readStream, str(landing))
+    return start(arriving, warehouse, tables.RAW_PAYMENTS.name, store, interval)
 
 
 def stage_payments(payments: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -49,7 +50,7 @@ def stage_claims(claims: DataFrame, warehouse: Warehouse, interval: str | None =
     """Append arriving claims to staging, checked against the staged policies that the warehouse holds just then."""
 
     def store(batch: DataFrame, tag: str) -> None:
-        warehouse.append(tables.STG_CLAIMS, stage.stage_claims(batch, warehouse.read(tables.STG_POLICIES)), tag)
+        warehouse.append(tables.STG_CLAIMS, stage.stage_claims(batch, warehouse.require(tables.STG_POLICIES)), tag)
 
     return start(claims, warehouse, tables.STG_CLAIMS.name, store, interval)
 

@@ -30,7 +30,8 @@ def watch_lapses(payments: DataFrame, warehouse: Warehouse, interval: str | None
         }
         warehouse.upsert(LAPSE_WATCH, spells.withColumns(alerts), tag)
 
-    return start(clean_payments(payments).select("policy_id", "payment_date"), warehouse, LAPSE_WATCH.name, store, interval)
+    paid = clean_payments(payments).select("policy_id", "payment_date")
+    return start(paid, warehouse, LAPSE_WATCH.name, store, interval)
 
 
 def lapse_alerts(warehouse: Warehouse, as_of: date) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coverbook import tables
 from coverbook.functions.dates import utc_day
 from coverbook.marts import build
+from coverbook.marts.flows import CashFlows
 from coverbook.operators.joins import without_nulls
 from coverbook.staging import stage
 from coverbook.staging.rules import PAYMENT_RULES, clean_rows
@@ -55,6 +56,6 @@ def _slide(daily: DataFrame) -> DataFrame:
     return daily.withColumn("window_start", starts).groupBy("window_start").agg(*sums)
 
 
-def _cash_flows(payments: DataFrame, claims: DataFrame, warehouse: Warehouse) -> DataFrame:
-    issue_dates = stage.issue_dates(warehouse.read(tables.STG_POLICIES))
-    return build.cash_flows(stage.clean_payments(payments), clean_rows(stage.stage_claims(claims, issue_dates)))
+def _cash_flows(payments: DataFrame, claims: DataFrame, warehouse: Warehouse) -> CashFlows:
+    staged_claims = stage.count_staged_claims(claims, warehouse.require(tables.STG_POLICIES))
+    return CashFlows.of(stage.clean_payments(payments), clean_rows(staged_claims))

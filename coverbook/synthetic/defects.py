@@ -52,7 +52,8 @@ def repeat_payments(payments: DataFrame, seed: int, rates: DefectRates = USUAL_R
     """Keep every payment, and follow some with a copy whose method is drawn anew."""
     draws = Draws(seed, *payments.columns)
     versions = F.when(draws.chance("repeat", rates.repeated_payment), F.lit([False, True])).otherwise(F.lit([False]))
-    method = F.when(F.col("is_copy"), draws.choice("method of copy", PAYMENT_METHODS)).otherwise(F.col("payment_method"))
+    redrawn = draws.choice("method of copy", PAYMENT_METHODS)
+    method = F.when(F.col("is_copy"), redrawn).otherwise(F.col("payment_method"))
     return payments.withColumn("is_copy", F.explode(versions)).select(
         "policy_id", "payment_date", "amount", method.alias("payment_method"), "is_copy"
     )

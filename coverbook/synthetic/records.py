@@ -1,4 +1,4 @@
-"""Plausible policies, payments and claims. Every row is drawn from its own key, so any number of tasks can share the work."""
+"""Plausible policies, payments and claims. Each row is drawn from its own key, so tasks can share the work."""
 
 from datetime import date
 from fractions import Fraction

@@ -94,7 +94,9 @@ RAW_PAYMENTS_WITH_FILE = Table(RAW_PAYMENTS.name, dict(RAW_PAYMENTS.types, file_
 POLICY_MART_WITH_REFRESHED = Table(POLICY_MART.name, dict(POLICY_MART.types, refreshed=FLAG), POLICY_MART.key)
 
 # Records of what was loaded.
-LOADED_FILES = Table("loaded_files", dict(dataset=TEXT, file_name=TEXT, n_records=COUNT, fault=TEXT, checked_at=INSTANT))
+LOADED_FILES = Table(
+    "loaded_files", dict(dataset=TEXT, file_name=TEXT, n_records=COUNT, fault=TEXT, checked_at=INSTANT)
+)
 QUARANTINE = Table("quarantine", dict(dataset=TEXT, file_name=TEXT, line_no=COUNT, line=TEXT, fault=TEXT))
 REFRESH_RUNS = Table("refresh_runs", dict(run_id=TEXT, delivery=TEXT, load_time=INSTANT))
 RESTATEMENTS = Table(
@@ -122,7 +124,9 @@ PAYMENT_REVIEW = Table("payment_review", STG_PAYMENTS.types)
 UNIQUE_PAYMENTS = Table("unique_payments", RAW_PAYMENTS.types)
 QUALITY_WINDOWS = Table(
     "payment_quality_windows",
-    dict(window_start=DATE, n_rows=COUNT, n_missing_amount=COUNT, n_negative_amount=COUNT, n_missing_payment_date=COUNT),
+    dict(
+        window_start=DATE, n_rows=COUNT, n_missing_amount=COUNT, n_negative_amount=COUNT, n_missing_payment_date=COUNT
+    ),
 )
 DAILY_PREMIUMS = Table("daily_premiums", dict(policy_id=TEXT, payment_date=DATE, n_payments=COUNT, premiums=TOTAL))
 CLAIM_COVER = Table(

@@ -13,16 +13,17 @@ IDS = [f"P{number}" for number in range(60)]
 DAMAGED_IDS = [None, "", " ", "p1", " P2 ", "P3\t", "X9", "é1"]
 STATES = ["CA", "ca", "Tx", " CA", "québec", "", None, "𐐨"]
 PRODUCTS = ["UL", "UL ", 'Term, "Plus"', "two\nlines", "back\\", "NA", "", None, "😀", "￮"]
-STATUSES = ["Inforce", "INFORCE", "inforce", "lapsed", "Lapsed ", "surrendered", "CANCELLED", "paid-up", "RÉSILIÉ", "", None]
+STATUSES = ["Inforce", "INFORCE", "inforce", "lapsed", "Lapsed ", "surrendered", "CANCELLED"]
+STATUSES += ["paid-up", "RÉSILIÉ", "", None]
 METHODS = ["ACH", "ach", "Card", "", None, " NA ", '"', 'a,"b"\\', "cr\rlf\r\nend\n", "#note", "\t"]
 CAUSES = ["Natural", " illness ", "ACCIDENT", "Other", "Other\n", "\tOther", "不明", "", None, 'said "no"\\ {[']
-AMOUNTS = [None, "-100.00", "-0.01", "0.00", "0.01", "50.00", "100.00", "100.00", "100.00", "100.01", "1000.01", "99999.99"]
+AMOUNTS = [None, "-100", "-0.01", "0", "0.01", "50", "100", "100", "100", "100.01", "1000.01", "99999.99"]
 PREMIUMS = [None, "-1200.06", "0.00", "0.06", "600.00", "1200.00", "1200.05", "1200.06"]
 FACES = [None, "-5.00", "0.00", "100.00", "200.00", "100000.00", "9999999999999999.99"]
 LANDMARKS = [date(1969, 12, 31), date(2024, 1, 31), date(2024, 12, 31), date(2025, 1, 31), date(2025, 6, 30)]
 STEPS = [-122, -61, -60, -59, -33, -30, -4, -3, -1, 0, 0, 1, 3, 4, 27, 30, 60, 61, 365]
 CLOSES = [datetime(2025, month, 1, tzinfo=UTC) for month in (1, 5, 6)] + [datetime(1970, 1, 1, tzinfo=UTC)]
-AROUND_CLOSE = [timedelta(microseconds=-1), timedelta(0), timedelta(hours=3), *[timedelta(days=n) for n in (-29, -28, 2)]]
+AROUND_CLOSE = [timedelta(microseconds=-1), timedelta(0), timedelta(hours=3), *map(timedelta, (-29, -28, 2))]
 
 
 def rows(seed: int = 1) -> tuple[list[dict], list[dict], list[dict]]:
@@ -45,6 +46,9 @@ def rows(seed: int = 1) -> tuple[list[dict], list[dict], list[dict]]:
         terms = (some_day(), pick(STATES), pick(PRODUCTS), pick(FACES), pick(PREMIUMS), holder, pick(STATUSES))
         return policy(some_id([None, "", "É1"]), *terms, some_load())
 
+    def some_payment():
+        return payment(some_id(DAMAGED_IDS), some_day(), pick(AMOUNTS), pick(METHODS), some_load())
+
     def some_claim():
         claim_id = pick([None, "", *[f"C{number}" for number in range(300)]])
         return claim(claim_id, some_id(DAMAGED_IDS), some_day(), some_day(), pick(AMOUNTS), pick(CAUSES), some_load())
@@ -54,6 +58,6 @@ def rows(seed: int = 1) -> tuple[list[dict], list[dict], list[dict]]:
         return table + chance.choices(table, k=len(table) // 8) + resent + [dict.fromkeys(table[0])] * 2
 
     policies = [some_policy() for _ in range(150)]
-    payments = [payment(some_id(DAMAGED_IDS), some_day(), pick(AMOUNTS), pick(METHODS), some_load()) for _ in range(1500)]
+    payments = [some_payment() for _ in range(1500)]
     payments += [payment("P7", "2024-03-01", "9999999999999999.99")] * 2
     return with_repeats(policies), with_repeats(payments), with_repeats([some_claim() for _ in range(400)])

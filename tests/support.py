@@ -29,7 +29,15 @@ def money(value):
 
 
 def policy(
-    policy_id, issued="2024-01-01", state="CA", product="UL", face=100_000, premium=1200, holder="H1", status="Inforce", at=LOADED
+    policy_id,
+    issued="2024-01-01",
+    state="CA",
+    product="UL",
+    face=100_000,
+    premium=1200,
+    holder="H1",
+    status="Inforce",
+    at=LOADED,
 ):
     values = (policy_id, day(issued), state, product, money(face), money(premium), holder, status, at)
     return dict(zip(tables.RAW_POLICIES.columns, values))
@@ -40,7 +48,8 @@ def payment(policy_id, paid="2024-01-01", amount=100, method="ACH", at=LOADED):
 
 
 def claim(claim_id, policy_id, loss="2024-02-01", reported="2024-02-10", amount=500, cause="Illness", at=LOADED):
-    return dict(zip(tables.RAW_CLAIMS.columns, (claim_id, policy_id, day(loss), day(reported), money(amount), cause, at)))
+    values = (claim_id, policy_id, day(loss), day(reported), money(amount), cause, at)
+    return dict(zip(tables.RAW_CLAIMS.columns, values))
 
 
 def book_of(spark, policies=(), payments=(), claims=()) -> Book:
@@ -96,7 +105,11 @@ def assert_same_rows(actual: list[dict], expected: list[dict], ordered: bool = F
     assert [list(row) for row in actual[:1]] == [list(row) for row in expected[:1]]
     arrange = (lambda rows: [tuple(row.values()) for row in rows]) if ordered else in_order
     for got, wanted in zip(arrange(actual), arrange(expected)):
-        assert got == tuple(pytest.approx(value, rel=1e-9, abs=1e-6) if isinstance(value, float) else value for value in wanted)
+        assert got == tuple(map(_up_to_rounding, wanted))
+
+
+def _up_to_rounding(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-6) if isinstance(value, float) else value
 
 
 def assert_share(count: int, n: int, probability: float) -> None:
