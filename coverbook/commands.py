@@ -24,6 +24,7 @@ from coverbook.session import small_frame, together
 from coverbook.sources import catalog
 from coverbook.sources.database import Database
 from coverbook.sources.feeds import CSV_FEEDS, FEEDS
+from coverbook.storage.scratch import temporary_pins
 from coverbook.storage.warehouse import Warehouse
 from coverbook.streaming.jobs import StreamName, start_stream
 from coverbook.synthetic.delivery import generate_delivery
@@ -77,10 +78,16 @@ def load(
     return small_frame(spark, map(asdict, reports), LOAD_REPORT_COLUMNS)
 
 
-def salvage(spark: SparkSession, delivery: str, warehouse: str, load_time: datetime | None = None) -> DataFrame:
-    """Append the sound records of all CSV files, faulty files too, and list the records that went to quarantine."""
-    lines = {feed: feed.delivered_files(spark, delivery).numbered() for feed in CSV_FEEDS}
-    return load_sound_records(Warehouse(spark, warehouse), lines, load_time or _now())
+def salvage(
+    spark: SparkSession, delivery: str, warehouse: str, load_time: datetime | None = None, tag: str = ""
+) -> DataFrame:
+    """Append the sound records of all CSV files, faulty files too, and list the records that went to quarantine.
+
+    With --tag, running the command again adds nothing.
+    """
+    with temporary_pins(spark):
+        lines = {feed: feed.delivered_files(spark, delivery).numbered() for feed in CSV_FEEDS}
+        return load_sound_records(Warehouse(spark, warehouse), lines, load_time or _now(), tag)
 
 
 def merge(spark: SparkSession, delivery: str, warehouse: str, load_time: datetime | None = None) -> DataFrame:
@@ -94,7 +101,10 @@ def rebuild(spark: SparkSession, warehouse: str, raw_from: str | None = None) ->
 
 
 def advance(spark: SparkSession, warehouse: str, raw_from: str | None = None, until: datetime | None = None) -> None:
-    """Merge the raw rows loaded since the last run into staging and both marts."""
+    """Merge the raw rows loaded since the last run into staging and both marts.
+
+    This is for raw tables that only grow. After they have been replaced, use rebuild.
+    """
     target, book = Warehouse(spark, warehouse), Book.open(spark, raw_from or warehouse)
     incremental.advance_policy_mart(target, book, until)
     incremental.advance_monthly_mart(target, book, until)
@@ -113,6 +123,18 @@ def audit(spark: SparkSession, warehouse: str, like: str = "%") -> DataFrame:
     return row_counts(found)
 
 
+def compact(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Write each table that consists of many writes again as one, and list the folders that are no longer read.
+
+    No other job may write to the warehouse meanwhile. Nothing is deleted.
+    """
+    target = Warehouse(spark, warehouse)
+    stored = [tables.WITH_ALL_COLUMNS.get(table, table) for table in tables.WAREHOUSE_TABLES]
+    together(spark, *[partial(target.compact, table) for table in stored])
+    unused = [{"folder": folder} for table in stored for folder in target.superseded(table)]
+    return small_frame(spark, unused, "folder string")
+
+
 def sql(spark: SparkSession, warehouse: str, query: str) -> DataFrame:
     """Run a Spark SQL query over the warehouse's tables."""
     for name, rows in Warehouse(spark, warehouse).tables().items():
@@ -153,6 +175,7 @@ COMMANDS = (
     advance,
     reconcile,
     audit,
+    compact,
     sql,
     export,
     publish,

@@ -9,9 +9,14 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROS_PER_DAY = 86_400_000_000
 
 
+def as_utc(moment: datetime) -> datetime:
+    """The moment in UTC. One without a time zone is taken to be in UTC already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def to_micros(moment: datetime) -> int:
-    """Microseconds since 1970. A moment without a time zone is taken as UTC."""
-    return (moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH) // timedelta(microseconds=1)
+    """Microseconds since 1970."""
+    return (as_utc(moment) - _EPOCH) // timedelta(microseconds=1)
 
 
 def from_micros(micros: int) -> datetime:

@@ -5,7 +5,7 @@ on, so no row is applied twice, even if a run stopped with some tables ahead of
 up to that time: a row that is stamped earlier but appears later takes a rebuild.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coverbook import tables
 from coverbook.book import Book
-from coverbook.functions.dates import from_micros, instant, to_micros
+from coverbook.functions.dates import as_utc, from_micros, instant, to_micros
 from coverbook.functions.money import loss_ratio, or_zero
 from coverbook.marts import build
 from coverbook.marts.flows import CashFlows
@@ -48,7 +48,7 @@ def advance_policy_mart(warehouse: Warehouse, book: Book, until: datetime | None
         _build_policy_mart(warehouse, book.loaded_before(until), _tag(warehouse, maintained, until))
         return
 
-    until = max(from_micros(to_micros(until)), *marks.values())
+    until = max(as_utc(until), *marks.values())
     tag = _tag(warehouse, maintained, until)
 
     def catch_up(*steps: tuple[Table, Callable[[Warehouse, Book, datetime, datetime, str], None]]) -> None:
@@ -73,14 +73,18 @@ def advance_monthly_mart(warehouse: Warehouse, book: Book, until: datetime | Non
     ``monthly_restatements`` and then merge it into the mart.
     """
     mart = tables.MONTHLY_MART
-    since, until = applied_until(warehouse, mart), from_micros(to_micros(until or _after_last_load(book)))
-    tag = _tag(warehouse, [mart], until)
-    if since is None:
-        warehouse.replace(mart, book.loaded_before(until).monthly_mart, tag)
-    elif since < until:
+    until = as_utc(until or _after_last_load(book))
+    if applied_until(warehouse, mart) is None:
+        warehouse.replace(mart, book.loaded_before(until).monthly_mart, _tag(warehouse, [mart], until))
+        return
+
+    _merge_last_restatement(warehouse)
+    since = applied_until(warehouse, mart)
+    if since < until:
         changes = _restate(warehouse.read(mart), build.monthly_mart(added_cash_flows(book, since, until)))
-        entered = warehouse.append(tables.RESTATEMENTS, changes.withColumn("loaded_before", instant(until)), tag)
-        warehouse.upsert(mart, entered.withColumnsRenamed({f"new_{name}": name for name in mart.columns}), tag)
+        entry = changes.withColumn("loaded_before", instant(until))
+        warehouse.append(tables.RESTATEMENTS, entry, _tag(warehouse, [mart], until))
+        _merge_last_restatement(warehouse)
 
 
 def added_cash_flows(book: Book, since: datetime, until: datetime) -> CashFlows:
@@ -137,6 +141,14 @@ def _refresh_mart_rows(warehouse: Warehouse, book: Book, since: datetime, until:
     warehouse.upsert(tables.POLICY_MART_WITH_REFRESHED, rows.withColumn("refreshed", F.lit(True)), tag)
 
 
+def _merge_last_restatement(warehouse: Warehouse) -> None:
+    """Merge the restatement that was entered last, unless the mart has been written to since."""
+    mart, until = tables.MONTHLY_MART, applied_until(warehouse, tables.RESTATEMENTS)
+    if until and (tag := _tag(warehouse, [mart], until)) in warehouse.tags(tables.RESTATEMENTS):
+        entered = warehouse.read_tagged(tables.RESTATEMENTS, tag)
+        warehouse.upsert(mart, entered.withColumnsRenamed({f"new_{name}": name for name in mart.columns}), tag)
+
+
 def _restate(published: DataFrame, added: DataFrame) -> DataFrame:
     """The months that the added amounts open or change, with ``old_`` and ``new_`` values."""
     old = published.withColumnsRenamed({name: f"old_{name}" for name in ("premiums", "claims", "loss_ratio")})
@@ -153,6 +165,6 @@ def _after_last_load(book: Book) -> datetime:
     return from_micros(loads.agg(or_zero(F.unix_micros(F.max("ingested_at")))).first()[0] + 1)
 
 
-def _tag(warehouse: Warehouse, written, until: datetime) -> str:
+def _tag(warehouse: Warehouse, written: Iterable[Table], until: datetime) -> str:
     """The number of earlier writes keeps the tag new when a table is built again up to the same time."""
     return f"{_MARK}_{to_micros(until)}_{sum(len(warehouse.tags(table)) for table in written)}"

@@ -115,10 +115,15 @@ class Warehouse:
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert by")
         stored = self._write_once(table, rows, "upsert", tag)
+        if sum(write.mode == "upsert" for write in _in_effect(self._writes(table))) >= MAX_UPSERTS:
+            self.compact(table)
+        return stored
+
+    def compact(self, table: Table) -> None:
+        """Write a table that consists of several writes again as one, which is faster to read."""
         writes = _in_effect(self._writes(table))
-        if sum(write.mode == "upsert" for write in writes) >= MAX_UPSERTS:
+        if len(writes) > 1:
             self._write(table, self.read(table), writes[-1].number + 1, "replace", writes[-1].tag)
-        return stored
 
     def _write_once(self, table: Table, rows: DataFrame, mode: str, tag: str) -> DataFrame:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", tag):

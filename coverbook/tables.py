@@ -92,6 +92,7 @@ MART_LAYER = (POLICY_MART, MONTHLY_MART)
 # Two jobs store one column more than the table's other readers see.
 RAW_PAYMENTS_WITH_FILE = Table(RAW_PAYMENTS.name, dict(RAW_PAYMENTS.types, file_name=TEXT))
 POLICY_MART_WITH_REFRESHED = Table(POLICY_MART.name, dict(POLICY_MART.types, refreshed=FLAG), POLICY_MART.key)
+WITH_ALL_COLUMNS = {RAW_PAYMENTS: RAW_PAYMENTS_WITH_FILE, POLICY_MART: POLICY_MART_WITH_REFRESHED}
 
 # Records of what was loaded.
 LOADED_FILES = Table(

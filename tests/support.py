@@ -6,12 +6,16 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from coverbook import definitions, tables
 from coverbook.book import Book
@@ -52,6 +56,12 @@ def claim(claim_id, policy_id, loss="2024-02-01", reported="2024-02-10", amount=
     return dict(zip(tables.RAW_CLAIMS.columns, values))
 
 
+def frame(spark, schema: str, rows):
+    """A DataFrame from tuples."""
+    struct = StructType.fromDDL(schema)
+    return small_frame(spark, [dict(zip(struct.names, row)) for row in rows], struct)
+
+
 def book_of(spark, policies=(), payments=(), claims=()) -> Book:
     contents = zip(tables.RAW_LAYER, (policies, payments, claims))
     return Book.of(*[small_frame(spark, records, table.schema) for table, records in contents])
@@ -75,14 +85,14 @@ def write_files(folder: Path, texts: dict[str, str]) -> str:
     return str(folder)
 
 
-def records(frame) -> list[dict]:
+def records(result) -> list[dict]:
     """A DataFrame's rows, with timestamps in UTC."""
-    return frame.toArrow().to_pylist()
+    return result.toArrow().to_pylist()
 
 
-def tuples(frame, *columns) -> list[tuple]:
+def tuples(result, *columns) -> list[tuple]:
     """The values of some or all columns, sorted with nulls last."""
-    return in_order(records(frame.select(*columns or "*")))
+    return in_order(records(result.select(*columns or "*")))
 
 
 def in_order(rows) -> list[tuple]:
@@ -124,6 +134,26 @@ def assert_uniform(values, choices) -> None:
         assert_share(counts[choice], counts.total(), 1 / len(choices))
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_while_writing(table):
+    """Fail the block's writes to the table after their rows have landed, but before they are marked as finished."""
+    write = DataFrameWriter.parquet
+
+    def interrupted(writer, path, *more):
+        if f"/{table.name}/" not in path:
+            return write(writer, path, *more)
+        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path)
+        raise Stopped(f"stopped in {table.name}")
+
+    with patch.object(DataFrameWriter, "parquet", interrupted):
+        with pytest.raises((Stopped, StreamingQueryException), match=f"stopped in {table.name}"):
+            yield
+
+
 @contextmanager
 def settings(spark, values: dict):
     before = {key: spark.conf.get(key, None) for key in values}
@@ -136,7 +166,7 @@ def settings(spark, values: dict):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def executed_plan(frame) -> str:
+def executed_plan(result) -> str:
     """The physical plan as adaptive execution finally ran it."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
