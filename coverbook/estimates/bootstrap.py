@@ -10,6 +10,7 @@ from coverbook.functions.draws import Draws
 from coverbook.functions.money import loss_ratio, total
 from coverbook.marts.rankings import paying_policies
 from coverbook.operators.joins import lookup
+from coverbook.session import shuffle_partitions
 from coverbook.storage.scratch import pin
 
 _MAX_DRAWS = 16
@@ -44,7 +45,7 @@ def _resampled_ratios(policies: DataFrame, seed: int, resamples: int) -> DataFra
     times = F.col("times")
 
     # Splits are sized by bytes read, which says nothing of the work that each row causes here.
-    spread = policies.repartition(policies.sparkSession.sparkContext.defaultParallelism, "policy_id")
+    spread = policies.repartition(shuffle_partitions(policies.sparkSession), "policy_id")
     return (
         spread.select("product", "policy_id", *cents)
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))

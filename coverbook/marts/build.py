@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.dates import month_start
 from coverbook.functions.money import loss_ratio, or_zero
-from coverbook.marts.flows import CashFlows
+from coverbook.marts.flows import AMOUNTS, CashFlows, sums
 from coverbook.operators.joins import lookup, union_all, without_nulls
 from coverbook.tables import POLICY_MART
 
@@ -41,3 +41,9 @@ def monthly_mart(flows: CashFlows) -> DataFrame:
     """One row per month with a cash flow. Claims without a reported date form a null month."""
     monthly = flows.summed_by("month", month_start("entry_date"))
     return monthly.select("month", "premiums", "claims", loss_ratio("claims", "premiums").alias("loss_ratio"))
+
+
+def add_months(mart: DataFrame, more: DataFrame) -> DataFrame:
+    """The monthly mart of two sets of cash flows taken together."""
+    added = union_all([mart, more]).groupBy("month").agg(*sums(*AMOUNTS))
+    return added.withColumn("loss_ratio", loss_ratio("claims", "premiums"))

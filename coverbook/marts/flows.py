@@ -53,10 +53,8 @@ class CashFlows:
         """All four measures for each value of ``key``, which is called ``name``. They are zero if there are none.
 
         Payments and claims are summed apart and only their sums meet, so they can't multiply each other, and the long
-        scan of payments doesn't wait for the claims to find their policies. A stream must sum both in one step.
+        scan of payments doesn't wait for the claims to find their policies.
         """
-        if self.paid_in.isStreaming:
-            return self.rows().groupBy(key.alias(name)).agg(*sums(*_PAID_IN, *_PAID_OUT))
         paid_in = self.paid_in.groupBy(key.alias(name)).agg(*sums(*_PAID_IN))
         paid_out = self.paid_out.groupBy(key.alias(name)).agg(*sums(*_PAID_OUT))
         both = paid_in.join(paid_out, name, "full")

@@ -10,6 +10,9 @@ from coverbook.models.features import POLICY_SIZE_FEATURES, held_out, policy_siz
 from coverbook.models.linear import LinearModel
 from coverbook.staging.rules import clean_rows
 
+_HIGH_QUANTILE = 0.95
+_TIMES_HIGH = 4
+
 
 def examples(policies_now: DataFrame, claims_now: DataFrame, as_of: date) -> DataFrame:
     """The inputs and the number of clean claims of each policy issued before ``as_of``."""
@@ -33,9 +36,16 @@ def examples(policies_now: DataFrame, claims_now: DataFrame, as_of: date) -> Dat
 
 
 def train(rows: DataFrame) -> LinearModel:
-    """Fit to the examples that aren't held out. Exposure is an input too, since ended policies stop claiming."""
-    training = rows.where(~F.col("held_out")).withColumns({"label": F.col("n_claims"), "offset": F.col("log_exposure")})
-    return LinearModel.fit(training, "poisson", ["log_exposure", *POLICY_SIZE_FEATURES], ["state", "product", "status"])
+    """Fit to the examples that aren't held out. Exposure is an input too, since ended policies stop claiming.
+
+    One id with a million claims would set the factors of its state, product and status for everybody. So a policy's
+    influence is bounded: in training it counts with at most a few times the claims that are high for a claimant.
+    """
+    training, n_claims = rows.where(~F.col("held_out")), F.col("n_claims")
+    high = training.where(n_claims > 0).agg(or_zero(F.percentile_approx(n_claims, _HIGH_QUANTILE))).first()[0]
+    label = F.least(n_claims, F.lit(high * _TIMES_HIGH))
+    bounded = training.withColumns({"label": label, "offset": F.col("log_exposure")})
+    return LinearModel.fit(bounded, "poisson", ["log_exposure", *POLICY_SIZE_FEATURES], ["state", "product", "status"])
 
 
 def score(rows: DataFrame, model: LinearModel) -> DataFrame:

@@ -7,10 +7,14 @@ frame equal those over the rows written out, without the cost of writing them ou
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.session import shuffle_partitions
 from coverbook.tables import TOTAL
 
 COPIES = "copies"
 
+_FEW_COPIES = 100
+_COPIES_PER_BUNDLE = 10_000
+
 
 def copies(rows: DataFrame) -> Column:
     """How many rows each row stands for: one, unless the frame says otherwise."""
@@ -26,3 +30,20 @@ def count_copies(rows: DataFrame, condition: Column | None = None) -> Column:
     """Aggregate: the number of rows stood for, in all or where the condition holds."""
     counted = copies(rows) if condition is None else F.when(condition, copies(rows))
     return F.coalesce(F.sum(counted), F.lit(0))
+
+
+def write_out(rows: DataFrame) -> DataFrame:
+    """Every row as often as its ``copies`` say.
+
+    A few rows can stand for most of the result. So rows with many copies are cut into bundles, which all tasks share.
+    """
+    n, done = F.col(COPIES), F.col("_done")
+    bundles = (
+        rows.where(n > _FEW_COPIES)
+        .withColumn("_done", F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_PER_BUNDLE))))
+        .repartition(shuffle_partitions(rows.sparkSession))
+        .withColumn(COPIES, F.least(n - done, F.lit(_COPIES_PER_BUNDLE)))
+        .drop("_done")
+    )
+    each_copy = F.explode(F.array_repeat(F.lit(True), n.cast("int")))
+    return rows.where(n <= _FEW_COPIES).unionByName(bundles).withColumn(COPIES, each_copy).drop(COPIES)

@@ -36,6 +36,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a large ``table`` whose keys occur in ``rows``, null being a key like any other.
+
+    An outer join from a few rows to a large table shuffles all of it. Narrowing it first takes only a scan, as long as
+    Spark finds the keys of ``rows`` small enough to broadcast.
+    """
+    return lookup(table, rows.select(*keys).distinct(), keys, "semi", nulls_match=True)
+
+
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have a value in all the columns. Unlike ``dropna``, this filter reaches the Parquet scan."""
     return rows.where(reduce(operator.and_, [F.isnotnull(name) for name in columns]))

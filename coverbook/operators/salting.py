@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.operators.joins import lookup, without_nulls
+from coverbook.session import shuffle_partitions
 
 HOT_ROWS = 50_000
 """A key with about this many rows or more is worth spreading."""
@@ -35,8 +36,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str, hot: Se
     keys are looked for in ``rows`` unless they are given.
     """
     is_hot = F.col(key).isin(list(hot_keys(rows, key) if hot is None else hot)) | F.isnull(key)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.lit(partitions * _PIECES_PER_PARTITION)
+    pieces = F.lit(shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION)
     salted = rows.withColumn("_piece", F.when(is_hot, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0))
     every_piece = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
     repeated = without_nulls(table, key).withColumn("_piece", F.explode(every_piece))

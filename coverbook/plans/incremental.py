@@ -1,11 +1,11 @@
 """Keeping the marts current from raw tables that only grow, without reading old payments again.
 
-Each write is tagged with the load time that it brings its table up to. The next run applies the rows loaded from there
-on, so no row is applied twice, even if a run stopped with some tables ahead of others. The raw tables must be complete
-up to that time: a row that is stamped earlier but appears later takes a rebuild.
+Each write is tagged with the load time that it brings its table up to, and the next run applies the rows loaded from
+there on. A mart is written last. If a run stopped before that, the next one first finishes the same increment under the
+same tag, so no row is applied twice. The raw tables must be complete up to the time that a run is given: a row that is
+stamped earlier but appears later takes a rebuild.
 """
 
-from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,15 +16,15 @@ from coverbook.book import Book
 from coverbook.functions.dates import as_utc, from_micros, instant, to_micros
 from coverbook.functions.money import loss_ratio, or_zero
 from coverbook.marts import build
-from coverbook.marts.flows import CashFlows
-from coverbook.operators.joins import lookup, union_all
+from coverbook.marts.flows import AMOUNTS, CashFlows
+from coverbook.operators.joins import lookup, narrowed_to, union_all
 from coverbook.plans.rebuild import rebuild_staging, stored_cash_flows
 from coverbook.session import together
 from coverbook.staging.rules import clean_rows
 from coverbook.staging.stage import count_staged_claims, stage_claims, stage_policies
 from coverbook.storage.scratch import pin, temporary_pins
 from coverbook.storage.warehouse import Warehouse
-from coverbook.tables import Table
+from coverbook.tables import MONTHLY_MART, POLICY_MART, POLICY_TOTALS, RESTATEMENTS, Table
 
 _MARK = "until"
 
@@ -41,29 +41,18 @@ def advance_policy_mart(warehouse: Warehouse, book: Book, until: datetime | None
     The first run builds them. Later runs rewrite only the mart rows of policies that the new rows mention, and set
     ``refreshed`` in those.
     """
-    until = until or _after_last_load(book)
-    maintained = (*tables.STAGING_LAYER, tables.POLICY_TOTALS, tables.POLICY_MART)
-    marks = {table: applied_until(warehouse, table) for table in maintained}
-    if None in marks.values():
-        _build_policy_mart(warehouse, book.loaded_before(until), _tag(warehouse, maintained, until))
+    until = as_utc(until or _after_last_load(book))
+    marks = {applied_until(warehouse, table) for table in (*tables.STAGING_LAYER, POLICY_TOTALS, POLICY_MART)}
+    if None in marks:
+        _build_policy_mart(warehouse, book.loaded_before(until), _next_tag(warehouse, POLICY_MART, until))
         return
 
-    until = max(as_utc(until), *marks.values())
-    tag = _tag(warehouse, maintained, until)
-
-    def catch_up(*steps: tuple[Table, Callable[[Warehouse, Book, datetime, datetime, str], None]]) -> None:
-        for table, merge in steps:
-            if marks[table] < until:
-                merge(warehouse, book, marks[table], until, tag)
-
-    with temporary_pins(warehouse.spark):
-        together(
-            warehouse.spark,
-            lambda: catch_up((tables.STG_POLICIES, _add_policies), (tables.STG_CLAIMS, _restage_claims)),
-            lambda: catch_up((tables.STG_PAYMENTS, _add_payments)),
-            lambda: catch_up((tables.POLICY_TOTALS, _add_to_totals)),
-        )
-        catch_up((tables.POLICY_MART, _refresh_mart_rows))
+    for end in sorted({*marks, until}):
+        since = applied_until(warehouse, POLICY_MART)
+        if since < end:
+            tag = _next_tag(warehouse, POLICY_MART, end)
+            with temporary_pins(warehouse.spark):
+                _merge_increment(warehouse, book.loaded_between(since, end), book.loaded_before(since).claims, tag)
 
 
 def advance_monthly_mart(warehouse: Warehouse, book: Book, until: datetime | None = None) -> None:
@@ -72,92 +61,91 @@ def advance_monthly_mart(warehouse: Warehouse, book: Book, until: datetime | Non
     The first run publishes it. Later runs enter each new or changed month, with its old and new values, in
     ``monthly_restatements`` and then merge it into the mart.
     """
-    mart = tables.MONTHLY_MART
     until = as_utc(until or _after_last_load(book))
-    if applied_until(warehouse, mart) is None:
-        warehouse.replace(mart, book.loaded_before(until).monthly_mart, _tag(warehouse, [mart], until))
+    if applied_until(warehouse, MONTHLY_MART) is None:
+        published = book.loaded_before(until).monthly_mart
+        warehouse.replace(MONTHLY_MART, published, _next_tag(warehouse, MONTHLY_MART, until))
         return
 
     _merge_last_restatement(warehouse)
-    since = applied_until(warehouse, mart)
+    since = applied_until(warehouse, MONTHLY_MART)
     if since < until:
-        changes = _restate(warehouse.read(mart), build.monthly_mart(added_cash_flows(book, since, until)))
-        entry = changes.withColumn("loaded_before", instant(until))
-        warehouse.append(tables.RESTATEMENTS, entry, _tag(warehouse, [mart], until))
+        with temporary_pins(warehouse.spark):
+            _enter_restatement(warehouse, book, since, until)
         _merge_last_restatement(warehouse)
 
 
-def added_cash_flows(book: Book, since: datetime, until: datetime) -> CashFlows:
-    """The cash flows that the rows loaded in a period add to the marts.
+def _added_claims(
+    new_claims: DataFrame, policies: DataFrame, old_claims: DataFrame, new_policies: DataFrame
+) -> DataFrame:
+    """The clean claims that an increment adds to the marts.
 
     A claim counts once for each policy row that leaves it clean. So new claims count against all policy rows, and old
     claims count again against the new policy rows. Nothing is ever taken away.
     """
-    added = book.loaded_between(since, until)
-    claimed_ids = added.claims.select("policy_id").distinct()
-    claimed_policies = lookup(book.loaded_before(until).policies, claimed_ids, ["policy_id"], "semi")
-    new_claims = count_staged_claims(added.claims, stage_policies(claimed_policies))
-    old_claims = count_staged_claims(book.loaded_before(since).claims, added.staged_policies)
-    return CashFlows.of(added.clean_payments, clean_rows(union_all([new_claims, old_claims])))
+    counted = [count_staged_claims(new_claims, policies), count_staged_claims(old_claims, new_policies)]
+    return clean_rows(union_all(counted))
 
 
 def _build_policy_mart(warehouse: Warehouse, book: Book, tag: str) -> None:
     rebuild_staging(warehouse, book, tag)
-    totals = warehouse.replace(tables.POLICY_TOTALS, build.policy_totals(stored_cash_flows(warehouse)), tag)
+    totals = warehouse.replace(POLICY_TOTALS, build.policy_totals(stored_cash_flows(warehouse)), tag)
     mart = build.policy_mart(warehouse.read(tables.STG_POLICIES), totals)
     warehouse.replace(tables.POLICY_MART_WITH_REFRESHED, mart.withColumn("refreshed", F.lit(False)), tag)
 
 
-def _add_policies(warehouse: Warehouse, book: Book, since: datetime, until: datetime, tag: str) -> None:
-    """New rows differ from all stored ones in their load time, so they only have to be merged among themselves."""
-    warehouse.append(tables.STG_POLICIES, book.loaded_between(since, until).staged_policies, tag)
-
+def _merge_increment(warehouse: Warehouse, added: Book, old_claims: DataFrame, tag: str) -> None:
+    """Store the new rows first. Spark then knows their size, and can narrow the stored tables without a shuffle."""
+    # New policy rows differ from all stored ones in their load time, so they are only merged among themselves.
+    new_policies, new_payments, new_claims = together(
+        warehouse.spark,
+        lambda: warehouse.append(tables.STG_POLICIES, added.staged_policies, tag),
+        lambda: warehouse.append(tables.STG_PAYMENTS, added.staged_payments, tag),
+        lambda: pin(added.claims),
+    )
+    mentioned = union_all(rows.select("policy_id") for rows in (new_policies, new_payments, new_claims))
+    policies, old_totals, rechecked = together(
+        warehouse.spark,
+        lambda: pin(narrowed_to(warehouse.read(tables.STG_POLICIES), mentioned, "policy_id")),
+        lambda: pin(narrowed_to(warehouse.read(POLICY_TOTALS), mentioned, "policy_id")),
+        lambda: pin(narrowed_to(old_claims, new_policies, "policy_id")),
+    )
 
-def _add_payments(warehouse: Warehouse, book: Book, since: datetime, until: datetime, tag: str) -> None:
-    warehouse.append(tables.STG_PAYMENTS, book.loaded_between(since, until).staged_payments, tag)
+    # Totals are kept for unknown ids too, so that a late policy finds its earlier payments already summed.
+    flows = CashFlows.of(clean_rows(new_payments), _added_claims(new_claims, policies, rechecked, new_policies))
+    totals, _ = together(
+        warehouse.spark,
+        lambda: warehouse.upsert(POLICY_TOTALS, build.add_totals(old_totals, build.policy_totals(flows)), tag),
+        lambda: warehouse.upsert(tables.STG_CLAIMS, stage_claims(union_all([new_claims, rechecked]), policies), tag),
+    )
+    rows = build.policy_mart(policies, totals)
+    warehouse.upsert(tables.POLICY_MART_WITH_REFRESHED, rows.withColumn("refreshed", F.lit(True)), tag)
 
 
-def _restage_claims(warehouse: Warehouse, book: Book, since: datetime, until: datetime, tag: str) -> None:
-    """Stage the new claims, and recheck the old claims of every policy that got a row."""
+def _enter_restatement(warehouse: Warehouse, book: Book, since: datetime, until: datetime) -> None:
+    """Enter the months that the rows loaded in a period open or change, with their ``old_`` and ``new_`` values."""
     added = book.loaded_between(since, until)
-    changed_policies = added.policies.select("policy_id").distinct()
-    rechecked = lookup(book.loaded_before(since).claims, changed_policies, ["policy_id"], "semi")
-    staged = stage_claims(union_all([added.claims, rechecked]), warehouse.read(tables.STG_POLICIES))
-    warehouse.upsert(tables.STG_CLAIMS, staged, tag)
-
-
-def _add_to_totals(warehouse: Warehouse, book: Book, since: datetime, until: datetime, tag: str) -> None:
-    """Totals are kept for unknown ids too, so that a late policy finds its earlier payments already summed."""
-    added = pin(build.policy_totals(added_cash_flows(book, since, until)))
-    stored = warehouse.read(tables.POLICY_TOTALS).join(added, "policy_id", "semi")
-    warehouse.upsert(tables.POLICY_TOTALS, build.add_totals(stored, added), tag)
-
-
-def _refresh_mart_rows(warehouse: Warehouse, book: Book, since: datetime, until: datetime, tag: str) -> None:
-    added = book.loaded_between(since, until).raw_tables.values()
-    mentioned = union_all(rows.select("policy_id") for rows in added).distinct()
-    policies = lookup(warehouse.read(tables.STG_POLICIES), mentioned, ["policy_id"], "semi", nulls_match=True)
-    rows = build.policy_mart(policies, warehouse.read(tables.POLICY_TOTALS))
-    warehouse.upsert(tables.POLICY_MART_WITH_REFRESHED, rows.withColumn("refreshed", F.lit(True)), tag)
+    new_claims, new_policies = together(warehouse.spark, lambda: pin(added.claims), lambda: pin(added.staged_policies))
+    policies = stage_policies(narrowed_to(book.loaded_before(until).policies, new_claims, "policy_id"))
+    claims = _added_claims(new_claims, policies, book.loaded_before(since).claims, new_policies)
+    growth = build.monthly_mart(CashFlows.of(added.clean_payments, claims))
+
+    old = warehouse.read(MONTHLY_MART).withColumnsRenamed({name: f"old_{name}" for name in (*AMOUNTS, "loss_ratio")})
+    changes = (
+        lookup(growth, old, ["month"], nulls_match=True)
+        .where(F.isnull("old_premiums") | (F.col("premiums") != 0) | (F.col("claims") != 0))
+        .withColumns({f"new_{name}": or_zero(f"old_{name}") + F.col(name) for name in AMOUNTS})
+        .withColumns({"new_loss_ratio": loss_ratio("new_claims", "new_premiums"), "loaded_before": instant(until)})
+    )
+    warehouse.append(RESTATEMENTS, changes, _next_tag(warehouse, MONTHLY_MART, until))
 
 
 def _merge_last_restatement(warehouse: Warehouse) -> None:
     """Merge the restatement that was entered last, unless the mart has been written to since."""
-    mart, until = tables.MONTHLY_MART, applied_until(warehouse, tables.RESTATEMENTS)
-    if until and (tag := _tag(warehouse, [mart], until)) in warehouse.tags(tables.RESTATEMENTS):
-        entered = warehouse.read_tagged(tables.RESTATEMENTS, tag)
-        warehouse.upsert(mart, entered.withColumnsRenamed({f"new_{name}": name for name in mart.columns}), tag)
-
-
-def _restate(published: DataFrame, added: DataFrame) -> DataFrame:
-    """The months that the added amounts open or change, with ``old_`` and ``new_`` values."""
-    old = published.withColumnsRenamed({name: f"old_{name}" for name in ("premiums", "claims", "loss_ratio")})
-    return (
-        lookup(added, old, ["month"], nulls_match=True)
-        .where(F.isnull("old_premiums") | (F.col("premiums") != 0) | (F.col("claims") != 0))
-        .withColumns({f"new_{name}": or_zero(f"old_{name}") + F.col(name) for name in ("premiums", "claims")})
-        .withColumn("new_loss_ratio", loss_ratio("new_claims", "new_premiums"))
-    )
+    until = applied_until(warehouse, RESTATEMENTS)
+    if until and (tag := _next_tag(warehouse, MONTHLY_MART, until)) in warehouse.tags(RESTATEMENTS):
+        new_values = {f"new_{name}": name for name in MONTHLY_MART.columns}
+        warehouse.upsert(MONTHLY_MART, warehouse.read_tagged(RESTATEMENTS, tag).withColumnsRenamed(new_values), tag)
 
 
 def _after_last_load(book: Book) -> datetime:
@@ -165,6 +153,6 @@ def _after_last_load(book: Book) -> datetime:
     return from_micros(loads.agg(or_zero(F.unix_micros(F.max("ingested_at")))).first()[0] + 1)
 
 
-def _tag(warehouse: Warehouse, written: Iterable[Table], until: datetime) -> str:
-    """The number of earlier writes keeps the tag new when a table is built again up to the same time."""
-    return f"{_MARK}_{to_micros(until)}_{sum(len(warehouse.tags(table)) for table in written)}"
+def _next_tag(warehouse: Warehouse, mart: Table, until: datetime) -> str:
+    """The number of the mart's earlier tags keeps this one new when the mart is built again up to the same time."""
+    return f"{_MARK}_{to_micros(until)}_{len(set(warehouse.tags(mart)))}"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook import tables
-from coverbook.operators.joins import lookup, union_labelled
+from coverbook.operators.joins import lookup, narrowed_to, union_labelled
 from coverbook.plans.load import take_in
 from coverbook.session import small_frame, together
 from coverbook.sources.feeds import CLAIM_FEED, PAYMENT_FEED, POLICY_FEED, Feed
@@ -98,7 +98,7 @@ def merge_new_payments(warehouse: Warehouse, delivery: str, load_time: datetime)
         any_method = F.min("payment_method").alias("payment_method")
         source = pin(delivered.groupBy(*PAYMENT_IDENTITY, "ingested_at").agg(any_method))
         stored = warehouse.read(tables.RAW_PAYMENTS).select(*PAYMENT_IDENTITY)
-        known = lookup(stored, source.select(*PAYMENT_IDENTITY), PAYMENT_IDENTITY, "semi", nulls_match=True).distinct()
+        known = narrowed_to(stored, source, *PAYMENT_IDENTITY).distinct()
         return warehouse.append(tables.RAW_PAYMENTS, lookup(source, known, PAYMENT_IDENTITY, "anti", nulls_match=True))
 
 

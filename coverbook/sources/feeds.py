@@ -41,7 +41,10 @@ class Feed:
 
     def delivered_files(self, spark: SparkSession, delivery: str) -> TextFiles:
         """This feed's files. A delivery that lacks the feed altogether is an error."""
-        return TextFiles(scan_text(spark.read, files.join(delivery, f"{self.records.name}*")), delivery)
+        found = files.matching(spark, files.join(files.literally(delivery), f"{self.records.name}*"))
+        if not found:
+            raise FileNotFoundError(f"{delivery} holds no file or folder whose name starts with {self.records.name}")
+        return TextFiles(scan_text(spark.read, [files.literally(path) for path in found]), delivery)
 
     def archived_lines(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The numbered lines of this feed's files, from a data folder that keeps a delivery in tables of lines."""

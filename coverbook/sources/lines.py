@@ -18,7 +18,7 @@ LINE_SCHEMA = "file_name string, line_no bigint, line string"
 SPLIT = ["path", "split"]
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def scan_text(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """Each ``line`` with the ``path`` of its file and the offset of the ``split`` that it was read in.
 
     A line ends at a line feed, with or without a carriage return before it.

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverbook.operators.joins import without_nulls
+from coverbook.operators.joins import lookup, without_nulls
 from coverbook.operators.ranking import ascending, first_per_group
 from coverbook.operators.versions import join_version_at, to_versions
 from coverbook.staging.rules import CLAIM_RULES, first_issue
-from coverbook.staging.stage import normalize_policies, stage_claims
+from coverbook.staging.stage import normalize_policies
 from coverbook.tables import POLICY_TERMS
 
 
@@ -24,7 +24,7 @@ def current_policies(policies: DataFrame) -> DataFrame:
 
 def current_claims(claims: DataFrame, policies_now: DataFrame) -> DataFrame:
     """The row loaded last for each claim, labelled once against the current policy."""
-    return stage_claims(last_loaded(claims, "claim_id"), policies_now)
+    return _judge(last_loaded(claims, "claim_id"), policies_now)
 
 
 def policy_history(policies: DataFrame) -> DataFrame:
@@ -43,4 +43,10 @@ def recheck_claims(claims: DataFrame, history: DataFrame, policies_now: DataFram
         .withColumns({"policy_version": F.col("version"), "issue_at_load": first_issue(CLAIM_RULES)})
         .select(*facts.columns, "policy_version", "issue_at_load")
     )
-    return stage_claims(judged_then, policies_now).withColumnRenamed("dq_issue", "issue_now")
+    return _judge(judged_then, policies_now).withColumnRenamed("dq_issue", "issue_now")
+
+
+def _judge(claims: DataFrame, policies_now: DataFrame) -> DataFrame:
+    """Label each claim with its ``dq_issue`` against the one current row of its policy."""
+    known = policies_now.select("policy_id", "issue_date", F.lit(True).alias("policy_known"))
+    return lookup(claims, known, ["policy_id"]).select(*claims.columns, first_issue(CLAIM_RULES).alias("dq_issue"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.text import capitalize_words, upper_case
-from coverbook.operators.copies import COPIES
+from coverbook.operators.copies import COPIES, write_out
 from coverbook.operators.joins import lookup
 from coverbook.operators.running import up_to_here
 from coverbook.staging.rules import CLAIM_RULES, PAYMENT_RULES, first_issue
@@ -32,8 +32,7 @@ def clean_payments(payments: DataFrame) -> DataFrame:
 
 def stage_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Label every claim with its ``dq_issue``, once for each row of its policy, or once if the policy is unknown."""
-    known = policies.select("policy_id", "issue_date", F.lit(True).alias("policy_known"))
-    return lookup(claims, known, ["policy_id"]).select(*claims.columns, first_issue(CLAIM_RULES).alias("dq_issue"))
+    return write_out(count_staged_claims(claims, policies))
 
 
 def count_staged_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that Spark has no API for, on whatever file system the cluster is set up to reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def literally(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def depth(spark: SparkSession, folder: str) -> int:
     """How many levels the folder lies below the root of its file system."""
     system, location = _locate(spark, folder)

@@ -65,7 +65,7 @@ class Warehouse:
         if not writes or any(write.mode == "upsert" for write in writes):
             raise LookupError(f"{table.name} is missing from {self.root}, or has upserts that only a read merges")
         folders = ",".join(write.path.rpartition("/")[2] for write in writes)
-        return files.join(self.root, table.name, f"{{{folders}}}")
+        return self._pattern(table, f"{{{folders}}}")
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that are no longer read. Their Parquet files can be expired; ``_SUCCESS`` keeps the tag."""
@@ -140,16 +140,19 @@ class Warehouse:
 
     def _writes(self, table: Table) -> list[_Write]:
         writes = []
-        for marker in files.matching(self.spark, files.join(self.root, table.name, "[0-9]*.*.*.*") + _FINISHED):
+        for marker in files.matching(self.spark, self._pattern(table, "[0-9]*.*.*.*") + _FINISHED):
             path = marker.removesuffix(_FINISHED)
             number, mode, tag, _ = path.rpartition("/")[2].split(".")
             writes.append(_Write(int(number), mode, tag, path))
         return writes
 
+    def _pattern(self, table: Table, folders: str) -> str:
+        return files.join(files.literally(self.root), table.name, folders)
+
     def _scan(self, table: Table, writes: list[_Write]) -> DataFrame:
         if not writes:
             return small_frame(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*[write.path for write in writes])
+        return self.spark.read.schema(table.schema).parquet(*[files.literally(write.path) for write in writes])
 
 
 def _in_effect(writes: list[_Write]) -> list[_Write]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coverbook import tables
-from coverbook.operators.joins import without_nulls
+from coverbook.operators.joins import narrowed_to, without_nulls
 from coverbook.plans.load import report_load, take_in
 from coverbook.sources.feeds import PAYMENT_FEED
 from coverbook.sources.lines import TextFiles, scan_text
@@ -50,7 +50,8 @@ def stage_claims(claims: DataFrame, warehouse: Warehouse, interval: str | None =
     """Append arriving claims to staging, checked against the staged policies that the warehouse holds just then."""
 
     def store(batch: DataFrame, tag: str) -> None:
-        warehouse.append(tables.STG_CLAIMS, stage.stage_claims(batch, warehouse.require(tables.STG_POLICIES)), tag)
+        policies = narrowed_to(warehouse.require(tables.STG_POLICIES), batch, "policy_id")
+        warehouse.append(tables.STG_CLAIMS, stage.stage_claims(batch, policies), tag)
 
     return start(claims, warehouse, tables.STG_CLAIMS.name, store, interval)
 

@@ -8,6 +8,7 @@ it is kept small, or on disk where it grows with the book.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -60,16 +61,16 @@ def start_stateful(
     stream: DataFrame,
     warehouse: Warehouse,
     table: Table,
-    mode: str,
+    mode: Literal["complete", "append"],
     interval: str | None = None,
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Keep ``table`` equal to the result of a stream with state, each batch passing through ``finish``.
 
-    The output ``mode`` says what a batch holds: all rows ('complete'), changed rows ('update') or new rows ('append').
-    Only a result that is small enough to be written whole each time keeps its state in memory.
+    The output ``mode`` says what a batch holds: all rows ('complete') or new rows ('append'). Only a result that is
+    small enough to be written whole each time keeps its state in memory.
     """
-    write = {"complete": warehouse.replace, "update": warehouse.upsert, "append": warehouse.append}[mode]
+    write = warehouse.replace if mode == "complete" else warehouse.append
 
     def store(batch: DataFrame, tag: str) -> None:
         if tag in warehouse.tags(table):

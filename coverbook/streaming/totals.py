@@ -1,21 +1,21 @@
-"""Streams that keep sums current. A late row simply adds to the month, policy or day that it belongs to.
+"""Streams that keep sums current. A late row simply adds to the month, policy or day that it belongs to."""
 
-Claims are checked against the staged policies that the warehouse holds when the stream starts.
-"""
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverbook import tables
 from coverbook.functions.dates import utc_day
 from coverbook.marts import build
 from coverbook.marts.flows import CashFlows
-from coverbook.operators.joins import without_nulls
+from coverbook.operators.joins import narrowed_to, union_labelled, without_nulls
 from coverbook.staging import stage
 from coverbook.staging.rules import PAYMENT_RULES, clean_rows
+from coverbook.storage.scratch import pin
 from coverbook.storage.warehouse import Warehouse
-from coverbook.streaming.runner import start_stateful
+from coverbook.streaming.runner import start, start_stateful
+from coverbook.tables import MONTHLY_MART, PAYMENT_IDENTITY, POLICY_TOTALS, QUALITY_WINDOWS, STG_POLICIES
 
 WINDOW_DAYS = 7
 
@@ -23,17 +23,25 @@ WINDOW_DAYS = 7
 def monthly_trends(
     payments: DataFrame, claims: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the monthly mart current. The state is one row per month."""
-    mart = build.monthly_mart(_cash_flows(payments, claims, warehouse))
-    return start_stateful(mart, warehouse, tables.MONTHLY_MART, "complete", interval)
+    """Add each batch to the stored monthly mart, which a batch job may have started."""
+
+    def store(flows: CashFlows, tag: str) -> None:
+        warehouse.replace(MONTHLY_MART, build.add_months(warehouse.read(MONTHLY_MART), build.monthly_mart(flows)), tag)
+
+    return _start_on_cash_flows(payments, claims, warehouse, MONTHLY_MART.name, store, interval)
 
 
 def policy_totals(
     payments: DataFrame, claims: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``policy_totals`` current. A batch reads and writes only the policies that it touches."""
-    totals = build.policy_totals(_cash_flows(payments, claims, warehouse))
-    return start_stateful(totals, warehouse, tables.POLICY_TOTALS, "update", interval)
+    """Add each batch to ``policy_totals``. Only the policies that it touches are written."""
+
+    def store(flows: CashFlows, tag: str) -> None:
+        added = pin(build.policy_totals(flows))
+        touched = narrowed_to(warehouse.read(POLICY_TOTALS), added, "policy_id")
+        warehouse.upsert(POLICY_TOTALS, build.add_totals(touched, added), tag)
+
+    return _start_on_cash_flows(payments, claims, warehouse, POLICY_TOTALS.name, store, interval)
 
 
 def quality_windows(payments: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -47,7 +55,7 @@ def quality_windows(payments: DataFrame, warehouse: Warehouse, interval: str | N
         .groupBy(utc_day("ingested_at").alias("day"))
         .agg(F.count("*").alias("n_rows"), *issues)
     )
-    return start_stateful(daily, warehouse, tables.QUALITY_WINDOWS, "complete", interval, finish=_slide)
+    return start_stateful(daily, warehouse, QUALITY_WINDOWS, "complete", interval, finish=_slide)
 
 
 def _slide(daily: DataFrame) -> DataFrame:
@@ -56,6 +64,28 @@ def _slide(daily: DataFrame) -> DataFrame:
     return daily.withColumn("window_start", starts).groupBy("window_start").agg(*sums)
 
 
-def _cash_flows(payments: DataFrame, claims: DataFrame, warehouse: Warehouse) -> CashFlows:
-    staged_claims = stage.count_staged_claims(claims, warehouse.require(tables.STG_POLICIES))
-    return CashFlows.of(stage.clean_payments(payments), clean_rows(staged_claims))
+def _start_on_cash_flows(
+    payments: DataFrame,
+    claims: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    store: Callable[[CashFlows, str], None],
+    interval: str | None,
+) -> StreamingQuery:
+    """Call ``store`` with each batch's cash flows, its claims checked against the policies staged just then.
+
+    A join inside the stream would shuffle all policies for every batch, and couldn't split a hot one. A batch can
+    first narrow them to those that its claims name.
+    """
+    warehouse.require(STG_POLICIES)
+    events = {
+        "premiums": stage.clean_payments(payments).select(*PAYMENT_IDENTITY),
+        "claims": claims.select("policy_id", "loss_date", "reported_date", "paid_amount"),
+    }
+
+    def store_batch(batch: DataFrame, tag: str) -> None:
+        arrived = pin(batch.where("dataset = 'claims'"))
+        staged = stage.count_staged_claims(arrived, narrowed_to(warehouse.read(STG_POLICIES), arrived, "policy_id"))
+        store(CashFlows.of(batch.where("dataset = 'premiums'"), clean_rows(staged)), tag)
+
+    return start(union_labelled("dataset", events), warehouse, name, store_batch, interval)

@@ -136,9 +136,9 @@ def test_large_file_is_shared_among_tasks_and_keeps_its_order(spark, tmp_path):
 
 
 def test_windows_line_ends_compression_subfolders_and_pieces(spark, tmp_path):
-    folder = tmp_path / "June 100%"
+    folder = tmp_path / "June [100%]"
     texts = {
-        "premium_payments a+b é.csv": "﻿amount,policy_id\r\n1,P1\r\n",
+        "premium_payments a+b {é}.csv": "\ufeffamount,policy_id\r\n1,P1\r\n",
         "premium_payments/north/one.csv": "policy_id\nP2",
         "premium_payments/file_name=cut.csv/00": "amount,policy_id\n3,P3\n",
         "premium_payments/file_name=cut.csv/01": "4,P4\n",
@@ -147,7 +147,7 @@ def test_windows_line_ends_compression_subfolders_and_pieces(spark, tmp_path):
     write_files(folder, texts)
     (folder / "premium_payments.csv.gz").write_bytes(gzip.compress(b"policy_id\nP5\n"))
     assert tuples(parse_folder(spark, folder).where("is_record"), "policy_id", "file_name") == [
-        ("P1", "premium_payments a+b é.csv"),
+        ("P1", "premium_payments a+b {é}.csv"),
         ("P2", "premium_payments/north/one.csv"),
         ("P3", "premium_payments/cut.csv"),
         ("P4", "premium_payments/cut.csv"),

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 
 from coverbook import tables
 from coverbook.plans import load, merge
@@ -125,7 +125,7 @@ def test_file_that_goes_bad_after_its_check_is_not_loaded(warehouse, tmp_path):
 
 def test_delivery_without_a_feed_fails_and_leaves_its_table(warehouse, tmp_path):
     warehouse.append(tables.RAW_PAYMENTS, book_of(warehouse.spark, payments=[payment("P1")]).payments)
-    with pytest.raises(AnalysisException, match="premium_payments"):
+    with pytest.raises(FileNotFoundError, match="premium_payments"):
         load.load_feed(warehouse, PAYMENT_FEED, str(tmp_path), NOW, replace=True)
     assert warehouse.read(tables.RAW_PAYMENTS).count() == 1
 

@@ -69,6 +69,15 @@ def test_frequency_model_beats_a_flat_claim_rate(spark, data, book, most_of_base
     assert frequency.quality(scores)["deviance"] == pytest.approx(deviance(expected))
 
 
+def test_one_policy_with_most_claims_barely_moves_the_frequency_model(spark, data):
+    book = Book.open(spark, data["sf0.01"])
+    examples = pin(frequency.examples(book.current_policies, book.current_claims, AS_OF))
+    hot = examples.where("NOT held_out AND product = 'UL'").orderBy("policy_id").limit(1)
+    with_hot = pin(examples.union(hot.withColumn("n_claims", F.lit(10**6))))
+    usual, skewed = (records(frequency.score(examples, frequency.train(rows))) for rows in (examples, with_hot))
+    assert column(skewed, "expected_claims").sum() == pytest.approx(column(usual, "expected_claims").sum(), rel=0.05)
+
+
 @pytest.mark.parametrize(("book", "most_of_baseline"), [("sf0.01", 1), ("sf0.1", 0.75)])
 def test_severity_model_beats_the_median(spark, data, book, most_of_baseline):
     scores = queries.claim_severity_model(spark, data[book])

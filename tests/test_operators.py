@@ -107,11 +107,12 @@ def test_each_copy_takes_a_place_among_the_top_rows(spark):
     assert top == [(9, "b"), (9, "b"), (9, None), (5, "a"), (5, "a")]
 
 
-def test_components_of_a_long_chain_a_star_and_pairs(spark):
+@pytest.mark.parametrize("max_remainder", [0, 200])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, max_remainder):
     chain = random.Random(5).sample(range(400), 400)
     edges = [*pairwise(chain), *[(1000, leaf) for leaf in range(1001, 1300)], (2000, 2001), (2001, 2000), (3000, 3000)]
     members = {}
-    for node, component in tuples(connected_components(frame(spark, "a int, b int", edges))):
+    for node, component in tuples(connected_components(frame(spark, "a int, b int", edges), max_remainder)):
         members.setdefault(component, []).append(node)
     assert sorted(members.values()) == [list(range(400)), list(range(1000, 1300)), [2000, 2001]]
 

@@ -13,7 +13,7 @@ from coverbook.sources.database import Database
 from coverbook.sources.feeds import CLAIM_FEED
 from tests.support import book_of, claim, payment, policy, settings, tuples
 
-ODD_TEXTS = ["#1", " a ", " ", '"', '""', "a,b", "\\", '\\"', "NA", "null", "a\nb", "\r", "\r\n", "﻿", "\0", "😀"]
+ODD_TEXTS = ["#1", " a ", " ", '"', '""', "a,b", "\\", '\\"', "NA", "null", "a\nb", "\r", "\r\n", "\ufeff", "\0", "😀"]
 
 
 def marts_of(book):

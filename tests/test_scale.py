@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from coverbook.actuarial import causes
 from coverbook.book import Book
 from coverbook.marts import queries as marts
+from coverbook.operators.copies import write_out
 from coverbook.operators.joins import lookup
 from coverbook.operators.salting import salted_lookup
 from coverbook.plans.load import take_in
 from coverbook.quality import issues
 from coverbook.sources.feeds import PAYMENT_FEED
-from tests.support import LOADED, book_of, claim, executed_plan, policy, settings, tuples, write_files
+from tests.support import LOADED, book_of, claim, executed_plan, frame, policy, settings, tuples, write_files
 
 
 @pytest.fixture
@@ -64,6 +65,13 @@ def test_policy_with_many_rows_and_many_claims_is_counted_without_pairing_them(s
     assert tuples(summary) == [("claims", "loss_before_issue", n * n * 3 // 4)]
 
 
+def test_one_row_with_very_many_copies_is_written_out_by_all_tasks(spark):
+    counted = [("few", 3), ("many", 1_000_001), ("one", 1), ("some", 101)]
+    rows = write_out(frame(spark, "name string, copies long", counted))
+    assert tuples(rows.groupBy("name").count()) == counted
+    assert largest_task_share(rows) < 0.2
+
+
 def test_policy_ranking_scans_each_table_once_and_sorts_none(spark, data, no_broadcast):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(marts.top_loss_ratio(spark, data["sf0.001"]))

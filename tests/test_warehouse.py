@@ -6,7 +6,7 @@ import pytest
 from coverbook.session import together
 from coverbook.sources import catalog
 from coverbook.storage import scratch
-from coverbook.storage.warehouse import MAX_UPSERTS
+from coverbook.storage.warehouse import MAX_UPSERTS, Warehouse
 from coverbook.tables import NUMBER, RAW_CLAIMS, STG_CLAIMS, TEXT, Table
 from tests.support import frame, stop_while_writing, tuples
 
@@ -37,6 +37,12 @@ def test_append_replace_and_create(warehouse, things):
     assert len(warehouse.superseded(THINGS)) == 2
 
 
+def test_root_is_a_path_and_not_a_pattern(spark, tmp_path, things):
+    warehouse = Warehouse(spark, str(tmp_path / "book [2025]"))
+    warehouse.append(THINGS, things(("a", 1)))
+    assert tuples(warehouse.read(THINGS)) == [("a", 1)]
+
+
 def test_tag_is_taken_once(warehouse, things):
     warehouse.append(THINGS, things(("a", 1)), "monday")
     assert tuples(warehouse.append(THINGS, things(("b", 2)), "monday")) == [("a", 1)]
