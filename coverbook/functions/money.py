@@ -23,12 +23,13 @@ def total(amount: Column | str) -> Column:
 def loss_ratio(claims: str, premiums: str) -> Column:
     """Claims over premiums, rounded once, half up, to four places; null without premiums.
 
-    Both columns hold totals of zero or more. Decimal division would round the quotient before ``round`` sees it,
-    and could turn 0.12344999... into 0.1235, so the ratio is computed by integer division in ten-thousandths.
+    Both columns hold totals of zero or more. Decimal division would round twice, and could turn 0.12344999... into
+    0.1235, so the ratio comes from an integer division in ten-thousandths. Most policies have no claim and skip it.
     """
-    paid_out, paid_in = F.col(claims).cast(TOTAL), F.col(premiums).cast(TOTAL)
-    basis_points = F.call_function("div", or_zero(paid_out) * 20000 + paid_in, paid_in * 2)
-    return F.when(paid_in != 0, (basis_points * F.expr("0.0001")).cast(RATIO))
+    paid_out, paid_in = (f"coalesce(CAST({name} AS {TOTAL.simpleString()}), 0)" for name in (claims, premiums))
+    basis_points = f"({paid_out} * 20000 + {paid_in}) div ({paid_in} * 2)"
+    ratio = f"CASE WHEN {paid_in} = 0 THEN NULL WHEN {paid_out} = 0 THEN 0 ELSE {basis_points} END * 0.0001"
+    return F.expr(ratio).cast(RATIO)
 
 
 def installment(annual_premium: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.operators.joins import lookup, union_all
-from coverbook.sources.lines import SPLIT, TextFiles
+from coverbook.sources.lines import SPLIT, TextFiles, broadcast_if_few
 from coverbook.sources.values import parse_amount, parse_date, worst_fault
 from coverbook.storage.scratch import pin
 from coverbook.tables import DATE, MONEY, Table
@@ -50,7 +50,7 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     headers = starts.groupBy("file_name").agg(
         F.min_by("header", "line_no").alias("header"), F.min("line_no").alias("header_no")
     )
-    laid_out = lookup(lines, pin(_with_layout(headers, table)), ["file_name"])
+    laid_out = lookup(lines, broadcast_if_few(pin(_with_layout(headers, table))), ["file_name"])
     return _parse(laid_out.withColumn("is_header", F.col("line_no") == F.col("header_no")), table, lines.columns)
 
 
@@ -60,12 +60,7 @@ def parse_files(text: TextFiles, table: Table) -> DataFrame:
     A first look at the files sets aside the few lines that could be headers, with their positions. Only among those
     does order matter. All other lines are parsed in the task that reads them.
     """
-    tallies = pin(
-        text.lines.withColumn("order", F.monotonically_increasing_id())
-        .groupBy(*SPLIT, _if_header_like(table).alias("line"))
-        .agg(F.count("*").alias("times"), F.min("order").alias("order"))
-        .select("path", text.file_name().alias("file_name"), "line", "times", F.struct(*SPLIT, "order").alias("at"))
-    )
+    tallies = pin(_tally_header_like_lines(text, table))
     headers = tallies.groupBy("file_name").agg(
         F.min_by("line", "at").alias("header"), F.min("at").alias("header_at"), F.collect_set("path").alias("path")
     )
@@ -75,7 +70,7 @@ def parse_files(text: TextFiles, table: Table) -> DataFrame:
     set_aside = tallies.where(F.isnotnull("line")).select("path", "line", "at", F.explode(repeats).alias("repeat"))
     others = text.lines.where(_if_header_like(table).isNull()).select("path", "line")
     is_header = F.col("at").eqNullSafe(F.col("header_at")) & (F.col("repeat") == 1)
-    laid_out = lookup(union_all([others, set_aside]), layouts, ["path"])
+    laid_out = lookup(union_all([others, set_aside]), broadcast_if_few(layouts), ["path"])
     return _parse(laid_out.withColumn("is_header", is_header), table, ["file_name"])
 
 
@@ -87,6 +82,19 @@ def check_files(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("file_name").agg(n_records.alias("n_records"), worst_fault(FAULTS).alias("fault"))
 
 
+def _tally_header_like_lines(text: TextFiles, table: Table) -> DataFrame:
+    """Per split, how many ``times`` each header-like ``line`` occurs and where it is first ``at``.
+
+    All other lines of the split share one row, whose ``line`` is null.
+    """
+    return (
+        text.lines.withColumn("order", F.monotonically_increasing_id())
+        .groupBy(*SPLIT, _if_header_like(table).alias("line"))
+        .agg(F.count("*").alias("times"), F.min("order").alias("order"))
+        .select("path", text.file_name().alias("file_name"), "line", "times", F.struct(*SPLIT, "order").alias("at"))
+    )
+
+
 def _if_header_like(table: Table) -> Column:
     """The line if it is empty or its first field is a column name, else null."""
     names = "|".join(table.columns)

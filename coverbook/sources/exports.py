@@ -1,7 +1,7 @@
 """Tables as CSV or JSON files for readers outside the warehouse, and the readers that take them back unchanged.
 
-A table's files go to the subfolder ``<folder>/<table name>``, whose earlier export Spark replaces. Nothing else in the
-folder is touched.
+A table's files go to the subfolder ``<folder>/<table name>``. Spark replaces an earlier export there, and a subfolder
+that holds anything else is refused.
 """
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -13,6 +13,7 @@ from coverbook.tables import Table
 ROWS_PER_FILE = 1_000_000
 """A CSV file with line breaks inside quotes can be read by only one task, so no file may grow large."""
 
+_WRITTEN_BY_SPARK = ("part-", "_")
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -24,8 +25,9 @@ _CSV_DIALECT = {
 
 def write_csv(rows: DataFrame, table: Table, folder: str) -> int:
     """Write CSV files with headers, and return the number of rows. Nulls and empty text give empty fields."""
-    writer, written = _counting_writer(rows, table)
-    writer.options(**_CSV_DIALECT, emptyValue="").csv(files.join(folder, table.name))
+    path = files.join(folder, table.name)
+    writer, written = _replacing_writer(table.conform(rows), path)
+    writer.options(**_CSV_DIALECT, emptyValue="").csv(path)
     return written.get["rows"]
 
 
@@ -38,11 +40,11 @@ def read_csv(spark: SparkSession, table: Table, folder: str) -> DataFrame:
 def write_json_lines(rows: DataFrame, table: Table, folder: str) -> int:
     """Write one JSON object per line, and return the number of rows. Nulls are left out."""
     path = files.join(folder, table.name)
-    writer, written = _counting_writer(rows, table)
+    writer, written = _replacing_writer(table.conform(rows), path)
     writer.json(path)
 
     # Spark calls these files .json, which in a delivery means an array.
-    for part in files.matching(rows.sparkSession, files.join(path, "part-*.json")):
+    for part in files.matching(rows.sparkSession, files.join(files.literally(path), "part-*.json")):
         files.rename(rows.sparkSession, part, part.removesuffix(".json") + ".jsonl")
     return written.get["rows"]
 
@@ -52,7 +54,11 @@ def read_json_lines(spark: SparkSession, table: Table, folder: str) -> DataFrame
     return spark.read.json(files.join(folder, table.name), table.schema, mode="FAILFAST")
 
 
-def _counting_writer(rows: DataFrame, table: Table) -> tuple[DataFrameWriter, Observation]:
+def _replacing_writer(rows: DataFrame, path: str) -> tuple[DataFrameWriter, Observation]:
+    """A writer that may replace the export at ``path``, and the count of the rows that it writes."""
+    for entry in files.matching(rows.sparkSession, files.join(files.literally(path), "*")):
+        if not entry.rpartition("/")[2].lstrip(".").startswith(_WRITTEN_BY_SPARK):
+            raise FileExistsError(f"{entry} isn't part of an earlier export, so {path} is left as it is")
     written = Observation()
-    observed = table.conform(rows).observe(written, F.count(F.lit(1)).alias("rows"))
+    observed = rows.observe(written, F.count(F.lit(1)).alias("rows"))
     return observed.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE), written

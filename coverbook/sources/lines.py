@@ -17,6 +17,17 @@ from coverbook.storage.scratch import pin
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 SPLIT = ["path", "split"]
 
+MAX_BROADCAST_FILES = 1_000_000
+"""At a few hundred bytes each, this many rows still fit an executor, and in splits of 128 MB they cover over 100 TB."""
+
+
+def broadcast_if_few(per_file: DataFrame) -> DataFrame:
+    """Mark a table with one row per file or split for broadcast, unless it has too many rows.
+
+    Spark's own limit is far lower, and beyond the limit a join shuffles every line of the delivery.
+    """
+    return F.broadcast(per_file) if per_file.count() <= MAX_BROADCAST_FILES else per_file
+
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """Each ``line`` with the ``path`` of its file and the offset of the ``split`` that it was read in.
@@ -61,7 +72,7 @@ class TextFiles:
             .select(*SPLIT, "file_name", (lines_so_far - F.col("last")).alias("shift"))
         )
         line_no = F.col("order") + F.col("shift")
-        return ordered.join(splits, SPLIT).select("file_name", line_no.alias("line_no"), "line")
+        return ordered.join(broadcast_if_few(splits), SPLIT).select("file_name", line_no.alias("line_no"), "line")
 
 
 def _unescape(text: Column) -> Column:

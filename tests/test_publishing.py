@@ -11,7 +11,7 @@ from coverbook.plans import publish
 from coverbook.sources import exports
 from coverbook.sources.database import Database
 from coverbook.sources.feeds import CLAIM_FEED
-from tests.support import book_of, claim, payment, policy, settings, tuples
+from tests.support import book_of, claim, payment, policy, settings, tuples, write_files
 
 ODD_TEXTS = ["#1", " a ", " ", '"', '""', "a,b", "\\", '\\"', "NA", "null", "a\nb", "\r", "\r\n", "\ufeff", "\0", "😀"]
 
@@ -39,6 +39,13 @@ def test_csv_keeps_odd_text_and_a_second_export_replaces_the_first(spark, tmp_pa
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_export_never_replaces_files_that_are_no_export(spark, tmp_path):
+    folder = write_files(tmp_path, {"premium_payments/north.csv": "policy_id\nP1"})
+    with pytest.raises(FileExistsError, match="north.csv"):
+        exports.write_csv(book_of(spark).payments, tables.PAYMENTS, folder)
+    assert (tmp_path / "premium_payments/north.csv").exists()
+
+
 def test_json_export_is_a_valid_delivery(spark, tmp_path):
     rows = [claim(text, "", cause=text) for text in ODD_TEXTS] + [claim(None, None, None, None, None, None)]
     claims = book_of(spark, claims=rows).claims

@@ -14,6 +14,7 @@ from coverbook.operators.joins import lookup
 from coverbook.operators.salting import salted_lookup
 from coverbook.plans.load import take_in
 from coverbook.quality import issues
+from coverbook.sources import lines
 from coverbook.sources.feeds import PAYMENT_FEED
 from tests.support import LOADED, book_of, claim, executed_plan, frame, policy, settings, tuples, write_files
 
@@ -88,10 +89,13 @@ def test_current_rows_are_picked_before_the_shuffle_too(spark, data):
     assert re.search("WindowGroupLimit .* Partial", executed_plan(Book.open(spark, data["sf0.001"]).current_policies))
 
 
-def test_csv_records_go_from_file_to_table_without_a_shuffle(spark, warehouse, tmp_path):
-    folder = write_files(tmp_path / "delivery", {"premium_payments.csv": "policy_id\n" + "P1\n" * 50_000})
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
-        intake = take_in(warehouse, PAYMENT_FEED, PAYMENT_FEED.delivered_files(spark, folder), LOADED)
-        plan = executed_plan(intake.rows).splitlines()
-    above_the_scan = plan[: next(number for number, line in enumerate(plan) if "FileScan text" in line)]
-    assert not any("Exchange" in line for line in above_the_scan)
+@pytest.mark.parametrize(("max_files", "shuffled"), [(2, False), (1, True)])
+def test_csv_records_are_shuffled_only_if_the_files_are_too_many(
+    spark, no_broadcast, warehouse, tmp_path, monkeypatch, max_files, shuffled
+):
+    monkeypatch.setattr(lines, "MAX_BROADCAST_FILES", max_files)
+    folder = write_files(tmp_path / "delivery", {f"premium_payments_{n}.csv": f"policy_id\nP{n}" for n in (1, 2)})
+    intake = take_in(warehouse, PAYMENT_FEED, PAYMENT_FEED.delivered_files(spark, folder), LOADED)
+    above_the_scan = executed_plan(intake.rows).partition("FileScan text")[0]
+    assert ("Exchange" in above_the_scan) is shuffled
+    assert tuples(intake.rows, "policy_id") == [("P1",), ("P2",)]
