@@ -41,7 +41,7 @@ def advance_policy_mart(warehouse: Warehouse, book: Book, until: datetime | None
     The first run builds them. Later runs rewrite only the mart rows of policies that the new rows mention, and set
     ``refreshed`` in those.
     """
-    until = as_utc(until or _after_last_load(book))
+    until = as_utc(until or _after_last_load(book, applied_until(warehouse, POLICY_MART)))
     marks = {applied_until(warehouse, table) for table in (*tables.STAGING_LAYER, POLICY_TOTALS, POLICY_MART)}
     if None in marks:
         _build_policy_mart(warehouse, book.loaded_before(until), _next_tag(warehouse, POLICY_MART, until))
@@ -61,7 +61,7 @@ def advance_monthly_mart(warehouse: Warehouse, book: Book, until: datetime | Non
     The first run publishes it. Later runs enter each new or changed month, with its old and new values, in
     ``monthly_restatements`` and then merge it into the mart.
     """
-    until = as_utc(until or _after_last_load(book))
+    until = as_utc(until or _after_last_load(book, applied_until(warehouse, MONTHLY_MART)))
     if applied_until(warehouse, MONTHLY_MART) is None:
         published = book.loaded_before(until).monthly_mart
         warehouse.replace(MONTHLY_MART, published, _next_tag(warehouse, MONTHLY_MART, until))
@@ -148,9 +148,13 @@ def _merge_last_restatement(warehouse: Warehouse) -> None:
         warehouse.upsert(MONTHLY_MART, warehouse.read_tagged(RESTATEMENTS, tag).withColumnsRenamed(new_values), tag)
 
 
-def _after_last_load(book: Book) -> datetime:
+def _after_last_load(book: Book, applied: datetime | None) -> datetime:
+    """The first moment after all loads. Loads that are ``applied`` already are skipped, and their files with them."""
     loads = union_all(rows.select("ingested_at") for rows in book.raw_tables.values())
-    return from_micros(loads.agg(or_zero(F.unix_micros(F.max("ingested_at")))).first()[0] + 1)
+    if applied:
+        loads = loads.where(F.col("ingested_at") >= instant(applied))
+    latest = loads.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    return from_micros(latest + 1) if latest is not None else applied or from_micros(0)
 
 
 def _next_tag(warehouse: Warehouse, mart: Table, until: datetime) -> str:

@@ -1,7 +1,8 @@
 """The Spark session that the jobs expect, and small conveniences around it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -23,9 +24,25 @@ SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Master, memory and partitions come from ``spark-submit``."""
-    return SparkSession.builder.appName("coverbook").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName("coverbook").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change some of the session's settings until the block ends."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def on_one_machine(spark: SparkSession) -> bool:

@@ -6,18 +6,19 @@ No stream has a watermark. Payments arrive over a year late and must still count
 it is kept small, or on disk where it grows with the book.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from coverbook.session import settings
 from coverbook.storage import files
 from coverbook.storage.scratch import temporary_pins
 from coverbook.storage.warehouse import Warehouse
 from coverbook.tables import Table
 
+_STATE_IN_ONE_STORE = {"spark.sql.shuffle.partitions": "1"}
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,8 +68,9 @@ def start_stateful(
 ) -> StreamingQuery:
     """Keep ``table`` equal to the result of a stream with state, each batch passing through ``finish``.
 
-    The output ``mode`` says what a batch holds: all rows ('complete') or new rows ('append'). Only a result that is
-    small enough to be written whole each time keeps its state in memory.
+    The output ``mode`` says what a batch holds: all rows ('complete') or new rows ('append'). The first is for
+    sums per day or month, which tasks reduce to so few rows that one store in memory holds them. Other state grows
+    with the book, and is kept on disk unless the session has chosen a kind of store.
     """
     write = warehouse.replace if mode == "complete" else warehouse.append
 
@@ -79,18 +81,9 @@ def start_stateful(
         else:
             write(table, finish(batch), tag)
 
-    with _unless_set(stream.sparkSession, {} if mode == "complete" else _STATE_ON_DISK):
-        return start(stream, warehouse, table.name, store, interval, mode)
-
+    spark = stream.sparkSession
+    on_disk = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user hasn't chosen, just long enough for a starting stream to copy them."""
-    ours = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in ours.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in ours:
-            spark.conf.unset(key)
+    # A stream copies the session's settings as it starts.
+    with settings(spark, _STATE_IN_ONE_STORE if mode == "complete" else on_disk):
+        return start(stream, warehouse, table.name, store, interval, mode)

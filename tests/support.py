@@ -154,19 +154,12 @@ def stop_while_writing(table):
             yield
 
 
-@contextmanager
-def settings(spark, values: dict):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+def planned(result) -> str:
+    """The physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def executed_plan(result) -> str:
     """The physical plan as adaptive execution finally ran it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return planned(result).split("== Initial Plan ==")[0]

@@ -7,11 +7,12 @@ from decimal import Decimal
 
 import pytest
 
+from coverbook.session import settings
 from coverbook.sources import csv_feed
 from coverbook.sources.feeds import PAYMENT_FEED
 from coverbook.tables import PAYMENTS
 from tests import plain_loader
-from tests.support import assert_same_rows, records, settings, tuples, write_files
+from tests.support import assert_same_rows, records, tuples, write_files
 
 HEADER = "policy_id,payment_date,amount,payment_method\n"
 GOOD = "P1,2024-01-31,10.50,ACH\n"

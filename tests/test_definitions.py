@@ -1,10 +1,15 @@
-"""Every ready-made query that has an SQL definition returns exactly what the definition says."""
+"""Every ready-made query that has an SQL definition returns exactly what the definition says.
+
+None of them may get there by pairing all rows, or by running Python on the executors.
+"""
+
+import re
 
 import pytest
 
 from coverbook.definitions import definitions
 from coverbook.reports import ready_made
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import assert_same_rows, planned, records, run_sql
 
 ORDERED = {
     "dq_summary",
@@ -21,6 +26,8 @@ ORDERED = {
 @pytest.mark.parametrize("book", ["sf0.01", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(ready_made().keys() & definitions().keys()))
 def test_query_matches_its_definition(spark, data, name, book):
-    actual = records(ready_made()[name](spark, data[book]))
+    result = ready_made()[name](spark, data[book])
+    assert not re.search("Cartesian|NestedLoop|Python", planned(result))
+    actual = records(result)
     assert_same_rows(actual, run_sql(data[book], definitions()[name]), ordered=name in ORDERED)
     assert actual or book == "empty"

@@ -5,11 +5,12 @@ import random
 from datetime import date
 from decimal import Decimal
 
+from coverbook.session import settings
 from coverbook.sources import json_feed
 from coverbook.sources.feeds import CLAIM_FEED
 from coverbook.tables import CLAIMS
 from tests import plain_loader
-from tests.support import assert_same_rows, records, settings, tuples, write_files
+from tests.support import assert_same_rows, records, tuples, write_files
 
 ONE = '{"claim_id": "C1", "paid_amount": 1.5}'
 

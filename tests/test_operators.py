@@ -17,7 +17,8 @@ from coverbook.operators.running import BLOCK, running_sum, with_range_blocks
 from coverbook.operators.salting import hot_keys, salted_lookup
 from coverbook.operators.sampling import sample_per_stratum, sample_share
 from coverbook.operators.versions import join_version_at, to_versions
-from tests.support import assert_share, frame, in_order, settings, tuples
+from coverbook.session import settings
+from tests.support import assert_share, frame, in_order, tuples
 
 
 @pytest.fixture

@@ -8,10 +8,11 @@ import pytest
 from coverbook import tables
 from coverbook.book import Book
 from coverbook.plans import publish
+from coverbook.session import settings
 from coverbook.sources import exports
 from coverbook.sources.database import Database
 from coverbook.sources.feeds import CLAIM_FEED
-from tests.support import book_of, claim, payment, policy, settings, tuples, write_files
+from tests.support import book_of, claim, payment, policy, tuples, write_files
 
 ODD_TEXTS = ["#1", " a ", " ", '"', '""', "a,b", "\\", '\\"', "NA", "null", "a\nb", "\r", "\r\n", "\ufeff", "\0", "😀"]
 

@@ -14,9 +14,10 @@ from coverbook.operators.joins import lookup
 from coverbook.operators.salting import salted_lookup
 from coverbook.plans.load import take_in
 from coverbook.quality import issues
+from coverbook.session import settings
 from coverbook.sources import lines
 from coverbook.sources.feeds import PAYMENT_FEED
-from tests.support import LOADED, book_of, claim, executed_plan, frame, policy, settings, tuples, write_files
+from tests.support import LOADED, book_of, claim, executed_plan, frame, policy, tuples, write_files
 
 
 @pytest.fixture
