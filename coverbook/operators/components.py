@@ -1,37 +1,33 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.draws import Draws
 from coverbook.operators.joins import lookup
-from coverbook.session import small_frame
 from coverbook.storage.scratch import pin
 
-MAX_REMAINDER = 10_000
-"""Once the graph has shrunk to this many edges, further steps would cost more to schedule than to compute."""
+_EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, max_remainder: int = MAX_REMAINDER) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``: one row ``(node, component)`` per node with a neighbour.
 
     The label is one of the component's nodes. In each step every node merges into whichever of itself and its
-    neighbours draws the lowest number. The graph shrinks by a constant share on average, so even a long chain takes
-    a logarithmic number of steps, and a hub's edges are only ever aggregated or joined.
+    neighbours draws the lowest number, until no edge is left. The graph shrinks by a constant share on average, so
+    even a long chain takes a logarithmic number of steps, and a hub's edges are only ever aggregated or joined.
     """
     merges = []
     edges = pin(_simple(edges))
-    for step in count():
-        merges.append(pin(_choose_leaders(edges, step)))
-        edges = pin(_simple(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])))
-        if edges.count() <= max_remainder:
-            break
-
-    labels = _label_remainder(edges)
-    for merge in reversed(merges):
-        labels = _relabel(merge, "component", labels)
+    while size := edges.count():
+        tasks = size // _EDGES_PER_TASK + 1
+        leaders = pin(_choose_leaders(edges, len(merges)).coalesce(tasks))
+        edges = pin(_simple(_relabel(_relabel(edges, "a", leaders), "b", leaders)).coalesce(tasks))
+        merges.append(leaders)
+
+    labels = edges.toDF("node", "component")
+    for leaders in reversed(merges):
+        labels = _relabel(leaders, "component", labels)
     return labels
 
 
@@ -50,15 +46,3 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels. Nodes without a label stay as they are."""
     labelled = lookup(rows, labels.select(F.col("node").alias(column), F.col("component").alias("_label")), [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label the last few edges in memory, moving the smaller of two linked groups into the larger."""
-    groups = {}
-    for ends in edges.collect():
-        smaller, larger = sorted((groups.setdefault(node, [node]) for node in ends), key=len)
-        if smaller is not larger:
-            larger += smaller
-            groups.update(dict.fromkeys(smaller, larger))
-    labels = [{"node": node, "component": group[0]} for node, group in groups.items()]
-    return small_frame(edges.sparkSession, labels, edges.toDF("node", "component").schema)
