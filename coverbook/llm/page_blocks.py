@@ -90,8 +90,10 @@ def page_blocks(html: str) -> list[Block]:
     Scripts, styles, form controls and hidden elements have no visible text. Tags may be unclosed or misnested.
     """
     parser = _BlockParser()
-    parser.feed(_OVERLONG_REFERENCE.sub("�", html))
-    parser.close()
+    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
+    # What the parser still waits on is a tag or comment that was cut off, or else the last of the text.
+    if not parser.rawdata.startswith("<"):
+        parser.close()
     parser.end_block()
     return parser.blocks
 

@@ -1,10 +1,11 @@
 """Near duplicates by SimHash (Charikar, 2002), found through pigeonhole blocks (Manku, Jain and Das Sarma, 2007).
 
 Cut the 64 bits into blocks. Fingerprints that differ in at most ``k`` bits agree on all blocks but ``k``, so they
-meet in a bucket keyed by some choice of the other blocks. Copies are collapsed beforehand, and a crowded bucket is
-cut again by the same argument on the bits that its key left free, so no link is lost and no large group is paired.
+meet in a bucket keyed by some choice of the other blocks. Copies are collapsed beforehand. The members of a crowded
+bucket aren't paired: each looks up the few values within reach of it instead, which loses no link.
 """
 
+from collections.abc import Iterable
 from functools import partial
 from itertools import combinations, repeat
 
@@ -16,18 +17,20 @@ from xxhash import xxh64_intdigest
 from coverbook.llm.batches import map_texts
 from coverbook.llm.frames import text_digest
 from coverbook.operators.components import connected_components
-from coverbook.operators.joins import lookup, union_all
+from coverbook.operators.joins import lookup
 from coverbook.operators.salting import salted_lookup
-from coverbook.session import small_frame
 from coverbook.storage.scratch import pin
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
 MAX_BUCKET = 128
-"""A bucket with more distinct fingerprints is cut further before its members are compared."""
+"""A bucket with more distinct fingerprints is crowded. The links found are the same whatever this is."""
 
 _HASH_SEED = 42
+_BITS = (*(1 << place for place in range(63)), -(1 << 63))
+_FARTHEST = 6
+_BUCKET = ["mask", "key"]
 
 # With a distance of two, keys of three blocks have 38 bits: unrelated texts seldom meet, even among 10^11.
 _BLOCKS_IN_KEY = 3
@@ -66,27 +69,26 @@ def drop_near_duplicates(
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text_digest().alias("digest")).alias("identity")
     prints = pin(docs.select(identity, simhash("text", shingle_words).alias("fingerprint")))
     survivors = _group_minimum(prints, F.col("identity"), max_distance).where("holds_first")
-    rows = docs.select(identity, F.struct("*").alias("row"), F.struct(*docs.drop("text")).alias("others"))
-    once = rows.groupBy("identity").agg(F.min_by("row", F.xxhash64(F.to_json("others"))).alias("row"))
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    once = rows.groupBy("identity").agg(F.min_by("row", others).alias("row"))
     return once.join(survivors.select(F.col("first").alias("identity")), "identity", "semi").select("row.*")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """All pairs ``a < b`` of the distinct values of ``fingerprint`` within ``max_distance`` bits, some repeatedly."""
-    if not 0 <= max_distance <= 64 - _BLOCKS_IN_KEY:
-        raise ValueError(f"fingerprints can't be cut into blocks for a distance of {max_distance}")
-    # A crowded bucket must have a free bit for every block that it is cut into.
-    max_bucket = max(max_bucket, 2 ** (max_distance + _BLOCKS_IN_KEY - 1))
-    bucket = ["mask", "key"]
-    members, masks, pairs = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
-    while masks:
-        members = _in_finer_buckets(members, masks, max_distance)
-        sizes = members.groupBy(*bucket).count()
-        crowded = pin(sizes.where(F.col("count") > max_bucket).select(*bucket))
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-        pairs.append(_verified_pairs(lookup(members, crowded, bucket, "anti") if masks else members, max_distance))
-        members = lookup(members, crowded, bucket, "semi")
-    return union_all(pairs)
+    if not 0 <= max_distance <= _FARTHEST:
+        raise ValueError(f"64 bits give selective blocks only for distances from 0 to {_FARTHEST}")
+    count = max_distance + _BLOCKS_IN_KEY
+    masks = map(sum, combinations([sum(_BITS[start::count]) for start in range(count)], _BLOCKS_IN_KEY))
+    members = fingerprints.select("fingerprint", _each(masks).alias("mask"))
+    members = members.withColumn("key", F.expr("fingerprint & mask"))
+    crowded = pin(members.groupBy(*_BUCKET).count().where(F.col("count") > max_bucket).select(*_BUCKET))
+    if crowded.isEmpty():
+        return _verified_pairs(members, max_distance)
+    in_crowds = lookup(members, crowded, _BUCKET, "semi").select("fingerprint").distinct()
+    others = _verified_pairs(lookup(members, crowded, _BUCKET, "anti"), max_distance)
+    return others.union(_pairs_that_meet_halfway(in_crowds, max_distance))
 
 
 def _simhashes(texts: list[str], shingle_words: int) -> np.ndarray:
@@ -113,21 +115,22 @@ def _group_minimum(prints: DataFrame, value: Column, max_distance: int) -> DataF
     )
 
 
-def _in_finer_buckets(members: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
-    """Put each member in one bucket for each way to extend its mask, the bits on which a bucket agrees."""
-    steps = [{"mask": mask, "finer": finer} for mask in masks for finer in _finer_masks(mask, max_distance)]
-    extended = members.join(F.broadcast(small_frame(members.sparkSession, steps, "mask long, finer long")), "mask")
-    return extended.selectExpr("fingerprint", "finer AS mask", "fingerprint & finer AS key")
+def _verified_pairs(members: DataFrame, max_distance: int) -> DataFrame:
+    left, right = (members.withColumnRenamed("fingerprint", side) for side in "ab")
+    return left.join(right, _BUCKET).where(f"a < b AND bit_count(a ^ b) <= {max_distance}").select("a", "b")
 
 
-def _finer_masks(mask: int, max_distance: int) -> list[int]:
-    free = [bit for bit in (*(1 << place for place in range(63)), -(1 << 63)) if not mask & bit]
-    count = max_distance + _BLOCKS_IN_KEY
-    blocks = [sum(free[start::count]) for start in range(count)]
-    return [mask | sum(chosen) for chosen in combinations(blocks, _BLOCKS_IN_KEY)]
+def _pairs_that_meet_halfway(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Two fingerprints are close exactly if flipping up to half that many bits in each gives the same value."""
 
+    def within_reach(side: str, bits: int) -> DataFrame:
+        flips = (sum(flipped) for size in range(bits + 1) for flipped in combinations(_BITS, size))
+        reached = fingerprints.select(F.col("fingerprint").alias(side), _each(flips).alias("flips"))
+        return reached.selectExpr(side, f"{side} ^ flips AS halfway")
 
-def _verified_pairs(members: DataFrame, max_distance: int) -> DataFrame:
-    left, right = (members.withColumnRenamed("fingerprint", side) for side in "ab")
-    distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return left.join(right, ["mask", "key"]).where("a < b").where(distance <= max_distance).select("a", "b")
+    left, right = within_reach("a", max_distance // 2), within_reach("b", (max_distance + 1) // 2)
+    return left.join(right, "halfway").where("a < b").select("a", "b")
+
+
+def _each(values: Iterable[int]) -> Column:
+    return F.explode(F.expr(f"array({', '.join(f'{value}L' for value in values)})"))

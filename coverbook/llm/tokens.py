@@ -12,9 +12,9 @@ _MAX_WORDS = 1_000_000
 _MAX_WORD_CHARS = 40
 
 # A word with the Unicode white space before it, and a run of Latin letters that no letter of another script continues.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]*+")
-_LETTERS = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-ɏ]++(?![^\x00-\x7f])")
+_LETTERS = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]++(?![^\x00-\x7f])")
 
 # A byte-level vocabulary writes printable bytes as themselves, and the others as the characters from U+0100 on.
 _STAND_INS = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
