@@ -55,8 +55,8 @@ def near_duplicate_groups(
     ``component_id``. Other columns aren't read.
     """
     prints = pin(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    firsts = _group_minimum(prints, F.col("doc_id"), max_distance).withColumnRenamed("first", "component_id")
-    return salted_lookup(prints, firsts, "fingerprint", "left")
+    firsts = _group_minimum(prints, F.col("doc_id"), max_distance)
+    return salted_lookup(prints, firsts.selectExpr("fingerprint", "first AS component_id"), "fingerprint", "left")
 
 
 def drop_near_duplicates(
