@@ -10,7 +10,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from coverbook.llm.arrays import bounds_of, owners, ranges, reduce_lists, run_bounds, tally
 from coverbook.llm.batches import chunks, map_texts, strings
@@ -65,7 +64,9 @@ class ShardIndex:
     def __init__(self, texts: list[str], statistics: CorpusStatistics):
         parts = [(words.hashes(), np.diff(words.bounds)) for words in map(Words, chunks(texts))]
         hashes, lengths = map(np.concatenate, zip(*parts))
-        postings, counts = tally(hashes >> _DOCUMENT_BITS << _DOCUMENT_BITS | owners(bounds_of(lengths)).view(np.uint64))
+        # A posting is a word's hash with the document's number in place of its last bits.
+        numbers = owners(bounds_of(lengths)).view(np.uint64)
+        postings, counts = tally(hashes >> _DOCUMENT_BITS << _DOCUMENT_BITS | numbers)
         lists = run_bounds(postings >> _DOCUMENT_BITS)
         self._starts, self._sizes = lists[:-1], np.diff(lists)
         self._documents = (postings & (2**_DOCUMENT_BITS - 1)).view(np.int64)

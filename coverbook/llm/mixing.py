@@ -2,8 +2,8 @@
 
 A document with ``t`` tokens and posterior ``p``, taken at rate ``r``, is expected to give domain ``k`` the amount
 ``r * t * p[k]``. The rates, one per document, minimize the squared gaps between the domains' totals and their targets,
-within ``0 <= r <= max_rate``. They are found by accelerated projected gradient descent (Beck and Teboulle, 2009). A step
-is one pass over a narrow table, from which only the domains' totals are collected.
+within ``0 <= r <= max_rate``. They are found by accelerated projected gradient descent (Beck and Teboulle, 2009).
+A step is one pass over a narrow table, from which only the domains' totals are collected.
 """
 
 import logging
@@ -70,7 +70,7 @@ def fit_mixture(
 
 
 def mixing_plan(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
-    """Add ``n_tokens``, the ``membership`` by domain, the ``rate`` and the ``n_copies`` that ``mix`` takes of each row."""
+    """Add ``n_tokens``, the ``membership`` by domain, the ``rate`` and the ``n_copies`` that ``mix`` takes."""
     domains = F.lit(list(mixture.target)).cast("array<string>")
     membership = F.map_from_arrays(domains, "posterior").alias("membership")
     plan = mixture.rates.select("doc_id", "digest", "n_tokens", membership, "rate", _copies(seed))

@@ -107,10 +107,11 @@ def _pack_shard(
     statistics: CorpusStatistics,
     end_id: int,
     window: int,
-    first_sequence: int,
+    first: int,
     doc_ids: list[int | None],
     texts: list[str],
 ) -> pa.RecordBatch:
+    """The pieces of one shard's documents, in sequences numbered from ``first``."""
     end = pack_ids([end_id])
     encoded = [encoder.encode(text) + end for text in texts]
     sizes = [len(ids) // ID_BYTES for ids in encoded]
@@ -121,13 +122,15 @@ def _pack_shard(
             sequence, offset = divmod(filled + start, window)
             length = min(size - start, window - offset)
             ids = encoded[document][start * ID_BYTES : (start + length) * ID_BYTES]
-            pieces.append((doc_ids[document], start, length, size, first_sequence + sequence, offset, found_by, score, ids))
+            pieces.append((doc_ids[document], start, length, size, first + sequence, offset, found_by, score, ids))
             start += length
         filled += size
     return pa.record_batch(list(map(list, zip(*pieces))), schema=_PIECES)
 
 
-def _retrieval_order(index: ShardIndex, sizes: list[int], window: int) -> Iterator[tuple[int, int | None, float | None]]:
+def _retrieval_order(
+    index: ShardIndex, sizes: list[int], window: int
+) -> Iterator[tuple[int, int | None, float | None]]:
     """Every document once, with the seed that retrieved it and its score. One that nothing retrieves is a new seed."""
     unused = np.ones(len(sizes), bool)
     filled, seed, neighbours = 0, None, iter(())

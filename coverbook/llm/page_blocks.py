@@ -37,7 +37,9 @@ _MARK_BITS = {mark: 1 << place for place, mark in enumerate(MARKS, len(BLOCK_TAG
 _MARK_OF = {word: mark for mark, words in MARKS.items() for word in words.split()}
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_INVISIBLE = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "p": set(BLOCK_TAGS)}
 _ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
 

@@ -7,6 +7,7 @@ read the text and its surroundings too.
 
 import html
 import math
+from collections.abc import Callable
 from random import Random
 from string import ascii_lowercase
 
@@ -65,7 +66,8 @@ class PageComposer:
         """A page, and the texts of its article's blocks."""
         self._article, self._candour = [], self._random.choice([1.0, 1.0, 0.7, 0.0])
         top = self._some(self._notice, self._header, self._menu, self._menu, self._advert, self._sidebar)
-        below = self._some(self._menu, self._advert, self._sidebar) + self._some(self._comments) + self._some(self._form)
+        below = self._some(self._menu, self._advert, self._sidebar) + self._some(self._comments)
+        below += self._some(self._form)
         bottom = self._some(self._sidebar, self._advert) + self._some(self._footer, self._footer, self._notice)
         if self._candour == 1 and self._chance(0.3):
             middle = self._story(below)
@@ -104,7 +106,8 @@ class PageComposer:
             quote = self._own(inner, 4, 60)
             return f"<blockquote>{quote}</blockquote>" if inner == "p" else quote
         if kind == "intruder" and self._candour == 1:
-            return self._random.choice([self._advert, self._notice, self._sidebar, self._menu, self._form, self._footer])()
+            intruders = [self._advert, self._notice, self._sidebar, self._menu, self._form, self._footer]
+            return self._random.choice(intruders)()
         return self._own(paragraph, 1 if self._chance(0.3) else 15, 200)
 
     def _own(self, tag: str, fewest: int, most: int) -> str:
@@ -120,7 +123,8 @@ class PageComposer:
 
     def _header(self) -> str:
         tag = self._random.choice(["h1", "div", "p"])
-        return self._part("header", f"<{tag}>{self._link(4) if self._chance(0.6) else self._name()}</{tag}>{self._menu()}")
+        site = self._link(4) if self._chance(0.6) else self._name()
+        return self._part("header", f"<{tag}>{site}</{tag}>{self._menu()}")
 
     def _advert(self) -> str:
         return self._part("advert", self._link(12) if self._chance(0.4) else self._blurb("advert", 25))
@@ -138,7 +142,8 @@ class PageComposer:
         teaser = f"<h4>{self._link(8)}</h4>{self._blurb('sidebar', 80)}"
         teaser = f"<article>{teaser}</article>" if self._candour == 1 and self._chance(0.3) else teaser
         heading = f"<h3>{self._random.choice(_STOCK_PHRASES['sidebar'])}</h3>" * self._chance(0.6)
-        return self._part("sidebar", heading + self._random.choice([teaser, self._links(9), self._blurb("sidebar", 80)]))
+        body = self._random.choice([teaser, self._links(9), self._blurb("sidebar", 80)])
+        return self._part("sidebar", heading + body)
 
     def _comments(self) -> str:
         def comment(tag: str) -> str:
@@ -173,7 +178,7 @@ class PageComposer:
     def _link(self, most_words: int) -> str:
         return f'<a href="/">{html.escape(self._text(1, most_words))}</a>'
 
-    def _some(self, *parts) -> str:
+    def _some(self, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in self._random.sample(parts, self._random.randint(0, len(parts))))
 
     def _text(self, fewest: int, most: int) -> str:

@@ -49,8 +49,9 @@ def mixing_rates(
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer())
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "seed_id", "bm25")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "seed_id", "bm25"
+    )
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH texts AS (
 ), numbered AS (
     SELECT *, row_number() OVER (ORDER BY source, body) AS id FROM texts
 ), windows AS (
-    SELECT id, unnest(range(1, len(words) - 3)) AS start, unnest([words[i:i + 4] FOR i IN range(1, len(words) - 3)]) AS run
+    SELECT id, unnest(range(1, len(words) - 3)) AS start,
+        unnest([words[i:i + 4] FOR i IN range(1, len(words) - 3)]) AS run
     FROM numbered
 ), repeats AS (
     SELECT id, count(DISTINCT start + step) AS n_repeat_words

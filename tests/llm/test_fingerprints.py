@@ -26,7 +26,8 @@ def test_samples_collide_at_the_rate_of_the_generalized_jaccard_similarity(spark
         (shared, f"{shared} {shared} {shared}"),
         *[(f"{shared} {prose(random, size)}", f"{shared} {prose(random, size, 'de')}") for size in (10, 100, 900)],
     ]
-    prints = frame(spark, "a string, b string", pairs).select(*[fingerprint(side, samples).alias(side) for side in "ab"])
+    texts = frame(spark, "a string, b string", pairs)
+    prints = texts.select(*[fingerprint(side, samples).alias(side) for side in "ab"])
     for pair, row in zip(pairs, records(prints.select(likeness("a", "b").alias("estimate"))), strict=True):
         exact = generalized_jaccard(*pair)
         assert row["estimate"] == pytest.approx(exact, abs=4 * math.sqrt(exact * (1 - exact) / samples) + 1e-3)

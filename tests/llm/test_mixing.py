@@ -1,5 +1,4 @@
 import re
-from collections import Counter
 from random import Random
 
 import numpy as np
@@ -48,7 +47,7 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, model):
 
     mixed = mix(docs.repartition(5), mixture)
     assert mixed.columns == docs.columns
-    assert Counter(doc_id for (doc_id,) in tuples(mixed, "doc_id")) == Counter({r["doc_id"]: r["n_copies"] for r in plan})
+    assert tuples(mixed, "doc_id") == sorted((row["doc_id"],) for row in plan for _ in range(row["n_copies"]))
 
 
 def test_unreachable_targets_give_the_least_squares_optimum_and_a_warning(docs, model, caplog):

@@ -46,7 +46,7 @@ def sequence_sizes(pieces: list[dict]) -> list[int]:
     return list(filled.values())
 
 
-TRICKY = [" ", "  ", "\n", "\n\n", "\t", "\xa0", "\x1c", "\u3000", "'s", "'", "a", "The", "é", "ж", "1", "!", "<|endoftext|>"]
+TRICKY = [*" \n\t\xa0\x1c\u3000'aéж1!", "  ", "\n\n", "'s", "The", "<|endoftext|>"]
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -65,7 +65,9 @@ def test_every_id_lies_in_exactly_one_piece(spark, tokenizer):
     result = pack_documents(docs, queries.default_tokenizer(), sequence_tokens=256, shard_chars=40_000)
     pieces = records(result)
 
-    placed = Counter((row["doc_id"], *token) for row in pieces for token in enumerate(unpacked(row["ids"]), row["start"]))
+    placed = Counter(
+        (piece["doc_id"], *token) for piece in pieces for token in enumerate(unpacked(piece["ids"]), piece["start"])
+    )
     assert placed == Counter((row[0], *token) for row in rows for token in enumerate(plain_ids(tokenizer, row[1])))
     sizes, shards = sequence_sizes(pieces), {piece["sequence_id"] >> 32 for piece in pieces}
     assert max(sizes) == 256 and sum(sizes) > 0.98 * 256 * len(sizes) and len(shards) > 5

@@ -59,7 +59,8 @@ def test_without_examples_every_score_is_a_half(spark):
     docs = documents(spark, [(1, "some text"), (2, None)])
     blank = fit_toxicity(docs, marks(spark, []))
     assert tuples(score_toxicity(docs, blank), "score", "predicted") == [(0.5, 0)] * 2
-    assert tuples(score_toxicity(documents(spark, []), fit_toxicity(documents(spark, []), marks(spark, [(1, 1)])))) == []
+    empty = documents(spark, [])
+    assert tuples(score_toxicity(empty, fit_toxicity(empty, marks(spark, [(1, 1)])))) == []
 
 
 def test_one_step_of_the_learner_by_hand():
@@ -81,4 +82,5 @@ def test_held_out_labels_have_no_effect(spark, data, tmp_path):
     flipped = labels.withColumn("toxic", labels["toxic"].bitwiseXOR(queries.held_out(3, 1).cast("int")))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{data['sf0.001']}/documents.parquet")
-    assert tuples(queries.toxicity_scores(spark, str(tmp_path))) == tuples(queries.toxicity_scores(spark, data["sf0.001"]))
+    misled, honest = (tuples(queries.toxicity_scores(spark, folder)) for folder in (str(tmp_path), data["sf0.001"]))
+    assert misled == honest

@@ -53,7 +53,8 @@ def test_round_trip_with_revisits(spark, tmp_path, streamed):
     write_archives(pages(spark, PAGES), str(folder), CAPTURED)
     found = read_archives(spark, str(folder), streamed)
     revisits = {1: 5, None: 5, 2: 3}
-    assert tuples(found, "page_id", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload") == in_order(
+    described = tuples(found, "page_id", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload")
+    assert described == in_order(
         (page_id, kind, revisits.get(page_id), digest(html), len(payload), payload if kind == "response" else b"")
         for page_id, _, html in PAGES
         for kind, payload in [("revisit" if page_id in revisits else "response", (html or "").encode())]
