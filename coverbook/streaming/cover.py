@@ -1,5 +1,8 @@
 """Matching claims with the premiums paid shortly before the loss, whichever of the two arrives first."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +28,8 @@ def claim_cover_check(
     """Keep ``claim_cover`` current: each claim's clean payments from sixty days before its loss up to the loss.
 
     A stream-to-stream join would have to hold every payment in its state for ever. Here payments are remembered as
-    daily sums in ``daily_premiums``. New claims are checked against all of those, stored claims only against the
-    batch's own.
+    daily sums in ``daily_premiums``. New claims are checked against those of the days that they ask about, stored
+    claims only against the batch's own.
     """
     events = [
         without_nulls(clean_payments(payments), "policy_id").select(*PAYMENT_IDENTITY),
@@ -39,6 +42,7 @@ def claim_cover_check(
             batch.where(F.isnull("claim_id"))
             .groupBy("policy_id", "payment_date")
             .agg(F.count("*").alias("n_payments"), total("amount").alias("premiums"))
+            .sortWithinPartitions("payment_date")
         )
         unseen = without_nulls(batch, "claim_id").select(*_CLAIM).distinct().join(stored, _CLAIM, "anti")
         arrived, new = together(
@@ -46,7 +50,7 @@ def claim_cover_check(
         )
 
         revised = _with_premiums(stored, arrived, "inner")
-        checked = _with_premiums(new, warehouse.read(DAILY_PREMIUMS), "left")
+        checked = _with_premiums(new, premiums_before_losses(warehouse, new), "left")
         sums = {name: or_zero(name) + or_zero(f"more_{name}") for name in ("n_payments", "premiums")}
         changed = union_all([revised, checked]).withColumns(sums).withColumn("unpaid_cover", F.col("n_payments") == 0)
         warehouse.upsert(CLAIM_COVER, changed, tag)
@@ -54,6 +58,18 @@ def claim_cover_check(
     return start(union_all(events), warehouse, CLAIM_COVER.name, store, interval)
 
 
+def premiums_before_losses(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
+    """The stored daily sums, without those of days that no claim's window can reach.
+
+    The sums are stored in order of date, and the filter is one span of days for each year of loss. So the scan skips
+    the files and pages of other days, and one claim with a far-off date doesn't widen it to the whole table.
+    """
+    ends = F.date_sub(F.min("loss_date"), GRACE_DAYS), F.max("loss_date")
+    spans = claims.groupBy(F.year("loss_date")).agg(*map(F.unix_date, ends)).collect()
+    within = [F.col("payment_date").between(*(F.date_from_unix_date(F.lit(day)) for day in days)) for _, *days in spans]
+    return warehouse.read(DAILY_PREMIUMS).where(reduce(operator.or_, within, F.lit(False)))
+
+
 def _with_premiums(claims: DataFrame, daily: DataFrame, how: str) -> DataFrame:
     """Add ``more_n_payments`` and ``more_premiums`` from the daily sums in each claim's window.
 

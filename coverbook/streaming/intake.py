@@ -15,7 +15,7 @@ from coverbook.sources.lines import TextFiles, scan_text
 from coverbook.staging import stage
 from coverbook.staging.rules import flagged_rows
 from coverbook.storage.warehouse import Warehouse
-from coverbook.streaming.runner import start, start_stateful
+from coverbook.streaming.runner import MAX_BATCH_BYTES, file_reader, start, start_stateful
 
 
 def load_payment_files(
@@ -23,6 +23,7 @@ def load_payment_files(
     warehouse: Warehouse,
     interval: str | None = None,
     clock: Callable[[], datetime] = partial(datetime.now, UTC),
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Append each payment CSV file that lands in a folder to the raw table once, stamped with the ``clock``.
 
@@ -33,7 +34,7 @@ def load_payment_files(
         intake = take_in(warehouse, PAYMENT_FEED, TextFiles(lines, landing), clock(), tag)
         report_load(PAYMENT_FEED, intake, warehouse.append(tables.RAW_PAYMENTS_WITH_FILE, intake.rows, tag))
 
-    arriving = scan_text(warehouse.spark.readStream, str(landing))
+    arriving = scan_text(file_reader(warehouse.spark, max_batch_bytes), str(landing))
     return start(arriving, warehouse, tables.RAW_PAYMENTS.name, store, interval)
 
 
@@ -59,4 +60,4 @@ def stage_claims(claims: DataFrame, warehouse: Warehouse, interval: str | None =
 def unique_payments(payments: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each clean payment with a policy id to ``unique_payments`` the first time it is seen."""
     first_seen = without_nulls(stage.clean_payments(payments), "policy_id").dropDuplicates(tables.PAYMENT_IDENTITY)
-    return start_stateful(first_seen, warehouse, tables.UNIQUE_PAYMENTS, "append", interval)
+    return start_stateful(first_seen, warehouse, tables.UNIQUE_PAYMENTS, interval)

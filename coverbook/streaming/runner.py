@@ -7,10 +7,9 @@ it is kept small, or on disk where it grows with the book.
 """
 
 from collections.abc import Callable
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from coverbook.session import settings
 from coverbook.storage import files
@@ -18,7 +17,12 @@ from coverbook.storage.scratch import temporary_pins
 from coverbook.storage.warehouse import Warehouse
 from coverbook.tables import Table
 
-_STATE_IN_ONE_STORE = {"spark.sql.shuffle.partitions": "1"}
+MAX_BATCH_BYTES = 16 * 2**30
+
+# Spark would skip, without a word, a file that is a week older than the newest it has seen; and a file that is moved
+# in keeps its age. The price of reading them all is that a stream remembers the name of every file for good.
+_ANY_AGE = "36500d"
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,10 +32,14 @@ _STATE_ON_DISK = {
 }
 
 
-def arriving_rows(spark: SparkSession, table: Table, folder: str, max_batch_bytes: int = 16 * 2**30) -> DataFrame:
-    """The rows of Parquet files as they land below ``folder``. A backlog is worked off in batches of bounded size."""
-    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
-    return reader.parquet(str(folder))
+def file_reader(spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """Reads every file that lands below a folder, however old. A backlog is worked off in batches of bounded size."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, maxBytesPerTrigger=max_batch_bytes)
+
+
+def arriving_rows(spark: SparkSession, table: Table, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The rows of Parquet files as they land below ``folder``."""
+    return file_reader(spark, max_batch_bytes).schema(table.schema).parquet(str(folder))
 
 
 def start(
@@ -40,7 +48,6 @@ def start(
     name: str,
     store: Callable[[DataFrame, str], object],
     interval: str | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``store(batch, tag)`` for each batch, continuing where the stream of this ``name`` last stopped.
 
@@ -53,37 +60,29 @@ def start(
         with temporary_pins(warehouse.spark):
             store(batch, f"batch-{number}-of-{stream_id}")
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(store_batch)
+    writer = stream.writeStream.foreachBatch(store_batch)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=files.join(warehouse.root, "_checkpoints", name))
 
 
 def start_stateful(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    table: Table,
-    mode: Literal["complete", "append"],
-    interval: str | None = None,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    stream: DataFrame, warehouse: Warehouse, table: Table, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``table`` equal to the result of a stream with state, each batch passing through ``finish``.
+    """Append the rows of a stream with state to ``table``.
 
-    The output ``mode`` says what a batch holds: all rows ('complete') or new rows ('append'). The first is for
-    sums per day or month, which tasks reduce to so few rows that one store in memory holds them. Other state grows
-    with the book, and is kept on disk unless the session has chosen a kind of store.
+    The state grows with the book, so it is kept on disk unless the session has chosen a kind of store.
     """
-    write = warehouse.replace if mode == "complete" else warehouse.append
 
     def store(batch: DataFrame, tag: str) -> None:
         if tag in warehouse.tags(table):
             # The rows are stored already, but the state only moves on if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            write(table, finish(batch), tag)
+            warehouse.append(table, batch, tag)
 
     spark = stream.sparkSession
     on_disk = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
 
     # A stream copies the session's settings as it starts.
-    with settings(spark, _STATE_IN_ONE_STORE if mode == "complete" else on_disk):
-        return start(stream, warehouse, table.name, store, interval, mode)
+    with settings(spark, on_disk):
+        return start(stream, warehouse, table.name, store, interval)

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from coverbook.functions.dates import utc_day
 from coverbook.marts import build
 from coverbook.marts.flows import CashFlows
-from coverbook.operators.joins import narrowed_to, union_labelled, without_nulls
+from coverbook.operators.joins import narrowed_to, union_all, union_labelled, without_nulls
 from coverbook.staging import stage
 from coverbook.staging.rules import PAYMENT_RULES, clean_rows
 from coverbook.storage.scratch import pin
 from coverbook.storage.warehouse import Warehouse
-from coverbook.streaming.runner import start, start_stateful
+from coverbook.streaming.runner import start
 from coverbook.tables import MONTHLY_MART, PAYMENT_IDENTITY, POLICY_TOTALS, QUALITY_WINDOWS, STG_POLICIES
 
 WINDOW_DAYS = 7
@@ -47,21 +47,21 @@ def policy_totals(
 def quality_windows(payments: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the payments' quality issues counted over sliding seven-day windows of load time.
 
-    The state is one row per day. Windows are added up from those, so a payment is counted once and not seven times.
+    Each batch is counted by day, so a payment is handled once and not seven times. Those counts are added to the
+    stored windows, and the stream needs no state of its own.
     """
     issues = [F.count_if(F.col("dq_issue") == label).alias(f"n_{label}") for label in PAYMENT_RULES]
-    daily = (
-        stage.stage_payments(without_nulls(payments, "ingested_at"))
-        .groupBy(utc_day("ingested_at").alias("day"))
-        .agg(F.count("*").alias("n_rows"), *issues)
-    )
-    return start_stateful(daily, warehouse, QUALITY_WINDOWS, "complete", interval, finish=_slide)
+    starts = F.explode(F.array(*[F.date_sub("day", back) for back in range(WINDOW_DAYS)]))
+    sums = [F.sum(name).alias(name) for name in QUALITY_WINDOWS.columns if name != "window_start"]
 
+    def store(batch: DataFrame, tag: str) -> None:
+        daily = batch.groupBy("day").agg(F.count("*").alias("n_rows"), *issues)
+        windows = union_all([daily.withColumn("window_start", starts), warehouse.read(QUALITY_WINDOWS)])
+        warehouse.replace(QUALITY_WINDOWS, windows.groupBy("window_start").agg(*sums), tag)
 
-def _slide(daily: DataFrame) -> DataFrame:
-    starts = F.explode(F.array(*[F.date_sub("day", back) for back in range(WINDOW_DAYS)]))
-    sums = [F.sum(name).alias(name) for name in daily.drop("day").columns]
-    return daily.withColumn("window_start", starts).groupBy("window_start").agg(*sums)
+    staged = stage.stage_payments(without_nulls(payments, "ingested_at"))
+    by_day = staged.select(utc_day("ingested_at").alias("day"), "dq_issue")
+    return start(by_day, warehouse, QUALITY_WINDOWS.name, store, interval)
 
 
 def _start_on_cash_flows(

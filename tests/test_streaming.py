@@ -1,17 +1,31 @@
 """Every stream is started anew for each wave, and is killed once while it stores a batch."""
 
+import os
+import time
 from datetime import timedelta
 from itertools import count
 
 import pytest
 
 from coverbook import tables
+from coverbook.session import settings
 from coverbook.staging.rules import flagged_rows
-from coverbook.streaming import intake
+from coverbook.streaming import cover, intake
 from coverbook.streaming.jobs import start_stream
 from coverbook.streaming.lapses import lapse_alerts
 from tests import awkward_book
-from tests.support import LOADED, book_of, claim, day, payment, stop_while_writing, tuples, write_files, write_rows
+from tests.support import (
+    LOADED,
+    book_of,
+    claim,
+    day,
+    payment,
+    planned,
+    stop_while_writing,
+    tuples,
+    write_files,
+    write_rows,
+)
 
 POLICIES, PAYMENTS, CLAIMS = awkward_book.rows(seed=3)
 
@@ -76,16 +90,16 @@ def test_late_rows_count_in_their_own_seven_windows(warehouse, arrive):
 
 
 def test_late_payment_revises_the_cover_of_a_stored_claim(warehouse, arrive):
-    def cover():
+    def covered():
         return tuples(warehouse.read(tables.CLAIM_COVER), "claim_id", "n_payments", "premiums", "unpaid_cover")
 
     loss = day("2024-03-01")
     outside, inside = ([payment("P1", loss - timedelta(days)) for days in ages] for ages in ((61, -1), (60, 0, 0)))
     arrive("claim_cover_check", outside, [claim("C1", "P1", loss), claim(None, "P1", loss)])
-    assert cover() == [("C1", 0, 0, True)]
+    assert covered() == [("C1", 0, 0, True)]
     arrive("claim_cover_check", inside, [claim("C1", "P1", loss), claim("C2", "P1", loss)], stop_in=tables.CLAIM_COVER)
     arrive("claim_cover_check", [], [claim("C3", "P1", loss + timedelta(1)), claim("C4", "P2", loss)])
-    assert cover() == [("C1", 3, 300, False), ("C2", 3, 300, False), ("C3", 3, 300, False), ("C4", 0, 0, True)]
+    assert covered() == [("C1", 3, 300, False), ("C2", 3, 300, False), ("C3", 3, 300, False), ("C4", 0, 0, True)]
 
 
 def test_late_payments_shorten_split_and_withdraw_lapse_alerts(warehouse, arrive):
@@ -130,3 +144,43 @@ def test_each_payment_file_is_loaded_once(warehouse, tmp_path):
 def test_claims_are_not_judged_against_a_missing_policy_table(arrive):
     with pytest.raises(LookupError, match="stg_policies"):
         arrive("monthly_trends", claims=[claim("C1", "P1")])
+
+
+def backdate(path, days=400):
+    os.utime(path, (time.time() - days * 86400,) * 2)
+
+
+def test_old_parquet_file_that_lands_after_a_restart_is_stored_once(warehouse, arrive, tmp_path):
+    arrive("stage_payments", [payment("new")])
+    old = tmp_path / "landing" / tables.RAW_PAYMENTS.name / "old.parquet"
+    write_rows(old, tables.RAW_PAYMENTS, [payment("old")])
+    backdate(old)
+    arrive("stage_payments")
+    arrive("stage_payments")
+    assert tuples(warehouse.read(tables.STG_PAYMENTS), "policy_id") == [("new",), ("old",)]
+
+
+def test_old_csv_files_are_loaded_once_in_bounded_batches(warehouse, tmp_path):
+    def run():
+        intake.load_payment_files(landing, warehouse, max_batch_bytes=15).awaitTermination()
+
+    landing = write_files(tmp_path / "landing", {"new.csv": "policy_id\nP1"})
+    run()
+    for name in ("P2", "P3"):
+        write_files(tmp_path / "landing", {f"{name}.csv": f"policy_id\n{name}"})
+        backdate(tmp_path / "landing" / f"{name}.csv")
+    run()
+    run()
+    assert tuples(warehouse.read(tables.RAW_PAYMENTS), "policy_id") == [("P1",), ("P2",), ("P3",)]
+    assert len(warehouse.tags(tables.RAW_PAYMENTS)) == 3
+
+
+def test_new_claims_read_only_the_premiums_of_their_own_days(spark, warehouse):
+    days = ["1999-12-01", "2020-01-01", "2023-12-31", "2024-01-01", "2024-03-01", "2024-03-02"]
+    claims = [claim("C1", "P1", "2024-03-01"), claim("C2", "P1", "2000-01-01")]
+    book = book_of(spark, payments=[payment("P1", paid) for paid in days], claims=claims)
+    warehouse.append(tables.DAILY_PREMIUMS, book.payments.selectExpr("*", "1 AS n_payments", "amount AS premiums"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        needed = cover.premiums_before_losses(warehouse, book.claims)
+        assert "GreaterThanOrEqual(payment_date,2024-01-01)" in planned(needed).partition("PushedFilters")[2]
+    assert tuples(needed, "payment_date") == [(day(days[index]),) for index in (0, 3, 4)]
