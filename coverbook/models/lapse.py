@@ -1,12 +1,11 @@
 """Which policies lapse: a logistic regression on the policy's terms."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.models.features import POLICY_SIZE_FEATURES, held_out, policy_size_features
 from coverbook.models.linear import LinearModel
-
-_SCORE_DIGITS = 4
+from coverbook.operators.running import running_sum, with_range_blocks
 
 
 def examples(policies_now: DataFrame) -> DataFrame:
@@ -35,16 +34,14 @@ def score(rows: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def quality(scores: DataFrame) -> dict[str, float | None]:
-    """Over the labelled held-out rows: the area under the ROC curve, and the mean score against the lapsed share.
-
-    Scores are compared to four digits, so the curve has at most 10,001 steps however many policies there are.
-    """
-    steps = (
+    """Over the labelled held-out rows: the area under the ROC curve, and the mean score against the lapsed share."""
+    tied = (
         scores.where(F.col("held_out") & F.col("lapsed").isNotNull())
-        .groupBy(F.round("lapse_probability", _SCORE_DIGITS).alias("score"))
+        .groupBy("held_out", F.col("lapse_probability").alias("score"))
         .agg(F.count_if("lapsed").alias("lapsed"), F.count_if(~F.col("lapsed")).alias("stayed"))
-        .withColumn("outranked", F.sum("stayed").over(Window.orderBy("score")) - F.col("stayed") / 2)
     )
+    ranked = running_sum(with_range_blocks(tied, [], ["score"]), ["held_out"], ["score"], "stayed", "so_far", "in_all")
+    steps = ranked.withColumn("outranked", F.col("so_far") - F.col("stayed") / 2)
     size = F.col("lapsed") + F.col("stayed")
     pairs = F.sum("lapsed").cast("double") * F.sum("stayed")
     measures = steps.agg(

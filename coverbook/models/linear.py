@@ -8,24 +8,17 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Literal, Self
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from coverbook.operators.ranking import top_per_group
 from coverbook.session import small_frame, together
 from coverbook.storage.warehouse import Warehouse
 from coverbook.tables import Table
 
 Family = Literal["binomial", "poisson", "gaussian"]
 
-MAX_LEVELS = 60
-MIN_LEVEL_ROWS = 3
-"""A category needs this many rows, and a place among its feature's ``MAX_LEVELS`` largest, to get its own term. The
-others share the intercept with categories that training never saw."""
-
-_MAX_DEVIATIONS = 4.0
 _PRIOR_ROWS = 10.0
 """Coefficients are pulled toward zero with the weight of this many rows, which keeps rare categories finite."""
 
@@ -38,16 +31,16 @@ class Term:
     level: str | None = None
     centre: float | None = None
     spread: float | None = None
+    max_deviations: float | None = None
     coefficient: float = 0.0
 
     def value(self) -> Column:
-        """The term's input. A missing number counts as average, and an extreme one as merely large."""
+        """The intercept's or a number's input. A missing number counts as average."""
         if self.feature is None:
             return F.lit(1.0)
-        if self.level is not None:
-            return F.col(self.feature).eqNullSafe(self.level).cast("double")
         deviations = F.coalesce((F.col(self.feature) - self.centre) / self.spread, F.lit(0.0))
-        return F.greatest(F.least(deviations, F.lit(_MAX_DEVIATIONS)), F.lit(-_MAX_DEVIATIONS))
+        limit = F.lit(self.max_deviations or math.inf)
+        return F.greatest(F.least(deviations, limit), -limit)
 
 
 @dataclass(frozen=True)
@@ -57,21 +50,38 @@ class LinearModel:
     terms: tuple[Term, ...]
 
     @classmethod
-    def fit(cls, training: DataFrame, family: Family, numbers: Sequence[str], categories: Sequence[str]) -> Self:
-        """Fit to the column ``label``, with the column ``offset`` if there is one. The rows are read several times."""
+    def fit(
+        cls,
+        training: DataFrame,
+        family: Family,
+        numbers: Sequence[str],
+        categories: Sequence[str],
+        min_level_rows: int = 3,
+        max_deviations: float | None = 4.0,
+    ) -> Self:
+        """Fit to the column ``label``, with the column ``offset`` if there is one. The rows are read several times.
+
+        Every category with ``min_level_rows`` gets a term of its own. Rarer ones, mostly typing errors, share the
+        intercept with those that training never saw. A number that lies more than ``max_deviations`` from its mean is
+        read as lying just that far, in training and in scoring, so that the model isn't extrapolated to absurd inputs;
+        None turns this off. MLlib refuses more than 4,096 terms.
+        """
         offset = F.col("offset") if "offset" in training.columns else F.lit(0.0)
         training = training.withColumns({"label": F.col("label").cast("double"), "offset": offset})
         summary, levels = together(
-            training.sparkSession, lambda: _summarize(training, numbers), lambda: _level_terms(training, categories)
+            training.sparkSession,
+            lambda: _summarize(training, numbers),
+            lambda: _level_terms(training, categories, min_level_rows),
         )
-        terms = [Term(name, None, *summary[name]) for name in numbers if (summary[name].spread or 0) > 1e-9] + levels
+        varying = [name for name in numbers if (summary[name].spread or 0) > 1e-9]
+        slopes = [Term(name, None, *summary[name], max_deviations) for name in varying]
+        terms = slopes + levels
         if not terms or not summary.label_varies:
             return cls((Term(coefficient=_lone_intercept(summary, family)),))
 
-        features = array_to_vector(F.array(*[term.value() for term in terms]))
         penalty = _PRIOR_ROWS / summary.n
         estimator = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=penalty, tol=1e-3)
-        fitted = estimator.fit(training.select("label", "offset", features.alias("features")))
+        fitted = estimator.fit(_with_features(training, slopes, levels))
         weighted = [replace(term, coefficient=float(value)) for term, value in zip(terms, fitted.coefficients)]
         return cls((Term(coefficient=fitted.intercept), *weighted))
 
@@ -90,8 +100,8 @@ class LinearModel:
         parts = [term.coefficient * term.value() for term in self.terms if term.level is None]
         for feature in sorted({term.feature for term in self.terms if term.level is not None}):
             levels = [term for term in self.terms if term.feature == feature]
-            effects = [F.when(F.col(feature) == term.level, term.coefficient) for term in levels]
-            parts.append(F.coalesce(*effects, F.lit(0.0)))
+            effects = F.create_map(*[F.lit(part) for term in levels for part in (term.level, term.coefficient)])
+            parts.append(F.coalesce(effects[F.col(feature)], F.lit(0.0)))
         return sum(parts)
 
 
@@ -105,11 +115,23 @@ def _summarize(training: DataFrame, numbers: Sequence[str]) -> Row:
     ).first()
 
 
-def _level_terms(training: DataFrame, categories: Sequence[str]) -> list[Term]:
+def _level_terms(training: DataFrame, categories: Sequence[str], min_rows: int) -> list[Term]:
     counts = training.unpivot([], list(categories), "feature", "level").groupBy("feature", "level").count()
-    common = counts.where(F.col("level").isNotNull() & (F.col("count") >= MIN_LEVEL_ROWS))
-    largest = top_per_group(common, ["feature"], [F.desc("count"), F.asc("level")], MAX_LEVELS, "place")
-    return [Term(*row) for row in sorted(largest.select("feature", "level").collect())]
+    common = counts.where(F.col("level").isNotNull() & (F.col("count") >= min_rows))
+    return [Term(*row) for row in sorted(common.select("feature", "level").collect())]
+
+
+def _with_features(training: DataFrame, slopes: list[Term], levels: list[Term]) -> DataFrame:
+    """Label, offset and ``features``: the numbers, followed by a sparse one-hot vector of the categories."""
+    inputs = {f"number_{place}": term.value() for place, term in enumerate(slopes)}
+    rows, columns = training.withColumns(inputs), list(inputs)
+    if levels:
+        named = F.array(*[F.concat(F.lit(f"{name}="), name) for name in sorted({term.feature for term in levels})])
+        vocabulary = [f"{term.feature}={term.level}" for term in levels]
+        one_hot = CountVectorizerModel.from_vocabulary(vocabulary, "levels", "one_hot")
+        rows, columns = one_hot.transform(rows.withColumn("levels", F.array_compact(named))), [*columns, "one_hot"]
+    assembled = VectorAssembler(inputCols=columns, outputCol="features").transform(rows)
+    return assembled.select("label", "offset", "features")
 
 
 def _lone_intercept(summary: Row, family: Family) -> float:

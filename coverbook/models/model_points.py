@@ -1,5 +1,7 @@
 """Model points: a few groups of similar policies that stand in for the whole book in projections."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -8,13 +10,16 @@ from pyspark.sql import functions as F
 from coverbook.functions.money import total
 from coverbook.storage.scratch import pin
 
+log = logging.getLogger(__name__)
+
 _AXES = range(3)
 
 
-def group_policies(policies_now: DataFrame, k: int, seed: int) -> DataFrame:
+def group_policies(policies_now: DataFrame, k: int, seed: int, max_rounds: int = 1000) -> DataFrame:
     """Give each policy with an issue date and positive amounts its ``point`` and, by k-means, its ``model_point``.
 
-    The point holds the issue date and the logarithms of face amount and annual premium, each standardized.
+    The point holds the issue date and the logarithms of face amount and annual premium, each standardized. Rounds go on
+    until no centre moves by a hundredth of a deviation; it is logged if ``max_rounds`` aren't enough for that.
     """
     usable = F.col("issue_date").isNotNull() & (F.col("face_amount") > 0) & (F.col("annual_premium") > 0)
     policies = pin(policies_now.where(usable).select("policy_id", "issue_date", "face_amount", "annual_premium"))
@@ -28,7 +33,9 @@ def group_policies(policies_now: DataFrame, k: int, seed: int) -> DataFrame:
         return points.withColumn("model_point", F.lit(0))
 
     vectors = points.withColumn("features", array_to_vector("point"))
-    clusters = KMeans(k=k, seed=seed, maxIter=25, tol=0.01, predictionCol="model_point").fit(vectors)
+    clusters = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.01, predictionCol="model_point").fit(vectors)
+    if clusters.summary.numIter == max_rounds:
+        log.warning("the model points were still moving after %d rounds", max_rounds)
     return clusters.transform(vectors).drop("features")
 
 

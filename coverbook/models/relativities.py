@@ -1,31 +1,37 @@
 """Multiplicative state and product factors by the method of marginal totals (Bailey, 1963).
 
-The factors of one side are set so that its fitted claims equal its actual claims, then those of the other side, and so
-on until both hold. That takes only the premiums and claims of each pair of state and product.
+Given the product factors, each state's factor follows from the demand that its fitted claims equal its actual claims.
+What the products then miss is the gradient of a convex function, so their factors are found by L-BFGS. That takes tens
+of passes over the cells even where sparse claims would keep plain alternation going for thousands.
 """
 
+from collections import deque
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.money import total
 from coverbook.marts.rankings import paying_policies
-from coverbook.operators.joins import lookup, without_nulls
+from coverbook.operators.joins import without_nulls
+from coverbook.session import small_frame
 from coverbook.storage.scratch import pin
 
-MAX_LOCAL_CELLS = 10_000
-"""Up to this many pairs are balanced in memory, where a step takes microseconds. More are balanced by Spark jobs."""
+TOLERANCE = 5e-4
+"""A product is in balance once its fitted claims are within this share of its claims, or within half a cent."""
 
-TOLERANCE = 1e-4
-_MAX_LOCAL_STEPS = 1_000_000
-_MAX_DISTRIBUTED_STEPS = 200
+_HALF_A_CENT = 0.005
+_MAX_PASSES = 1000
+_REMEMBERED_STEPS = 20
+_LONGEST_STEP = 3.0
 
 
 class NoBalanceError(Exception):
-    """The factors didn't settle, which means that the claims are too sparse for this many states and products."""
+    """The factors didn't settle."""
 
 
-def loss_ratio_relativities(policy_mart: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
+def loss_ratio_relativities(policy_mart: DataFrame) -> DataFrame:
     """Each pair's premiums and claims, its two factors, and the claims that they fit.
 
     State factors average 1 when weighted by premiums, so a product factor reads as that product's loss ratio.
@@ -35,48 +41,62 @@ def loss_ratio_relativities(policy_mart: DataFrame, max_local_cells: int = MAX_L
         .groupBy("state", "product")
         .agg(total("total_premiums").alias("premiums"), total("total_claims").alias("claims"))
     )
-    balanced = _balance_in_memory(cells) if cells.count() <= max_local_cells else _balance_distributed(cells)
-    scale = balanced.agg(F.sum(F.col("premiums") * F.col("state_factor")) / F.sum("premiums")).scalar()
+    totals = cells.groupBy("product").agg(*[F.sum(name).cast("double").alias(name) for name in ("premiums", "claims")])
+    claiming = sorted(totals.where("claims > 0").collect())
+    products = [row.product for row in claiming]
+    premiums, claims = (np.array([row[name] for row in claiming]) for name in ("premiums", "claims"))
+
+    def fitted_claims(log_factors: np.ndarray) -> np.ndarray:
+        sums = dict(_fitted(cells, products, log_factors).groupBy("product").sum("fitted_claims").collect())
+        return np.array([sums[product] for product in products])
+
+    balanced = _fitted(cells, products, _balance(fitted_claims, claims, np.log(claims / premiums)))
+    scale = balanced.agg(F.sum(F.col("premiums") * F.col("state_factor")) / F.sum("premiums")).first()[0]
+    state_factor, product_factor = F.col("state_factor") / scale, F.col("product_factor") * scale
     return balanced.select(
-        *cells.columns,
-        (F.col("state_factor") / scale).alias("state_factor"),
-        (F.col("product_factor") * scale).alias("product_factor"),
-        (F.col("premiums") * F.col("state_factor") * F.col("product_factor")).alias("fitted_claims"),
+        *cells.columns, state_factor.alias("state_factor"), product_factor.alias("product_factor"), "fitted_claims"
+    )
+
+
+def _fitted(cells: DataFrame, products: list[str], log_factors: np.ndarray) -> DataFrame:
+    """Add the product factors, zero for products without claims, and the state factors that balance every state."""
+    given = [{"product": product, "factor": factor} for product, factor in zip(products, np.exp(log_factors))]
+    state, base = Window.partitionBy("state"), F.col("premiums") * F.col("product_factor")
+    state_factor = F.try_divide(F.sum("claims").over(state), F.sum(base).over(state))
+    return (
+        cells.join(small_frame(cells.sparkSession, given, "product string, factor double"), "product", "left")
+        .withColumn("product_factor", F.coalesce("factor", F.lit(0.0)))
+        .withColumn("state_factor", F.coalesce(state_factor, F.lit(1.0)))
+        .withColumn("fitted_claims", base * F.col("state_factor"))
     )
 
 
-def _balance_in_memory(cells: DataFrame) -> DataFrame:
-    table = cells.toArrow()
-    premiums, claims = (np.array(table[name].to_pylist(), dtype=float) for name in ("premiums", "claims"))
-    state, product = (np.unique(table[name].to_numpy(), return_inverse=True)[1] for name in ("state", "product"))
-
-    def refit(side: np.ndarray, other_factor: np.ndarray) -> np.ndarray:
-        actual, base = np.bincount(side, claims)[side], np.bincount(side, premiums * other_factor)[side]
-        return np.divide(actual, base, out=np.ones(len(side)), where=base > 0)
-
-    state_factor, state_claims = np.ones(len(table)), np.bincount(state, claims)
-    for _ in range(_MAX_LOCAL_STEPS):
-        product_factor = refit(product, state_factor)
-        fitted = np.bincount(state, premiums * state_factor * product_factor)
-        if np.all(np.abs(fitted - state_claims) <= TOLERANCE * state_claims):
-            table = table.append_column("state_factor", [state_factor])
-            return cells.sparkSession.createDataFrame(table.append_column("product_factor", [product_factor]))
-        state_factor = refit(state, product_factor)
-    raise NoBalanceError(f"no balance after {_MAX_LOCAL_STEPS} steps")
-
-
-def _balance_distributed(cells: DataFrame) -> DataFrame:
-    def refit(rows: DataFrame, side: str, other: str) -> DataFrame:
-        factor = F.try_divide(F.sum("claims"), F.sum(F.col("premiums") * F.col(f"{other}_factor")))
-        factors = rows.groupBy(side).agg(F.coalesce(factor, F.lit(1.0)).alias(f"{side}_factor"))
-        return pin(lookup(rows.drop(f"{side}_factor"), factors, [side]))
-
-    fitted = F.sum(F.col("premiums") * F.col("state_factor") * F.col("product_factor"))
-    out_of_balance = F.abs(fitted - F.sum("claims")) > TOLERANCE * F.sum("claims")
-    rows = cells.withColumn("state_factor", F.lit(1.0))
-    for _ in range(_MAX_DISTRIBUTED_STEPS):
-        rows = refit(rows, "product", "state")
-        if rows.groupBy("state").agg(out_of_balance.alias("off")).where("off").isEmpty():
-            return rows
-        rows = refit(rows, "state", "product")
-    raise NoBalanceError(f"no balance after {_MAX_DISTRIBUTED_STEPS} steps")
+def _balance(fitted_claims: Callable[[np.ndarray], np.ndarray], claims: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Move the logarithms of the product factors from ``point`` until every product is in balance."""
+    excess, history, step = fitted_claims(point) - claims, deque(maxlen=_REMEMBERED_STEPS), None
+    for _ in range(_MAX_PASSES):
+        if np.all(np.abs(excess) <= np.maximum(TOLERANCE * claims, _HALF_A_CENT)):
+            return point
+        if step is None:
+            step = _next_step(excess, claims + np.maximum(excess, 0), history)
+        new_excess = fitted_claims(point + step) - claims
+        if new_excess @ step > -0.5 * excess @ step:
+            # The step has gone well past the lowest point in its direction.
+            step = step / 2
+            continue
+        if (new_excess - excess) @ step > 0:
+            history.append((step, new_excess - excess))
+        point, excess, step = point + step, new_excess, None
+    raise NoBalanceError(f"no balance after {_MAX_PASSES} passes")
+
+
+def _next_step(gradient: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
+    """The two loops of L-BFGS over the earlier steps and the changes of gradient that they brought."""
+    weights = []
+    for step, change in reversed(history):
+        weights.append(step @ gradient / (step @ change))
+        gradient = gradient - weights[-1] * change
+    direction = gradient / curvature
+    for step, change in history:
+        direction += step * (weights.pop() - change @ direction / (step @ change))
+    return -direction * min(1, _LONGEST_STEP / np.abs(direction).max())

@@ -98,7 +98,7 @@ LOADED_FILES = Table(
     "loaded_files", dict(dataset=TEXT, file_name=TEXT, n_records=COUNT, fault=TEXT, checked_at=INSTANT)
 )
 QUARANTINE = Table("quarantine", dict(dataset=TEXT, file_name=TEXT, line_no=COUNT, line=TEXT, fault=TEXT))
-REFRESH_RUNS = Table("refresh_runs", dict(run_id=TEXT, delivery=TEXT, load_time=INSTANT))
+REFRESH_RUNS = Table("refresh_runs", dict(run_id=TEXT, delivery=TEXT, load_time=INSTANT, files_digest=TEXT))
 RESTATEMENTS = Table(
     "monthly_restatements",
     dict(
@@ -142,7 +142,7 @@ LAPSE_WATCH = Table(
 
 # Stored summaries and models.
 PAYER_SKETCHES = Table("monthly_payer_sketches", dict(month=DATE, n_payments=COUNT, payers=T.BinaryType()))
-_MODEL_TERMS = dict(feature=TEXT, level=TEXT, centre=REAL, spread=REAL, coefficient=REAL)
+_MODEL_TERMS = dict(feature=TEXT, level=TEXT, centre=REAL, spread=REAL, max_deviations=REAL, coefficient=REAL)
 LAPSE_MODEL = Table("lapse_model", _MODEL_TERMS)
 FREQUENCY_MODEL = Table("frequency_model", _MODEL_TERMS)
 SEVERITY_MODEL = Table("severity_model", _MODEL_TERMS)

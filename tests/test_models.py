@@ -51,7 +51,7 @@ def test_lapse_model_ranks_lapses_first(spark, data, book, least_area):
     area = (np.sign(probability[lapsed, None] - probability[~lapsed]).mean() + 1) / 2
     assert area >= least_area
     assert probability.mean() == pytest.approx(lapsed.mean(), abs=0.06)
-    assert lapse.quality(scores)["roc_area"] == pytest.approx(area, abs=0.001)
+    assert lapse.quality(scores)["roc_area"] == pytest.approx(area, abs=1e-9)
 
 
 @pytest.mark.parametrize(("book", "most_of_baseline"), [("sf0.01", 1), ("sf0.1", 0.95)])
@@ -69,13 +69,23 @@ def test_frequency_model_beats_a_flat_claim_rate(spark, data, book, most_of_base
     assert frequency.quality(scores)["deviance"] == pytest.approx(deviance(expected))
 
 
-def test_one_policy_with_most_claims_barely_moves_the_frequency_model(spark, data):
-    book = Book.open(spark, data["sf0.01"])
+def test_frequency_model_learns_from_every_claim(spark):
+    policies = [policy(f"P{number}1", product="Group Term" if number < 4 else "UL") for number in range(400)]
+    claims = [claim(f"C{number}", f"P{number if number < 100 else number % 4}1") for number in range(500)]
+    book = book_of(spark, policies, claims=claims)
     examples = pin(frequency.examples(book.current_policies, book.current_claims, AS_OF))
-    hot = examples.where("NOT held_out AND product = 'UL'").orderBy("policy_id").limit(1)
-    with_hot = pin(examples.union(hot.withColumn("n_claims", F.lit(10**6))))
-    usual, skewed = (records(frequency.score(examples, frequency.train(rows))) for rows in (examples, with_hot))
-    assert column(skewed, "expected_claims").sum() == pytest.approx(column(usual, "expected_claims").sum(), rel=0.05)
+    scores = records(frequency.score(examples, frequency.train(examples)))
+    assert column(scores, "expected_claims").sum() == pytest.approx(500, rel=0.01)
+    # Each group policy has 101 claims, and the prior pulls its product's factor a little toward the rest.
+    assert 85 < column(scores, "expected_claims").max() <= 101
+
+
+def test_each_of_a_hundred_products_gets_its_own_term(spark):
+    rows = spark.range(20_000).selectExpr("string(id % 100) AS product", "double(id % 100) AS label")
+    model = LinearModel.fit(rows, "gaussian", [], ["product"])
+    assert len(model.terms) == 101
+    [(worst,)] = tuples(rows.agg(F.max(F.abs(model.predictor() - F.col("label")))))
+    assert worst < 0.1
 
 
 @pytest.mark.parametrize(("book", "most_of_baseline"), [("sf0.01", 1), ("sf0.1", 0.75)])
@@ -181,12 +191,17 @@ def test_relativities_balance_every_state_and_product(spark, data, book):
     assert_balanced(cells)
 
 
-def test_relativities_of_too_many_cells_for_memory_are_balanced_by_spark(spark):
-    chance = random.Random(1)
-    cells = [(s, p, money(chance.randint(90, 110)), money(chance.randint(0, 50))) for s in "ABCD" for p in "xyz"]
-    cells.append(("without claims", "x", money(5), money(0)))
-    mart = frame(spark, "state string, product string, total_premiums decimal(28,2), total_claims decimal(28,2)", cells)
-    assert_balanced(records(relativities.loss_ratio_relativities(mart, max_local_cells=0)))
+def sparse_cells(seed):
+    chance = random.Random(seed)
+    pairs = chance.sample([(state, product) for state in "ABCDEFGH" for product in "uvwxyz"], 18)
+    return [(*pair, chance.choice([5, 100, 90_000]), chance.choice([0, 0, 7, 50_000])) for pair in pairs]
+
+
+@pytest.mark.parametrize("cells", [[("A", "x", 100, 50), ("A", "y", 100, 0), ("B", "y", 100, 50)], sparse_cells(1)])
+def test_relativities_balance_cells_whose_factors_have_no_finite_limit(spark, cells):
+    rows = [(state, product, money(premiums), money(claims)) for state, product, premiums, claims in cells]
+    mart = frame(spark, "state string, product string, total_premiums decimal(28,2), total_claims decimal(28,2)", rows)
+    assert_balanced(records(relativities.loss_ratio_relativities(mart)))
 
 
 def test_planted_claims_are_ranked_first_for_the_right_reasons(spark):
