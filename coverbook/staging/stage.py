@@ -1,6 +1,6 @@
 """From raw rows to staged rows. These functions serve batch jobs and streams alike."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.text import capitalize_words, upper_case
@@ -45,35 +45,45 @@ def match_policy_rows(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Add ``policy_known``, an ``issue_date``, and the number of policy rows that this date stands for as ``copies``.
 
     To the claim rules, a policy's rows are of only two kinds: issued by the day of the loss, or later. So a claim is
-    matched with the nearest issue date on either side, and gives two rows at most however many its policy has.
+    matched with the nearest issue date on either side, and gives two rows at most however many its policy has. It
+    meets a single row in the join, and finds its place among that row's dates by bisection.
     """
-    loss = F.col("loss_date")
-    nearest = F.coalesce(F.col("_previous") <= loss, F.lit(True)) & (F.isnull("_next") | (loss < F.col("_next")))
-    policy_rows = F.when(loss < F.col("issue_date"), F.col("_from_then")).otherwise(F.col("_by_then"))
-
     # Ruling out null ids in the join, not before it, lets a query that also lists the policies stage them only once.
-    matched = lookup(
-        claims, _issue_dates(policies), ["policy_id"], nulls_match=True, provided=F.isnotnull("policy_id") & nearest
-    )
-    return matched.select(
-        *claims.columns,
-        F.isnotnull("_by_then").alias("policy_known"),
-        "issue_date",
-        F.coalesce(policy_rows, F.lit(1)).alias(COPIES),
+    matched = lookup(claims, _issue_dates(policies), ["policy_id"], nulls_match=True, provided=F.isnotnull("policy_id"))
+    dates, passed, later = F.col("_dates"), F.col("_passed"), F.col("_later")
+    by_then = F.coalesce(F.get(dates, passed - 1)["rows_by_then"], F.lit(0))
+    policy_rows = F.when(later, F.element_at(dates, -1)["rows_by_then"] - by_then).otherwise(by_then)
+    return (
+        matched.withColumn("_passed", _count_up_to(dates, F.col("loss_date")))
+        .withColumn("_later", F.explode_outer(F.when(dates.isNotNull(), F.lit([False, True]))))
+        .select(
+            *claims.columns,
+            dates.isNotNull().alias("policy_known"),
+            F.get(dates, passed - 1 + later.cast("int"))["issue_date"].alias("issue_date"),
+            F.when(dates.isNull(), 1).otherwise(policy_rows).alias(COPIES),
+        )
+        .where(F.col(COPIES) > 0)
     )
 
 
 def _issue_dates(policies: DataFrame) -> DataFrame:
-    """Each policy's distinct issue dates with their neighbours, and its numbers of rows up to and from each date."""
-    in_order = Window.partitionBy("policy_id").orderBy(F.asc_nulls_first("issue_date"))
-    by_then = F.sum("count").over(up_to_here(in_order))
-    in_all = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    dates = policies.groupBy("policy_id", "issue_date").count()
-    return dates.select(
-        "policy_id",
-        "issue_date",
-        F.lag("issue_date").over(in_order).alias("_previous"),
-        F.lead("issue_date").over(in_order).alias("_next"),
-        by_then.alias("_by_then"),
-        (in_all - by_then + F.col("count")).alias("_from_then"),
-    )
+    """Each policy's distinct issue dates in order, null first, with its number of rows up to each.
+
+    The calendar bounds the list, however many rows the policy has.
+    """
+    in_order = up_to_here(Window.partitionBy("policy_id").orderBy(F.asc_nulls_first("issue_date")))
+    counts = policies.groupBy("policy_id", "issue_date").count()
+    dates = counts.withColumn("rows_by_then", F.sum("count").over(in_order))
+    entry = F.struct("issue_date", "rows_by_then")
+    return dates.groupBy("policy_id").agg(F.sort_array(F.collect_list(entry)).alias("_dates"))
+
+
+def _count_up_to(dates: Column, day: Column) -> Column:
+    """How many of the ordered dates aren't known to lie after the day."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.pow(2, power).cast("int")
+        too_far = (further > F.array_size(dates)) | (day < F.get(dates, further - 1)["issue_date"])
+        return F.when(too_far, count).otherwise(further)
+
+    return F.aggregate(F.sequence(F.ceil(F.log2(F.array_size(dates))), F.lit(0)), F.lit(0), advance)
