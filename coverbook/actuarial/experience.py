@@ -52,19 +52,26 @@ def claim_experience(
     )
 
 
-def persistency_curve(policies_now: DataFrame, clean_payments: DataFrame, as_of: date) -> DataFrame:
-    """The Kaplan-Meier share of each product's policies still in force after every thirty-day period.
+def policy_durations(policies_now: DataFrame, clean_payments: DataFrame, as_of: date) -> DataFrame:
+    """The policies issued before ``as_of``, with whether they have ``ended`` and their ``duration`` in thirty days.
 
     An ended policy lasted until its last payment. Every other policy is censored on the day before ``as_of``.
     """
     ended = F.coalesce(F.col("status").isin(*ENDED_STATUSES), F.lit(False))
     last_day = F.when(ended, F.greatest("last_payment_date", "issue_date")).otherwise(as_of - timedelta(days=1))
-    duration = F.floor(F.datediff(last_day, "issue_date") / INSTALLMENT_DAYS).cast("int")
-    exits = (
+    return (
         policies_now.where(F.col("issue_date") < as_of)
         .join(_last_payments(clean_payments.where(F.col("payment_date") < as_of)), "policy_id", "left")
-        .groupBy("product", duration.alias("duration"))
-        .agg(F.count_if(ended).alias("n_ended"), F.count_if(~ended).alias("n_censored"))
+        .withColumn("ended", ended)
+        .withColumn("duration", F.floor(F.datediff(last_day, "issue_date") / INSTALLMENT_DAYS).cast("int"))
+    )
+
+
+def persistency_curve(durations: DataFrame) -> DataFrame:
+    """From ``policy_durations``, the Kaplan-Meier share of each product's policies in force after every period."""
+    ended = F.col("ended")
+    exits = durations.groupBy("product", "duration").agg(
+        F.count_if(ended).alias("n_ended"), F.count_if(~ended).alias("n_censored")
     )
     product = Window.partitionBy("product")
     at_risk = F.sum(F.col("n_ended") + F.col("n_censored")).over(up_to_here(product.orderBy(F.desc("duration"))))

@@ -1,6 +1,6 @@
 """How the book moves: policies that start, stop and resume paying, and policies that change status."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,31 +8,39 @@ from pyspark.sql import functions as F
 from coverbook.actuarial.payment_history import GRACE_DAYS, join_stretches, payment_stretches
 from coverbook.functions.dates import month_start, utc_day
 from coverbook.functions.money import total
+from coverbook.operators.months import with_empty_months
 from coverbook.operators.running import up_to_here
 
 _MOVEMENTS = ("started", "reinstated", "lapsed")
 
 
 def policy_exhibit(policies_now: DataFrame, clean_payments: DataFrame, as_of: date) -> DataFrame:
-    """Each product's paying policies, rolled forward through every month before ``as_of`` that has a movement.
+    """Each product's paying policies, rolled forward through every month from its first start up to ``as_of``.
 
     A policy starts with its first payment, lapses on the day after its grace period, and is reinstated by any payment
-    after that. So ``n_closing`` is ``n_opening`` plus ``n_started`` plus ``n_reinstated`` minus ``n_lapsed``.
+    after that. So ``n_closing`` is ``n_opening`` plus ``n_started`` plus ``n_reinstated`` minus ``n_lapsed``. A spell
+    of payments that would have lapsed by the day of issue is misdated, and isn't counted.
     """
-    spells = join_stretches(payment_stretches(clean_payments.where(F.col("payment_date") < as_of)))
-    begins = F.when(F.col("spell") == 1, "started").otherwise("reinstated")
     ends_on = F.date_add("last_payment_date", GRACE_DAYS + 1)
+    spells = (
+        join_stretches(payment_stretches(clean_payments.where(F.col("payment_date") < as_of)))
+        .join(policies_now.select("policy_id", "product", "issue_date"), "policy_id")
+        .where(F.isnull("issue_date") | (ends_on > F.col("issue_date")))
+        .withColumn("spell", F.row_number().over(Window.partitionBy("policy_id").orderBy("spell")))
+    )
+    begins = F.when(F.col("spell") == 1, "started").otherwise("reinstated")
     events = F.create_map(begins, F.col("first_payment_date"), F.lit("lapsed"), ends_on)
-    monthly = (
-        spells.join(policies_now.select("policy_id", "product"), "policy_id")
-        .select("product", F.explode(events).alias("movement", "day"))
+    moved = (
+        spells.select("product", F.explode(events).alias("movement", "day"))
         .where(F.col("day") < as_of)
         .groupBy("product", month_start("day").alias("month"))
         .agg(*[F.count_if(F.col("movement") == name).alias(f"n_{name}") for name in _MOVEMENTS])
     )
+    movements = [f"n_{name}" for name in _MOVEMENTS]
+    monthly = with_empty_months(moved, "product", movements, through=as_of - timedelta(days=1))
     change = F.col("n_started") + F.col("n_reinstated") - F.col("n_lapsed")
     closing = F.sum(change).over(up_to_here(Window.partitionBy("product").orderBy("month")))
-    opening, movements = closing - change, [f"n_{name}" for name in _MOVEMENTS]
+    opening = closing - change
     return monthly.select("product", "month", opening.alias("n_opening"), *movements, closing.alias("n_closing"))
 
 

@@ -13,17 +13,21 @@ _MONTHS_TOUCHED = 3
 """Thirty days from the end of January reach into March."""
 
 
-def earned_premium(clean_payments: DataFrame) -> DataFrame:
-    """Premium received, earned and left unearned in each month, a payment being earned evenly over thirty days."""
-    daily = clean_payments.groupBy("payment_date").agg(F.sum("amount").alias("amount"))
-    last_day = F.date_add("payment_date", INSTALLMENT_DAYS - 1)
+def earned_premium(clean_payments: DataFrame, through: date | None = None) -> DataFrame:
+    """Premium received, earned and left unearned in each month, a payment being earned evenly over thirty days.
+
+    With ``through``, the books are closed at the end of that day.
+    """
+    received = clean_payments.where(F.col("payment_date") <= through) if through else clean_payments
+    daily = received.groupBy("payment_date").agg(F.sum("amount").alias("amount"))
+    last_day, closing = F.date_add("payment_date", INSTALLMENT_DAYS - 1), F.least(F.last_day("month"), F.lit(through))
     months = F.array(*[F.add_months(month_start("payment_date"), ahead) for ahead in range(_MONTHS_TOUCHED)])
-    days_inside = F.datediff(F.least(last_day, F.last_day("month")), F.greatest("payment_date", "month")) + 1
-    days_after = F.greatest(F.datediff(last_day, F.last_day("month")), F.lit(0))
+    days_inside = F.datediff(F.least(last_day, closing), F.greatest("payment_date", "month")) + 1
+    days_after = F.greatest(F.datediff(last_day, closing), F.lit(0))
     amount = F.col("amount")
     return (
         daily.withColumn("month", F.explode(months))
-        .where(F.col("month") <= last_day)
+        .where(days_inside > 0)
         .groupBy("month")
         .agg(
             total(F.when(F.col("month") <= F.col("payment_date"), amount)).alias("received"),

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverbook.actuarial import causes, experience, movements, networks, payment_history, premiums, reserving
+from coverbook.actuarial import causes, experience, movements, networks, payment_history, premiums, reserving, valuation
 from coverbook.book import Book
 from coverbook.defaults import AS_OF, VALUATION_DATE
 from coverbook.staging.current import policy_history
+from coverbook.storage.scratch import pin
 
 
 def claims_triangle(spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE) -> DataFrame:
@@ -22,8 +23,8 @@ def chain_ladder_reserves(spark: SparkSession, data_dir: str, valuation_date: da
 
 def cape_cod_reserves(spark: SparkSession, data_dir: str, valuation_date: date = VALUATION_DATE) -> DataFrame:
     """Each loss quarter's unreported claims estimated from its earned premium, as a check on the chain ladder."""
-    developed = chain_ladder_reserves(spark, data_dir, valuation_date)
-    return reserving.cape_cod(developed, earned_premium_by_month(spark, data_dir))
+    earned = premiums.earned_premium(Book.open(spark, data_dir).clean_payments, valuation_date)
+    return reserving.cape_cod(claims_triangle(spark, data_dir, valuation_date), earned, valuation_date)
 
 
 def claim_cause_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,17 @@ def claim_experience_study(spark: SparkSession, data_dir: str, as_of: date = AS_
 def persistency_curve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The share of each product's policies still in force after every thirty-day period."""
     book = Book.open(spark, data_dir)
-    return experience.persistency_curve(book.current_policies, book.clean_payments, as_of)
+    return experience.persistency_curve(experience.policy_durations(book.current_policies, book.clean_payments, as_of))
+
+
+def inforce_valuation(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, periods: int = 120, interest: float = 0.04
+) -> DataFrame:
+    """The present value of the future premiums and claims of every policy in force."""
+    book = Book.open(spark, data_dir)
+    durations = pin(experience.policy_durations(book.current_policies, book.clean_payments, as_of))
+    curve = pin(experience.persistency_curve(durations))
+    return valuation.inforce_valuation(durations, curve, book.deduplicated_mart, periods, interest)
 
 
 def earned_premium_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,52 @@ def claims_triangle(clean_claims: DataFrame, valuation_date: date) -> DataFrame:
 
 
 def chain_ladder(triangle: DataFrame) -> DataFrame:
-    """Each loss quarter's ultimate claims and reserve, by volume-weighted development factors without a tail.
+    """Each loss quarter's ultimate claims and reserve, by volume-weighted development factors without a tail."""
+    return (
+        _development(triangle)
+        .where(F.col("loss_quarter").isNotNull())
+        .select("loss_quarter", "paid_to_date", "factor_to_ultimate")
+        .withColumn("ultimate", F.col("paid_to_date") * F.col("factor_to_ultimate"))
+        .withColumn("reserve", F.col("ultimate") - F.col("paid_to_date"))
+    )
+
+
+def cape_cod(triangle: DataFrame, earned_by_month: DataFrame, valuation_date: date) -> DataFrame:
+    """The reserve of every quarter with earned premium or claims by the Cape Cod method, beside the chain ladder's.
+
+    The chain ladder multiplies the few claims of a young quarter by a large factor, and reserves nothing for one that
+    has no claim yet. This method instead expects the unreported share of a quarter's earned premium to cost what the
+    reported shares of all quarters have cost. Both inputs must end at the valuation date.
+    """
+    last_quarter = F.trunc(F.lit(valuation_date), "quarter")
+    age = (quarter_number(last_quarter) - quarter_number("month")).alias("lag_quarters")
+    factor, paid = F.coalesce("factor_to_ultimate", F.lit(1.0)), or_zero("paid_to_date")
+    quarters = (
+        earned_by_month.groupBy(age)
+        .agg(total("earned").alias("earned"))
+        .join(_development(triangle), "lag_quarters", "full")
+        .where(F.isnotnull("earned") | F.isnotnull("loss_quarter"))
+        .select(
+            F.add_months(last_quarter, -3 * F.col("lag_quarters")).alias("loss_quarter"),
+            or_zero("earned").alias("earned"),
+            paid.alias("paid_to_date"),
+            (1 / factor).alias("reported_share"),
+            (paid * factor - paid).alias("chain_ladder_reserve"),
+        )
+    )
+    all_quarters = Window.partitionBy()
+    reported_premium = F.sum(F.col("earned") * F.col("reported_share")).over(all_quarters)
+    expected = F.try_divide(F.sum("paid_to_date").over(all_quarters), reported_premium)
+    return quarters.select(
+        *quarters.drop("chain_ladder_reserve").columns,
+        expected.alias("expected_loss_ratio"),
+        (expected * F.col("earned") * (1 - F.col("reported_share"))).alias("reserve"),
+        "chain_ladder_reserve",
+    )
+
+
+def _development(triangle: DataFrame) -> DataFrame:
+    """Each lag's ``factor_to_ultimate``, with the ``loss_quarter`` that has reached it and its ``paid_to_date``.
 
     Loss quarters end at different lags. So one row per lag can hold both the factor that leads up to that lag and the
     one quarter, if any, that ends there and still has all later factors ahead of it.
@@ -53,36 +98,4 @@ def chain_ladder(triangle: DataFrame) -> DataFrame:
         )
     )
     still_ahead = F.product("factor").over(before_here(Window.orderBy(F.desc("lag_quarters"))))
-    return (
-        lags.select("loss_quarter", "paid_to_date", F.coalesce(still_ahead, F.lit(1.0)).alias("factor_to_ultimate"))
-        .where(F.col("loss_quarter").isNotNull())
-        .withColumn("ultimate", F.col("paid_to_date") * F.col("factor_to_ultimate"))
-        .withColumn("reserve", F.col("ultimate") - F.col("paid_to_date"))
-    )
-
-
-def cape_cod(developed: DataFrame, earned_by_month: DataFrame) -> DataFrame:
-    """Each loss quarter's reserve by the Cape Cod method, beside that of ``chain_ladder``, whose result it takes.
-
-    The chain ladder multiplies the few claims of a young quarter by a large factor. This method instead expects the
-    unreported share of the quarter's earned premium to cost what the reported shares of all quarters have cost.
-    """
-    quarter = F.trunc("month", "quarter").alias("loss_quarter")
-    earned = earned_by_month.groupBy(quarter).agg(total("earned").alias("earned"))
-    reported_premium = F.col("earned") * F.col("reported_share")
-    all_quarters = Window.partitionBy()
-    expected = F.try_divide(F.sum("paid_to_date").over(all_quarters), F.sum(reported_premium).over(all_quarters))
-    return (
-        developed.join(earned, "loss_quarter", "left")
-        .withColumns({"earned": or_zero("earned"), "reported_share": 1 / F.col("factor_to_ultimate")})
-        .withColumn("expected_loss_ratio", expected)
-        .select(
-            "loss_quarter",
-            "earned",
-            "paid_to_date",
-            "reported_share",
-            "expected_loss_ratio",
-            (F.col("expected_loss_ratio") * F.col("earned") * (1 - F.col("reported_share"))).alias("reserve"),
-            F.col("reserve").alias("chain_ladder_reserve"),
-        )
-    )
+    return lags.withColumn("factor_to_ultimate", F.coalesce(still_ahead, F.lit(1.0))).drop("factor")

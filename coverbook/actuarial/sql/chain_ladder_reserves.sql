@@ -1,14 +1,9 @@
 -- Volume-weighted chain ladder without a tail.
-WITH factors AS (
-    SELECT this.lag_quarters, sum(next.cumulative_paid)::DOUBLE / nullif(sum(this.cumulative_paid), 0)::DOUBLE AS factor
-    FROM claims_triangle AS this
-    JOIN claims_triangle AS next ON next.loss_quarter = this.loss_quarter AND next.lag_quarters = this.lag_quarters + 1
-    GROUP BY this.lag_quarters
-), diagonal AS (
+WITH diagonal AS (
     SELECT loss_quarter, max(lag_quarters) AS last_lag, total(paid) AS paid_to_date
     FROM claims_triangle GROUP BY loss_quarter
 )
 SELECT loss_quarter, paid_to_date, coalesce(product(factor), 1) AS factor_to_ultimate,
     paid_to_date * factor_to_ultimate AS ultimate, ultimate - paid_to_date AS reserve
-FROM diagonal LEFT JOIN factors ON lag_quarters >= last_lag
+FROM diagonal LEFT JOIN development_factors ON lag_quarters >= last_lag
 GROUP BY loss_quarter, paid_to_date

@@ -1,11 +1,12 @@
 -- Movements of paying policies per product and month. Opening and closing numbers are counted, not rolled forward.
 WITH spells AS (
-    SELECT product, spell, first_payment_date AS begins, last_payment_date + 61 AS ends
+    SELECT product, first_payment_date AS begins, last_payment_date + 61 AS ends,
+        row_number() OVER (PARTITION BY policy_id ORDER BY first_payment_date) AS spell
     FROM payment_spells JOIN current_policies USING (policy_id)
+    WHERE issue_date IS NULL OR last_payment_date + 61 > issue_date
 ), months AS (
-    SELECT DISTINCT product, date_trunc('month', day)::DATE AS month
-    FROM (SELECT product, unnest([begins, ends]) AS day FROM spells)
-    WHERE day < DATE '2025-07-01'
+    SELECT product, unnest(range(date_trunc('month', min(begins)), DATE '2025-07-01', INTERVAL 1 MONTH))::DATE AS month
+    FROM spells GROUP BY product
 )
 SELECT months.product, month,
     count(*) FILTER (begins < month AND ends >= month) AS n_opening,

@@ -10,6 +10,7 @@ from coverbook.functions.dates import month_start
 from coverbook.functions.money import loss_ratio
 from coverbook.marts.flows import AMOUNTS, CashFlows, sums
 from coverbook.operators.joins import without_nulls
+from coverbook.operators.months import with_empty_months
 from coverbook.operators.running import up_to_here
 from coverbook.tables import TOTAL
 
@@ -28,34 +29,22 @@ def policy_ledger(flows: CashFlows) -> DataFrame:
 def rolling_loss_ratio(flows: CashFlows, policies_now: DataFrame) -> DataFrame:
     """Each product's months from its first to its last, without gaps, with sums and ratio over twelve months."""
     active = (
-        flows.dated_rows_with(policies_now.select("policy_id", "product"))
-        .groupBy("product", month_start("entry_date").alias("month"))
+        without_nulls(flows.rows(), "policy_id", "entry_date")
+        .groupBy("policy_id", month_start("entry_date").alias("month"))
+        .agg(*sums(*AMOUNTS))
+        .join(policies_now.select("policy_id", "product"), "policy_id")
+        .groupBy("product", "month")
         .agg(*sums(*AMOUNTS))
     )
     month_number = F.year("month") * 12 + F.month("month")
     last_twelve = Window.partitionBy("product").orderBy(month_number).rangeBetween(-11, Window.currentRow)
     return (
-        _with_empty_months(active)
+        with_empty_months(active, "product", AMOUNTS)
         .withColumns({f"{name}_12m": F.sum(name).over(last_twelve).cast(TOTAL) for name in AMOUNTS})
         .withColumn("loss_ratio_12m", loss_ratio("claims_12m", "premiums_12m"))
     )
 
 
-def _with_empty_months(active: DataFrame) -> DataFrame:
-    """Follow each month with rows of zeros up to the product's next active month."""
-    next_active = F.lead("month").over(Window.partitionBy("product").orderBy("month"))
-    span = F.coalesce(F.round(F.months_between(next_active, "month")).cast("int"), F.lit(1))
-    return (
-        active.withColumn("span", span)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
-        .select(
-            "product",
-            F.add_months("month", "step").alias("month"),
-            *[F.when(F.col("step") == 0, F.col(name)).otherwise(0).cast(TOTAL).alias(name) for name in AMOUNTS],
-        )
-    )
-
-
 def cohort_loss_ratio(flows: CashFlows, policies_now: DataFrame) -> DataFrame:
     """Premiums, claims and cumulative loss ratio by year of issue and policy year. Flows before issue are year 1."""
     issued = without_nulls(policies_now, "issue_date").select("policy_id", "issue_date")
