@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from coverbook.functions.dates import month_start
 from coverbook.operators.joins import union_labelled, without_nulls
 from coverbook.operators.percentiles import exact_percentiles
+from coverbook.session import together
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 _SKETCH_BITS = 14
 """A HyperLogLog sketch of 2**14 registers takes 16 KB at most and has a standard error of 0.8%."""
 
-_QUANTILE_ACCURACY = 2000
-"""An estimated percentile is off by at most one part in this many of the rows."""
-
 
 def monthly_payer_sketches(clean_payments: DataFrame) -> DataFrame:
     """Per month, the number of payments with a policy id and a sketch of those ids."""
@@ -48,18 +46,21 @@ def amount_quantiles(
 ) -> DataFrame:
     """Percentiles of payment amounts by year paid, and of claim amounts by year reported.
 
-    The many payments go into a sketch. The far fewer claims are ranked exactly, since a sketch can't count copies.
+    Tasks count their rows by amount, which leaves so few that they are ranked exactly. Spark's quantile sketch would
+    pass the amounts through doubles, and couldn't count the copies of a claim.
     """
-    estimates = F.percentile_approx("amount", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    premiums = clean_payments.groupBy(F.year("payment_date").alias("calendar_year")).agg(
-        F.count("*").alias("n"), estimates.alias("amount")
-    )
-
-    # Inside a struct, a missing year is a value that claims can be grouped by.
-    reported = clean_claims.withColumn("reported", F.struct(F.year("reported_date").alias("calendar_year")))
     named = {f"p{percent}": percent for percent in percents}
-    claims = exact_percentiles(reported, ["reported"], "paid_amount", named).select(
-        "reported.calendar_year", "n", F.array(*named).alias("amount")
+
+    def by_year(rows: DataFrame, day: str, amount: str) -> DataFrame:
+        # Inside a struct, a missing year is a value that rows can be grouped by.
+        dated = rows.withColumn("period", F.struct(F.year(day).alias("calendar_year")))
+        found = exact_percentiles(dated, ["period"], amount, named)
+        return found.select("period.calendar_year", "n", F.array(*named).alias("amount"))
+
+    premiums, claims = together(
+        clean_payments.sparkSession,
+        lambda: by_year(clean_payments, "payment_date", "amount"),
+        lambda: by_year(clean_claims, "reported_date", "paid_amount"),
     )
     return (
         union_labelled("dataset", {"premiums": premiums, "claims": claims})
