@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, which end before the optimizing compiler could pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -31,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data(tmp_path_factory) -> dict[str, str]:
     """Data folders by name: the sample books of three sizes, a book full of edge cases, and an empty book."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     samples = {name: str(Path(os.environ["TEST_DATA_DIR"], name)) for name in ("sf0.001", "sf0.01", "sf0.1")}
     awkward = write_book(tmp_path_factory.mktemp("awkward"), *awkward_book.rows())
     return {**samples, "awkward": awkward, "empty": write_book(tmp_path_factory.mktemp("empty"))}
