@@ -1,9 +1,11 @@
 """The few file operations that Spark has no API for, on whatever file system the cluster is set up to reach."""
 
 import re
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -22,6 +24,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def inputs(rows: DataFrame) -> list[str]:
+    """The URIs of the files that Spark has listed for a scan, empty files included, fetched in a single call."""
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return list(filter(None, strings.join("\n", rows._jdf.inputFiles()).split("\n")))
+
+
 def literally(path: str) -> str:
     """The glob pattern that matches only this path."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
@@ -40,6 +48,22 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text in a new file, which appears whole or not at all."""
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    system, location = _locate(spark, unfinished)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, unfinished, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that ``write_note`` stored."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Remove a scratch folder that this run has made."""
     system, location = _locate(spark, folder)

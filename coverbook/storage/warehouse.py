@@ -7,6 +7,9 @@ only once Spark has put ``_SUCCESS`` there. Nothing is changed in place or delet
 A write can carry a tag, such as the id of a run or of a stream's batch. A table takes each tag once, which makes
 reruns harmless and leaves a lasting record of what was applied. Appends may run side by side; otherwise a table has
 one writer at a time.
+
+Now and then the finished writes are entered in a ledger, ``<root>/<table>/_ledger/<number>``. From then on only later
+folders are looked into, so a table doesn't get slower with age, and superseded folders can be expired whole.
 """
 
 import re
@@ -25,7 +28,11 @@ from coverbook.tables import WAREHOUSE_TABLES, Table
 MAX_UPSERTS = 10
 """After this many upserts a table is written whole again, so that reading it stays cheap."""
 
+WRITES_PER_LEDGER = 100
+
 _FINISHED = "/_SUCCESS"
+_LEDGER = "_ledger"
+_DIGITS = 10
 
 
 class _Write(NamedTuple):
@@ -41,6 +48,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
+        self._ledgers: dict[str, tuple[str, list[_Write]]] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Self:
@@ -68,9 +76,11 @@ class Warehouse:
         return self._pattern(table, f"{{{folders}}}")
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders that are no longer read. Their Parquet files can be expired; ``_SUCCESS`` keeps the tag."""
-        writes = self._writes(table)
-        return [write.path for write in writes[: len(writes) - len(_in_effect(writes))]]
+        """The folders and ledgers that are still there, but are neither read nor needed to remember a tag."""
+        in_effect = _in_effect(self._writes(table))
+        present = set(files.matching(self.spark, self._pattern(table, "*")))
+        folders = [write.path for write in self._entered(table) if write.path in present and write not in in_effect]
+        return folders + self._ledger_files(table)[:-1]
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes don't change the result. A table that doesn't exist has no rows."""
@@ -91,8 +101,9 @@ class Warehouse:
         return self.read(table)
 
     def read_tagged(self, table: Table, tag: str) -> DataFrame:
-        """The rows that were written with this tag."""
-        return self._scan(table, [write for write in self._writes(table) if write.tag == tag][:1])
+        """The rows that were written with this tag, unless they have been expired."""
+        first = [write for write in self._writes(table) if write.tag == tag][:1]
+        return self._scan(table, [write for write in first if files.matching(self.spark, files.literally(write.path))])
 
     def create(self, table: Table) -> None:
         """Store the table, typed and empty, unless it exists."""
@@ -116,11 +127,15 @@ class Warehouse:
             raise ValueError(f"{table.name} has no key to upsert by")
         stored = self._write_once(table, rows, "upsert", tag)
         if sum(write.mode == "upsert" for write in _in_effect(self._writes(table))) >= MAX_UPSERTS:
-            self.compact(table)
+            self._rewrite(table)
         return stored
 
     def compact(self, table: Table) -> None:
-        """Write a table that consists of several writes again as one, which is faster to read."""
+        """Write a table that consists of several writes again as one, and enter all its writes in a ledger."""
+        self._rewrite(table)
+        self._enter(table, at_least=1)
+
+    def _rewrite(self, table: Table) -> None:
         writes = _in_effect(self._writes(table))
         if len(writes) > 1:
             self._write(table, self.read(table), writes[-1].number + 1, "replace", writes[-1].tag)
@@ -134,17 +149,35 @@ class Warehouse:
         return self._write(table, rows, writes[-1].number + 1 if writes else 1, mode, tag)
 
     def _write(self, table: Table, rows: DataFrame, number: int, mode: str, tag: str) -> DataFrame:
-        path = files.join(self.root, table.name, f"{number:010d}.{mode}.{tag}.{uuid.uuid4().hex[:8]}")
+        path = files.join(self.root, table.name, f"{number:0{_DIGITS}d}.{mode}.{tag}.{uuid.uuid4().hex[:8]}")
         table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        if mode == "replace" and number >= WRITES_PER_LEDGER:
+            self._enter(table, at_least=WRITES_PER_LEDGER)
         return self._scan(table, [_Write(number, mode, tag, path)])
 
     def _writes(self, table: Table) -> list[_Write]:
-        writes = []
-        for marker in files.matching(self.spark, self._pattern(table, "[0-9]*.*.*.*") + _FINISHED):
-            path = marker.removesuffix(_FINISHED)
-            number, mode, tag, _ = path.rpartition("/")[2].split(".")
-            writes.append(_Write(int(number), mode, tag, path))
-        return writes
+        entered = self._entered(table)
+        folders = self._pattern(table, _numbers_above(entered[-1].number if entered else 0) + "*.*.*.*")
+        markers = files.matching(self.spark, folders + _FINISHED)
+        return entered + [_write_at(marker.removesuffix(_FINISHED)) for marker in markers]
+
+    def _entered(self, table: Table) -> list[_Write]:
+        """The writes in the latest ledger, which is read only once because it never changes."""
+        if not (ledgers := self._ledger_files(table)):
+            return []
+        if self._ledgers.get(table.name, [None])[0] != ledgers[-1]:
+            folder, names = ledgers[-1].rpartition(f"/{_LEDGER}/")[0], files.read_note(self.spark, ledgers[-1]).split()
+            self._ledgers[table.name] = ledgers[-1], [_write_at(files.join(folder, name)) for name in names]
+        return self._ledgers[table.name][1]
+
+    def _enter(self, table: Table, at_least: int) -> None:
+        writes = self._writes(table)
+        if len(writes) - len(self._entered(table)) >= at_least:
+            ledger = files.join(self.root, table.name, _LEDGER, f"{writes[-1].number:0{_DIGITS}d}")
+            files.write_note(self.spark, ledger, "\n".join(write.path.rpartition("/")[2] for write in writes))
+
+    def _ledger_files(self, table: Table) -> list[str]:
+        return files.matching(self.spark, self._pattern(table, files.join(_LEDGER, "[0-9]" * _DIGITS)))
 
     def _pattern(self, table: Table, folders: str) -> str:
         return files.join(files.literally(self.root), table.name, folders)
@@ -155,6 +188,18 @@ class Warehouse:
         return self.spark.read.schema(table.schema).parquet(*[files.literally(write.path) for write in writes])
 
 
+def _write_at(path: str) -> _Write:
+    number, mode, tag, _ = path.rpartition("/")[2].split(".")
+    return _Write(int(number), mode, tag, path)
+
+
+def _numbers_above(number: int) -> str:
+    """A glob pattern for how the padded numbers above this one begin."""
+    digits = f"{number:0{_DIGITS}d}"
+    starts = [f"{digits[:place]}[{int(digit) + 1}-9]" for place, digit in enumerate(digits) if digit != "9"]
+    return f"{{{','.join(starts)}}}"
+
+
 def _in_effect(writes: list[_Write]) -> list[_Write]:
     """The last write that replaced the table, and all after it."""
     return writes[max((index for index, write in enumerate(writes) if write.mode == "replace"), default=0) :]

@@ -5,7 +5,7 @@ import pytest
 
 from coverbook.session import together
 from coverbook.sources import catalog
-from coverbook.storage import scratch
+from coverbook.storage import files, scratch
 from coverbook.storage.warehouse import MAX_UPSERTS, Warehouse
 from coverbook.tables import NUMBER, RAW_CLAIMS, STG_CLAIMS, TEXT, Table
 from tests.support import frame, stop_while_writing, tuples
@@ -34,6 +34,7 @@ def test_append_replace_and_create(warehouse, things):
     warehouse.replace(THINGS, earlier.distinct().union(things(("b", 2))))
     assert tuples(warehouse.read(THINGS)) == [("a", 1), ("b", 2)]
     assert tuples(earlier) == [("a", 1), ("a", 1)]
+    warehouse.compact(THINGS)
     assert len(warehouse.superseded(THINGS)) == 2
 
 
@@ -71,9 +72,10 @@ def test_many_upserts_are_merged_and_their_tags_remembered(warehouse, things):
     for number in range(MAX_UPSERTS):
         warehouse.upsert(THINGS, things((f"k{number % 2}", number)), f"batch-{number}")
     warehouse.upsert(THINGS, things(("k0", 0)), "batch-0")
-    assert len(warehouse.superseded(THINGS)) == MAX_UPSERTS
     plain_parquet = warehouse.spark.read.parquet(warehouse.location(THINGS))
     assert tuples(plain_parquet) == [("k0", MAX_UPSERTS - 2), ("k1", MAX_UPSERTS - 1)]
+    warehouse.compact(THINGS)
+    assert len(warehouse.superseded(THINGS)) == MAX_UPSERTS
 
 
 def test_compacting_keeps_rows_and_tags(warehouse, things):
@@ -87,6 +89,20 @@ def test_compacting_keeps_rows_and_tags(warehouse, things):
     assert len(warehouse.superseded(THINGS)) == 3
 
 
+def test_writes_in_a_ledger_are_remembered_without_being_looked_up(spark, warehouse, things, monkeypatch):
+    monkeypatch.setattr("coverbook.storage.warehouse.WRITES_PER_LEDGER", 9)
+    tags = [f"batch-{number}" for number in range(11)]
+    for number, tag in enumerate(tags):
+        warehouse.replace(THINGS, things(("a", number)), tag)
+
+    listed, matching = [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *given: listed.extend(found := matching(*given)) or found)
+    reopened = Warehouse(spark, warehouse.root)
+    assert reopened.tags(THINGS) == tags
+    assert sum(path.endswith("_SUCCESS") for path in listed) == 2
+    assert tuples(reopened.read(THINGS)) == [("a", 10)]
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
     assert Path(scratch.new_folder(spark, "test")).parent == tmp_path
