@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.session import small_frame
+from coverbook.storage.warehouse import Warehouse
 from coverbook.tables import Table
 
 
@@ -21,6 +22,17 @@ def declare_table(spark: SparkSession, database: str, table: Table, path: str) -
         spark.catalog.createTable(name, path, "parquet", table.schema)
 
 
+def follow_table(spark: SparkSession, database: str, table: Table, warehouse: Warehouse) -> None:
+    """Declare a warehouse's table, and point an earlier declaration of it at the folders that hold its rows now."""
+    name, location = f"{_quoted(database)}.{table.name}", warehouse.location(table)
+    origin = f"{table.name} of {warehouse.root}"
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, location, "parquet", table.schema, origin)
+    elif spark.catalog.getTable(name).description == origin:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {{location}}", location=location)
+        spark.catalog.refreshTable(name)
+
+
 def list_tables(spark: SparkSession, database: str, like: str = "%") -> DataFrame:
     """The sorted ``table_name`` of the database's tables that match an SQL LIKE pattern."""
     listed = spark.sql(f"SHOW TABLES IN {_quoted(database)}")

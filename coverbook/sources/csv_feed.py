@@ -41,7 +41,7 @@ MISSING_MARKERS = (
 _PARSERS = {DATE: parse_date, MONEY: parse_amount}
 
 # A quoted field, an unquoted one, or an empty one. Possessive quantifiers keep long fields off the regex stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -70,7 +70,7 @@ def parse_files(text: TextFiles, table: Table) -> DataFrame:
     set_aside = tallies.where(F.isnotnull("line")).select("path", "line", "at", F.explode(repeats).alias("repeat"))
     others = text.lines.where(_if_header_like(table).isNull()).select("path", "line")
     is_header = F.col("at").eqNullSafe(F.col("header_at")) & (F.col("repeat") == 1)
-    laid_out = lookup(union_all([others, set_aside]), broadcast_if_few(layouts), ["path"])
+    laid_out = lookup(union_all([others, set_aside]), broadcast_if_few(layouts, tallies.count()), ["path"])
     return _parse(laid_out.withColumn("is_header", is_header), table, ["file_name"])
 
 
@@ -78,8 +78,9 @@ def check_files(parsed: DataFrame) -> DataFrame:
     """Per file, its ``n_records`` and its ``fault``, which is null if the file may be loaded."""
     # A first line that looks nothing like a header is no record either, though nothing has singled it out.
     unmarked_header = (~F.bool_or("is_header")).cast("int")
-    n_records = F.count_if("is_record") - unmarked_header
-    return parsed.groupBy("file_name").agg(n_records.alias("n_records"), worst_fault(FAULTS).alias("fault"))
+    n_records = F.count_if("is_record") - F.coalesce(unmarked_header, F.lit(0))
+    fault = F.when(F.count("is_header") == 0, "bad_header").otherwise(worst_fault(FAULTS))
+    return parsed.groupBy("file_name").agg(n_records.alias("n_records"), fault.alias("fault"))
 
 
 def _tally_header_like_lines(text: TextFiles, table: Table) -> DataFrame:
@@ -137,8 +138,8 @@ def _parse(laid_out: DataFrame, table: Table, kept: list[str]) -> DataFrame:
 
 def _split(line: Column) -> Column:
     """The line's fields with their quotes still on, or null if a quoted field isn't closed at its end."""
-    well_formed = line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    well_formed = line.rlike(rf"^{FIELD}(?:,{FIELD})*+\z")
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_fields)
 
 

@@ -4,14 +4,16 @@ A delivery is a folder. A feed's files are those whose name, or whose subfolder'
 ``policies.csv``, ``premium_payments_00017.csv`` or ``claims/north.jsonl``.
 """
 
-from dataclasses import dataclass
-from typing import Protocol
+from dataclasses import dataclass, replace
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coverbook import tables
-from coverbook.sources import csv_feed, json_feed
-from coverbook.sources.lines import LINE_SCHEMA, TextFiles, scan_text
+from coverbook.operators.joins import union_all
+from coverbook.sources import csv_feed, json_feed, multiline_csv
+from coverbook.sources.lines import LINE_SCHEMA, TextFiles, as_scanned, scan_text
 from coverbook.storage import files
 from coverbook.tables import Table
 
@@ -23,10 +25,10 @@ class FileFormat(Protocol):
         """From numbered lines, rows with ``file_name``, ``is_record``, ``fault`` and the typed columns of the table."""
 
     def parse_files(self, text: TextFiles, table: Table) -> DataFrame:
-        """The same from files, in a form that is cheap to read twice."""
+        """The same from files."""
 
     def check_files(self, parsed: DataFrame) -> DataFrame:
-        """One row per ``file_name`` with its ``n_records`` and its ``fault``."""
+        """One row per ``file_name`` with its ``n_records`` and its ``fault``. A row with only a name is no line."""
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,10 @@ class Feed:
     raw: Table
     archive: str
 
+    def with_quoted_line_breaks(self) -> Self:
+        """The same feed, whose quoted fields may hold line breaks if it is CSV. That costs a shuffle of its lines."""
+        return replace(self, format=multiline_csv) if self.format is csv_feed else self
+
     def delivered_files(self, spark: SparkSession, delivery: str) -> TextFiles:
         """This feed's files. A delivery that lacks the feed altogether is an error."""
         found = files.matching(spark, files.join(files.literally(delivery), f"{self.records.name}*"))
@@ -50,13 +56,21 @@ class Feed:
         """The numbered lines of this feed's files, from a data folder that keeps a delivery in tables of lines."""
         return spark.read.schema(LINE_SCHEMA).parquet(files.table_path(data_dir, self.archive))
 
+    def parse_archived(self, lines: DataFrame) -> DataFrame:
+        """Parse numbered lines exactly as the files that they came from would be parsed."""
+        return self.format.parse_lines(as_scanned(lines), self.records)
+
+    def verdicts(self, text: TextFiles, parsed: DataFrame) -> DataFrame:
+        """Per file, its number of records and its fault. A file of no bytes gets its verdict like any other."""
+        return self.format.check_files(union_all([parsed, text.names()]))
+
     def validate_files(self, text: TextFiles) -> DataFrame:
-        """Per file, its number of records and its fault."""
-        return self.format.check_files(self.format.parse_files(text, self.records))
+        """Parse the files, and give their verdicts."""
+        return self.verdicts(text, self.format.parse_files(text, self.records))
 
     def validate_lines(self, lines: DataFrame) -> DataFrame:
         """The same for files that are given as numbered lines."""
-        return self.format.check_files(self.format.parse_lines(lines, self.records))
+        return self.format.check_files(self.parse_archived(lines))
 
 
 POLICY_FEED = Feed("policies", csv_feed, tables.POLICIES, tables.RAW_POLICIES, "policy_file_lines")
@@ -65,3 +79,14 @@ CLAIM_FEED = Feed("claims", json_feed, tables.CLAIMS, tables.RAW_CLAIMS, "claim_
 
 CSV_FEEDS = (POLICY_FEED, PAYMENT_FEED)
 FEEDS = (*CSV_FEEDS, CLAIM_FEED)
+
+
+def delivery_digest(spark: SparkSession, delivery: str) -> str | None:
+    """A digest of the paths, sizes and times of a delivery's files, or None if it has none. No file is opened."""
+    patterns = [files.join(files.literally(delivery), f"{feed.records.name}*") for feed in FEEDS]
+    found = [files.literally(path) for pattern in patterns for path in files.matching(spark, pattern)]
+    if not found:
+        return None
+    listed = spark.read.load(found, "binaryFile", recursiveFileLookup=True)
+    digest = listed.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    return f"{len(files.inputs(listed))}-{digest}"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from coverbook.operators.running import up_to_here
+from coverbook.session import small_frame
 from coverbook.storage import files
 from coverbook.storage.scratch import pin
 
@@ -21,27 +22,38 @@ MAX_BROADCAST_FILES = 1_000_000
 """At a few hundred bytes each, this many rows still fit an executor, and in splits of 128 MB they cover over 100 TB."""
 
 
-def broadcast_if_few(per_file: DataFrame) -> DataFrame:
+def broadcast_if_few(per_file: DataFrame, at_most: int | None = None) -> DataFrame:
     """Mark a table with one row per file or split for broadcast, unless it has too many rows.
 
-    Spark's own limit is far lower, and beyond the limit a join shuffles every line of the delivery.
+    Spark's own limit is far lower, and beyond the limit a join shuffles every line of the delivery. The rows are
+    counted unless they are known to be ``at_most`` so many.
     """
-    return F.broadcast(per_file) if per_file.count() <= MAX_BROADCAST_FILES else per_file
+    size = per_file.count() if at_most is None else at_most
+    return F.broadcast(per_file) if size <= MAX_BROADCAST_FILES else per_file
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """Each ``line`` with the ``path`` of its file and the offset of the ``split`` that it was read in.
 
-    A line ends at a line feed, with or without a carriage return before it.
+    A line ends at a line feed; ``had_return`` says if a carriage return came before it. A byte-order mark at the
+    start of a file is no part of its first line.
     """
-    line = F.col("value")
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+        _without_return(F.col("value")).alias("line"),
+        F.col("value").endswith("\r").alias("had_return"),
     )
 
 
+def as_scanned(numbered: DataFrame) -> DataFrame:
+    """Lines that are kept in a table, as ``scan_text`` would read them from their files."""
+    line = F.col("line")
+    marked = (F.col("line_no") == 1) & line.startswith("\ufeff")
+    unmarked = F.when(marked, F.substr(line, F.lit(2))).otherwise(line)
+    return numbered.withColumns({"line": _without_return(unmarked), "had_return": line.endswith("\r")})
+
+
 @dataclass(frozen=True)
 class TextFiles:
     """The ``lines`` that ``scan_text`` found in some or all of the files below a ``folder``."""
@@ -57,8 +69,13 @@ class TextFiles:
         subfolder, name = (F.regexp_extract(relative, in_pieces, group) for group in (1, 2))
         return F.when(relative.rlike(in_pieces), F.concat(subfolder, _unescape(name))).otherwise(relative)
 
-    def numbered(self) -> DataFrame:
-        """Each ``line`` with its ``file_name`` and its ``line_no``, counted from 1.
+    def names(self) -> DataFrame:
+        """The ``file_name`` of every listed file or piece, even if it has no line. A stream's batch has no listing."""
+        paths = [{"path": path} for path in files.inputs(self.lines)]
+        return small_frame(self.lines.sparkSession, paths, "path string").select(self.file_name().alias("file_name"))
+
+    def numbered(self, *more: str) -> DataFrame:
+        """Each ``line`` with its ``file_name``, its ``line_no`` counted from 1, and any ``more`` of its columns.
 
         A task knows only the order of its own lines. That order is pinned, and one row per split says how many lines
         of the file come before it, so that no file has to be gathered or sorted.
@@ -71,8 +88,12 @@ class TextFiles:
             .withColumn("file_name", self.file_name())
             .select(*SPLIT, "file_name", (lines_so_far - F.col("last")).alias("shift"))
         )
-        line_no = F.col("order") + F.col("shift")
-        return ordered.join(broadcast_if_few(splits), SPLIT).select("file_name", line_no.alias("line_no"), "line")
+        line_no = (F.col("order") + F.col("shift")).alias("line_no")
+        return ordered.join(broadcast_if_few(splits), SPLIT).select("file_name", line_no, "line", *more)
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def _unescape(text: Column) -> Column:

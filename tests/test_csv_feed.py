@@ -1,6 +1,8 @@
 """CSV files. All of them are made up for the tests, and many are damaged on purpose."""
 
+import csv
 import gzip
+import io
 import random
 from datetime import date
 from decimal import Decimal
@@ -8,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from coverbook.session import settings
-from coverbook.sources import csv_feed
+from coverbook.sources import csv_feed, multiline_csv
 from coverbook.sources.feeds import PAYMENT_FEED
 from coverbook.tables import PAYMENTS
 from tests import plain_loader
@@ -160,3 +162,25 @@ def test_header_is_the_first_line_whatever_its_number(spark):
     lines = plain_loader.as_lines(spark, {"a.csv": HEADER + GOOD})
     renumbered = lines.withColumn("line_no", lines.line_no * 10)
     assert tuples(PAYMENT_FEED.validate_lines(renumbered)) == [("a.csv", 1, None)]
+
+
+def test_files_and_their_archived_lines_get_the_same_verdicts(spark, tmp_path):
+    texts = {file_name("no_bytes"): "", file_name("windows"): "\ufeffpolicy_id,amount\r\nP1,1\r\n\r\n"}
+    expected = [(file_name("no_bytes"), 0, "bad_header"), (file_name("windows"), 1, None)]
+    assert tuples(PAYMENT_FEED.validate_lines(plain_loader.as_lines(spark, texts))) == expected
+    delivered = PAYMENT_FEED.delivered_files(spark, write_files(tmp_path, texts))
+    assert tuples(PAYMENT_FEED.validate_files(delivered)) == expected
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(multiline_csv, "LINES_PER_BLOCK", 7)
+    chance, written = random.Random(2), io.StringIO()
+    rows = [["".join(chance.choices('"\n\r,x', k=chance.randint(1, 8))) for _ in range(2)] for _ in range(300)]
+    csv.writer(written).writerows([["policy_id", "payment_method"], *rows])
+    texts = {file_name("a"): written.getvalue() + 'a"b,"c\n\nd"', file_name("b"): 'policy_id\nP1\n"P2\nP3'}
+    text = PAYMENT_FEED.delivered_files(spark, write_files(tmp_path, texts))
+    feed = PAYMENT_FEED.with_quoted_line_breaks()
+    parsed = feed.format.parse_files(text, PAYMENTS)
+    assert tuples(feed.verdicts(text, parsed), "file_name", "fault") == list(zip(texts, [None, "bad_record"]))
+    loaded = parsed.where(parsed.is_record & (parsed.file_name == file_name("a")))
+    assert tuples(loaded, "policy_id", "payment_method") == sorted([*map(tuple, rows), ('a"b', "c\n\nd")])

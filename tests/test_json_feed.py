@@ -5,6 +5,10 @@ import random
 from datetime import date
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from coverbook.operators.running import BLOCK
 from coverbook.session import settings
 from coverbook.sources import json_feed
 from coverbook.sources.feeds import CLAIM_FEED
@@ -24,6 +28,10 @@ VERDICTS = {
     "escaped_key.json": ('[{"c\\u0061use": null}]', 1, None),
     "lines.jsonl": (f"{ONE}\n\n {ONE} \n", 2, None),
     "no_lines.jsonl": ("\n", 0, None),
+    "no_bytes.jsonl": ("", 0, None),
+    "no_bytes.json": ("", None, "bad_json"),
+    "windows.jsonl": (f"\ufeff{ONE}\r\n\r\n", 1, None),
+    "list_without_brackets.json": ('[{"cause": {}, {}, {}, {}}]', None, "bad_json"),
     "nothing.json": ("\n", None, "bad_json"),
     "cut_off.json": (f'[{ONE},\n{{"claim_id": "C', None, "bad_json"),
     "unclosed.json": (f"[{ONE}", None, "bad_json"),
@@ -92,8 +100,8 @@ def random_file(chance, one_per_line):
         {key: chance.choice(values[key]) for key in chance.sample(list(values), chance.randint(0, 4))}
         for _ in range(chance.randint(0, 4))
     ]
-    if chance.random() < 0.1:
-        objects.append({"cause": chance.choice([[{}, {"a": 1}], {"cause": {}}, 5, False])})
+    if chance.random() < 0.3:
+        objects.append({"cause": chance.choice([[{}, {"a": 1}, {}, {"a": [{}]}, {}], {"cause": {}}, 5, False])})
     text = "\n".join(map(json.dumps, objects)) if one_per_line else json.dumps(objects, indent=chance.choice([None, 1]))
     for _ in range(chance.choice([0, 1, 1, 2])):
         at = chance.randint(0, len(text))
@@ -102,8 +110,7 @@ def random_file(chance, one_per_line):
     return text
 
 
-def test_random_files_agree_with_the_plain_loader(spark, monkeypatch):
-    monkeypatch.setattr(json_feed, "LINES_PER_BLOCK", 3)
+def test_random_files_agree_with_the_plain_loader(spark):
     chance = random.Random(1)
     names = [f"{number}.json" + ("l" if number % 4 == 0 else "") for number in range(4000)]
     texts = {name: random_file(chance, name.endswith("l")) for name in names}
@@ -118,12 +125,31 @@ def test_random_files_agree_with_the_plain_loader(spark, monkeypatch):
     assert_same_rows(loaded, plain_loader.accepted_rows(texts, CLAIMS))
 
 
-def test_one_large_array_is_shared_among_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(json_feed, "LINES_PER_BLOCK", 101)
-    claims = [{"claim_id": f"C{number:04d}", "paid_amount": number} for number in range(1000)]
-    write_files(tmp_path, {"claims.json": json.dumps(claims, indent=2)})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        text = CLAIM_FEED.delivered_files(spark, str(tmp_path))
-        assert text.lines.rdd.getNumPartitions() > 10
-        loaded = json_feed.parse_files(text, CLAIMS).where("is_record")
-    assert tuples(loaded, "claim_id", "paid_amount") == [tuple(claim.values()) for claim in claims]
+@pytest.fixture
+def small_tasks(spark):
+    as_if_large = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, as_if_large):
+        yield
+
+
+MANY = [{"claim_id": f"C{number:04d}", "paid_amount": number} for number in range(1000)]
+
+
+def test_one_large_array_is_shared_among_tasks(spark, tmp_path, small_tasks):
+    text = CLAIM_FEED.delivered_files(spark, write_files(tmp_path, {"claims.json": json.dumps(MANY, indent=2)}))
+    assert text.lines.rdd.getNumPartitions() > 10
+    loaded = json_feed.parse_files(text, CLAIMS).where("is_record")
+    assert tuples(loaded, "claim_id", "paid_amount") == [tuple(claim.values()) for claim in MANY]
+
+
+def test_an_array_on_one_line_is_shared_among_tasks(spark, small_tasks):
+    stretches = json_feed._stretches(plain_loader.as_lines(spark, {"claims.json": json.dumps(MANY)}))
+    assert max(size for _, size in tuples(stretches.groupBy(BLOCK).count())) < len(MANY) / 4
+
+
+def test_a_wrapped_delivery_gets_its_verdict_without_becoming_one_row(spark, small_tasks):
+    wrapped = json.dumps([{"claims": MANY}], indent=1)
+    lines = plain_loader.as_lines(spark, {"a.json": wrapped, "b.json": wrapped.replace('"C0500",', '"C0500"')})
+    assert tuples(CLAIM_FEED.validate_lines(lines)) == [("a.json", 1, "unknown_key"), ("b.json", None, "bad_json")]
+    [(longest,)] = tuples(json_feed._array_objects(lines).agg(F.max(F.length("text"))))
+    assert longest < len(wrapped) / 50

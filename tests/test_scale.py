@@ -96,7 +96,9 @@ def test_csv_records_are_shuffled_only_if_the_files_are_too_many(
 ):
     monkeypatch.setattr(lines, "MAX_BROADCAST_FILES", max_files)
     folder = write_files(tmp_path / "delivery", {f"premium_payments_{n}.csv": f"policy_id\nP{n}" for n in (1, 2)})
-    intake = take_in(warehouse, PAYMENT_FEED, PAYMENT_FEED.delivered_files(spark, folder), LOADED)
-    above_the_scan = executed_plan(intake.rows).partition("FileScan text")[0]
-    assert ("Exchange" in above_the_scan) is shuffled
+    text = PAYMENT_FEED.delivered_files(spark, folder)
+    intake = take_in(warehouse, PAYMENT_FEED, text, LOADED)
+    for rows in (PAYMENT_FEED.format.parse_files(text, PAYMENT_FEED.records), intake.rows):
+        above_the_scan = executed_plan(rows).partition("FileScan")[0]
+        assert ("Exchange" in above_the_scan) is shuffled
     assert tuples(intake.rows, "policy_id") == [("P1",), ("P2",)]
