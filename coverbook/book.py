@@ -37,6 +37,16 @@ class Book:
 
         return cls(read)
 
+    @classmethod
+    def as_built(cls, spark: SparkSession, data_dir: str) -> Self:
+        """Like ``open``, but with staging and marts as a warehouse has stored them, if it holds them all."""
+        book, warehouse = cls.open(spark, data_dir), Warehouse(spark, data_dir)
+        if all(map(warehouse.exists, (*tables.MART_LAYER, *tables.STAGING_LAYER))):
+            book.staged_policies, book.staged_payments, book.staged_claims = map(warehouse.read, tables.STAGING_LAYER)
+            book.policy_mart, book.monthly_mart = map(warehouse.read, tables.MART_LAYER)
+            book.counted_claims = book.staged_claims
+        return book
+
     @classmethod
     def of(cls, policies: DataFrame, payments: DataFrame, claims: DataFrame) -> Self:
         """The book in three DataFrames with the columns of the raw tables."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from coverbook.commands import COMMANDS
 from coverbook.reports import ready_made
 from coverbook.session import build_session
+from coverbook.storage.scratch import temporary_pins
 
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -24,13 +25,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("coverbook").setLevel(logging.INFO)
 
-    result = job(build_session(), **arguments)
-    if result is None:
-        return
-    if out:
-        result.write.parquet(out)
-    else:
-        result.show(rows, truncate=False)
+    spark = build_session()
+    with temporary_pins(spark):
+        result = job(spark, **arguments)
+        if result is None:
+            return
+        if out:
+            result.write.parquet(out)
+        else:
+            result.show(rows, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

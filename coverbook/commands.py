@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from coverbook import defaults, tables
 from coverbook.book import Book
 from coverbook.operators.joins import union_labelled
-from coverbook.plans import incremental
+from coverbook.plans import incremental, raw_database
 from coverbook.plans.load import LOAD_REPORT_COLUMNS, audit_reload, load_feed, load_sound_records, reload_raw_tables
-from coverbook.plans.merge import merge_delivery
+from coverbook.plans.merge import merge_delivery, nightly_refresh
 from coverbook.plans.publish import export_marts, publish_marts
 from coverbook.plans.rebuild import rebuild_warehouse, reconcile_stored
 from coverbook.plans.refresh import full_refresh
+from coverbook.plans.standard_reports import overview, standard_reports
 from coverbook.quality.profile import row_counts
 from coverbook.session import small_frame, together
 from coverbook.sources import catalog
 from coverbook.sources.database import Database
-from coverbook.sources.feeds import CSV_FEEDS, FEEDS
+from coverbook.sources.feeds import CSV_FEEDS, FEEDS, Feed
 from coverbook.storage.scratch import temporary_pins
 from coverbook.storage.warehouse import Warehouse
 from coverbook.streaming.jobs import StreamName, start_stream
@@ -38,9 +39,10 @@ def generate(
     return small_frame(spark, [dict(feed=feed, n=n) for feed, n in written.items()], "feed string, n bigint")
 
 
-def validate(spark: SparkSession, delivery: str) -> DataFrame:
+def validate(spark: SparkSession, delivery: str, quoted_line_breaks: bool = False) -> DataFrame:
     """Check every file of a delivery without loading anything. Faulty files are listed first."""
-    checked = {feed.dataset: feed.validate_files(feed.delivered_files(spark, delivery)) for feed in FEEDS}
+    feeds = _feeds(quoted_line_breaks)
+    checked = {feed.dataset: feed.validate_files(feed.delivered_files(spark, delivery)) for feed in feeds}
     files = union_labelled("dataset", checked)
     return files.orderBy(files["fault"].isNull(), "dataset", "file_name")
 
@@ -67,14 +69,20 @@ def reload(spark: SparkSession, delivery: str, warehouse: str, load_time: dateti
 
 
 def load(
-    spark: SparkSession, delivery: str, warehouse: str, load_time: datetime | None = None, tag: str = ""
+    spark: SparkSession,
+    delivery: str,
+    warehouse: str,
+    load_time: datetime | None = None,
+    tag: str = "",
+    quoted_line_breaks: bool = False,
 ) -> DataFrame:
     """Append a delivery's sound files to the raw tables.
 
     With --tag, such as the delivery's date, running the command again adds nothing.
+    With --quoted-line-breaks, a CSV record may go on over several lines.
     """
-    target, stamp = Warehouse(spark, warehouse), load_time or _now()
-    reports = together(spark, *[partial(load_feed, target, feed, delivery, stamp, tag=tag) for feed in FEEDS])
+    target, stamp, feeds = Warehouse(spark, warehouse), load_time or _now(), _feeds(quoted_line_breaks)
+    reports = together(spark, *[partial(load_feed, target, feed, delivery, stamp, tag=tag) for feed in feeds])
     return small_frame(spark, map(asdict, reports), LOAD_REPORT_COLUMNS)
 
 
@@ -91,10 +99,36 @@ def salvage(
 
 
 def merge(spark: SparkSession, delivery: str, warehouse: str, load_time: datetime | None = None) -> DataFrame:
-    """Merge an overlapping delivery into current_policies, current_claims and the raw payments."""
+    """Append to the raw tables only what is new or changed in an overlapping delivery."""
     return merge_delivery(Warehouse(spark, warehouse), delivery, load_time or _now())
 
 
+def nightly(spark: SparkSession, delivery: str, warehouse: str, load_time: datetime | None = None) -> DataFrame:
+    """Merge an overlapping delivery, and bring staging and both marts up to date."""
+    return nightly_refresh(Warehouse(spark, warehouse), delivery, load_time or _now())
+
+
+def ingest(
+    spark: SparkSession, delivery: str, warehouse: str, url: str | None = None, load_time: datetime | None = None
+) -> DataFrame:
+    """Reload the raw tables of the database at --url from a delivery. The warehouse records the files' verdicts."""
+    target = Warehouse(spark, warehouse)
+    return raw_database.ingest_to_database(target, delivery, _database(spark, url), load_time or _now())
+
+
+def extract(spark: SparkSession, warehouse: str, url: str | None = None, parts: int = 8) -> DataFrame:
+    """Rebuild staging and marts from the raw tables of the database at --url, reading each in --parts."""
+    return raw_database.rebuild_from_database(Warehouse(spark, warehouse), _database(spark, url), parts)
+
+
+def summary(spark: SparkSession, warehouse: str, only: str | None = None) -> DataFrame:
+    """Show a built warehouse's standard reports on one sheet, or --only one of them with all its columns."""
+    reports = standard_reports(Warehouse(spark, warehouse))
+    if only and only not in reports:
+        raise LookupError(f"{only} isn't one of {', '.join(reports)}")
+    return reports[only] if only else overview(reports)
+
+
 def rebuild(spark: SparkSession, warehouse: str, raw_from: str | None = None) -> DataFrame:
     """Rebuild staging and marts from the warehouse's raw tables, or from those in --raw-from."""
     return rebuild_warehouse(Warehouse(spark, warehouse), Book.open(spark, raw_from or warehouse))
@@ -124,7 +158,7 @@ def audit(spark: SparkSession, warehouse: str, like: str = "%") -> DataFrame:
 
 
 def compact(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Write each table that consists of many writes again as one, and list the folders that are no longer read.
+    """Write each table that consists of many writes again as one, and list what is no longer needed.
 
     No other job may write to the warehouse meanwhile. Nothing is deleted.
     """
@@ -149,10 +183,7 @@ def export(spark: SparkSession, warehouse: str, folder: str) -> None:
 
 def publish(spark: SparkSession, warehouse: str, url: str | None = None) -> DataFrame:
     """Load both stored marts into the database at --url or spark.coverbook.database.url, and show control totals."""
-    database = Database.configured(spark, url)
-    if database is None:
-        raise ValueError("give the database's JDBC address with --url or in spark.coverbook.database.url")
-    return publish_marts(spark, _stored_marts(Warehouse(spark, warehouse)), database)
+    return publish_marts(spark, _stored_marts(Warehouse(spark, warehouse)), _database(spark, url))
 
 
 def stream(spark: SparkSession, name: StreamName, landing: str, warehouse: str, every: str | None = None) -> None:
@@ -171,9 +202,13 @@ COMMANDS = (
     load,
     salvage,
     merge,
+    nightly,
+    ingest,
+    extract,
     rebuild,
     advance,
     reconcile,
+    summary,
     audit,
     compact,
     sql,
@@ -187,5 +222,15 @@ def _now() -> datetime:
     return datetime.now(UTC)
 
 
+def _feeds(quoted_line_breaks: bool) -> list[Feed]:
+    return [feed.with_quoted_line_breaks() if quoted_line_breaks else feed for feed in FEEDS]
+
+
+def _database(spark: SparkSession, url: str | None) -> Database:
+    if (database := Database.configured(spark, url)) is None:
+        raise ValueError("give the database's JDBC address with --url or in spark.coverbook.database.url")
+    return database
+
+
 def _stored_marts(warehouse: Warehouse) -> dict[tables.Table, DataFrame]:
     return {mart: warehouse.require(mart) for mart in tables.MART_LAYER}

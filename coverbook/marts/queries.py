@@ -27,17 +27,17 @@ def deduplicated_policy_performance(spark: SparkSession, data_dir: str) -> DataF
 
 def top_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten policy mart rows with the highest loss ratio."""
-    return rankings.top_loss_ratio(Book.open(spark, data_dir).policy_mart)
+    return rankings.top_loss_ratio(Book.as_built(spark, data_dir).policy_mart)
 
 
 def top_loss_ratio_paying(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen highest loss ratios among policies that have paid premiums."""
-    return rankings.top_loss_ratio_paying(Book.open(spark, data_dir).policy_mart)
+    return rankings.top_loss_ratio_paying(Book.as_built(spark, data_dir).policy_mart)
 
 
 def latest_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest twelve rows of the monthly mart."""
-    return rankings.latest_months(Book.open(spark, data_dir).monthly_mart)
+    return rankings.latest_months(Book.as_built(spark, data_dir).monthly_mart)
 
 
 def top_policies_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def top_policies_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_ratio_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The policy mart by state, product and status, with all subtotals."""
-    return rollups.loss_ratio_by_segment(Book.open(spark, data_dir).policy_mart)
+    return rollups.loss_ratio_by_segment(Book.as_built(spark, data_dir).policy_mart)
 
 
 def policyholder_performance(spark: SparkSession, data_dir: str) -> DataFrame:

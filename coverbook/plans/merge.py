@@ -4,7 +4,8 @@ Only new and changed rows are written, in one step. A merge that stops leaves it
 finds nothing left to do.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,36 +13,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook import tables
-from coverbook.operators.joins import lookup, narrowed_to, union_labelled
+from coverbook.book import Book
+from coverbook.functions.dates import as_utc, to_micros
+from coverbook.operators.joins import lookup, narrowed_to
+from coverbook.plans import incremental
 from coverbook.plans.load import take_in
 from coverbook.session import small_frame, together
-from coverbook.sources.feeds import CLAIM_FEED, PAYMENT_FEED, POLICY_FEED, Feed
+from coverbook.sources.feeds import CLAIM_FEED, PAYMENT_FEED, POLICY_FEED, Feed, delivery_digest
 from coverbook.staging.current import current_policies, last_loaded
 from coverbook.storage.scratch import pin, temporary_pins
 from coverbook.storage.warehouse import Warehouse
 from coverbook.tables import PAYMENT_IDENTITY, Table
 
+log = logging.getLogger(__name__)
+
+_ADVANCES = (incremental.advance_policy_mart, incremental.advance_monthly_mart)
+
+
+def nightly_refresh(warehouse: Warehouse, delivery: str, load_time: datetime) -> DataFrame:
+    """Merge a delivery like ``merge_delivery``, and carry the appended rows through staging to both marts."""
+    appended = merge_delivery(warehouse, delivery, load_time)
+    together(warehouse.spark, *[partial(advance, warehouse, Book(warehouse.read)) for advance in _ADVANCES])
+    return appended
+
 
 def merge_delivery(warehouse: Warehouse, delivery: str, load_time: datetime) -> DataFrame:
-    """Merge all three feeds, and count each table's rows by what was done to them.
+    """Append to the raw tables the delivered policies and claims that are new or changed, and the new payments.
 
-    A warehouse that has no current policies or claims yet starts them from its raw tables.
+    Returns each table's number of rows ``appended``. Records are compared with the raw tables, which every report
+    starts from; ``current_policies`` and ``current_claims`` follow if the warehouse has them. Running the job again
+    with the same files and load time changes nothing.
     """
-    if not warehouse.exists(tables.CURRENT_POLICIES):
-        store_current_policies(warehouse, warehouse.read(tables.RAW_POLICIES))
-    if not warehouse.exists(tables.CURRENT_CLAIMS):
-        store_current_claims(warehouse, warehouse.read(tables.RAW_CLAIMS))
+    tag = f"merge-{to_micros(load_time)}-{delivery_digest(warehouse.spark, delivery)}"
+    pending = any(tag not in warehouse.tags(table) for table in tables.RAW_LAYER)
+    marks = filter(None, (incremental.applied_until(warehouse, mart) for mart in tables.MART_LAYER))
+    if pending and any(as_utc(load_time) < mark for mark in marks):
+        raise ValueError(f"the marts have been advanced beyond {load_time}, and would miss rows stamped with it")
+
+    def merge_keyed(feed: Feed, table: Table, current: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        source = pin(current(_delivered(warehouse, feed, delivery, load_time, tag)))
+        stored = current(narrowed_to(warehouse.read(feed.raw), source, *table.key))
+        appended = warehouse.append(feed.raw, _compared(source, stored, table).where("action != 'unchanged'"), tag)
+        return warehouse.upsert(table, appended, tag) if warehouse.exists(table) else appended
+
     with temporary_pins(warehouse.spark):
-        merges = (upsert_policies, upsert_claims, merge_new_payments)
-        steps = [partial(merge, warehouse, delivery, load_time) for merge in merges]
-        policies, claims, payments = together(warehouse.spark, *steps)
-        actions = {
-            tables.CURRENT_POLICIES.name: policies.select("action"),
-            tables.CURRENT_CLAIMS.name: claims.select("action"),
-            tables.RAW_PAYMENTS.name: payments.select(F.lit("inserted").alias("action")),
-        }
-        counts = union_labelled("table_name", actions).groupBy("table_name", "action").agg(F.count("*").alias("n"))
-        return small_frame(warehouse.spark, [row.asDict() for row in sorted(counts.collect())], counts.schema)
+        appended = together(
+            warehouse.spark,
+            partial(merge_keyed, POLICY_FEED, tables.CURRENT_POLICIES, current_policies),
+            partial(merge_new_payments, warehouse, delivery, load_time, tag),
+            partial(merge_keyed, CLAIM_FEED, tables.CURRENT_CLAIMS, lambda claims: last_loaded(claims, "claim_id")),
+        )
+    counts = [dict(table_name=table.name, appended=rows.count()) for table, rows in zip(tables.RAW_LAYER, appended)]
+    log.info("merged %s: %s", delivery, counts)
+    return small_frame(warehouse.spark, counts, "table_name string, appended bigint")
 
 
 def store_current_policies(warehouse: Warehouse, policies: DataFrame) -> None:
@@ -73,12 +97,9 @@ def upsert_changes(warehouse: Warehouse, table: Table, source: DataFrame, rememb
     'kept'. For each column in ``remember``, ``previous_<column>`` holds its value before the merge.
     """
     key = list(table.key)
-    content = F.struct(*[name for name in table.columns if name not in (*key, "ingested_at")])
-    action = F.when(F.isnull("stored"), "inserted").when(content == F.col("stored"), "unchanged").otherwise("updated")
     earlier = {f"previous_{name}": name for name in remember}
-    paired = source.join(warehouse.read(table).select(*key, content.alias("stored")), key, "left")
     remembered = [F.col("stored")[name].alias(column) for column, name in earlier.items()]
-    compared = pin(paired.select(*table.columns, action.alias("action"), *remembered))
+    compared = pin(_compared(source, warehouse.read(table), table).select(*table.columns, "action", *remembered))
     warehouse.upsert(table, compared.where(F.col("action") != "unchanged"))
 
     kept = F.isnull("action")
@@ -87,21 +108,30 @@ def upsert_changes(warehouse: Warehouse, table: Table, source: DataFrame, rememb
     return merged.withColumns({"action": F.coalesce("action", F.lit("kept")), **previous})
 
 
-def merge_new_payments(warehouse: Warehouse, delivery: str, load_time: datetime) -> DataFrame:
+def merge_new_payments(warehouse: Warehouse, delivery: str, load_time: datetime, tag: str = "") -> DataFrame:
     """Append each delivered payment that the raw table lacks, once, and return the appended rows.
 
     The stored payments far outnumber the delivered ones. So they are first narrowed to those in the delivery, which
     takes a scan but no shuffle while the delivery is small enough to broadcast.
     """
     with temporary_pins(warehouse.spark):
-        delivered = _delivered(warehouse, PAYMENT_FEED, delivery, load_time)
+        delivered = _delivered(warehouse, PAYMENT_FEED, delivery, load_time, tag)
         any_method = F.min("payment_method").alias("payment_method")
         source = pin(delivered.groupBy(*PAYMENT_IDENTITY, "ingested_at").agg(any_method))
         stored = warehouse.read(tables.RAW_PAYMENTS).select(*PAYMENT_IDENTITY)
         known = narrowed_to(stored, source, *PAYMENT_IDENTITY).distinct()
-        return warehouse.append(tables.RAW_PAYMENTS, lookup(source, known, PAYMENT_IDENTITY, "anti", nulls_match=True))
+        unseen = lookup(source, known, PAYMENT_IDENTITY, "anti", nulls_match=True)
+        return warehouse.append(tables.RAW_PAYMENTS, unseen, tag)
+
+
+def _compared(source: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """Add what is ``stored`` under each source row's key, and the ``action`` that follows from it."""
+    content = F.struct(*[name for name in table.columns if name not in (*table.key, "ingested_at")])
+    action = F.when(F.isnull("stored"), "inserted").when(content == F.col("stored"), "unchanged").otherwise("updated")
+    paired = source.join(stored.select(*table.key, content.alias("stored")), list(table.key), "left")
+    return paired.withColumn("action", action)
 
 
-def _delivered(warehouse: Warehouse, feed: Feed, delivery: str, load_time: datetime) -> DataFrame:
+def _delivered(warehouse: Warehouse, feed: Feed, delivery: str, load_time: datetime, tag: str = "") -> DataFrame:
     text = feed.delivered_files(warehouse.spark, delivery)
-    return feed.raw.conform(take_in(warehouse, feed, text, load_time).rows)
+    return feed.raw.conform(take_in(warehouse, feed, text, load_time, tag).rows)

@@ -14,6 +14,7 @@ from coverbook.quality.profile import row_counts
 from coverbook.sources import catalog, exports
 from coverbook.sources.database import Database
 from coverbook.sources.feeds import CSV_FEEDS
+from coverbook.sources.lines import as_scanned
 from coverbook.storage.files import table_path
 from coverbook.storage.scratch import new_folder
 from coverbook.storage.warehouse import Warehouse
@@ -32,8 +33,10 @@ def row_count_audit(spark: SparkSession, data_dir: str, database: str | None = N
     database, source = database or f"coverbook_{uuid.uuid4().hex}", Warehouse(spark, data_dir)
     catalog.declare_database(spark, database, new_folder(spark, "database"))
     for table in tables.RAW_LAYER:
-        path = source.location(table) if source.exists(table) else table_path(data_dir, table.name)
-        catalog.declare_table(spark, database, table, path)
+        if source.exists(table):
+            catalog.follow_table(spark, database, table, source)
+        else:
+            catalog.declare_table(spark, database, table, table_path(data_dir, table.name))
     return row_counts(catalog.find_tables(spark, database, like="raw_%")).drop("n_flagged")
 
 
@@ -41,7 +44,7 @@ def quarantine_csv_records(
     spark: SparkSession, data_dir: str, target: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load the sound records of an archived delivery's CSV files, and return those that were set aside."""
-    lines = {feed: feed.archived_lines(spark, data_dir) for feed in CSV_FEEDS}
+    lines = {feed: as_scanned(feed.archived_lines(spark, data_dir)) for feed in CSV_FEEDS}
     return load.load_sound_records(Warehouse.at(spark, target), lines, load_time)
 
 

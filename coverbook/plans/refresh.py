@@ -17,6 +17,7 @@ from coverbook.functions.dates import from_micros
 from coverbook.plans.load import reload_raw_tables
 from coverbook.plans.rebuild import rebuild_marts, rebuild_staging, report_contents
 from coverbook.session import small_frame
+from coverbook.sources.feeds import delivery_digest
 from coverbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ class Run(NamedTuple):
     run_id: str
     delivery: str
     load_time: datetime
+    files_digest: str | None
 
 
 def full_refresh(
@@ -39,11 +41,12 @@ def full_refresh(
 ) -> Run:
     """Replace the raw tables with the delivery's sound files, then rebuild staging and the marts from them.
 
-    If the latest run was for the same delivery and didn't finish, it is continued with its own load time. Pass
-    ``start_over`` when the files have been corrected since. ``stop_after`` leaves the run open after a layer, so that
-    the layer can be inspected before the marts change.
+    If the latest run didn't finish, and the delivery's files still have the same paths, sizes and times or have all
+    been moved away, that run is continued with its own load time, unless ``start_over`` is given. ``stop_after`` leaves
+    the run open after a layer, so that the layer can be inspected before the marts change.
     """
-    run = (None if start_over else _unfinished_run(warehouse, delivery)) or _start_run(warehouse, delivery, load_time)
+    run = Run(f"refresh-{uuid.uuid4().hex[:12]}", str(delivery), load_time, delivery_digest(warehouse.spark, delivery))
+    run = (None if start_over else _unfinished_run(warehouse, run)) or _start(warehouse, run)
     reload_raw_tables(warehouse, run.delivery, run.load_time, run.run_id)
     if stop_after == "raw":
         return run
@@ -55,20 +58,19 @@ def full_refresh(
     return run
 
 
-def _start_run(warehouse: Warehouse, delivery: str, load_time: datetime) -> Run:
-    run = Run(f"refresh-{uuid.uuid4().hex[:12]}", str(delivery), load_time)
+def _start(warehouse: Warehouse, run: Run) -> Run:
     entry = small_frame(warehouse.spark, [run._asdict()], tables.REFRESH_RUNS.schema)
     warehouse.append(tables.REFRESH_RUNS, entry, run.run_id)
     return run
 
 
-def _unfinished_run(warehouse: Warehouse, delivery: str) -> Run | None:
+def _unfinished_run(warehouse: Warehouse, like: Run) -> Run | None:
     run_ids = warehouse.tags(tables.REFRESH_RUNS)
     if not run_ids or all(run_ids[-1] in warehouse.tags(mart) for mart in tables.MART_LAYER):
         return None
     entry = warehouse.read_tagged(tables.REFRESH_RUNS, run_ids[-1])
-    its_delivery, micros = entry.select("delivery", F.unix_micros("load_time")).first()
-    if its_delivery != str(delivery):
+    delivery, micros, digest = entry.select("delivery", F.unix_micros("load_time"), "files_digest").first()
+    if delivery != like.delivery or like.files_digest not in (digest, None):
         return None
     log.info("continuing %s", run_ids[-1])
-    return Run(run_ids[-1], its_delivery, from_micros(micros))
+    return Run(run_ids[-1], delivery, from_micros(micros), digest)

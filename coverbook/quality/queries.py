@@ -9,7 +9,7 @@ from coverbook.quality import issues, lateness, orphans, plausibility, profile,
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged payments and claims counted by quality issue."""
-    book = Book.open(spark, data_dir)
+    book = Book.as_built(spark, data_dir)
     return issues.issue_summary(book.staged_payments, book.counted_claims)
 
 
@@ -21,12 +21,12 @@ def dq_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 flagged payments loaded last."""
-    return issues.recently_flagged(Book.open(spark, data_dir).staged_payments)
+    return issues.recently_flagged(Book.as_built(spark, data_dir).staged_payments)
 
 
 def recent_flagged_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 flagged claims loaded last."""
-    return issues.recently_flagged(Book.open(spark, data_dir).counted_claims)
+    return issues.recently_flagged(Book.as_built(spark, data_dir).counted_claims)
 
 
 def sample_flagged_rows(spark: SparkSession, data_dir: str, seed: int = defaults.SEED) -> DataFrame:

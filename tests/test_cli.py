@@ -8,6 +8,7 @@ import pytest
 from coverbook import cli, tables
 from coverbook.reports import ready_made
 from coverbook.sources.database import Database
+from coverbook.storage import scratch
 from coverbook.streaming import jobs
 from tests.support import payment, write_files, write_rows
 
@@ -59,8 +60,9 @@ def test_nightly_loads_keep_the_marts_current(run, tmp_path):
     run("load", deliver("monday", "P1,2025-01-06,10"), warehouse, "--tag", "monday", "--load-time", "2025-01-07")
     run("advance", warehouse)
     assert run("merge", deliver("tuesday", "P1,2025-01-06,10\nP1,2025-01-07,5"), warehouse) == [
-        ["current_policies", "kept", "1"],
-        ["raw_premium_payments", "inserted", "1"],
+        ["raw_policies", "0"],
+        ["raw_premium_payments", "1"],
+        ["raw_claims", "0"],
     ]
     assert len(run("salvage", deliver("wednesday", "P1,2025-01-08,1\nP1,yesterday,1"), warehouse)) == 1
     assert run("compact", warehouse)
@@ -74,6 +76,12 @@ def test_report_takes_options_and_writes_parquet(spark, run, data, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).selectExpr("year(max(loss_quarter))").first()[0] == 2021
 
 
+def test_report_leaves_no_pins_behind(run, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: str(tmp_path))
+    assert run("report", "policy_history", data["sf0.001"])
+    assert not list(tmp_path.iterdir())
+
+
 def test_stream_takes_what_has_arrived_and_ends(run, tmp_path):
     write_rows(tmp_path / "landing/raw_premium_payments/1.parquet", tables.RAW_PAYMENTS, [payment("P1", amount=-1)])
     run("stream", "stage_payments", tmp_path / "landing", tmp_path / "warehouse")

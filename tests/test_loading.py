@@ -8,10 +8,16 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from coverbook import tables
-from coverbook.plans import load, merge
+from coverbook.book import Book
+from coverbook.marts.queries import top_loss_ratio
+from coverbook.plans import load, merge, raw_database
+from coverbook.plans.queries import row_count_audit
 from coverbook.plans.refresh import full_refresh
+from coverbook.plans.standard_reports import overview, standard_reports
+from coverbook.sources.database import Database
 from coverbook.sources.feeds import CSV_FEEDS, PAYMENT_FEED
 from coverbook.storage.warehouse import Warehouse
+from tests import awkward_book
 from tests.support import LOADED, book_of, claim, day, money, payment, policy, stop_while_writing, tuples, write_files
 
 NOW = LOADED + timedelta(days=30)
@@ -85,14 +91,89 @@ def test_refresh_that_stops_in_every_layer_ends_like_an_unbroken_one(warehouse,
         assert len(list(Path(warehouse.root, table.name).glob(f"*{run.run_id}*/_SUCCESS"))) == 1
 
 
-def test_starting_over_takes_the_corrected_files(warehouse, tmp_path):
+def test_changed_files_start_a_new_run_and_unchanged_ones_resume(warehouse, tmp_path):
     folder = write_files(tmp_path / "delivery", FILES)
     first = full_refresh(warehouse, folder, NOW, stop_after="raw")
+    assert full_refresh(warehouse, folder, NOW + timedelta(days=1), stop_after="raw") == first
     assert not warehouse.exists(tables.STG_POLICIES)
-    write_files(tmp_path / "delivery", {"policies_3.csv": "policy_id\nP8\n"})
-    second = full_refresh(warehouse, folder, NOW, stop_after="staging", start_over=True)
+    write_files(tmp_path / "delivery", {"policies_3.csv": "policy_id\nP8\n", "claims_4.json": ""})
+    second = full_refresh(warehouse, folder, NOW, stop_after="staging")
     assert second.run_id != first.run_id
     assert tuples(warehouse.read(tables.STG_POLICIES), "policy_id") == [("P1",), ("P2",), ("P3",), ("P8",)]
+    assert ("claims_4.json", "bad_json") in tuples(warehouse.read(tables.LOADED_FILES), "file_name", "fault")
+    with stop_while_writing(tables.REFRESH_RUNS):
+        full_refresh(warehouse, folder, NOW, start_over=True)
+
+
+def test_reports_of_a_built_warehouse_read_no_raw_rows(spark, refreshed, warehouse):
+    reports = standard_reports(refreshed)
+    assert not any("/raw_" in path for rows in reports.values() for path in rows.inputFiles())
+    assert all("/mart_policy_performance/" in path for path in top_loss_ratio(spark, refreshed.root).inputFiles())
+    assert tuples(overview(reports).where("place = 1").drop("place")) == [
+        ("dq_summary", "claims", "missing_paid_amount", 1, None, None, None),
+        ("latest_months", "2024-02-01", None, None, 900, 500, money("0.5556")),
+        ("recent_flagged_claims", "C2", "negative_paid_amount", None, None, -1, None),
+        ("recent_flagged_payments", "P2", "missing_payment_date", None, 5, None, None),
+        ("row_counts", "mart_monthly_trends", None, 2, None, None, None),
+        ("top_loss_ratio", "P1", None, None, 1000, 500, money("0.5")),
+        ("top_loss_ratio_paying", "P1", None, None, 1000, 500, money("0.5")),
+    ]
+    with pytest.raises(LookupError, match="holds no"):
+        standard_reports(warehouse)
+
+
+def test_audit_in_a_named_database_follows_later_loads(spark, warehouse):
+    for table in tables.RAW_LAYER:
+        warehouse.create(table)
+    for n in (1, 2):
+        warehouse.append(tables.RAW_PAYMENTS, book_of(spark, payments=[payment("P1")]).payments)
+        assert ("raw_premium_payments", n) in tuples(row_count_audit(spark, warehouse.root, "followed"))
+
+
+def test_nightly_refresh_carries_a_merged_policy_and_claim_to_both_marts(spark, warehouse, delivery):
+    before = book_of(spark, [policy("P2")], [payment("P1")], [claim("C2", "P2")])
+    for table in tables.RAW_LAYER:
+        warehouse.append(table, before.raw(table))
+    merge.store_current_policies(warehouse, before.policies)
+    with stop_while_writing(tables.RAW_CLAIMS):
+        merge.nightly_refresh(warehouse, delivery, NOW)
+    appended = tuples(merge.nightly_refresh(warehouse, delivery, NOW))
+    assert appended == [("raw_claims", 3), ("raw_policies", 3), ("raw_premium_payments", 3)]
+    assert tuples(warehouse.read(tables.POLICY_MART), "policy_id", "status", "total_premiums", "total_claims") == [
+        ("P1", "Inforce", 550, 500),
+        ("P2", "Inforce", 0, 1000),
+        ("P2", "Lapsed", 0, 1000),
+    ]
+    assert tuples(warehouse.read(tables.MONTHLY_MART), "premiums", "claims") == [(100, 0), (450, 1500)]
+    assert tuples(warehouse.read(tables.CURRENT_POLICIES)) == tuples(Book(warehouse.read).current_policies)
+
+    merged = contents(warehouse)
+    merge.nightly_refresh(warehouse, delivery, NOW)
+    assert contents(warehouse) == merged
+    with pytest.raises(ValueError, match="advanced beyond"):
+        merge.merge_delivery(warehouse, delivery, NOW - timedelta(days=1))
+
+
+def test_delivery_is_ingested_into_a_database_in_place_of_its_rows(spark, warehouse, delivery, refreshed):
+    database = Database.embedded(spark)
+    database.append(tables.RAW_PAYMENTS, book_of(spark, payments=[payment("P7")]).payments)
+    assert tuples(raw_database.ingest_to_database(warehouse, delivery, database, NOW)) == [
+        ("raw_claims", 3, 499, 1, day("2024-02-01"), day("2024-02-01")),
+        ("raw_policies", 4, 2400, 2, day("2024-01-01"), day("2024-01-01")),
+        ("raw_premium_payments", 5, 1005, 1, day("2024-01-01"), day("2024-02-01")),
+    ]
+    stored = database.read(spark, tables.RAW_PAYMENTS, "payment_date", parts=1)
+    assert tuples(stored) == tuples(refreshed.read(tables.RAW_PAYMENTS))
+
+
+def test_marts_are_built_from_a_database_that_is_read_in_parts(spark, warehouse):
+    book, database = book_of(spark, *awkward_book.rows()), Database.embedded(spark)
+    for table in tables.RAW_LAYER:
+        database.append(table, book.raw(table))
+    assert database.read(spark, tables.RAW_PAYMENTS, "payment_date", parts=5).rdd.getNumPartitions() == 5
+    raw_database.rebuild_from_database(warehouse, database, parts=5)
+    assert tuples(warehouse.read(tables.STG_PAYMENTS)) == tuples(book.staged_payments)
+    assert tuples(warehouse.read(tables.POLICY_MART)) == tuples(book.policy_mart)
 
 
 def test_reload_is_audited(warehouse, delivery):
