@@ -78,7 +78,7 @@ def test_report_takes_options_and_writes_parquet(spark, run, data, tmp_path):
 
 def test_report_leaves_no_pins_behind(run, data, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "_shared_folder", lambda spark: str(tmp_path))
-    assert run("report", "policy_history", data["sf0.001"])
+    assert run("report", "policyholder_networks", data["sf0.001"])
     assert not list(tmp_path.iterdir())
 
 

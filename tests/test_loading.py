@@ -143,6 +143,7 @@ def test_nightly_refresh_carries_a_merged_policy_and_claim_to_both_marts(spark,
         ("P1", "Inforce", 550, 500),
         ("P2", "Inforce", 0, 1000),
         ("P2", "Lapsed", 0, 1000),
+        ("P3", "Pending", 0, 0),
     ]
     assert tuples(warehouse.read(tables.MONTHLY_MART), "premiums", "claims") == [(100, 0), (450, 1500)]
     assert tuples(warehouse.read(tables.CURRENT_POLICIES)) == tuples(Book(warehouse.read).current_policies)
