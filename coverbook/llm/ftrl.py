@@ -12,22 +12,29 @@ from coverbook.llm.arrays import sigmoid
 class Ftrl:
     """Each weight learns at its own rate, ``alpha / (beta + sqrt(sum of its squared gradients))``.
 
-    A weight stays exactly zero until its gradients add up to more than ``l1``.
+    A weight stays exactly zero until its gradients add up to more than ``l1``. Each time an example is shown, a
+    ``dropout`` share of its features is hidden, so that features which come together each learn to suffice alone.
     """
 
     alpha: float = 1.5
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 3.0
     l2: float = 0.01
-    epochs: int = 5
+    dropout: float = 0.15
+    epochs: int = 8
 
     def fit(self, examples: Sequence[np.ndarray], labels: Sequence[int], values: np.ndarray, seed: int) -> np.ndarray:
-        """One weight per feature. An example lists its distinct features, and feature ``i`` is worth ``values[i]``."""
+        """One weight per feature, followed by the intercept.
+
+        An example lists its distinct features, and feature ``i`` is worth ``values[i]``.
+        """
+        intercept, values = len(values), np.append(values, 1.0)
         pulls, squares = np.zeros(len(values)), np.zeros(len(values))
         random = np.random.default_rng(seed)
         for _ in range(self.epochs):
             for index in random.permutation(len(examples)):
-                features = examples[index]
+                shown = random.random(len(examples[index])) >= self.dropout
+                features = np.append(examples[index][shown], intercept)
                 x, z, n = values[features], pulls[features], squares[features]
                 weights = self._weights(z, n)
                 gradient = (sigmoid(np.sum(weights * x)) - labels[index]) * x

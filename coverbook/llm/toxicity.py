@@ -1,7 +1,8 @@
 """Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams.
 
-A feature counts once however often it occurs, so a few abusive words aren't diluted by a long text around them.
-Features keep their whole 64-bit hash: L1 leaves few weights, and a long clean text can't hit one by collision.
+A feature counts once however often it occurs, and only ever against a text, so no amount of harmless prose dilutes a
+few abusive words. Features keep their whole 64-bit hash: L1 leaves few weights, and a long clean text can't hit one
+by collision.
 """
 
 from dataclasses import dataclass
@@ -19,13 +20,17 @@ from coverbook.llm.words import Words
 
 THRESHOLD = 0.7
 
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 4, 5, 6)
 """A word also counts by its first letters, so that what is learned about it carries over to its inflections."""
 
 PAIR_DISTANCES = (1, 2, 3)
 """Bigrams, and skip-grams that leave out one or two words."""
 
 _PRIOR_OCCURRENCES = 4
+_NEGLIGIBLE_RATIO = 0.5
+
+# The log-likelihood ratio that a feature's counts must reach. Chance gets about one feature in a thousand so far.
+_MIN_EVIDENCE = 5.0
 
 
 @dataclass(frozen=True)
@@ -87,7 +92,11 @@ def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, stem and pair of words, and the number of its text."""
     words = Words(texts)
     whole, owner = words.hashes(), owners(words.bounds)
-    hashes, texts_of = [whole, ~words.hashes(STEM_LETTERS)], [owner, owner]
+    hashes, texts_of = [whole], [owner]
+    for letters in STEM_LETTERS:
+        long_enough = words.lengths >= letters
+        hashes.append(~words.hashes(letters)[long_enough])
+        texts_of.append(owner[long_enough])
     for distance in PAIR_DISTANCES:
         same_text = owner[distance:] == owner[:-distance]
         hashes.append(scramble(whole[:-distance] * (2 * distance + 1) + whole[distance:])[same_text])
@@ -105,13 +114,11 @@ def _look_up(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _fit(texts: list[str], labels: list[bool], learner: Ftrl, seed: int) -> ToxicityModel:
     vocabulary = _shared_features(texts)
-    intercept = len(vocabulary)
-    examples = [np.append(_look_up(vocabulary, _distinct(text))[1], intercept).astype(np.int32) for text in texts]
-    values = _telling_power(examples, labels, intercept + 1)
-    values[intercept] = 1.0
-    weights = learner.fit(examples, labels, values, seed) * values
-    kept = np.flatnonzero(weights[:intercept])
-    return ToxicityModel(vocabulary[kept], weights[kept], float(weights[intercept]))
+    examples = [_look_up(vocabulary, _distinct(text))[1].astype(np.int32) for text in texts]
+    values = _telling_power(examples, labels, len(vocabulary))
+    fitted = learner.fit([features[values[features] > 0] for features in examples], labels, values, seed)
+    kept = np.flatnonzero(fitted[:-1] > 0)
+    return ToxicityModel(vocabulary[kept], fitted[kept] * values[kept], intercept=float(fitted[-1]))
 
 
 def _distinct(text: str) -> np.ndarray:
@@ -126,10 +133,12 @@ def _shared_features(texts: list[str]) -> np.ndarray:
 
 
 def _telling_power(examples: list[np.ndarray], labels: list[bool], size: int) -> np.ndarray:
-    """Each feature's absolute log-count ratio (Wang and Manning, 2012), which mutes those that both classes use."""
+    """Each feature's log-count ratio (Wang and Manning, 2012), or zero unless it clearly leans to the toxic texts."""
     counts = np.zeros((2, size))
     for features, label in zip(examples, labels):
         counts[int(label), features] += 1
     totals = counts.sum(axis=1, keepdims=True) + 1
-    clean, toxic = np.log(counts * totals.sum() / totals + _PRIOR_OCCURRENCES)
-    return np.abs(toxic - clean)
+    scaled = counts * totals.sum() / totals
+    clean, toxic = np.log(scaled + _PRIOR_OCCURRENCES)
+    evidence = np.sum(counts * np.log(np.maximum(scaled, 1) / counts.sum(axis=0)), axis=0)
+    return np.maximum(toxic - clean - _NEGLIGIBLE_RATIO, 0) * (evidence >= _MIN_EVIDENCE)

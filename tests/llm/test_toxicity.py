@@ -65,8 +65,9 @@ def test_without_examples_every_score_is_a_half(spark):
 
 def test_one_step_of_the_learner_by_hand():
     # The gradients are -0.5 times the values. Only the second is beyond L1.
-    weights = Ftrl(alpha=2, beta=1, l1=1, l2=0.5, epochs=1).fit([np.array([0, 1])], [1], np.array([1.0, 6.0, 9.0]), 0)
-    assert weights.tolist() == pytest.approx([0, (3 - 1) / ((1 + math.sqrt(9)) / 2 + 0.5), 0])
+    learner = Ftrl(alpha=2, beta=1, l1=1, l2=0.5, dropout=0, epochs=1)
+    weights = learner.fit([np.array([0, 1])], [1], np.array([1.0, 6.0, 9.0]), 0)
+    assert weights.tolist() == pytest.approx([0, (3 - 1) / ((1 + math.sqrt(9)) / 2 + 0.5), 0, 0])
 
 
 def test_query_is_accurate_on_held_out_documents(spark, data):
