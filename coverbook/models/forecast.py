@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from coverbook.functions.dates import month_start
 from coverbook.functions.money import or_zero, total
 from coverbook.operators.joins import without_nulls
-from coverbook.operators.salting import salted_lookup
 from coverbook.tables import PAYMENT_IDENTITY
 
 HISTORY_MONTHS = 12
@@ -27,9 +26,11 @@ def forecast_premiums(
     in_view = clean_payments.select(*PAYMENT_IDENTITY).where(F.col("payment_date").between(since, F.date_sub(until, 1)))
     products = without_nulls(policies_now, "product").select("policy_id", "product")
     series = (
-        salted_lookup(in_view, products, "policy_id", "inner")
-        .groupBy("product", month_start("payment_date").alias("month"))
+        in_view.groupBy("policy_id", month_start("payment_date").alias("month"))
         .agg(total("amount").alias("paid"))
+        .join(products, "policy_id")
+        .groupBy("product", "month")
+        .agg(total("paid").alias("paid"))
         .groupBy("product")
         .agg(F.min("month").alias("since"), F.map_from_entries(F.collect_list(F.struct("month", "paid"))).alias("paid"))
         .where(F.col("since") < start)

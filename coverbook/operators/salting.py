@@ -6,7 +6,7 @@ Here the hottest keys are found beforehand and spread evenly. The result is the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.operators.joins import lookup, without_nulls
@@ -25,7 +25,12 @@ _PIECES_PER_PARTITION = 8
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent values of ``key``, estimated from a sample. Only that column is read."""
     counts = without_nulls(rows.select(key), key).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
-    hottest = counts.where(F.col("count") >= HOT_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return hot_among(counts, key, F.col("count") / _SAMPLE_SHARE)
+
+
+def hot_among(counts: DataFrame, key: str, n_rows: Column) -> list:
+    """The most frequent values of ``key``, from a table that already has each one's ``n_rows``."""
+    hottest = counts.where(n_rows >= HOT_ROWS).orderBy(n_rows.desc()).limit(MAX_HOT_KEYS)
     return [row[key] for row in hottest.collect()]
 
 

@@ -8,7 +8,7 @@ from coverbook.operators.joins import lookup
 from coverbook.operators.percentiles import exact_percentiles
 from coverbook.operators.ranking import ascending, first_per_group
 from coverbook.operators.running import running_sum, with_range_blocks
-from coverbook.operators.salting import salted_lookup
+from coverbook.operators.salting import hot_among, salted_lookup
 from coverbook.staging.rules import clean_rows
 from coverbook.storage.scratch import pin
 from coverbook.tables import TOTAL
@@ -23,7 +23,8 @@ def payment_outliers(clean_payments: DataFrame, times_usual: int = 10, min_payme
         .where((F.col("n") >= min_payments) & (F.col("largest") > limit))
         .select("policy_id", "usual_amount", F.col("n").alias("n_payments"))
     )
-    return salted_lookup(paid, suspects, "policy_id", "inner").where(F.col("amount") > limit)
+    hot = hot_among(suspects, "policy_id", F.col("n_payments"))
+    return salted_lookup(paid, suspects, "policy_id", "inner", hot).where(F.col("amount") > limit)
 
 
 def claims_over_face_amount(claims_now: DataFrame, policies_now: DataFrame) -> DataFrame:

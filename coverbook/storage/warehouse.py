@@ -150,7 +150,8 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, number: int, mode: str, tag: str) -> DataFrame:
         path = files.join(self.root, table.name, f"{number:0{_DIGITS}d}.{mode}.{tag}.{uuid.uuid4().hex[:8]}")
-        table.conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        writer = table.conform(rows).write.partitionBy(*table.partition)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         if mode == "replace" and number >= WRITES_PER_LEDGER:
             self._enter(table, at_least=WRITES_PER_LEDGER)
         return self._scan(table, [_Write(number, mode, tag, path)])
@@ -185,7 +186,9 @@ class Warehouse:
     def _scan(self, table: Table, writes: list[_Write]) -> DataFrame:
         if not writes:
             return small_frame(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*[files.literally(write.path) for write in writes])
+        # Spark would otherwise refuse to find partitions below more than one folder.
+        reader = self.spark.read.schema(table.schema).option("ignoreInvalidPartitionPaths", bool(table.partition))
+        return reader.parquet(*[files.literally(write.path) for write in writes])
 
 
 def _write_at(path: str) -> _Write:

@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,7 +42,8 @@ def claim_cover_check(
             batch.where(F.isnull("claim_id"))
             .groupBy("policy_id", "payment_date")
             .agg(F.count("*").alias("n_payments"), total("amount").alias("premiums"))
-            .sortWithinPartitions("payment_date")
+            .withColumn("payment_year", F.year("payment_date"))
+            .sortWithinPartitions("payment_year", "payment_date")
         )
         unseen = without_nulls(batch, "claim_id").select(*_CLAIM).distinct().join(stored, _CLAIM, "anti")
         arrived, new = together(
@@ -61,13 +62,18 @@ def claim_cover_check(
 def premiums_before_losses(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
     """The stored daily sums, without those of days that no claim's window can reach.
 
-    The sums are stored in order of date, and the filter is one span of days for each year of loss. So the scan skips
-    the files and pages of other days, and one claim with a far-off date doesn't widen it to the whole table.
+    The sums are stored by year and in order of date, and the filter is one span of days for each year of loss. So the
+    scan skips the folders and pages of other days, and one claim with a far-off date doesn't widen it to all of them.
     """
-    ends = F.date_sub(F.min("loss_date"), GRACE_DAYS), F.max("loss_date")
-    spans = claims.groupBy(F.year("loss_date")).agg(*map(F.unix_date, ends)).collect()
-    within = [F.col("payment_date").between(*(F.date_from_unix_date(F.lit(day)) for day in days)) for _, *days in spans]
-    return warehouse.read(DAILY_PREMIUMS).where(reduce(operator.or_, within, F.lit(False)))
+
+    def within(span: list[int]) -> Column:
+        first, last = (F.date_from_unix_date(F.lit(day)) for day in span)
+        return F.col("payment_year").between(F.year(first), F.year(last)) & F.col("payment_date").between(first, last)
+
+    loss = F.unix_date("loss_date")
+    spans = claims.groupBy(F.year("loss_date")).agg(F.array(F.min(loss) - GRACE_DAYS, F.max(loss))).collect()
+    needed = reduce(operator.or_, [within(span) for _, span in spans], F.lit(False))
+    return warehouse.read(DAILY_PREMIUMS).where(needed)
 
 
 def _with_premiums(claims: DataFrame, daily: DataFrame, how: str) -> DataFrame:

@@ -23,11 +23,15 @@ RATIO = T.DecimalType(18, 4)
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and columns. ``key`` names the columns by which an upsert finds the rows that it replaces."""
+    """A table's name and columns. ``key`` names the columns by which an upsert finds the rows that it replaces.
+
+    Each value of the ``partition`` columns is stored in a folder of its own, which a filter on them can skip.
+    """
 
     name: str
     types: Mapping[str, T.DataType]
     key: tuple[str, ...] = ()
+    partition: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -128,7 +132,11 @@ QUALITY_WINDOWS = Table(
         window_start=DATE, n_rows=COUNT, n_missing_amount=COUNT, n_negative_amount=COUNT, n_missing_payment_date=COUNT
     ),
 )
-DAILY_PREMIUMS = Table("daily_premiums", dict(policy_id=TEXT, payment_date=DATE, n_payments=COUNT, premiums=TOTAL))
+DAILY_PREMIUMS = Table(
+    "daily_premiums",
+    dict(policy_id=TEXT, payment_date=DATE, n_payments=COUNT, premiums=TOTAL, payment_year=NUMBER),
+    partition=("payment_year",),
+)
 CLAIM_COVER = Table(
     "claim_cover",
     dict(claim_id=TEXT, policy_id=TEXT, loss_date=DATE, n_payments=COUNT, premiums=TOTAL, unpaid_cover=FLAG),

@@ -179,8 +179,11 @@ def test_new_claims_read_only_the_premiums_of_their_own_days(spark, warehouse):
     days = ["1999-12-01", "2020-01-01", "2023-12-31", "2024-01-01", "2024-03-01", "2024-03-02"]
     claims = [claim("C1", "P1", "2024-03-01"), claim("C2", "P1", "2000-01-01")]
     book = book_of(spark, payments=[payment("P1", paid) for paid in days], claims=claims)
-    warehouse.append(tables.DAILY_PREMIUMS, book.payments.selectExpr("*", "1 AS n_payments", "amount AS premiums"))
+    daily = book.payments.selectExpr("*", "1 AS n_payments", "amount AS premiums", "year(payment_date) AS payment_year")
+    for batch in ("payment_year < 2024", "payment_year = 2024", "false"):
+        warehouse.append(tables.DAILY_PREMIUMS, daily.where(batch))
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         needed = cover.premiums_before_losses(warehouse, book.claims)
-        assert "GreaterThanOrEqual(payment_date,2024-01-01)" in planned(needed).partition("PushedFilters")[2]
+        folders, _, pages = planned(needed).partition("PartitionFilters")[2].partition("PushedFilters")
+    assert "payment_year" in folders and "GreaterThanOrEqual(payment_date,2024-01-01)" in pages
     assert tuples(needed, "payment_date") == [(day(days[index]),) for index in (0, 3, 4)]
