@@ -106,8 +106,7 @@ def _tag_path(block: Block) -> bytes:
 
 def _shapes(blocks: list[Block]) -> Iterator[tuple[float, ...]]:
     """Each block's length, links and punctuation, and how its parent and grandparent relate to the rest of the page."""
-    parents = [(block.element.holder.parent or block.element).holder for block in blocks]
-    families = [(parent, (parent.parent or parent).holder) for parent in parents]
+    families = [block.family() for block in blocks]
     prose = [len(block.text) * (1 - block.link_share) for block in blocks]
     held = Counter()
     for (parent, grandparent), size in zip(families, prose):
@@ -119,6 +118,7 @@ def _shapes(blocks: list[Block]) -> Iterator[tuple[float, ...]]:
             min(math.log(len(block.text)), 7) / 2 - 2,
             2 * block.link_share,
             block.text[-1] in ".!?。",
+            "©" in block.text,
             held[parent] / most,
             held[grandparent] / most,
             parent is previous[0],

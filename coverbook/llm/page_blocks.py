@@ -85,6 +85,11 @@ class Block(NamedTuple):
     element: Element
     link_share: float
 
+    def family(self) -> tuple[Element, Element]:
+        """The block elements one and two levels above the block's own. The root stands in for any that is missing."""
+        parent = (self.element.holder.parent or self.element).holder
+        return parent, (parent.parent or parent).holder
+
 
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded, and white space and ``<br>`` turned into single spaces.

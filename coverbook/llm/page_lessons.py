@@ -7,6 +7,7 @@ read the text and its surroundings too.
 
 import html
 import math
+from collections import Counter
 from collections.abc import Callable
 from random import Random
 from string import ascii_lowercase
@@ -19,7 +20,7 @@ _ARTICLE_MARKS = {"main", "article", "content"}
 _STOCK_PHRASES = {
     "advert": ("Advertisement", "Sponsored", "Buy now and save"),
     "comments": ("Comments", "Reply", "wrote", "says", "Leave a comment"),
-    "footer": ("All rights reserved", "Copyright", "Privacy policy", "Terms of use", "Contact"),
+    "footer": ("All rights reserved", "Copyright", "©", "© Inc.", "Privacy policy", "Terms of use", "Contact"),
     "form": ("Subscribe to our newsletter", "Your email", "Search", "Sign in"),
     "notice": ("We use cookies", "Accept", "Please enable JavaScript"),
     "sidebar": ("Related articles", "Most read", "Popular", "Archive"),
@@ -32,12 +33,17 @@ def labels_from_markup(blocks: list[Block]) -> list[float]:
     verdicts = [_marked_as_article(block) for block in blocks]
     inside = [block for block, verdict in zip(blocks, verdicts) if verdict]
     has_article = any("article" in block.element.marks for block in inside)
+    held = Counter()
+    for block in inside:
+        held[block.family()[0]] += len(block.text)
+    core = max(held, key=held.get, default=None)
 
     def label(block: Block, verdict: bool | None) -> float:
         if verdict is None:
             return 0.0 if inside and block.element.holder.tag != "h1" else math.nan
-        doubtful = block.link_share > 0.8 or has_article and "article" not in block.element.marks
-        return math.nan if verdict and doubtful else float(verdict)
+        # Anything but an article element may be a mere wrapper, which vouches only for the bulk of its text.
+        vouched = "article" in block.element.marks if has_article else core in block.family()
+        return math.nan if verdict and (block.link_share > 0.8 or not vouched) else float(verdict)
 
     return list(map(label, blocks, verdicts))
 
@@ -60,11 +66,12 @@ class PageComposer:
         self._random = Random(seed)
         self._words = words or [self._name() for _ in range(500)]
         self._article: list[str] = []
-        self._candour = 1.0
+        self._candour, self._boxes = 1.0, ["div"]
 
     def compose(self) -> tuple[str, list[str]]:
         """A page, and the texts of its article's blocks."""
-        self._article, self._candour = [], self._random.choice([1.0, 1.0, 0.7, 0.0])
+        self._article, self._candour = [], self._random.choice([1.0, 1.0, 1.0, 0.7, 0.0, 0.0])
+        self._boxes = ["td"] if self._chance(0.1) else ["div", "div", "section"]
         top = self._some(self._notice, self._header, self._menu, self._menu, self._advert, self._sidebar)
         below = self._some(self._menu, self._advert, self._sidebar) + self._some(self._comments)
         below += self._some(self._form)
@@ -74,7 +81,7 @@ class PageComposer:
         else:
             middle = self._story("") + below
         if self._chance(0.4):
-            middle = self._part(self._random.choice(["main", "content"]), middle)
+            middle = self._part(self._random.choice(["main", "content"]), middle, candid=self._chance(0.6))
         page = top + middle + bottom
         for tag in self._random.choices(["div", "form", ""], [5, 1, 10], k=2):
             page = f'<{tag} id="{self._name()}">{page}</{tag}>' if tag else page
@@ -89,6 +96,8 @@ class PageComposer:
         body = self._own(paragraph, 1 if self._candour == 1 else 15, 200) + "".join(passages)
         if self._chance(0.3):
             body = self._part("content", body)
+        if self._candour < 1 and self._chance(0.15):
+            return title + body
         return self._part(self._random.choice(["article", "article", "main", "content"]), title + body + ending)
 
     def _passage(self, paragraph: str) -> str:
@@ -156,15 +165,16 @@ class PageComposer:
         comments = "".join(comment(tag) for _ in range(self._count(1, 8)))
         return self._part("comments", f"{heading}</{heading[1:3]}>" * self._chance(0.7) + comments)
 
-    def _part(self, mark: str, contents: str) -> str:
+    def _part(self, mark: str, contents: str, candid: bool = False) -> str:
         """Wrap the contents in an element that shows what they are, or on a secretive page in one that doesn't."""
-        tag, name = self._random.choice(["div", "div", "section"]), self._name() * self._chance(0.6)
-        if self._chance(self._candour):
+        tag, name = self._random.choice(self._boxes), self._name() * self._chance(0.6)
+        if candid or self._chance(self._candour):
             if mark in _OWN_TAGS and self._chance(0.6):
                 tag = _OWN_TAGS[mark]
             else:
                 name += " " + self._random.choice(MARKS[mark].split())
-        return f'<{tag} class="{name}">{contents}</{tag}>'
+        part = f'<{tag} class="{name}">{contents}</{tag}>'
+        return f"<table><tr>{part}</tr></table>" if tag == "td" else part
 
     def _blurb(self, mark: str, most: int) -> str:
         text = f"{self._random.choice(_STOCK_PHRASES[mark]) * self._chance(0.6)} {html.escape(self._text(2, most))}"
