@@ -7,7 +7,6 @@ last of each shard. The texts are shuffled once, to their shards, and tokenized
 
 from collections.abc import Iterator
 from functools import partial
-from math import ceil
 from pathlib import Path
 
 import numpy as np
@@ -17,18 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from coverbook.functions.draws import Draws
+from coverbook.llm.arrays import bounds_of
 from coverbook.llm.batches import strings
 from coverbook.llm.bm25 import DOCUMENT_OVERHEAD, CorpusStatistics, ShardIndex, corpus_statistics
 from coverbook.llm.frames import text_digest
-from coverbook.llm.tokens import ID_BYTES, Encoder, pack_ids
+from coverbook.llm.tokens import Encoder
 
 SEQUENCE_TOKENS = 1024
 
 SHARD_CHARS = 2**22
 """A larger shard offers each seed more neighbours, and needs about twenty bytes of memory per character."""
 
-# A task that works through several shards has met most of their words before, and needn't tokenize them again.
-_SHARDS_PER_TASK = 24
+_SHARDS_PER_TASK = 16
+_ID = np.dtype("<u4")
 
 _PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "seed_id")]
@@ -58,7 +58,7 @@ def pack_documents(
     statistics = corpus_statistics(docs)
     shards = int(statistics.anchor_bounds[-1]) // shard_chars + 1
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = min(shards, cores * ceil(shards / _SHARDS_PER_TASK / cores))
+    tasks = max(min(shards, cores), shards // _SHARDS_PER_TASK)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", text_digest().alias("digest"))
     position = statistics.position("text", Draws(0, "doc_id", "digest").uniform("shard"))
@@ -83,7 +83,7 @@ def padded_sequences(pieces: DataFrame, pad_id: int = 0, sequence_tokens: int =
     """One row per ``sequence_id``, with its ``n_tokens`` and its ``ids`` padded to full length."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    padded = F.rpad(joined, sequence_tokens * ID_BYTES, F.lit(pack_ids([pad_id])))
+    padded = F.rpad(joined, sequence_tokens * _ID.itemsize, F.lit(np.array(pad_id, _ID).tobytes()))
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
 
 
@@ -112,20 +112,31 @@ def _pack_shard(
     texts: list[str],
 ) -> pa.RecordBatch:
     """The pieces of one shard's documents, in sequences numbered from ``first``."""
-    end = pack_ids([end_id])
-    encoded = [encoder.encode(text) + end for text in texts]
-    sizes = [len(ids) // ID_BYTES for ids in encoded]
-    pieces, filled = [], 0
-    for document, seed, score in _retrieval_order(ShardIndex(texts, statistics), sizes, window):
-        start, size, found_by = 0, sizes[document], None if seed is None else doc_ids[seed]
-        while start < size:
-            sequence, offset = divmod(filled + start, window)
-            length = min(size - start, window - offset)
-            ids = encoded[document][start * ID_BYTES : (start + length) * ID_BYTES]
-            pieces.append((doc_ids[document], start, length, size, first + sequence, offset, found_by, score, ids))
-            start += length
-        filled += size
-    return pa.record_batch(list(map(list, zip(*pieces))), schema=_PIECES)
+    ids, bounds = encoder.encode(texts)
+    sizes = np.diff(bounds) + 1
+    order, seeds, scores = map(list, zip(*_retrieval_order(ShardIndex(texts, statistics), sizes.tolist(), window)))
+
+    # The documents are laid end to end in that order, and cut wherever a document or a window ends.
+    end = np.array([end_id], _ID)
+    stream = np.concatenate([part for number in order for part in (ids[bounds[number] : bounds[number + 1]], end)])
+    starts = bounds_of(sizes[order])
+    cuts = np.union1d(starts, np.arange(0, len(stream), window))
+    turn = np.searchsorted(starts, cuts[:-1], side="right") - 1
+    sequence, offset = np.divmod(cuts[:-1], window)
+    document, names = np.array(order)[turn], pa.array(doc_ids, pa.int64())
+    buffers = [None, pa.py_buffer((cuts * _ID.itemsize).astype(np.int32)), pa.py_buffer(stream)]
+    pieces = {
+        "doc_id": names.take(document),
+        "start": cuts[:-1] - starts[turn],
+        "length": np.diff(cuts),
+        "doc_tokens": sizes[document],
+        "sequence_id": first + sequence,
+        "offset": offset,
+        "seed_id": names.take(pa.array(seeds, pa.int64())).take(turn),
+        "bm25": pa.array(scores, pa.float64()).take(turn),
+        "ids": pa.Array.from_buffers(pa.binary(), len(turn), buffers),
+    }
+    return pa.record_batch(pieces, schema=_PIECES)
 
 
 def _retrieval_order(

@@ -1,67 +1,95 @@
-"""Token ids from a ``tokenizers`` file, with the ids of words remembered."""
+"""Token ids from a ``tokenizers`` file, for many texts at a time."""
 
+import json
 import re
-from array import array
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-ID_BYTES = 4
+from coverbook.llm.arrays import bounds_of, ranges
 
-_MAX_WORDS = 1_000_000
-_MAX_WORD_CHARS = 40
-
-# A word with the Unicode white space before it, and a run of Latin letters that no letter of another script continues.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]*+")
-_LETTERS = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]++(?![^\x00-\x7f])")
+# A short word of Latin, Greek or Cyrillic text after one space or line feed, and how a byte-level tokenizer splits it.
+_ORDINARY_WORD = r"^[ \n][!-;=-~\x{a1}-\x{4ff}]{1,64}$"
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 
 # A byte-level vocabulary writes printable bytes as themselves, and the others as the characters from U+0100 on.
-_STAND_INS = {byte: 256 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
-_BYTE_CHARACTERS = "".join(map(chr, range(256))).translate(_STAND_INS)
-
-
-def pack_ids(ids: list[int]) -> bytes:
-    """The ids as unsigned 32-bit integers, in the byte order of Arrow's buffers."""
-    return array("I", ids).tobytes()
+_UNPRINTABLE = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 0x100))
 
 
-class Encoder(dict):
-    """Gives exactly the ids of ``Tokenizer.encode`` without added special tokens, several times faster.
+class Encoder:
+    """Gives exactly the ids of ``Tokenizer.encode`` without added special tokens, about ten times as fast.
 
-    A plain byte-level tokenizer never merges across the end of a word, so each distinct word is encoded only once, and
-    this mapping remembers a bounded number of them. Any other tokenizer is given whole texts.
+    A plain byte-level BPE never merges across the end of a word, so each distinct word is encoded only once. Ordinary
+    words have the tokenizer's merges applied by ``tiktoken``, which keeps no offsets, and all others go through the
+    tokenizer itself. Any other kind of tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._merge = tokenizer.model.tokenize
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and all(re.fullmatch(r"<\S*", token.content) and not token.rstrip | token.single_word for token in added)
-        )
-
-    def encode(self, text: str) -> bytes:
-        """The whole text's packed ids."""
-        return b"".join(map(self.__getitem__, _WORD.findall(text))) if self._by_word else self._directly(text)
-
-    def __missing__(self, word: str) -> bytes:
-        if not (letters := _LETTERS.match(word)):
-            ids = self._directly(word)
-        elif rest := word[letters.end() :]:
-            ids = self[letters[0]] + self[rest]
-        else:
-            spelled = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            ids = pack_ids([token.id for token in self._merge(spelled)])
-        if len(word) <= _MAX_WORD_CHARS and len(self) < _MAX_WORDS:
-            self[word] = ids
-        return ids
-
-    def _directly(self, text: str) -> bytes:
-        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        tokens = _ranked_tokens(json.loads(definition))
+        ranks = {token: rank for rank, token in enumerate(tokens)}
+        self._merger = Encoding("merges", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}) if ranks else None
+        self._token_bytes = np.array([len(token) for token in tokens])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the whole texts end to end, and their bounds."""
+        if not self._merger:
+            ids, sizes = self._directly(texts)
+            return ids, bounds_of(sizes)
+        words, text_bounds = _words(texts)
+        ordinary = pc.match_substring_regex(words.dictionary, _ORDINARY_WORD).to_numpy(zero_copy_only=False)
+        merged = self._merged(words.dictionary.filter(ordinary))
+        others = self._directly(words.dictionary.filter(~ordinary).to_pylist())
+        ids, sizes = map(np.concatenate, zip(merged, others))
+        place = np.where(ordinary, ordinary.cumsum(), ordinary.sum() + (~ordinary).cumsum()) - 1
+        word = place[words.indices.to_numpy()]
+        return ids[ranges(bounds_of(sizes)[word], sizes[word])], bounds_of(sizes[word])[text_bounds]
+
+    def _merged(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ends = bounds_of(pc.binary_length(words).to_numpy())
+        ids = self._merger.encode_to_numpy(str(words.buffers()[2][: ends[-1]], "utf-8"), disallowed_special=())
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), ends))
+
+    def _directly(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return np.fromiter(chain(*ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+
+
+def _words(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before each space or line feed that surely follows no other white space, and the texts' bounds."""
+    encoded = [text.encode() for text in texts]
+    data, text_bounds = np.frombuffer(b"".join([*encoded, b"\0\0"]), np.uint8), bounds_of(list(map(len, encoded)))
+    is_cut = (data == ord(" ")) | (data == ord("\n"))
+    gaps = np.flatnonzero(is_cut)
+    last, lead = data[gaps - 1], data[gaps - 2]
+    # Printable ASCII, or a character of two bytes from U+00C0 on.
+    is_cut[gaps] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead < 0xE0)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words.dictionary_encode(), np.searchsorted(cuts, text_bounds)
+
+
+def _ranked_tokens(definition: dict) -> list[bytes]:
+    """The tokens by id if this is a plain byte-level BPE whose ids follow the order of its merges, else none."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    if (
+        definition.get("normalizer")
+        or "merges" not in model
+        or (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space"))
+        != ("ByteLevel", True, False)
+        or any(added["rstrip"] or not re.fullmatch(r"<\S*", added["content"]) for added in definition["added_tokens"])
+    ):
+        return []
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    by_id = {number: token for token, number in model["vocab"].items()}
+    tokens = [by_id.get(number, "") for number in range(256 + len(merged))]
+    if tokens[256:] != merged or any(len(token) != 1 for token in tokens[:256]):
+        return []
+    return [token.translate(_UNPRINTABLE).encode("latin-1") for token in tokens]

@@ -37,6 +37,12 @@ def unpacked(ids: bytes) -> list[int]:
     return np.frombuffer(ids, "<u4").tolist()
 
 
+def assert_same_ids(encoder: Encoder, tokenizer: Tokenizer, texts: list[str]) -> None:
+    ids, bounds = encoder.encode(texts)
+    for text, start, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert np.array_equal(ids[start:end], plain_ids(tokenizer, text)[:-1])
+
+
 def sequence_sizes(pieces: list[dict]) -> list[int]:
     """The sizes of the sequences, which must be filled from the start without gaps."""
     filled = defaultdict(int)
@@ -50,10 +56,17 @@ TRICKY = [*" \n\t\xa0\x1c\u3000'aéж1!", "  ", "\n\n", "'s", "The", "<|endoftex
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=12).map("".join))
-def test_encoding_by_word_equals_encoding_the_whole_text(encoders, text):
+@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=12).map("".join), max_size=3))
+def test_encoding_by_word_equals_encoding_the_whole_text(encoders, texts):
+    assert_same_ids(*encoders, texts)
+
+
+def test_every_token_and_every_ordinary_character_is_encoded_alike(encoders):
     encoder, tokenizer = encoders
-    assert unpacked(encoder.encode(text)) == plain_ids(tokenizer, text)[:-1]
+    words = tokenizer.decode_batch([[number] for number in range(tokenizer.get_vocab_size())])
+    pairs = map(str.__add__, words, map(str.strip, Random(0).sample(words, len(words))))
+    characters = (f"{c} a{c}b 1{c}2 {c}{c}.\n{c}'s" for c in map(chr, range(0x600)))
+    assert_same_ids(encoder, tokenizer, [" ".join(words), " ".join(pairs), " ".join(characters)])
 
 
 def test_every_id_lies_in_exactly_one_piece(spark, tokenizer):
