@@ -3,10 +3,14 @@
 from random import Random
 
 import pyarrow.parquet as pq
+from hypothesis import HealthCheck, settings
 from pyspark.sql import functions as F
 
 from tests.support import frame
 
+# The same examples on every run, however busy the machine is.
+repeatable = settings(max_examples=500, derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+
 SYLLABLES = {
     "en": "th er on an re he in ed nd ha at en es ing ly".split(),
     "de": "sch ein ung keit ich ach ge be ver ä ö ü tz pf zu".split(),

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from coverbook.llm.examples import MAX_LABELS, balanced_sample, collect_texts
 from coverbook.llm.expressions import running_totals
 from coverbook.llm.words import Words
+from tests.llm.corpus import repeatable
 from tests.support import frame, records, tuples
 
 
+@repeatable
 @given(st.lists(st.lists(st.text("abÉéß7ж", min_size=1, max_size=4), max_size=6), min_size=1, max_size=5))
 def test_words_hash_alike_exactly_if_they_are_equal_in_lower_case(texts):
     words = Words([", ".join(text) for text in texts])

@@ -7,14 +7,14 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from coverbook.llm import queries
 from coverbook.llm.packing import pack_documents, padded_sequences
 from coverbook.llm.tokens import Encoder
-from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, read_rows, with_clashing_columns
+from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, read_rows, repeatable, with_clashing_columns
 from tests.support import records, tuples
 
 
@@ -55,7 +55,7 @@ def sequence_sizes(pieces: list[dict]) -> list[int]:
 TRICKY = [*" \n\t\xa0\x1c\u3000'aéж1!", "  ", "\n\n", "'s", "The", "<|endoftext|>"]
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@repeatable
 @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=12).map("".join), max_size=3))
 def test_encoding_by_word_equals_encoding_the_whole_text(encoders, texts):
     assert_same_ids(*encoders, texts)
