@@ -23,6 +23,55 @@ def report(spark, tmp_path):
     return run
 
 
+def test_triangle_and_chain_ladder(report):
+    told = [("01-10", "01-20", 100), ("02-10", "04-01", 50), ("05-10", "06-30", 40), ("05-10", "07-01", 999)]
+    claims = [claim(f"C{paid}", "P1", f"2024-{loss}", f"2024-{on}", paid) for loss, on, paid in told]
+    book = dict(policies=[policy("P1")], claims=claims, valuation_date=day("2024-06-30"))
+    first, second = day("2024-01-01"), day("2024-04-01")
+    cells = [(first, 0, 1, 100, 100), (first, 1, 1, 50, 150), (second, 0, 1, 40, 40)]
+    assert report("claims_triangle", **book) == cells
+    assert report("chain_ladder_reserves", **book) == [(first, 150, 1, 150, 0), (second, 40, 1.5, 60, 20)]
+
+
+def test_earned_premium_by_month(report):
+    assert report("earned_premium_by_month", payments=[payment("P1", "2023-01-31", 300)]) == [
+        (day("2023-01-01"), 300, 10, 290),
+        (day("2023-02-01"), 0, 280, 10),
+        (day("2023-03-01"), 0, 10, 0),
+    ]
+
+
+def test_claim_experience_study(report):
+    # Cover runs from 22 December to 30 January.
+    claims = [claim("C1", "P1", "2024-01-30"), claim("C2", "P1", "2024-01-31")]
+    years = [("UL", 2023, 1, 10, 0, 0, 0), ("UL", 2024, 1, 30, 1, 500, 12175)]
+    assert report("claim_experience_study", [policy("P1", "2023-12-22")], [payment("P1")], claims) == years
+
+
+def test_persistency_curve(report):
+    policies = [policy("P1", status="Lapsed"), policy("P2", status="cancelled"), policy("P3"), policy("P4")]
+    curve = [("UL", 0, 4, 1, 0, 0.75), ("UL", 1, 3, 1, 0, approx(0.5)), ("UL", 2, 2, 0, 2, approx(0.5))]
+    assert report("persistency_curve", policies, [payment("P1", "2024-01-31")], as_of=day("2024-03-02")) == curve
+
+
+def test_premium_arrears(report):
+    payments = [payment("P1", amount=50), payment("P1", "2024-03-01")]
+    owed = ("P1", money("83.33"), 2, money("166.66"), 50, day("2024-01-01"), money("116.66"))
+    assert report("premium_arrears", [policy("P1", premium=1000)], payments, as_of=day("2024-03-01")) == [owed]
+
+
+def test_claim_last_payment(report):
+    payments = [payment("P1", f"2024-{paid}") for paid in ("01-01", "01-29", "01-29", "02-02")]
+    found = report("claim_last_payment", payments=payments, claims=[claim("C1", "P1"), claim("C2", None)])
+    assert [row[4:] for row in found] == [(day("2024-01-29"), 200, 3, 300), (None, None, None, 0)]
+
+
+def test_policyholder_networks(report):
+    held = [("P1", "H3"), ("P1", "H2"), ("P2", "H3"), ("P2", "H4"), ("P3", "H1"), ("P3", None), (None, "H5")]
+    networks = [("H1", "H1", 1, 1), ("H2", "H2", 3, 2), ("H3", "H2", 3, 2), ("H4", "H2", 3, 2)]
+    assert report("policyholder_networks", [policy(name, holder=holder) for name, holder in held]) == networks
+
+
 def test_cape_cod_reserves_for_a_quarter_without_claims(report):
     # Of the last payment, ten of thirty days are earned by the valuation date.
     paid = [("2024-01-01", 1000), ("2024-04-01", 1000), ("2024-09-06", 3000), ("2024-09-16", 7)]
