@@ -121,3 +121,9 @@ def test_query_digests_the_shaped_secrets(spark, data):
 
 def test_no_documents(spark):
     assert tuples(find_secrets(documents(spark, []))) == tuples(redact_secrets(documents(spark, []))) == []
+
+
+def test_a_very_long_token_is_judged_whole(spark):
+    blob = "".join(Random(14).choices(ALPHABETS["base64"], k=300_000))
+    found = find_secrets(documents(spark, [(1, blob), (2, blob[:5000] + "Z" * 300_000)]))
+    assert tuples(found.select("doc_id", F.inline("secrets")).where("kind = 'random'")) == [(1, "random", 0, 300_000)]
