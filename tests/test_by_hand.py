@@ -72,6 +72,18 @@ def test_policyholder_networks(report):
     assert report("policyholder_networks", [policy(name, holder=holder) for name, holder in held]) == networks
 
 
+def test_payment_spells(report):
+    first, sixty_days_on, too_late = map(day, ("2024-01-01", "2024-03-01", "2024-05-01"))
+    spells = [("P1", 1, first, sixty_days_on, 2, 200, None), ("P1", 2, too_late, too_late, 1, 100, 61)]
+    assert report("payment_spells", payments=[payment("P1", on) for on in (first, sixty_days_on, too_late)]) == spells
+
+
+def test_claim_cause_statistics(report):
+    claims = [claim(f"C{n}", "P1", reported=f"2024-02-0{n}", amount=10 * n, cause=" ILLNESS") for n in (1, 2, 3, 4)]
+    found = report("claim_cause_statistics", [policy("P1")], claims=[*claims, claim("C5", "P1", None, cause=None)])
+    assert found == [("Illness", 4, 100, 20, 40, 1, 3), ("Unclassified", 1, 500, 500, 500, None, None)]
+
+
 def test_cape_cod_reserves_for_a_quarter_without_claims(report):
     # Of the last payment, ten of thirty days are earned by the valuation date.
     paid = [("2024-01-01", 1000), ("2024-04-01", 1000), ("2024-09-06", 3000), ("2024-09-16", 7)]
