@@ -66,13 +66,15 @@ def drop_near_duplicates(
 
     Among rows with the same id a hash decides, first that of the text and then that of the other columns.
     """
-    identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text_digest().alias("digest")).alias("identity")
-    prints = pin(docs.select(identity, simhash("text", shingle_words).alias("fingerprint")))
-    survivors = _group_minimum(prints, F.col("identity"), max_distance).where("holds_first")
-    rows = docs.select(identity, F.struct("*").alias("row"))
+    keys = {"no_id": F.isnull("doc_id"), "id": F.coalesce("doc_id", F.lit(0)), "digest": text_digest()}
+    identity = [key.alias(name) for name, key in keys.items()]
+    prints = pin(docs.select(*identity, simhash("text", shingle_words).alias("fingerprint")))
+    survivors = _group_minimum(prints, F.struct(*keys), max_distance).where("holds_first").select("first.*")
+    rows = docs.select(*identity, F.struct("*").alias("row"))
     others = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    once = rows.groupBy("identity").agg(F.min_by("row", others).alias("row"))
-    return once.join(survivors.select(F.col("first").alias("identity")), "identity", "semi").select("row.*")
+    # Repeated rows collapse before the shuffle, and the join then finds the texts where it needs them.
+    once = rows.groupBy(*keys).agg(F.min_by("row", others).alias("row"))
+    return once.join(survivors, list(keys)).select("row.*")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:
