@@ -127,9 +127,19 @@ def _distinct(text: str) -> np.ndarray:
 
 def _shared_features(texts: list[str]) -> np.ndarray:
     """The features of at least two texts. Any other could only memorize its text."""
-    hashes = np.concatenate([_distinct(text) for text in texts or [""]])
+    return np.concatenate([_repeated(texts, upper_half) for upper_half in (0, 1)])
+
+
+def _repeated(texts: list[str], upper_half: int) -> np.ndarray:
+    """The shared features in one half of the hash range. All texts' features take many times the texts' memory."""
+    gathered = bytearray()
+    for features in map(_distinct, texts):
+        gathered += features[features >> 63 == upper_half].data
+    hashes = np.frombuffer(gathered, np.uint64)
     hashes.sort()
-    return tally(hashes[1:][hashes[1:] == hashes[:-1]])[0]
+    second = hashes[1:] == hashes[:-1]
+    second[1:] &= ~second[:-1]
+    return hashes[1:][second]
 
 
 def _telling_power(examples: list[np.ndarray], labels: list[bool], size: int) -> np.ndarray:
