@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverbook.llm.arrays import owners, reduce_lists, scramble, tally
+from coverbook.llm.arrays import owners, reduce_lists, run_bounds, scramble
 from coverbook.llm.batches import CHUNK_TEXTS, map_texts
 from coverbook.llm.words import Words
 
@@ -29,7 +29,7 @@ def fingerprint(text: Column | str, samples: int = SAMPLES, seed: int = 0) -> Co
 
     Equal texts have equal fingerprints. Those without a word, null and empty ones included, get all zeros.
     """
-    return map_texts(text, partial(_fingerprints, samples=samples, seed=seed), "string", chunk_chars=2**19)
+    return map_texts(text, partial(_fingerprints, samples=samples, seed=seed), "string", chunk_chars=2**20)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -41,7 +41,10 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 def _fingerprints(texts: list[str], samples: int, seed: int) -> list[str]:
     terms, weights, bounds = _weighted_terms(texts)
     # Texts that give a term the same weight draw alike, so each such pair is worked out once.
-    _, first, pair = np.unique(scramble(terms) + weights.view(np.uint64), return_index=True, return_inverse=True)
+    pairs = scramble(terms) + weights.view(np.uint64)
+    order = pairs.argsort()
+    runs, pair = run_bounds(pairs[order]), np.empty_like(order)
+    first, pair[order] = order[runs[:-1]], owners(runs)
     terms, log_weights = terms[first], np.log(weights[first]).astype(np.float32)
 
     signatures = np.empty((len(texts), samples), ">u2")
@@ -55,26 +58,25 @@ def _fingerprints(texts: list[str], samples: int, seed: int) -> list[str]:
 def _weighted_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words of each text end to end, their weights, and the texts' bounds."""
     words = Words(texts)
-    keys = owners(words.bounds).view(np.uint64) << _TERM_BITS | words.hashes() >> (64 - _TERM_BITS)
-    keys, weights = tally(np.repeat(keys, words.lengths))
-    return keys & (2**_TERM_BITS - 1), weights, np.searchsorted(keys >> _TERM_BITS, np.arange(len(texts) + 1))
+    terms = words.hashes() >> (64 - _TERM_BITS)
+    keys = owners(words.bounds).view(np.uint64) << _TERM_BITS | terms
+    order = keys.argsort()
+    runs = run_bounds(keys[order])
+    first = order[runs[:-1]]
+    return terms[first], np.diff(runs) * words.lengths[first], np.searchsorted(runs, words.bounds)
 
 
 def _bids(draws: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
     """Each term's bid for one sample, the lowest of which wins. Its upper half ranks, its lower half names the pick.
 
     The names are the paper's: ``r`` and ``c`` are Gamma(2, 1), ``beta`` is uniform, and ``t`` is the weight's level.
+    A gamma variate is the sum of two exponential ones, and the first one's share of it is uniform whatever the sum.
     """
-    more = scramble(draws)
-    r = -np.log(_uniform(draws, 0) * _uniform(draws, 1))
-    c = -np.log(_uniform(more, 0) * _uniform(more, 1))
-    beta = _uniform(draws, 2)
-    t = np.floor(log_weights / r + beta)
-    a = c * np.exp(r * (beta - t - 1))
-    return a.view(np.uint32).astype(np.uint64) << 32 | ((more >> 42) + t.astype(np.uint32))
-
-
-def _uniform(draws: np.ndarray, third: int) -> np.ndarray:
-    """A number strictly between 0 and 1, from a third of each draw's bits."""
-    bits = (draws >> 21 * third).astype(np.int32) & (2**21 - 1)
-    return (bits.astype(np.float32) + 0.5) * 2.0**-21
+    quarters = draws.view(np.uint16).reshape(-1, 4).T
+    exponentials = -np.log((quarters.astype(np.float32, order="C") + 0.5) * 2.0**-16)
+    r, c = exponentials[::2] + exponentials[1::2]
+    r_beta = exponentials[0]
+    t = np.floor((log_weights + r_beta) / r)
+    a = c * np.exp(r_beta - r * (t + 1))
+    pick = (quarters[0] ^ quarters[1]) + t.astype(np.int32)
+    return np.column_stack([pick, a.view(np.int32)]).view(np.int64)[:, 0]
