@@ -7,7 +7,7 @@ Callers put the block number in the column ``BLOCK``, from the order itself or w
 block numbers must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -39,9 +39,7 @@ def running_sum(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, running: str, overall: str
 ) -> DataFrame:
     """Add the sum of ``value`` up to and including each row as ``running``, and the group's sum as ``overall``."""
-    parts = _by_block(rows, keys, order, F.col(value), F.sum)
-    so_far = F.coalesce(F.col("_earlier") + F.col("_within"), "_within", "_earlier")
-    return parts.select(*rows.columns, so_far.alias(running), F.col("_overall").alias(overall))
+    return running_aggregates(rows, keys, order, sums={running: value}, maxima={}, totals={overall: value})
 
 
 def running_max(
@@ -51,24 +49,35 @@ def running_max(
 
     With a struct that starts with the order, this carries the latest value forward.
     """
-    parts = _by_block(rows, keys, order, value, F.max)
-    return parts.select(*rows.columns, F.greatest("_earlier", "_within").alias(running))
+    return running_aggregates(rows, keys, order, sums={}, maxima={running: value}, totals={})
 
 
-def _by_block(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, aggregate: Callable[..., Column]
+def running_aggregates(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    sums: Mapping[str, Column | str],
+    maxima: Mapping[str, Column | str],
+    totals: Mapping[str, Column | str],
 ) -> DataFrame:
-    """Add the aggregate within the row's block so far, over all earlier blocks, and over the whole group."""
+    """Add running ``sums``, running ``maxima`` and the group's ``totals`` under their names, all in one shuffle."""
     group = Window.partitionBy(*keys)
-    blocks = (
-        rows.groupBy(*keys, BLOCK)
-        .agg(aggregate(value).alias("_value"))
-        .select(
-            *keys,
-            BLOCK,
-            aggregate("_value").over(before_here(group.orderBy(BLOCK))).alias("_earlier"),
-            aggregate("_value").over(group).alias("_overall"),
-        )
+    earlier, within = before_here(group.orderBy(BLOCK)), up_to_here(Window.partitionBy(*keys, BLOCK).orderBy(*order))
+    before = {name: f"_before_{name}" for name in (*sums, *maxima)}
+    blocks = rows.groupBy(*keys, BLOCK).agg(
+        *[F.sum(F.sum(value)).over(earlier).alias(before[name]) for name, value in sums.items()],
+        *[F.max(F.max(value)).over(earlier).alias(before[name]) for name, value in maxima.items()],
+        *[F.sum(F.sum(value)).over(group).alias(name) for name, value in totals.items()],
+    )
+    in_block = rows.select(
+        "*",
+        *[F.sum(value).over(within).alias(name) for name, value in sums.items()],
+        *[F.max(value).over(within).alias(name) for name, value in maxima.items()],
+    )
+    return in_block.join(blocks, [*keys, BLOCK]).select(
+        *rows.columns,
+        *[F.coalesce(F.col(before[name]) + F.col(name), name, before[name]).alias(name) for name in sums],
+        *[F.greatest(before[name], name).alias(name) for name in maxima],
+        *totals,
     )
-    within = up_to_here(Window.partitionBy(*keys, BLOCK).orderBy(*order))
-    return rows.withColumn("_within", aggregate(value).over(within)).join(blocks, [*keys, BLOCK])
