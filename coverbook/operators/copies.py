@@ -32,8 +32,8 @@ def count_copies(rows: DataFrame, condition: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0))
 
 
-def write_out(rows: DataFrame) -> DataFrame:
-    """Every row as often as its ``copies`` say.
+def write_out(rows: DataFrame, number: str | None = None) -> DataFrame:
+    """Every row as often as its ``copies`` say. A column named by ``number`` counts each row's copies from zero.
 
     A few rows can stand for most of the result. So rows with many copies are cut into bundles, which all tasks share.
     """
@@ -43,7 +43,9 @@ def write_out(rows: DataFrame) -> DataFrame:
         .withColumn("_done", F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_PER_BUNDLE))))
         .repartition(shuffle_partitions(rows.sparkSession))
         .withColumn(COPIES, F.least(n - done, F.lit(_COPIES_PER_BUNDLE)))
-        .drop("_done")
     )
-    each_copy = F.explode(F.array_repeat(F.lit(True), n.cast("int")))
-    return rows.where(n <= _FEW_COPIES).unionByName(bundles).withColumn(COPIES, each_copy).drop(COPIES)
+    few = rows.where(n <= _FEW_COPIES).withColumn("_done", F.lit(0))
+    each_copy = F.posexplode(F.array_repeat(F.lit(True), n.cast("int"))).alias("_place", "_copy")
+    written = few.unionByName(bundles).select("*", each_copy)
+    numbered = written.withColumn(number, done + F.col("_place")) if number else written
+    return numbered.drop(COPIES, "_done", "_place", "_copy")

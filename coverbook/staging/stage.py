@@ -48,8 +48,7 @@ def match_policy_rows(claims: DataFrame, policies: DataFrame) -> DataFrame:
     matched with the nearest issue date on either side, and gives two rows at most however many its policy has. It
     meets a single row in the join, and finds its place among that row's dates by bisection.
     """
-    # Ruling out null ids in the join, not before it, lets a query that also lists the policies stage them only once.
-    matched = lookup(claims, _issue_dates(policies), ["policy_id"], nulls_match=True, provided=F.isnotnull("policy_id"))
+    matched = _with_issue_dates(claims, policies)
     dates, passed, later = F.col("_dates"), F.col("_passed"), F.col("_later")
     by_then = F.coalesce(F.get(dates, passed - 1)["rows_by_then"], F.lit(0))
     policy_rows = F.when(later, F.element_at(dates, -1)["rows_by_then"] - by_then).otherwise(by_then)
@@ -66,6 +65,15 @@ def match_policy_rows(claims: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
+def _with_issue_dates(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Add the ``_dates`` of each claim's policy. Claims without an id meet none, and are scattered over all tasks."""
+    no_id = F.isnull("policy_id")
+    scattered = claims.withColumn("_scatter", F.when(no_id, F.hash("loss_date", "paid_amount")))
+    dates = _issue_dates(policies).withColumn("_scatter", F.when(no_id, 0))
+    # Ruling out null ids in the join, not before it, lets a query that also lists the policies stage them only once.
+    return lookup(scattered, dates, ["policy_id", "_scatter"], nulls_match=True, provided=~no_id)
+
+
 def _issue_dates(policies: DataFrame) -> DataFrame:
     """Each policy's distinct issue dates in order, null first, with its number of rows up to each.
 

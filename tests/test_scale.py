@@ -74,6 +74,19 @@ def test_one_row_with_very_many_copies_is_written_out_by_all_tasks(spark):
     assert largest_task_share(rows) < 0.2
 
 
+def test_copies_are_numbered_across_bundles(spark):
+    counted = [("few", 3), ("many", 25_000), ("none", 0)]
+    rows = write_out(frame(spark, "name string, copies long", counted), "copy")
+    assert tuples(rows) == [(name, copy) for name, n in counted for copy in range(n)]
+
+
+def test_claims_without_a_policy_id_are_shared_among_tasks(spark, no_broadcast):
+    claims = [claim(f"C{number}", None, amount=number) for number in range(4000)]
+    counted = book_of(spark, [policy("P1"), policy(None)], claims=claims).counted_claims
+    assert tuples(counted.groupBy("dq_issue").sum("copies")) == [("unknown_policy_id", 4000)]
+    assert largest_task_share(counted) < 0.2
+
+
 def test_policy_ranking_scans_each_table_once_and_sorts_none(spark, data, no_broadcast):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(marts.top_loss_ratio(spark, data["sf0.001"]))
