@@ -44,8 +44,7 @@ def write_json_lines(rows: DataFrame, table: Table, folder: str) -> int:
     writer.json(path)
 
     # Spark calls these files .json, which in a delivery means an array.
-    for part in files.matching(rows.sparkSession, files.join(files.literally(path), "part-*.json")):
-        files.rename(rows.sparkSession, part, part.removesuffix(".json") + ".jsonl")
+    files.change_suffix(rows.sparkSession, path, ".json", ".jsonl")
     return written.get["rows"]
 
 

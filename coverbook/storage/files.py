@@ -48,6 +48,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def change_suffix(spark: SparkSession, folder: str, suffix: str, new_suffix: str) -> None:
+    """Give the files that Spark has just written into a folder the suffix of their real format."""
+    for part in matching(spark, join(literally(folder), f"part-*{suffix}")):
+        rename(spark, part, part.removesuffix(suffix) + new_suffix)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text in a new file, which appears whole or not at all."""
     unfinished = f"{path}.{uuid.uuid4().hex}"
