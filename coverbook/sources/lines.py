@@ -6,7 +6,7 @@ line ends: everything below a folder called ``file_name=NAME`` is, in the order
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -92,6 +92,13 @@ class TextFiles:
         return ordered.join(broadcast_if_few(splits), SPLIT).select("file_name", line_no, "line", *more)
 
 
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file of no bytes below the folder: Spark lists these, but no scan meets them."""
+    listing = spark.read.load(files.literally(folder), "binaryFile", recursiveFileLookup=True)
+    listed = TextFiles(listing.select(F.col("_metadata.file_path").alias("path")), folder)
+    return listed.names().subtract(listed.lines.select(listed.file_name()))
+
+
 def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coverbook import tables
 from coverbook.operators.joins import narrowed_to, without_nulls
-from coverbook.plans.load import report_load, take_in
+from coverbook.plans.load import check_empty_files, report_load, take_in
 from coverbook.sources.feeds import PAYMENT_FEED
 from coverbook.sources.lines import TextFiles, scan_text
 from coverbook.staging import stage
 from coverbook.staging.rules import flagged_rows
+from coverbook.storage.scratch import temporary_pins
 from coverbook.storage.warehouse import Warehouse
 from coverbook.streaming.runner import MAX_BATCH_BYTES, file_reader, start, start_stateful
 
@@ -28,13 +29,19 @@ def load_payment_files(
     """Append each payment CSV file that lands in a folder to the raw table once, stamped with the ``clock``.
 
     Files must be moved into the folder whole. A faulty one is entered in ``loaded_files`` and doesn't stop the stream.
+    No batch shows a file of no bytes, so those are looked for whenever the stream lists the folder anyway: as it
+    starts, and with every batch if it keeps running.
     """
 
     def store(lines: DataFrame, tag: str) -> None:
         intake = take_in(warehouse, PAYMENT_FEED, TextFiles(lines, landing), clock(), tag)
         report_load(PAYMENT_FEED, intake, warehouse.append(tables.RAW_PAYMENTS_WITH_FILE, intake.rows, tag))
+        if interval:
+            check_empty_files(warehouse, PAYMENT_FEED, str(landing), clock())
 
     arriving = scan_text(file_reader(warehouse.spark, max_batch_bytes), str(landing))
+    with temporary_pins(warehouse.spark):
+        check_empty_files(warehouse, PAYMENT_FEED, str(landing), clock())
     return start(arriving, warehouse, tables.RAW_PAYMENTS.name, store, interval)
 
 

@@ -175,6 +175,17 @@ def test_old_csv_files_are_loaded_once_in_bounded_batches(warehouse, tmp_path):
     assert len(warehouse.tags(tables.RAW_PAYMENTS)) == 3
 
 
+def test_a_file_of_no_bytes_is_rejected_once(warehouse, tmp_path):
+    landing = write_files(tmp_path / "landing", {"cut off.csv": "", "sound.csv": "policy_id\nP1"})
+    intake.load_payment_files(landing, warehouse).awaitTermination()
+    running = intake.load_payment_files(landing, warehouse, interval="100 milliseconds")
+    write_files(tmp_path / "landing", {"later.csv": ""})
+    running.processAllAvailable()
+    running.stop()
+    verdicts = tuples(warehouse.read(tables.LOADED_FILES), "file_name", "n_records", "fault")
+    assert verdicts == [("cut off.csv", 0, "bad_header"), ("later.csv", 0, "bad_header"), ("sound.csv", 1, None)]
+
+
 def test_new_claims_read_only_the_premiums_of_their_own_days(spark, warehouse):
     days = ["1999-12-01", "2020-01-01", "2023-12-31", "2024-01-01", "2024-03-01", "2024-03-02"]
     claims = [claim("C1", "P1", "2024-03-01"), claim("C2", "P1", "2000-01-01")]
