@@ -7,6 +7,9 @@ import numpy as np
 
 from coverbook.llm.arrays import sigmoid
 
+Example = tuple[np.ndarray, np.ndarray]
+"""The numbers of an example's distinct features, and their values."""
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -23,19 +26,16 @@ class Ftrl:
     dropout: float = 0.15
     epochs: int = 8
 
-    def fit(self, examples: Sequence[np.ndarray], labels: Sequence[int], values: np.ndarray, seed: int) -> np.ndarray:
-        """One weight per feature, followed by the intercept.
-
-        An example lists its distinct features, and feature ``i`` is worth ``values[i]``.
-        """
-        intercept, values = len(values), np.append(values, 1.0)
-        pulls, squares = np.zeros(len(values)), np.zeros(len(values))
+    def fit(self, examples: Sequence[Example], labels: Sequence[int], size: int, seed: int) -> np.ndarray:
+        """One weight for each of ``size`` features, followed by the intercept."""
+        pulls, squares = np.zeros(size + 1), np.zeros(size + 1)
         random = np.random.default_rng(seed)
         for _ in range(self.epochs):
             for index in random.permutation(len(examples)):
-                shown = random.random(len(examples[index])) >= self.dropout
-                features = np.append(examples[index][shown], intercept)
-                x, z, n = values[features], pulls[features], squares[features]
+                present, values = examples[index]
+                shown = random.random(len(present)) >= self.dropout
+                features, x = np.append(present[shown], size), np.append(values[shown], 1.0)
+                z, n = pulls[features], squares[features]
                 weights = self._weights(z, n)
                 gradient = (sigmoid(np.sum(weights * x)) - labels[index]) * x
                 squares[features] = grown = n + gradient**2

@@ -1,8 +1,8 @@
 """Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams.
 
 A feature counts once however often it occurs, and only ever against a text, so no amount of harmless prose dilutes a
-few abusive words. Features keep their whole 64-bit hash: L1 leaves few weights, and a long clean text can't hit one
-by collision.
+few abusive words. A feature that clean prose has too counts for less the longer the text is, since a long text meets
+it by chance. Features keep their whole 64-bit hash: L1 leaves few weights, and no text hits one by collision.
 """
 
 from dataclasses import dataclass
@@ -33,11 +33,33 @@ _NEGLIGIBLE_RATIO = 0.5
 _MIN_EVIDENCE = 5.0
 
 
+@dataclass(frozen=True)
+class Signs:
+    """The features that lean to toxic texts, by their sorted ``hashes``.
+
+    In as many texts as were fitted on, each occurs ``by_chance`` so often per character of a text's length, and
+    ``in_excess`` so much more often if the texts are toxic.
+    """
+
+    hashes: np.ndarray
+    by_chance: np.ndarray
+    in_excess: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> "Signs":
+        """The signs that a mask chooses."""
+        return Signs(self.hashes[chosen], self.by_chance[chosen], self.in_excess[chosen])
+
+    def values(self, places: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """The log-count ratios (Wang and Manning, 2012) of the signs at these places, in texts of these lengths."""
+        expected = self.by_chance[places] * lengths + _PRIOR_OCCURRENCES
+        return np.maximum(np.log1p(self.in_excess[places] / expected) - _NEGLIGIBLE_RATIO, 0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the features that kept a weight, and their weights."""
+    """The signs that kept a weight, and their weights."""
 
-    features: np.ndarray
+    signs: Signs
     weights: np.ndarray
     intercept: float
 
@@ -49,11 +71,13 @@ class ToxicityModel:
         hashes, owner = _features(texts)
         # Nearly all features have no weight, and a table of the weighted ones' last bits rules most of them out.
         possible = np.zeros(2**16, bool)
-        possible[self.features.astype(np.uint16)] = True
+        possible[self.signs.hashes.astype(np.uint16)] = True
         candidates = np.flatnonzero(possible.take(hashes.astype(np.uint16)))
-        found, places = _look_up(self.features, hashes[candidates])
+        found, places = _look_up(self.signs.hashes, hashes[candidates])
         hits, _ = tally(owner[candidates[found]] << 32 | places)
-        return sigmoid(self.intercept + np.bincount(hits >> 32, self.weights[hits & 0xFFFFFFFF], len(texts)))
+        text_of, places = hits >> 32, hits & 0xFFFFFFFF
+        values = self.signs.values(places, np.array([len(text) for text in texts])[text_of])
+        return sigmoid(self.intercept + np.bincount(text_of, self.weights[places] * values, len(texts)))
 
 
 def fit_toxicity(
@@ -113,12 +137,12 @@ def _look_up(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _fit(texts: list[str], labels: list[bool], learner: Ftrl, seed: int) -> ToxicityModel:
-    vocabulary = _shared_features(texts)
-    examples = [_look_up(vocabulary, _distinct(text))[1].astype(np.int32) for text in texts]
-    values = _telling_power(examples, labels, len(vocabulary))
-    fitted = learner.fit([features[values[features] > 0] for features in examples], labels, values, seed)
-    kept = np.flatnonzero(fitted[:-1] > 0)
-    return ToxicityModel(vocabulary[kept], fitted[kept] * values[kept], intercept=float(fitted[-1]))
+    signs = _signs(texts, labels)
+    found = (_look_up(signs.hashes, _distinct(text))[1] for text in texts)
+    examples = [(places, signs.values(places, len(text))) for places, text in zip(found, texts)]
+    fitted = learner.fit(examples, labels, len(signs.hashes), seed)
+    kept = fitted[:-1] > 0
+    return ToxicityModel(signs.only(kept), fitted[:-1][kept], intercept=float(fitted[-1]))
 
 
 def _distinct(text: str) -> np.ndarray:
@@ -142,13 +166,14 @@ def _repeated(texts: list[str], upper_half: int) -> np.ndarray:
     return hashes[1:][second]
 
 
-def _telling_power(examples: list[np.ndarray], labels: list[bool], size: int) -> np.ndarray:
-    """Each feature's log-count ratio (Wang and Manning, 2012), or zero unless it clearly leans to the toxic texts."""
-    counts = np.zeros((2, size))
-    for features, label in zip(examples, labels):
-        counts[int(label), features] += 1
+def _signs(texts: list[str], labels: list[bool]) -> Signs:
+    """The shared features whose counts clearly lean to the toxic texts."""
+    hashes = _shared_features(texts)
+    counts = np.zeros((2, len(hashes)))
+    for text, label in zip(texts, labels):
+        counts[int(label), _look_up(hashes, _distinct(text))[1]] += 1
     totals = counts.sum(axis=1, keepdims=True) + 1
-    scaled = counts * totals.sum() / totals
-    clean, toxic = np.log(scaled + _PRIOR_OCCURRENCES)
+    clean, toxic = scaled = counts * totals.sum() / totals
     evidence = np.sum(counts * np.log(np.maximum(scaled, 1) / counts.sum(axis=0)), axis=0)
-    return np.maximum(toxic - clean - _NEGLIGIBLE_RATIO, 0) * (evidence >= _MIN_EVIDENCE)
+    mean_length = max(sum(map(len, texts)), 1) / max(len(texts), 1)
+    return Signs(hashes, clean / mean_length, toxic - clean).only((toxic > clean) & (evidence >= _MIN_EVIDENCE))

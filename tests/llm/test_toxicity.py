@@ -43,6 +43,16 @@ def test_words_and_skip_grams_are_found_anywhere_in_a_text(spark, model):
     assert "Exchange" not in planned(scored)
 
 
+def test_a_word_that_clean_prose_has_too_condemns_a_short_text_but_not_a_long_one(spark):
+    random = Random(7)
+    remarks = ["mudlark"] * 100 + ["grobnik"] * 100 + ["mudlark"] * 8 + [""] * 400
+    docs = documents(spark, [(doc_id, f"{prose(random, 40)} {remark}") for doc_id, remark in enumerate(remarks)])
+    fitted = fit_toxicity(docs, marks(spark, [(doc_id, int(doc_id < 200)) for doc_id in range(len(remarks))]))
+    texts = [f"{prose(random, words)} {remark}" for remark in ("mudlark", "grobnik") for words in (20, 50_000)]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), fitted)
+    assert [predicted for _, predicted in tuples(scored, "doc_id", "predicted")] == [1, 0, 1, 1]
+
+
 def test_few_weights_survive(model):
     assert len(INSULTS) < len(model.weights) < 100
 
@@ -66,7 +76,7 @@ def test_without_examples_every_score_is_a_half(spark):
 def test_one_step_of_the_learner_by_hand():
     # The gradients are -0.5 times the values. Only the second is beyond L1.
     learner = Ftrl(alpha=2, beta=1, l1=1, l2=0.5, dropout=0, epochs=1)
-    weights = learner.fit([np.array([0, 1])], [1], np.array([1.0, 6.0, 9.0]), 0)
+    weights = learner.fit([(np.array([0, 1]), np.array([1.0, 6.0]))], [1], 3, 0)
     assert weights.tolist() == pytest.approx([0, (3 - 1) / ((1 + math.sqrt(9)) / 2 + 0.5), 0, 0])
 
 
