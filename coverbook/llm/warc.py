@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from coverbook.llm.frames import attach, or_empty
 from coverbook.llm.warc_records import END_OF_HEADERS, Record, compress_record, read_records, sha1_base32, whole_number
+from coverbook.storage import files
 from coverbook.storage.scratch import pin, temporary_pins
 
 ARCHIVE_BYTES = 2**26
@@ -54,7 +55,8 @@ def write_archives(
     and the others revisit it. Repeats of that row are responses too, and a null id ranks below all others. White space
     and control characters in a ``url`` are percent-encoded. Other columns aren't read.
 
-    The archives go through Spark's own writer, so failed tasks leave nothing behind. They keep its file names.
+    The archives go through Spark's own writer, so failed tasks leave nothing behind. They get the suffix
+    ``.warc.gz`` once all are complete.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("payload"))
     digest = F.unhex(F.sha2("payload", 256))
@@ -76,6 +78,7 @@ def write_archives(
             last_byte = F.substring("member", -1, 1)
             for (ending,) in giants.select(last_byte).distinct().collect():
                 _write_members(giants.where(last_byte == ending), folder, ending[0], "append", 1)
+    files.change_suffix(pages.sparkSession, folder, ".txt", ".warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:

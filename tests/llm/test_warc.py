@@ -62,7 +62,7 @@ def test_round_trip_with_revisits(spark, tmp_path, streamed):
     assert {row["fault"] for row in records(found)} == {None}
     assert tuples(found.where("page_id = 5"), "url") == [("http://example.com/ü%20b%0D%0APage-ID:%209",)]
 
-    written = [member for path in folder.glob("part-*") for member in members(path.read_bytes())]
+    written = [member for path in folder.glob("part-*.warc.gz") for member in members(path.read_bytes())]
     assert len(written) == len(PAGES) and all(member.startswith(b"WARC/1.1\r\n") for member in written)
 
 
@@ -77,7 +77,7 @@ def test_small_payloads_can_be_exempt_and_archives_are_bounded(spark, tmp_path):
 def test_a_giant_record_is_a_plain_gzip_member_too(spark, tmp_path):
     rows = pages(spark, [(1, "u", "ab" * 2**23), (2, "u", "small"), (3, "u", "cd" * 2**23)])
     write_archives(rows.coalesce(1), str(tmp_path / "crawl"), CAPTURED)
-    assert sum(len(members(path.read_bytes())) for path in tmp_path.glob("crawl/part-*")) == 3
+    assert sum(len(members(path.read_bytes())) for path in tmp_path.glob("crawl/part-*.warc.gz")) == 3
     found = read_archives(spark, str(tmp_path / "crawl"))
     assert tuples(found, "page_id", "payload_bytes", "fault") == [(1, 2**24, None), (2, 5, None), (3, 2**24, None)]
 
