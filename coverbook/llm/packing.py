@@ -5,8 +5,9 @@ at the window's end; its remainder opens the next window, as that window's seed.
 last of each shard. The texts are shuffled once, to their shards, and tokenized there.
 """
 
+import operator
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,9 @@ from coverbook.llm.batches import strings
 from coverbook.llm.bm25 import DOCUMENT_OVERHEAD, CorpusStatistics, ShardIndex, corpus_statistics
 from coverbook.llm.frames import text_digest
 from coverbook.llm.tokens import Encoder
+from coverbook.operators.copies import COPIES, write_out
+from coverbook.operators.joins import union_all
+from coverbook.operators.salting import hot_among
 
 SEQUENCE_TOKENS = 1024
 
@@ -60,8 +64,9 @@ def pack_documents(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(shards, cores), shards // _SHARDS_PER_TASK)
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text", text_digest().alias("digest"))
-    position = statistics.position("text", Draws(0, "doc_id", "digest").uniform("shard"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = _with_repeats_numbered(texts).withColumn("digest", text_digest())
+    position = statistics.position("text", Draws(0, "doc_id", "digest", "repeat").uniform("shard"))
     sharded = (
         rows.withColumn("shard", F.floor(position / shard_chars))
         .repartitionById(tasks, (F.col("shard") * tasks / shards).cast("int"))
@@ -87,8 +92,16 @@ def padded_sequences(pieces: DataFrame, pad_id: int = 0, sequence_tokens: int =
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
 
 
+def _with_repeats_numbered(rows: DataFrame) -> DataFrame:
+    """Add ``repeat``, which tells apart the equal rows of a very frequent id, so that they draw different shards."""
+    hot = hot_among(rows.groupBy("doc_id").count(), "doc_id", F.col("count"))
+    is_hot = reduce(operator.or_, map(F.col("doc_id").eqNullSafe, hot), F.lit(False))
+    counted = rows.where(is_hot).groupBy("doc_id", "text").agg(F.count("*").alias(COPIES))
+    return union_all([rows.where(~is_hot), write_out(counted, "repeat")])
+
+
 def _shards(batches: Iterator[pa.RecordBatch], max_size: int) -> Iterator[tuple[int, list[int | None], list[str]]]:
-    """Each shard's ids and texts. Repeats of one row all draw the same shard, so an overfull shard comes in parts."""
+    """Each shard's ids and texts. A shard that long texts or repeated rows have overfilled comes in parts."""
     current, doc_ids, texts, size = None, [], [], 0
     for batch in batches:
         for shard, doc_id, text in zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), strings(batch["text"])):

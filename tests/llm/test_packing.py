@@ -130,3 +130,12 @@ def test_query_checksums_the_ids_of_its_pieces(spark, data, tokenizer):
 def test_no_documents_and_no_words(spark, rows):
     pieces = pack_documents(documents(spark, rows), queries.default_tokenizer())
     assert tuples(pieces, "doc_id", "offset", "ids") == [(row[0], row[0] - 1, bytes(4)) for row in rows]
+
+
+def test_the_repeats_of_one_row_are_spread_over_the_shards(spark):
+    docs = documents(spark, [(None, "the same row")] * 60_000 + [(None, "another text"), (1, "the same row")])
+    pieces = records(pack_documents(docs, queries.default_tokenizer(), shard_chars=2**20).drop("ids"))
+    assert sum(piece["start"] == 0 for piece in pieces) == 60_002
+    assert sum(piece["length"] for piece in pieces) == 60_001 * 4 + 3
+    shards = np.bincount([piece["sequence_id"] >> 32 for piece in pieces])
+    assert shards.max() < 0.1 * len(pieces)
