@@ -1,116 +1,180 @@
-"""A sharded BM25 index: corpus-wide statistics, the shard of each document, and one shard's inverted index.
+"""Exact BM25 search of a whole corpus, for many of its own texts at a time.
 
-A document's *anchor* is its word with the lowest hash. Two documents have the same anchor with a probability equal to
-the Jaccard similarity of their words, so shards that follow the anchors keep related documents together.
+The seeds' terms are inverted and sent to every task, which scores its share of the texts against them. The tasks' best
+are then merged. Every seed meets every candidate with all of its terms, so the work grows with their product.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from coverbook.llm.arrays import bounds_of, owners, ranges, reduce_lists, run_bounds, tally
-from coverbook.llm.batches import chunks, map_texts, strings
-from coverbook.llm.expressions import let
+from coverbook.llm.arrays import bounds_of, owners, ranges, run_bounds, tally
+from coverbook.llm.batches import chunks
 from coverbook.llm.words import Words
+from coverbook.operators.copies import COPIES
+from coverbook.storage.scratch import pin
 
 K1, B = 1.2, 0.75
 
-QUERY_TERMS = 32
-"""A document searches with this many of its heaviest terms. If they find nothing unused, it searches with all."""
+Ranking = tuple[np.ndarray, np.ndarray]
+"""The numbers of texts and their scores, best first."""
 
-DOCUMENT_OVERHEAD = 512
-"""A document takes up its characters and this many more in a shard, which bounds the number of documents there."""
+# Weights are whole multiples of this, so that their sum is the same in whatever order they are added.
+_WEIGHT_STEP = 2.0**-32
+# A term that this share of the seeds has is scored faster by a matrix product than through its postings.
+_COMMON_SHARE = 1 / 12
+_BLOCK_CELLS = 2**21
+_SEEDS_PER_ROW = 64
+_LAST_NUMBER = 2**32 - 1
 
-_BUCKET_BITS = 18
-_DOCUMENT_BITS = 24
 
+def term_counts(texts: list[str]) -> dict[str, pa.Array]:
+    """Each text's number of ``words``, its distinct hashed ``terms``, and their ``counts``."""
+    split = (np.split(words.hashes().view(np.int64), words.bounds[1:-1]) for words in map(Words, chunks(texts)))
+    terms, counts = zip(*(tally(hashes) for part in split for hashes in part))
+    return {
+        "words": pa.array([own.sum() for own in counts], pa.int64()),
+        "terms": pa.array([own.tobytes() for own in terms], pa.binary()),
+        "counts": pa.array([own.astype(np.int32).tobytes() for own in counts], pa.binary()),
+    }
 
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """Per bucket of words: the inverse document frequency, and where the documents anchored there lie in the corpus."""
 
-    idf: np.ndarray
-    mean_words: float
-    anchor_bounds: np.ndarray
+class CorpusIndex:
+    """Stored distinct texts, each with a ``key``, its ``copies`` and its ``term_counts``.
 
-    def position(self, text: Column | str, draw: Column) -> Column:
-        """The document's place in a corpus ordered by anchor. The uniform ``draw`` spreads those with the same one."""
-        bounds = self.anchor_bounds
+    A text's number is the position of its key in ``keys``. Every copy counts as a document in the statistics.
+    """
 
-        def stretches(texts: list[str]) -> list[list[int]]:
-            words = Words(texts)
-            return bounds[_anchors(words, words.buckets(_BUCKET_BITS))[:, None] + [0, 1]].tolist()
+    def __init__(self, texts: DataFrame, keys: np.ndarray):
+        self._texts, self._keys = texts, keys
+        documents, words = texts.agg(F.sum(COPIES), F.sum(F.col(COPIES) * F.col("words"))).first()
+        self._documents, self._mean_words = documents, (words or 1) / (documents or 1)
+        held = texts.select("terms", COPIES).mapInArrow(_frequencies, "term long, df long")
+        # A term of a single document leads to no other.
+        self._frequencies = pin(held.groupBy("term").agg(F.sum("df").alias("df")).where("df > 1"))
 
-        return let(map_texts(text, stretches, "array<long>"), lambda ends: ends[0] + draw * (ends[1] - ends[0]))
-
-
-def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
-    """Count over all whole texts. Each task sends one table of fixed size, and their sum is all that is collected."""
-    counts = docs.select("text").mapInArrow(_count, "bucket int, df long, documents long, words long, size long")
-    summed = counts.groupBy("bucket").sum("df", "documents", "words", "size").toArrow()
-    table = np.zeros((4, 2**_BUCKET_BITS), np.int64)
-    table[:, summed["bucket"].to_numpy()] = [column.to_numpy() for column in summed.columns[1:]]
-    df, documents, words, sizes = table[0], table[1].sum(), table[2].sum(), table[3]
-    idf = np.log1p((documents - df + 0.5) / (df + 0.5))
-    return CorpusStatistics(idf.astype(np.float32), max(words, 1) / max(documents, 1), bounds_of(sizes))
+    def search(self, seeds: np.ndarray, candidates: np.ndarray, depth: int) -> dict[int, Ranking]:
+        """Each seed's best ``depth`` candidates, or fewer if no more share a term with it.
 
+        Scores have single precision, and equal ones go to the lowest number.
+        """
+        context = self._texts.sparkSession.sparkContext
+        candidates = candidates[self._keys[candidates].argsort()]
+        shared = context.broadcast((self._queries(seeds), self._keys[candidates], candidates))
+
+        def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            queries, keys, numbers = shared.value
+            best = _best(queries.hits(batches, keys, numbers), queries.size, depth)
+            for first in range(0, queries.size, _SEEDS_PER_ROW):
+                yield pa.record_batch({"first": [first], "hits": [best[first : first + _SEEDS_PER_ROW].tobytes()]})
+
+        def merge(rows: pa.Table) -> pa.Table:
+            parts = [np.frombuffer(hits.as_buffer(), np.int64).reshape(-1, depth) for hits in rows["hits"]]
+            return pa.table({"first": rows["first"][:1], "hits": [_best(parts, len(parts[0]), depth).tobytes()]})
+
+        texts = self._texts.select("key", "words", "terms", "counts").coalesce(context.defaultParallelism)
+        ranked = texts.mapInArrow(rank, "first long, hits binary")
+        merged = ranked.groupBy("first").applyInArrow(merge, ranked.schema).toArrow().sort_by("first")
+        shared.destroy()
+        hits = np.sort(_unpacked(merged["hits"], np.int64)[0].reshape(-1, depth))[:, ::-1]
+        numbers, scores = ~hits & _LAST_NUMBER, (hits >> 32).astype(np.int32).view(np.float32)
+        found = np.count_nonzero(scores, axis=1)
+        return {seed: (numbers[n, : found[n]], scores[n, : found[n]]) for n, seed in enumerate(seeds.tolist())}
+
+    def _queries(self, seeds: np.ndarray) -> "_Queries":
+        spark = self._texts.sparkSession
+        asked = spark.createDataFrame(pa.table({"key": self._keys[seeds], "place": np.arange(len(seeds))}))
+        own = self._texts.join(F.broadcast(asked), "key").select("place", "terms").toArrow().sort_by("place")
+        terms, bounds = _unpacked(own["terms"], np.int64)
+        wanted = spark.createDataFrame(pa.table({"terms": [tally(terms.copy())[0]]}), "terms array<long>")
+        known = self._frequencies.join(F.broadcast(wanted.select(F.explode("terms").alias("term"))), "term")
+        vocabulary, df = (column.to_numpy() for column in known.toArrow().sort_by("term").columns)
+        kept, places = _find(terms, vocabulary)
+        idf = np.log1p((self._documents - df + 0.5) / (df + 0.5))
+        return _Queries(len(seeds), vocabulary, idf, np.sort(places << 32 | owners(bounds)[kept]), self._mean_words)
+
+
+class _Queries:
+    """The inverted index of ``size`` seeds. A posting is a term's place in the vocabulary above a seed's place."""
+
+    def __init__(self, size: int, vocabulary: np.ndarray, idf: np.ndarray, postings: np.ndarray, mean_words: float):
+        self.size, self._vocabulary, self._idf, self._mean_words = size, vocabulary, idf, mean_words
+        self._seeds = (postings & _LAST_NUMBER).astype(np.int32)
+        lists = run_bounds(postings >> 32)
+        self._starts, self._sizes = lists[:-1], np.diff(lists)
+        commonest = np.argsort(-self._sizes)[: _BLOCK_CELLS // size]
+        self._common = commonest[self._sizes[commonest] > _COMMON_SHARE * size]
 
-class ShardIndex:
-    """The inverted index of one shard's texts, which are known by their positions."""
+    def hits(self, batches: Iterator[pa.RecordBatch], keys: np.ndarray, numbers: np.ndarray) -> Iterator[np.ndarray]:
+        """Tables of seeds by those texts whose key is among ``keys``.
 
-    def __init__(self, texts: list[str], statistics: CorpusStatistics):
-        parts = [(words.hashes(), np.diff(words.bounds)) for words in map(Words, chunks(texts))]
-        hashes, lengths = map(np.concatenate, zip(*parts))
-        # A posting is a word's hash with the document's number in place of its last bits.
-        numbers = owners(bounds_of(lengths)).view(np.uint64)
-        postings, counts = tally(hashes >> _DOCUMENT_BITS << _DOCUMENT_BITS | numbers)
-        lists = run_bounds(postings >> _DOCUMENT_BITS)
-        self._starts, self._sizes = lists[:-1], np.diff(lists)
-        self._documents = (postings & (2**_DOCUMENT_BITS - 1)).view(np.int64)
-        saturation = K1 * (1 - B + B * lengths / statistics.mean_words)
-        idf = statistics.idf[(postings >> (64 - _BUCKET_BITS)).view(np.int64)]
-        self._weights = idf * counts * (K1 + 1) / (counts + saturation[self._documents])
-
-        # A document's query needs only the terms that some other document has too.
-        terms = owners(lists)
-        shared = np.flatnonzero(self._sizes[terms] > 1)
-        by_document = np.sort(self._documents[shared] << 32 | shared) & 0xFFFFFFFF
-        self._terms, self._term_weights = terms[by_document], self._weights[by_document]
-        self._term_bounds = bounds_of(np.bincount(self._documents[shared], minlength=len(texts)))
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[tuple[int, float]]:
-        """The unused documents that share a term with the seed, best first, with their scores.
-
-        The caller marks each one as used before it asks for the next.
+        A hit is a score's bits above the text's inverted number, so the greater hit is the better one.
         """
-        own = slice(self._term_bounds[seed], self._term_bounds[seed + 1])
-        queries = [self._terms[own]]
-        if len(queries[0]) > QUERY_TERMS:
-            queries.insert(0, queries[0][np.argpartition(self._term_weights[own], -QUERY_TERMS)[-QUERY_TERMS:]])
-        for terms in queries:
-            postings = ranges(self._starts[terms], self._sizes[terms])
-            scores = np.bincount(self._documents[postings], self._weights[postings], len(unused)) * unused
-            while score := scores[best := scores.argmax()]:
-                yield int(best), float(score)
-                scores[best] = 0
-
-
-def _anchors(words: Words, buckets: np.ndarray) -> np.ndarray:
-    return reduce_lists(np.minimum, buckets, words.bounds)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = np.zeros((4, 2**_BUCKET_BITS), np.int64)
-    for texts in chunks(text for batch in batches for text in strings(batch["text"])):
-        words = Words(texts)
-        buckets = words.buckets(_BUCKET_BITS)
-        present, _ = tally((owners(words.bounds) << _BUCKET_BITS | buckets).astype(np.uint32))
-        np.add.at(table[0], present & (2**_BUCKET_BITS - 1), 1)
-        anchors, sizes = _anchors(words, buckets), [len(text) + DOCUMENT_OVERHEAD for text in texts]
-        for totals, amounts in zip(table[1:], (1, np.diff(words.bounds), sizes)):
-            np.add.at(totals, anchors, amounts)
-    used = np.flatnonzero(table.any(axis=0))
-    yield pa.record_batch([used.astype(np.int32), *table[:, used]], ["bucket", "df", "documents", "words", "size"])
+        common, sizes = self._common, self._sizes[self._common]
+        holders = np.zeros((len(common), self.size))
+        holders[owners(bounds_of(sizes)), self._seeds[ranges(self._starts[common], sizes)]] = 1
+        columns = np.full(len(self._vocabulary), -1, np.int32)
+        columns[common] = np.arange(len(common))
+        step = _BLOCK_CELLS // max(holders.shape) + 1
+        for batch in batches:
+            rows, places = _find(batch["key"].to_numpy(), keys)
+            for first in range(0, len(rows), step):
+                block = slice(first, first + step)
+                scores = self._scores(batch.take(rows[block]), columns, holders)
+                hits = scores.astype(np.float32).view(np.int32).astype(np.int64)
+                hits <<= 32
+                hits |= _LAST_NUMBER - numbers[places[block], None]
+                yield hits.T
+
+    def _scores(self, texts: pa.RecordBatch, columns: np.ndarray, holders: np.ndarray) -> np.ndarray:
+        hashes, bounds = _unpacked(texts["terms"], np.int64)
+        kept, terms = _find(hashes, self._vocabulary)
+        rows, counts = owners(bounds)[kept], _unpacked(texts["counts"], np.int32)[0][kept]
+        saturation = K1 * (1 - B + B * texts["words"].to_numpy() / self._mean_words)
+        weights = self._idf[terms] * counts * (K1 + 1) / (counts + saturation[rows])
+        weights = np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP
+
+        common = columns[terms] >= 0
+        table = np.zeros((len(texts), len(holders)))
+        table[rows[common], columns[terms[common]]] = weights[common]
+        scores = table @ holders
+        ends = np.searchsorted(rows[~common], np.arange(len(texts) + 1)).tolist()
+        starts, sizes, weights = self._starts[terms[~common]], self._sizes[terms[~common]], weights[~common]
+        for row, own in zip(scores, map(slice, ends, ends[1:])):
+            row += np.bincount(self._seeds[ranges(starts[own], sizes[own])], weights[own].repeat(sizes[own]), self.size)
+        return scores
+
+
+def _best(tables: Iterable[np.ndarray], seeds: int, depth: int) -> np.ndarray:
+    """Each seed's ``depth`` greatest hits in no order, filled up with zeros."""
+    best = np.zeros((seeds, depth), np.int64)
+    for hits in tables:
+        both = np.empty((seeds, depth + hits.shape[1]), np.int64)
+        np.concatenate([best, hits], axis=1, out=both).partition(-depth)
+        best = both[:, -depth:]
+    return best
+
+
+def _find(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the values that are among the ordered ones, and their places there."""
+    places = np.searchsorted(ordered, values)
+    inside = np.flatnonzero(places < len(ordered))
+    found = inside[ordered[places[inside]] == values[inside]]
+    return found, places[found]
+
+
+def _unpacked(lists: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of a binary column end to end, and their bounds."""
+    parts = lists.to_pylist()
+    return np.frombuffer(b"".join(parts), dtype), bounds_of(list(map(len, parts))) // np.dtype(dtype).itemsize
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms, bounds = _unpacked(batch["terms"], np.int64)
+        held = pa.table({"term": terms, "df": batch[COPIES].to_numpy().repeat(np.diff(bounds))})
+        summed = held.group_by("term", use_threads=False).aggregate([("df", "sum")])
+        yield from summed.select(["term", "df_sum"]).rename_columns(["term", "df"]).to_batches()

@@ -1,42 +1,53 @@
 """Packing documents into training sequences so that related ones share a window.
 
-A seed document opens a window, and its best unused BM25 neighbours fill the rest. The neighbour that overflows is cut
-at the window's end; its remainder opens the next window, as that window's seed. So every window is full except the
-last of each shard. The texts are shuffled once, to their shards, and tokenized there.
+A seed document opens a window, and its best unused BM25 neighbours in the whole corpus fill the rest. The neighbour
+that overflows is cut at the window's end, and its remainder is a later seed. So every window but the last is full.
+
+Tasks tokenize and score the texts. Which of them are still unused is decided in one place, the calling process, which
+therefore holds a few numbers for every row.
 """
 
-import operator
+from collections import deque
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from coverbook.functions.draws import Draws
 from coverbook.llm.arrays import bounds_of
-from coverbook.llm.batches import strings
-from coverbook.llm.bm25 import DOCUMENT_OVERHEAD, CorpusStatistics, ShardIndex, corpus_statistics
-from coverbook.llm.frames import text_digest
+from coverbook.llm.batches import chunks, strings
+from coverbook.llm.bm25 import CorpusIndex, Ranking, term_counts
+from coverbook.llm.frames import or_empty, text_digest
 from coverbook.llm.tokens import Encoder
-from coverbook.operators.copies import COPIES, write_out
-from coverbook.operators.joins import union_all
-from coverbook.operators.salting import hot_among
+from coverbook.operators.copies import COPIES
+from coverbook.storage.scratch import pin
 
 SEQUENCE_TOKENS = 1024
 
 SHARD_CHARS = 2**22
-"""A larger shard offers each seed more neighbours, and needs about twenty bytes of memory per character."""
+"""So much text is tokenized at once, and shares the upper half of a ``sequence_id``. It doesn't bound the search."""
+
+DOCUMENT_OVERHEAD = 512
+"""A document takes up its characters and this many more in a shard, which bounds the number of documents there."""
 
-_SHARDS_PER_TASK = 16
+SEARCH_SEEDS, SEARCH_HITS = 2**12, 2**21
+"""The size of one search. A seed whose hits have been taken by others searches again, so no neighbour is lost."""
+
+# Remainders that still wait when all documents are used get no neighbours, so few may wait at a time.
+_TEXTS_PER_SEED = 32
+_COPIES_PER_BUNDLE = 128
 _ID = np.dtype("<u4")
 
-_PIECES = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "seed_id")]
-    + [("bm25", pa.float64()), ("ids", pa.binary())]
+_TEXTS = pa.schema(
+    [("doc_ids", pa.list_(pa.int64()))]
+    + [(name, pa.int64()) for name in (COPIES, "digest", "chars", "tokens", "words")]
+    + [(name, pa.binary()) for name in ("terms", "counts", "ids")]
 )
 
 
@@ -51,37 +62,31 @@ def pack_documents(
 
     A piece has its ``doc_id``, its ``start`` among the document's ``doc_tokens``, its ``length``, its ``offset`` in the
     sequence ``sequence_id``, and its ``ids`` as little-endian unsigned 32-bit integers. If the document was retrieved,
-    ``seed_id`` names the document that found it and ``bm25`` is its score.
+    ``seed_id`` names the document that found it and ``bm25`` is its score for all of that seed's words.
 
     A null text is empty, and so only the end id. A repeated row is packed each time, a null id stays null, and equal
-    scores go to the lowest id. Other columns aren't read. The result doesn't depend on the input's partitioning.
+    scores go to the text with the lowest id. Other columns aren't read. The result doesn't depend on the input's
+    partitioning. The search is exact, so its cost grows with the square of the number of distinct texts.
     """
     if min(sequence_tokens, shard_chars) < 1:
         raise ValueError("sequences and shards must have a positive size")
-    tokenizer = Path(tokenizer_file).read_text("utf-8")
-    statistics = corpus_statistics(docs)
-    shards = int(statistics.anchor_bounds[-1]) // shard_chars + 1
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(shards, cores), shards // _SHARDS_PER_TASK)
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    rows = _with_repeats_numbered(texts).withColumn("digest", text_digest())
-    position = statistics.position("text", Draws(0, "doc_id", "digest", "repeat").uniform("shard"))
-    sharded = (
-        rows.withColumn("shard", F.floor(position / shard_chars))
-        .repartitionById(tasks, (F.col("shard") * tasks / shards).cast("int"))
-        .sortWithinPartitions("shard", "doc_id", "digest")
-    )
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = partial(_pack_shard, Encoder(tokenizer), statistics, end_id, sequence_tokens)
-        next_sequence = 0
-        for shard, doc_ids, texts in _shards(batches, 2 * shard_chars):
-            packed = pieces(max(next_sequence, shard << 32), doc_ids, texts)
-            next_sequence = packed["sequence_id"][-1].as_py() + 1
-            yield packed
-
-    return sharded.mapInArrow(pack, from_arrow_schema(_PIECES))
+    prepare = partial(_prepare, Path(tokenizer_file).read_text("utf-8"), end_id, shard_chars)
+    doc_ids = F.sort_array(F.collect_list(F.struct(F.col("doc_id").cast("long").alias("id"))))["id"]
+    distinct = docs.groupBy(or_empty().alias("text")).agg(doc_ids.alias("doc_ids"), F.count("*").alias(COPIES))
+    prepared = distinct.withColumn("digest", text_digest()).mapInArrow(prepare, from_arrow_schema(_TEXTS))
+    texts = pin(prepared.withColumn("key", F.monotonically_increasing_id()))
+
+    listed = texts.select("key", "doc_ids", COPIES, "chars", "tokens", "digest", F.col("doc_ids")[0].alias("lowest"))
+    listing = listed.toArrow().sort_by([("lowest", "ascending"), ("digest", "ascending")], null_placement="at_start")
+    stream = _Stream(listing["tokens"].to_numpy(), listing[COPIES].to_numpy(), sequence_tokens)
+    parts = stream.fill(CorpusIndex(texts, listing["key"].to_numpy()))
+    pieces = docs.sparkSession.createDataFrame(_pieces(parts, listing, sequence_tokens, shard_chars))
+
+    # The copies of a frequent text are joined in bundles, so that several tasks write them out.
+    bundle = F.explode(F.sequence(F.lit(0), F.floor((F.col(COPIES) - 1) / _COPIES_PER_BUNDLE))).alias("bundle")
+    joined = pieces.hint("shuffle_hash").join(texts.select("key", "ids", bundle), ["key", "bundle"])
+    ids = F.substring("ids", F.col("start") * _ID.itemsize + 1, F.col("length") * _ID.itemsize)
+    return joined.withColumn("ids", ids).drop("key", "bundle")
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int = 0, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -92,77 +97,119 @@ def padded_sequences(pieces: DataFrame, pad_id: int = 0, sequence_tokens: int =
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
 
 
-def _with_repeats_numbered(rows: DataFrame) -> DataFrame:
-    """Add ``repeat``, which tells apart the equal rows of a very frequent id, so that they draw different shards."""
-    hot = hot_among(rows.groupBy("doc_id").count(), "doc_id", F.col("count"))
-    is_hot = reduce(operator.or_, map(F.col("doc_id").eqNullSafe, hot), F.lit(False))
-    counted = rows.where(is_hot).groupBy("doc_id", "text").agg(F.count("*").alias(COPIES))
-    return union_all([rows.where(~is_hot), write_out(counted, "repeat")])
-
-
-def _shards(batches: Iterator[pa.RecordBatch], max_size: int) -> Iterator[tuple[int, list[int | None], list[str]]]:
-    """Each shard's ids and texts. A shard that long texts or repeated rows have overfilled comes in parts."""
-    current, doc_ids, texts, size = None, [], [], 0
+def _prepare(
+    tokenizer: str, end_id: int, chunk_chars: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each text by its token ids and its terms."""
+    encoder, end = Encoder(tokenizer), np.array(end_id, _ID).tobytes()
     for batch in batches:
-        for shard, doc_id, text in zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), strings(batch["text"])):
-            if texts and (shard != current or size >= max_size):
-                yield current, doc_ids, texts
-                doc_ids, texts, size = [], [], 0
-            current, size = shard, size + len(text) + DOCUMENT_OVERHEAD
-            doc_ids.append(doc_id)
-            texts.append(text)
-    if texts:
-        yield current, doc_ids, texts
-
-
-def _pack_shard(
-    encoder: Encoder,
-    statistics: CorpusStatistics,
-    end_id: int,
-    window: int,
-    first: int,
-    doc_ids: list[int | None],
-    texts: list[str],
-) -> pa.RecordBatch:
-    """The pieces of one shard's documents, in sequences numbered from ``first``."""
-    ids, bounds = encoder.encode(texts)
-    sizes = np.diff(bounds) + 1
-    order, seeds, scores = map(list, zip(*_retrieval_order(ShardIndex(texts, statistics), sizes.tolist(), window)))
-
-    # The documents are laid end to end in that order, and cut wherever a document or a window ends.
-    end = np.array([end_id], _ID)
-    stream = np.concatenate([part for number in order for part in (ids[bounds[number] : bounds[number + 1]], end)])
-    starts = bounds_of(sizes[order])
-    cuts = np.union1d(starts, np.arange(0, len(stream), window))
+        done = 0
+        for texts in chunks(strings(batch["text"]), chunk_chars):
+            ids, bounds = encoder.encode(texts)
+            columns = {name: batch[name].slice(done, len(texts)) for name in ("doc_ids", COPIES, "digest")}
+            columns |= {"chars": list(map(len, texts)), "tokens": np.diff(bounds) + 1, **term_counts(texts)}
+            columns["ids"] = [own.tobytes() + end for own in np.split(ids.astype(_ID), bounds[1:-1])]
+            done += len(texts)
+            yield pa.record_batch(columns, schema=_TEXTS)
+
+
+class _Part(NamedTuple):
+    """Consecutive tokens of a row, and the row that retrieved it if it has a score. A text's rows are consecutive."""
+
+    text: int
+    row: int
+    start: int
+    length: int
+    seed: int
+    score: float
+
+
+class _Stream:
+    """Lays the rows end to end, given each text's tokens and copies."""
+
+    def __init__(self, sizes: np.ndarray, copies: np.ndarray, window: int):
+        self._sizes, self._unused, self._row_ends, self._window = sizes, copies.copy(), copies.cumsum(), window
+        self._filled = 0
+        self._waiting: list[_Part] = []
+
+    def fill(self, index: CorpusIndex) -> np.ndarray:
+        """The parts of all rows in order. Remainders are the first seeds, then the unused texts by number."""
+        fields = np.dtype(list(_Part.__annotations__.items()))
+        parts = [np.empty(0, fields)]
+        # This many hits fill any window, so the first seed of a search never has to wait.
+        enough = int(np.searchsorted(np.sort(self._sizes).cumsum(), self._window)) + 2
+        at_once = min(SEARCH_SEEDS, len(self._sizes) // _TEXTS_PER_SEED + 1)
+        while len(unused := np.flatnonzero(self._unused)):
+            seeds = np.concatenate([np.array([part.text for part in self._waiting], np.int64), unused])
+            seeds = np.unique(seeds if len(seeds) ** 2 < SEARCH_HITS else seeds[:at_once])
+            depth = min(max(SEARCH_HITS // len(seeds), enough), len(unused) + 1)
+            parts.append(np.fromiter(self._turns(index.search(seeds, unused, depth), depth), fields))
+        return np.concatenate([*parts, np.fromiter(self._waiting, fields)])
+
+    def _turns(self, rankings: dict[int, Ranking], depth: int) -> Iterator[_Part]:
+        """Place every seed whose ranking shows its best unused neighbours. The others wait for the next search."""
+
+        def is_ready(text: int, length: int, own_copies: int) -> bool:
+            if text not in rankings:
+                return False
+            others, _ = rankings[text]
+            tokens = (self._unused[others] - own_copies * (others == text)) @ self._sizes[others]
+            return len(others) < depth or tokens >= -(self._filled + length) % self._window
+
+        remainders, fresh, self._waiting = deque(self._waiting), deque(rankings), []
+        while remainders or fresh:
+            if remainders:
+                seed = remainders.popleft()
+                if not is_ready(seed.text, seed.length, 0):
+                    self._waiting.append(seed)
+                    continue
+            elif self._unused[fresh[0]] and is_ready(fresh[0], self._sizes[fresh[0]], 1):
+                seed = self._take(fresh[0])
+            else:
+                fresh.popleft()
+                continue
+            yield seed
+            self._filled += seed.length
+            neighbours = self._neighbours(seed, *rankings[seed.text])
+            while (room := -self._filled % self._window) and (part := next(neighbours, None)):
+                if part.length > room:
+                    remainders.appendleft(part._replace(start=room, length=part.length - room))
+                    part = part._replace(length=room)
+                yield part
+                self._filled += part.length
+
+    def _neighbours(self, seed: _Part, others: np.ndarray, scores: np.ndarray) -> Iterator[_Part]:
+        for place in np.flatnonzero(self._unused[others]):
+            while self._unused[others[place]]:
+                yield self._take(int(others[place]), seed.row, float(scores[place]))
+
+    def _take(self, text: int, seed: int = 0, score: float = 0.0) -> _Part:
+        row = self._row_ends[text] - self._unused[text]
+        self._unused[text] -= 1
+        return _Part(text, int(row), 0, int(self._sizes[text]), seed, score)
+
+
+def _pieces(parts: np.ndarray, listing: pa.Table, window: int, shard_chars: int) -> pa.Table:
+    """The parts cut wherever a window ends, each with the ``key`` and ``bundle`` under which its ids are found."""
+    starts = bounds_of(parts["length"])
+    cuts = np.union1d(starts, np.arange(0, starts[-1], window))
     turn = np.searchsorted(starts, cuts[:-1], side="right") - 1
     sequence, offset = np.divmod(cuts[:-1], window)
-    document, names = np.array(order)[turn], pa.array(doc_ids, pa.int64())
-    buffers = [None, pa.py_buffer((cuts * _ID.itemsize).astype(np.int32)), pa.py_buffer(stream)]
+    part, names = parts[turn], pc.list_flatten(listing["doc_ids"])
+    text, start, is_seed = part["text"], part["start"] + cuts[:-1] - starts[turn], part["score"] == 0
+    chars = (listing["chars"].to_numpy()[text] + DOCUMENT_OVERHEAD) * (start == 0)
+    shards = bounds_of(chars)[:-1][offset == 0] // shard_chars
+    sequence_ids = (shards << 32) + np.arange(len(shards)) - np.searchsorted(shards, shards)
     pieces = {
-        "doc_id": names.take(document),
-        "start": cuts[:-1] - starts[turn],
+        "key": listing["key"].take(text),
+        "bundle": (part["row"] - bounds_of(listing[COPIES].to_numpy())[text]) // _COPIES_PER_BUNDLE,
+        "doc_id": names.take(part["row"]),
+        "start": start,
         "length": np.diff(cuts),
-        "doc_tokens": sizes[document],
-        "sequence_id": first + sequence,
+        "doc_tokens": listing["tokens"].take(text),
+        "sequence_id": sequence_ids[sequence],
         "offset": offset,
-        "seed_id": names.take(pa.array(seeds, pa.int64())).take(turn),
-        "bm25": pa.array(scores, pa.float64()).take(turn),
-        "ids": pa.Array.from_buffers(pa.binary(), len(turn), buffers),
+        "seed_id": names.take(pa.array(part["seed"], mask=is_seed)),
+        "bm25": pa.array(part["score"], mask=is_seed),
     }
-    return pa.record_batch(pieces, schema=_PIECES)
-
-
-def _retrieval_order(
-    index: ShardIndex, sizes: list[int], window: int
-) -> Iterator[tuple[int, int | None, float | None]]:
-    """Every document once, with the seed that retrieved it and its score. One that nothing retrieves is a new seed."""
-    unused = np.ones(len(sizes), bool)
-    filled, seed, neighbours = 0, None, iter(())
-    for _ in sizes:
-        document, score = next(neighbours, None) or (int(unused.argmax()), None)
-        unused[document] = False
-        yield document, seed if score else None, score
-        opens_window = filled % window == 0 or filled % window + sizes[document] > window
-        filled += sizes[document]
-        if opens_window or not score:
-            seed, neighbours = document, index.neighbours(document, unused)
+    return pa.table(pieces)

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from coverbook.llm import queries
+from coverbook.llm import packing, queries
 from coverbook.llm.packing import pack_documents, padded_sequences
 from coverbook.llm.tokens import Encoder
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, read_rows, repeatable, with_clashing_columns
@@ -52,6 +52,26 @@ def sequence_sizes(pieces: list[dict]) -> list[int]:
     return list(filled.values())
 
 
+def assert_best_neighbours(texts: list[list[str]], pieces) -> None:
+    """Replay the packing, comparing each retrieved document with all that were unused at the time."""
+    counts = list(map(Counter, texts))
+    frequency, mean = Counter(word for text in counts for word in text), np.mean(list(map(len, texts)))
+    idf = {word: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for word, n in frequency.items()}
+
+    def bm25(seed: int, other: int) -> float:
+        damping = 1.2 * (0.25 + 0.75 * len(texts[other]) / mean)
+        return sum(idf[word] * 2.2 * n / (n + damping) for word, n in counts[other].items() if word in counts[seed])
+
+    unused = set(range(len(texts)))
+    order = tuples(pieces.where("start = 0"), "sequence_id", "offset", "doc_id", "seed_id", "bm25")
+    for _, _, doc_id, seed, score in order:
+        if seed is not None:
+            assert score == pytest.approx(bm25(seed, doc_id), rel=1e-5)
+            assert score == pytest.approx(max(bm25(seed, other) for other in unused), rel=1e-5)
+        unused.remove(doc_id)
+    assert not unused and sum(seed is None for *_, seed, _ in order) < len(texts) / 8
+
+
 TRICKY = [*" \n\t\xa0\x1c\u3000'aéж1!", "  ", "\n\n", "'s", "The", "<|endoftext|>"]
 
 
@@ -115,6 +135,22 @@ def test_each_seed_takes_its_best_unused_neighbour(spark):
     assert not unused and sum(seed is None for *_, seed, _ in order) < 10
 
 
+def test_a_seed_finds_its_best_neighbour_in_any_shard(spark):
+    random = Random(17)
+    texts = [[f"word{random.randrange(60)}" for _ in range(random.randint(2, 14))] for _ in range(200)]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    pieces = pack_documents(docs, queries.default_tokenizer(), sequence_tokens=64, shard_chars=5000)
+    assert len({sequence >> 32 for (sequence,) in tuples(pieces, "sequence_id")}) > 15
+    assert_best_neighbours(texts, pieces)
+
+
+def test_a_seed_whose_hits_were_taken_searches_again(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SEARCH_HITS", 1)
+    texts = [["shared"] * (1 + n % 3) + [f"word{n}"] for n in range(100)]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    assert_best_neighbours(texts, pack_documents(docs, queries.default_tokenizer(), sequence_tokens=100))
+
+
 def test_query_checksums_the_ids_of_its_pieces(spark, data, tokenizer):
     ids = {row["doc_id"]: plain_ids(tokenizer, row["text"]) for row in read_rows(data["sf0.001"], "documents")}
     pieces = records(queries.packed_pieces(spark, data["sf0.001"]))
