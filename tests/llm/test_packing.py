@@ -144,6 +144,14 @@ def test_a_seed_finds_its_best_neighbour_in_any_shard(spark):
     assert_best_neighbours(texts, pieces)
 
 
+def test_a_long_seed_searches_with_all_its_words(spark):
+    random = Random(18)
+    texts = [[f"word{random.randrange(2000)}" for _ in range(random.randint(100, 400))] for _ in range(60)]
+    assert min(len(set(text)) for text in texts) > 90
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    assert_best_neighbours(texts, pack_documents(docs, queries.default_tokenizer()))
+
+
 def test_a_seed_whose_hits_were_taken_searches_again(spark, monkeypatch):
     monkeypatch.setattr(packing, "SEARCH_HITS", 1)
     texts = [["shared"] * (1 + n % 3) + [f"word{n}"] for n in range(100)]
