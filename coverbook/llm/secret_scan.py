@@ -24,7 +24,7 @@ PLACEHOLDER = "[REDACTED]"
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 _HEX = "[0-9a-f]{16,}"
-_CANDIDATE = r"(?<![\w+/-])[\w+/-]{20,}={0,2}"
+_CANDIDATE = r"(?<![\w+/-])[\w+/-]{16,}={0,2}"
 
 _MIN_ASSIGNED_CHARS = 12
 
@@ -35,6 +35,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     Positions count code points from 0, and the end is exclusive. An assignment's span has both name and value. Finds
     of one kind never overlap; those of different kinds can. A null or empty text has none, and repeated rows each
     get their own. Shaped kinds are reported whether or not they look random. For the rate, see ``failing_grades``.
+
+    A bare token is tested for randomness from 16 characters on. Below that, the tests take many words for keys.
     """
     return docs.withColumn("secrets", _secrets(docs, false_discovery_rate))
 

@@ -82,6 +82,16 @@ def test_a_bare_key_is_found_and_long_words_are_not(spark):
     assert not re.search("Exchange|Python", planned(found))
 
 
+def test_bare_keys_of_sixteen_to_nineteen_characters_are_found_and_redacted(spark):
+    # Made up for the test: base32, base62 and upper-case hex.
+    keys = [key[:size] for key in ("K5DW2RZB7MHXA3TQFN6", KEY, "9E3B07D5A1C8F4620BD") for size in range(16, 20)]
+    words = "responsibilities misunderstandings characteristically incomprehensibility"
+    docs = documents(spark, list(enumerate([*(f"use {key} here" for key in keys), words])))
+    found = find_secrets(docs).select("doc_id", F.inline("secrets"))
+    assert tuples(found) == [(n, "random", 4, 4 + len(key)) for n, key in enumerate(keys)]
+    assert tuples(redact_secrets(docs, "#"), "doc_id", "text") == list(enumerate(["use # here"] * len(keys) + [words]))
+
+
 def test_p_values_of_random_keys_are_not_too_small_in_any_encoding(spark):
     random = Random(12)
     keys = ["".join(random.choices(symbols, k=size)) for symbols in ALPHABETS.values() for size in (20, 64) * 300]
