@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from coverbook.llm import packing, queries
+from coverbook.llm.bm25 import CorpusIndex
 from coverbook.llm.packing import pack_documents, padded_sequences
 from coverbook.llm.tokens import Encoder
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, read_rows, repeatable, with_clashing_columns
@@ -159,6 +160,23 @@ def test_a_seed_whose_hits_were_taken_searches_again(spark, monkeypatch):
     assert_best_neighbours(texts, pack_documents(docs, queries.default_tokenizer(), sequence_tokens=100))
 
 
+def test_long_seeds_search_in_bounded_passes_with_the_same_result(spark, monkeypatch):
+    random = Random(19)
+    texts = [[f"word{number}" for number in random.sample(range(1000), 100)] for _ in range(30)]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    in_one_pass = tuples(pack_documents(docs, queries.default_tokenizer()))
+    invert, seeds_per_pass = CorpusIndex._queries, []
+
+    def counted(index, seeds):
+        seeds_per_pass.append(len(seeds))
+        return invert(index, seeds)
+
+    monkeypatch.setattr(CorpusIndex, "_queries", counted)
+    monkeypatch.setattr("coverbook.llm.bm25.PASS_TERMS", 1000)
+    assert tuples(pack_documents(docs, queries.default_tokenizer())) == in_one_pass
+    assert seeds_per_pass == [10, 10, 10]
+
+
 def test_query_checksums_the_ids_of_its_pieces(spark, data, tokenizer):
     ids = {row["doc_id"]: plain_ids(tokenizer, row["text"]) for row in read_rows(data["sf0.001"], "documents")}
     pieces = records(queries.packed_pieces(spark, data["sf0.001"]))
