@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SIEVE_WORDS = 2**19
+"""The most 64-bit words that ``sifted_by`` broadcasts. Millions of keys fit before many other rows get through."""
+
 
 def lookup(
     rows: DataFrame,
@@ -45,6 +48,20 @@ def narrowed_to(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     return lookup(table, rows.select(*keys).distinct(), keys, "semi", nulls_match=True)
 
 
+def sifted_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Every row of a large ``table`` whose key, null included, occurs in ``rows``, and some others by chance.
+
+    The keys, which must have the same type on both sides, are broadcast as a Bloom filter of bounded size. So the
+    table is never shuffled however many they are, and an exact join that follows has less to shuffle.
+    """
+    digest = F.xxhash64(key)
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (52, 58)]
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word, bits = F.pmod(digest, F.lit(SIEVE_WORDS)), first.bitwiseOR(second)
+    sieve = rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return table.join(F.broadcast(sieve), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
+
+
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have a value in all the columns. Unlike ``dropna``, this filter reaches the Parquet scan."""
     return rows.where(reduce(operator.and_, [F.isnotnull(name) for name in columns]))

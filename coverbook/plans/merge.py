@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coverbook import tables
 from coverbook.book import Book
 from coverbook.functions.dates import as_utc, to_micros
-from coverbook.operators.joins import lookup, narrowed_to
+from coverbook.operators.joins import lookup, narrowed_to, sifted_by
 from coverbook.plans import incremental
 from coverbook.plans.load import take_in
 from coverbook.session import small_frame, together
@@ -111,15 +111,15 @@ def upsert_changes(warehouse: Warehouse, table: Table, source: DataFrame, rememb
 def merge_new_payments(warehouse: Warehouse, delivery: str, load_time: datetime, tag: str = "") -> DataFrame:
     """Append each delivered payment that the raw table lacks, once, and return the appended rows.
 
-    The stored payments far outnumber the delivered ones. So they are first narrowed to those in the delivery, which
-    takes a scan but no shuffle while the delivery is small enough to broadcast.
+    The stored payments far outnumber the delivered ones. So those of policies that the delivery doesn't mention are
+    sifted out as they are scanned, and aren't shuffled even if the delivery is too large to broadcast.
     """
     with temporary_pins(warehouse.spark):
         delivered = _delivered(warehouse, PAYMENT_FEED, delivery, load_time, tag)
         any_method = F.min("payment_method").alias("payment_method")
         source = pin(delivered.groupBy(*PAYMENT_IDENTITY, "ingested_at").agg(any_method))
-        stored = warehouse.read(tables.RAW_PAYMENTS).select(*PAYMENT_IDENTITY)
-        known = narrowed_to(stored, source, *PAYMENT_IDENTITY).distinct()
+        stored = sifted_by(warehouse.read(tables.RAW_PAYMENTS).select(*PAYMENT_IDENTITY), source, "policy_id")
+        known = lookup(stored, source.select(*PAYMENT_IDENTITY), PAYMENT_IDENTITY, "semi", nulls_match=True).distinct()
         unseen = lookup(source, known, PAYMENT_IDENTITY, "anti", nulls_match=True)
         return warehouse.append(tables.RAW_PAYMENTS, unseen, tag)
 

@@ -10,7 +10,7 @@ from coverbook.actuarial import causes
 from coverbook.book import Book
 from coverbook.marts import queries as marts
 from coverbook.operators.copies import write_out
-from coverbook.operators.joins import lookup
+from coverbook.operators.joins import lookup, sifted_by
 from coverbook.operators.salting import salted_lookup
 from coverbook.plans.load import take_in
 from coverbook.quality import issues
@@ -56,6 +56,16 @@ def test_lookup_in_an_aggregate_lets_spark_split_a_hot_key(spark, no_broadcast,
         assert "skew=true" in executed_plan(joined.agg(F.sum("count"), F.sum("id")))
 
 
+def test_sifting_keeps_every_match_and_few_other_rows_without_a_shuffle(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr("coverbook.operators.joins.SIEVE_WORDS", 64)
+    table = spark.range(40_000).selectExpr("string(nullif(id % 20000, 0)) AS key", "id")
+    wanted = table.where("id % 100 = 0")
+    sifted = sifted_by(table, wanted, "key")
+    assert tuples(sifted.where("id % 100 = 0")) == tuples(wanted)
+    assert sifted.count() < 2000
+    assert not re.search(r"SortMergeJoin|ShuffledHashJoin", executed_plan(sifted))
+
+
 def test_policy_with_many_rows_and_many_claims_is_counted_without_pairing_them(spark):
     n, start = 50_000, date(2020, 1, 1)
     policies = [policy("P1", start + timedelta(number % 1000), holder=f"H{number}") for number in range(n)]
