@@ -1,7 +1,9 @@
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -160,6 +162,12 @@ def test_a_seed_whose_hits_were_taken_searches_again(spark, monkeypatch):
     assert_best_neighbours(texts, pack_documents(docs, queries.default_tokenizer(), sequence_tokens=100))
 
 
+def test_seeds_take_their_turns_in_the_order_of_their_ids(spark):
+    docs = documents(spark, [(n, f"word{n}") for n in range(600)])
+    pieces = pack_documents(docs, queries.default_tokenizer()).where("start = 0")
+    assert [doc_id for *_, doc_id in tuples(pieces, "sequence_id", "offset", "doc_id")] == list(range(600))
+
+
 def test_long_seeds_search_in_bounded_passes_with_the_same_result(spark, monkeypatch):
     random = Random(19)
     texts = [[f"word{number}" for number in random.sample(range(1000), 100)] for _ in range(30)]
@@ -177,6 +185,41 @@ def test_long_seeds_search_in_bounded_passes_with_the_same_result(spark, monkeyp
     assert seeds_per_pass == [10, 10, 10]
 
 
+def test_pieces_are_stored_a_few_at_a_time_with_the_same_result(spark, monkeypatch):
+    random = Random(23)
+    rows = [(n, prose(random, 60)) for n in range(40)] + odd_rows(600)
+    pack = partial(pack_documents, documents(spark, rows), queries.default_tokenizer(), 0, 32, 4000)
+    at_once = tuples(pack())
+    create, held = spark.createDataFrame, []
+
+    def counted(table, *schema):
+        held.append(len(table))
+        return create(table, *schema)
+
+    monkeypatch.setattr(spark, "createDataFrame", counted)
+    monkeypatch.setattr(packing, "HELD_PIECES", 64, raising=False)
+    assert tuples(pack()) == at_once
+    assert max(held) == 64 < len(at_once) / 3
+
+
+def test_the_terms_of_a_pass_are_inverted_in_little_memory(spark, monkeypatch):
+    random, seeds, words = Random(24), 400, 1000
+    texts = [" ".join(f"word{number}" for number in random.sample(range(5000), words)) for _ in range(seeds)]
+    invert, peaks = CorpusIndex._queries, []
+
+    def traced(index, some):
+        tracemalloc.start()
+        try:
+            return invert(index, some)
+        finally:
+            peaks.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+    monkeypatch.setattr(CorpusIndex, "_queries", traced)
+    pack_documents(documents(spark, list(enumerate(texts))), queries.default_tokenizer())
+    assert max(peaks) < 28 * seeds * words
+
+
 def test_query_checksums_the_ids_of_its_pieces(spark, data, tokenizer):
     ids = {row["doc_id"]: plain_ids(tokenizer, row["text"]) for row in read_rows(data["sf0.001"], "documents")}
     pieces = records(queries.packed_pieces(spark, data["sf0.001"]))
