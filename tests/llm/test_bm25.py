@@ -27,6 +27,13 @@ def test_a_task_scores_a_full_search_in_little_memory():
     assert peak < 64 * 2**20
 
 
+def test_a_term_of_many_seeds_but_few_texts_stays_out_of_the_matrix_product():
+    terms, seeds = np.arange(3), np.arange(100)
+    postings = (terms[:, None] << 32 | seeds).ravel()
+    queries = bm25._Queries(len(seeds), terms, -np.log([0.001, 0.5, 0.002]), postings, 10)
+    assert queries._common.tolist() == [1]
+
+
 @pytest.mark.parametrize("depth", [1, 7, 30, 200])
 def test_the_best_hits_are_kept_however_they_arrive(depth):
     hits = np.random.default_rng(21).permutation(300).reshape(3, 100) + 1

@@ -11,12 +11,14 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coverbook.llm import packing, queries
 from coverbook.llm.bm25 import CorpusIndex
 from coverbook.llm.packing import pack_documents, padded_sequences
 from coverbook.llm.tokens import Encoder
+from coverbook.session import settings
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, read_rows, repeatable, with_clashing_columns
 from tests.support import records, tuples
 
@@ -220,6 +222,21 @@ def test_the_terms_of_a_pass_are_inverted_in_little_memory(spark, monkeypatch):
     assert max(peaks) < 28 * seeds * words
 
 
+def test_the_texts_that_one_task_stored_are_searched_by_several(spark, monkeypatch):
+    random = Random(25)
+    rows = [(n, " ".join(map(str, random.sample(range(10**6), 800)))) for n in range(1000)]
+    search, shares = CorpusIndex.search, []
+
+    def counted(index, *arguments):
+        shares.extend(size for _, size in index._texts.groupBy(F.spark_partition_id()).count().collect())
+        return search(index, *arguments)
+
+    monkeypatch.setattr(CorpusIndex, "search", counted)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1, "spark.sql.files.maxPartitionBytes": 2**21}):
+        pack_documents(documents(spark, rows), queries.default_tokenizer())
+    assert max(shares) < len(rows) / 2
+
+
 def test_query_checksums_the_ids_of_its_pieces(spark, data, tokenizer):
     ids = {row["doc_id"]: plain_ids(tokenizer, row["text"]) for row in read_rows(data["sf0.001"], "documents")}
     pieces = records(queries.packed_pieces(spark, data["sf0.001"]))
