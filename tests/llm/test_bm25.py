@@ -34,6 +34,27 @@ def test_a_term_of_many_seeds_but_few_texts_stays_out_of_the_matrix_product():
     assert queries._common.tolist() == [1]
 
 
+def test_each_language_gets_its_own_matrix_product_and_the_same_scores():
+    # Made up for the test: two languages with a word in common, texts that mix them, and one without words.
+    random = Random(26)
+    languages = [[f"{language}{number}" for number in range(100)] for language in "ab"]
+    texts = [["both", *random.sample(random.choice(languages), 15)] for _ in range(400)]
+    texts += [random.sample(languages[0] + languages[1], 16) for _ in range(10)] + [[]]
+    numbers = np.arange(len(texts))
+    batch = pa.record_batch({"key": numbers, **bm25.term_counts(list(map(" ".join, texts)))})
+    terms = np.frombuffer(b"".join(batch["terms"].to_pylist()), np.int64)
+    vocabulary, places, df = np.unique(terms, return_inverse=True, return_counts=True)
+    idf, seeds = np.log(len(texts) / df), numbers.repeat(list(map(len, texts)))
+    queries = bm25._Queries(len(texts), vocabulary, idf, np.sort(places << 32 | seeds), 16)
+    assert len(set(queries._common)) > 180
+
+    holds = np.zeros((len(texts), len(vocabulary)))
+    holds[seeds, places] = 1
+    hits = np.hstack(list(queries.hits([batch[:0], batch[:150], batch[150:]], numbers, numbers)))[queries.rows]
+    hits = np.take_along_axis(hits, (~hits).astype(np.uint32).argsort(), axis=1)
+    np.testing.assert_allclose((hits >> 32).astype(np.int32).view(np.float32), holds * idf @ holds.T, rtol=1e-6)
+
+
 @pytest.mark.parametrize("depth", [1, 7, 30, 200])
 def test_the_best_hits_are_kept_however_they_arrive(depth):
     hits = np.random.default_rng(21).permutation(300).reshape(3, 100) + 1

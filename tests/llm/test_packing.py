@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 from functools import partial
 from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -15,9 +17,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coverbook.llm import packing, queries
-from coverbook.llm.bm25 import CorpusIndex
+from coverbook.llm.bm25 import CorpusIndex, term_counts
 from coverbook.llm.packing import pack_documents, padded_sequences
 from coverbook.llm.tokens import Encoder
+from coverbook.operators.copies import COPIES
 from coverbook.session import settings
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, read_rows, repeatable, with_clashing_columns
 from tests.support import records, tuples
@@ -237,6 +240,37 @@ def test_the_texts_that_one_task_stored_are_searched_by_several(spark, monkeypat
     assert max(shares) < len(rows) / 2
 
 
+def test_no_hit_is_lost_when_one_task_holds_all_the_best(spark):
+    # Only the first task's texts hold "rare", and each is a weaker hit for it than the one before.
+    texts = ["rare" + f" own{n}" * n for n in range(200)] + [f"other own{n}" for n in range(200, 1200)]
+    numbers, counted = np.arange(len(texts)), term_counts(texts)
+    rows = spark.createDataFrame(pa.table({"key": numbers, COPIES: np.ones_like(numbers), **counted}))
+    in_order = spark.range(0, len(texts), 1, 6).toDF("key").join(F.broadcast(rows), "key")
+    rankings = CorpusIndex(in_order, numbers, counted["n_terms"].to_numpy()).search(numbers[[5, 300]], numbers, 150)
+    assert list(rankings) == [5, 300]
+    assert rankings[5][0].tolist() == list(range(150)) and rankings[300][0].tolist() == list(range(200, 350))
+
+
+def test_later_searches_read_fewer_texts_with_the_same_result(spark, monkeypatch):
+    random = Random(27)
+    texts = [" ".join(f"word{number}" for number in random.sample(range(300), 20)) for _ in range(320)]
+    pack = partial(pack_documents, documents(spark, list(enumerate(texts))), queries.default_tokenizer(), 0, 256)
+    monkeypatch.setattr(packing, "SEARCH_HITS", 80**2)
+    from_all = tuples(pack())
+    search, read, paths = CorpusIndex.search, [], []
+
+    def counted(index, *arguments):
+        read.append(index._texts.count())
+        paths.append(Path(urlparse(index._texts.inputFiles()[0]).path))
+        return search(index, *arguments)
+
+    monkeypatch.setattr(CorpusIndex, "search", counted)
+    monkeypatch.setattr("coverbook.llm.bm25._NARROW_TERMS", 0, raising=False)
+    assert tuples(pack()) == from_all
+    assert read[0] == len(texts) and read[-1] < len(texts) / 3
+    assert [path.exists() for path in paths] == [size == len(texts) for size in read]
+
+
 def test_query_checksums_the_ids_of_its_pieces(spark, data, tokenizer):
     ids = {row["doc_id"]: plain_ids(tokenizer, row["text"]) for row in read_rows(data["sf0.001"], "documents")}
     pieces = records(queries.packed_pieces(spark, data["sf0.001"]))
