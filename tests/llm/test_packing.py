@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -37,6 +38,22 @@ def encoders(request) -> tuple[Encoder, Tokenizer]:
     return Encoder(definition), Tokenizer.from_str(definition)
 
 
+@pytest.fixture
+def scored_words(spark, monkeypatch) -> list[list[int]]:
+    """For each task of the first search, the number of words in each of its texts."""
+    frame, tasks = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def recorded(texts, function, schema):
+        if getattr(function, "__name__", None) == "rank" and not tasks:
+            shares = texts.groupBy(F.spark_partition_id()).agg(F.collect_list("words"))
+            tasks.extend(words for _, words in shares.collect())
+        return map_in_arrow(texts, function, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", recorded)
+    return tasks
+
+
 def plain_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
@@ -240,6 +257,38 @@ def test_the_texts_that_one_task_stored_are_searched_by_several(spark, monkeypat
     assert max(shares) < len(rows) / 2
 
 
+def test_texts_that_begin_alike_are_scored_by_all_tasks(spark, monkeypatch, scored_words):
+    random = Random(28)
+    rows = [(n, " ".join(["zeta"] * (n % 4 == 0) + [*map(str, random.sample(range(10**6), 50))])) for n in range(1200)]
+    monkeypatch.setitem(packing._SETTINGS, "parquet.block.size", 2**14)
+    with settings(spark, {"spark.sql.shuffle.partitions": 1, "spark.sql.files.openCostInBytes": 0}):
+        pack_documents(documents(spark, rows), queries.default_tokenizer())
+    assert len(scored_words) > 1
+    assert all(0.15 < words.count(51) / len(words) < 0.35 for words in scored_words)
+
+
+def test_files_of_unequal_size_are_shared_evenly_among_the_tasks(spark, tmp_path, scored_words):
+    random = Random(29)
+    texts = [" ".join(map(str, random.sample(range(10**6), 100))) for _ in range(3000)]
+    numbers, counted = np.arange(len(texts)), term_counts(texts)
+    rows = pa.table({"key": numbers, COPIES: np.ones_like(numbers), **counted})
+    for name, part in enumerate([rows[:10], rows[10:20], rows[20:30], rows[30:]]):
+        pq.write_table(part, tmp_path / f"{name}.parquet", row_group_size=50)
+    index = CorpusIndex(spark.read.parquet(str(tmp_path)), numbers, counted["n_terms"].to_numpy())
+    assert index.search(numbers[[5]], numbers, 1)[5][0].tolist() == [5]
+    shares = list(map(len, scored_words))
+    assert sum(shares) == len(texts) and max(shares) < 0.6 * len(texts)
+
+
+def test_the_stored_terms_and_ids_take_less_disk_than_the_texts(spark, monkeypatch, tmp_path):
+    random = Random(30)
+    rows = [(n, prose(random, 400)) for n in range(1000)]
+    monkeypatch.setattr("coverbook.storage.scratch._shared_folder", lambda _: str(tmp_path))
+    pack_documents(documents(spark, rows), queries.default_tokenizer())
+    stored = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < sum(len(text) for _, text in rows)
+
+
 def test_no_hit_is_lost_when_one_task_holds_all_the_best(spark):
     # Only the first task's texts hold "rare", and each is a weaker hit for it than the one before.
     texts = ["rare" + f" own{n}" * n for n in range(200)] + [f"other own{n}" for n in range(200, 1200)]
